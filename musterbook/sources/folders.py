@@ -1,0 +1,44 @@
+"""Looking at folders through Hadoop's file systems, so that every path Spark can read works here too."""
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder on local disk, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._new_path(path)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    @property
+    def uri(self) -> str:
+        """The folder's address with its scheme, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toString()
+
+    def has(self, name: str) -> bool:
+        """Whether a file or folder exists at this relative path."""
+        return self._files.exists(self._new_path(self._path, name))
+
+    def names(self) -> list[str]:
+        """What lies directly in the folder, sorted; nothing if the folder does not exist."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def mark(self, name: str) -> None:
+        """Create an empty file. It is either there or not, so it can vouch for finished work."""
+        self._files.create(self._new_path(self._path, name)).close()
+
+    def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends. Only for folders that this run made."""
+        self._files.deleteOnExit(self._path)
+
+
+def parquet_columns(spark: SparkSession, file_uri: str) -> list[str]:
+    """The column names in one Parquet file's footer, read without starting a job."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
+    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]

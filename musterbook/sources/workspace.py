@@ -1,0 +1,69 @@
+"""The shared folder for intermediate results, and Parquet outputs.
+
+A result that several steps read is written there once. Unlike a cache it survives the loss of
+executors, it cuts the lineage, and its size on disk tells Spark whether it is safe to broadcast.
+"""
+
+import logging
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from musterbook.sources.folders import Folder
+
+logger = logging.getLogger(__name__)
+
+_choosing_folder = threading.Lock()
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    context = spark.sparkContext
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            if context.master.partition("[")[0] != "local":
+                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
+        return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
+    """Where a job writes: the caller's choice, else a new folder in the shared one."""
+    folder = chosen.rstrip("/") if chosen else new_folder(spark, job)
+    logger.info("%s writes to %s", job, folder)
+    return folder
+
+
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table in place of an earlier one, and return it as read back."""
+    rows.write.parquet(path, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Compute ``rows`` now, into a scratch table that lasts as long as the application."""
+    path = new_folder(rows.sparkSession, f"staged-{label}")
+    staged = write_table(rows, path)
+    Folder(rows.sparkSession, path).remove_at_exit()
+    return staged
+
+
+def set_aside(rows: DataFrame, path: str, what: str) -> int:
+    """Write rows that need a person's attention, warn if there are any, and return their number."""
+    seen = Observation()
+    rows.observe(seen, F.count("*").alias("rows")).write.parquet(path, mode="overwrite")
+    count = seen.get["rows"]
+    if count:
+        logger.warning("%d %s, listed in %s", count, what, path)
+    return count
