@@ -5,5 +5,9 @@ class SchemaError(ValueError):
     """A table or file lacks a column, or holds it with the wrong type."""
 
 
+class UnreadableFile(Exception):
+    """An uploaded file is damaged, or is not what its name says."""
+
+
 class DataCheckError(RuntimeError):
     """A result breaks a guarantee that later jobs depend on."""

@@ -10,6 +10,7 @@ from musterbook.operators.joins import join_on
 from musterbook.sources.workspace import stage
 
 POSITION = ("file_id", "row_no")
+EXPORT_ORDER = ("exported_at", *POSITION)
 
 
 def last_rows(rows: DataFrame, count: int) -> DataFrame:

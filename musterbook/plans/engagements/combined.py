@@ -11,11 +11,10 @@ from musterbook.plans.engagements.campaigns import campaign_mentions
 from musterbook.plans.engagements.gatherings import gathering_mentions
 from musterbook.plans.engagements.grants import grant_mentions
 from musterbook.plans.engagements.labels import SOURCE_TYPES
-from musterbook.plans.engagements.linking import linked_source
+from musterbook.plans.engagements.linking import linked_source, with_roster
 from musterbook.plans.engagements.newsletters import newsletter_mentions
 from musterbook.plans.engagements.petitions import petition_mentions
 from musterbook.plans.engagements.press import press_mentions
-from musterbook.plans.roster.build import staged_roster
 from musterbook.session import concurrently
 from musterbook.sources.csv_tables import read_csv, write_sheet
 from musterbook.sources.reports import Reports
@@ -38,8 +37,8 @@ def all_mentions(reports: Reports, *sources: str) -> DataFrame:
 
 
 def mentions_and_roster(reports: Reports, *sources: str) -> list[DataFrame]:
-    """``all_mentions`` and the staged roster, prepared side by side."""
-    return concurrently(reports.spark, lambda: all_mentions(reports, *sources), lambda: staged_roster(reports))
+    """``all_mentions`` and the staged roster."""
+    return with_roster(reports, lambda reports: all_mentions(reports, *sources))
 
 
 def is_from(source: str) -> Column:
@@ -47,6 +46,12 @@ def is_from(source: str) -> Column:
     return F.col("engagement_type").isin(*SOURCE_TYPES[source])
 
 
+def counts_by_source(mentions: DataFrame) -> DataFrame:
+    """Per ``full_name``, the number of ``engagements`` and one column per source with its part of them."""
+    by_source = (F.count_if(is_from(source)).alias(source) for source in SOURCE_TYPES)
+    return mentions.groupBy("full_name").agg(F.count("*").alias("engagements"), *by_source)
+
+
 def write_combined(reports: Reports, folder: str) -> DataFrame:
     """Link all six sources to one roster and write the result as table ``combined``."""
     return write_table(linked_source(reports, all_mentions), f"{folder}/combined")

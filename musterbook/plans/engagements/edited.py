@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.columns import stack
-from musterbook.operators.joins import missing_from
-from musterbook.plans.cleaning.names import with_clean_name
+from musterbook.operators.joins import missing_from, patch_from
+from musterbook.operators.positions import POSITION
+from musterbook.plans.cleaning.names import NAME_COLUMNS, with_clean_name
 from musterbook.plans.engagements.linking import PERSON_COLUMNS, link_members
 from musterbook.plans.engagements.social import athlete_accounts, social_rows
 from musterbook.plans.roster.build import build_roster, staged_roster
@@ -56,3 +57,12 @@ def members_without_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members who are neither in the hand-edited list nor in the social export."""
     reports = Reports.open(spark, data_dir)
     return inactive_members(edited_mentions(reports), reports, build_roster(reports))
+
+
+def patch_member_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the hand-edited list's missing names and attributes from the roster by id, overwriting nothing."""
+    reports = Reports.open(spark, data_dir)
+    gaps = sum(F.col(name).isNull().cast("int") for name in NAME_COLUMNS)
+    rows = reports["edited_engagements"].select(*POSITION, *PERSON_COLUMNS, gaps.alias("gaps_before"))
+    patched = patch_from(rows, build_roster(reports).drop("handle"), ["member_id"])
+    return patched.withColumn("filled_count", F.col("gaps_before") - gaps).drop("gaps_before")

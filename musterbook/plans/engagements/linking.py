@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.joins import join_on
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import NAME_COLUMNS, distinct_cells, with_clean_name, with_name_parts
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import staged_roster
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
 
@@ -41,9 +41,14 @@ def link_members(mentions: DataFrame, roster: DataFrame, *attributes: str) -> Da
     return join_on(mentions, members, ["full_name"])
 
 
+def with_roster(reports: Reports, mentions_of: Callable[[Reports], DataFrame]) -> list[DataFrame]:
+    """Some mentions and the staged roster, prepared side by side from the same reports."""
+    return concurrently(reports.spark, lambda: mentions_of(reports), lambda: staged_roster(reports))
+
+
 def linked_source(reports: Reports, mentions_of: Callable[[Reports], DataFrame]) -> DataFrame:
     """The engagements of one source, against a roster built from the same reports."""
-    mentions, roster = concurrently(reports.spark, lambda: mentions_of(reports), lambda: build_roster(reports))
+    mentions, roster = with_roster(reports, mentions_of)
     return link(mentions.drop(*POSITION), roster)
 
 

@@ -57,6 +57,11 @@ def signatures(reports: Reports) -> DataFrame:
     return rows_above_total(reports).where(is_signature())
 
 
+def named_signatures(reports: Reports) -> DataFrame:
+    """The signatures whose signer's name holds at least a letter."""
+    return signatures(reports).where(F.col("signer") != "")
+
+
 def signing_date() -> Column:
     """The date of a signature; null if it is unreadable."""
     return parse_month_day_year(F.col("first_associated_date"), short_years=True)

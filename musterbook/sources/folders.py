@@ -16,6 +16,10 @@ class Folder:
         """The folder's address with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    def create(self) -> None:
+        """Make the folder and its parents, unless they exist."""
+        self._files.mkdirs(self._path)
+
     def has(self, name: str) -> bool:
         """Whether a file or folder exists at this relative path."""
         return self._files.exists(self._new_path(self._path, name))

@@ -49,6 +49,10 @@ class Reports:
     def __getitem__(self, name: str) -> DataFrame:
         return self._load(name)
 
+    def without_rules(self) -> "Reports":
+        """The same input as it would be read if nobody had entered a rule yet."""
+        return Reports(self.spark, self._load, Rules(self["manual_rules"].limit(0)), self.settings)
+
     def replacing(self, **tables: DataFrame) -> "Reports":
         """The same input with some tables taken from elsewhere: a stream, uploads or CSV files."""
         return Reports(

@@ -16,8 +16,11 @@ SOCIAL_FIGURES = (
     "total_emv",
 )
 
-# The text columns that the jobs need of each report. Other columns are never read.
-REPORT_COLUMNS = {
+# What a column without a header is called: the first one holds row numbers, any other is layout.
+NAMELESS_FIRST, NAMELESS = "x", "na"
+
+# The columns of each report's files, in order.
+FILE_COLUMNS = {
     "roster_prior": (
         "member_id",
         "first_name",
@@ -30,6 +33,7 @@ REPORT_COLUMNS = {
     ),
     "roster_current": (
         "first_name",
+        NAMELESS,
         "last_name",
         "investment_level",
         "member_group",
@@ -39,13 +43,14 @@ REPORT_COLUMNS = {
         "mailing_state",
     ),
     "campaign_contacts": ("first_name", "last_name", "social_campaign"),
-    "press_placements": ("member_s", "placement_date", "placement_format", "status"),
+    "press_placements": ("member_s", "placement_date", "placement_format", "status", NAMELESS),
     "form_responses": ("form_name", "submitted", "person_name", "member_type", "activity_date", "detail"),
     "newsletters": ("athlete_s", "start_end_date", "campaign_name", "status", "department"),
     "gatherings": ("contact", "event_name"),
     "social_accounts": ("username", *SOCIAL_FIGURES, "relationship_tags", "notes", "date_added"),
-    "petitions": ("full_name", "campaign_name", "first_associated_date"),
+    "petitions": ("full_name", NAMELESS, "campaign_name", "first_associated_date"),
     "edited_engagements": (
+        NAMELESS_FIRST,
         "member_id",
         "full_name",
         "first_name",
@@ -59,6 +64,12 @@ REPORT_COLUMNS = {
     ),
 }
 
+# The text columns that a report must have. Other columns are never read.
+REPORT_COLUMNS = {
+    report: tuple(name for name in columns if name not in (NAMELESS_FIRST, NAMELESS))
+    for report, columns in FILE_COLUMNS.items()
+}
+
 # The reports that chapters upload to their drop folders.
 UPLOADED_REPORTS = (
     "roster_current",

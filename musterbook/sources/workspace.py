@@ -8,8 +8,11 @@ import logging
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.sources.folders import Folder
@@ -59,6 +62,23 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return staged
 
 
+def stage_and_measure(rows: DataFrame, label: str, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """``stage``, and compute a few aggregates over all rows in the same pass."""
+    seen = Observation()
+    staged = stage(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())), label)
+    return staged, seen.get
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache ``rows`` for the length of a block. For stream batches, whose staged tables would pile up."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def set_aside(rows: DataFrame, path: str, what: str) -> int:
     """Write rows that need a person's attention, warn if there are any, and return their number."""
     seen = Observation()
