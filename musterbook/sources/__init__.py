@@ -1 +1,8 @@
 """Reading and writing: report tables, hand-kept rules, uploads, CSV files and stored tables."""
+
+from pyspark import cloudpickle
+
+import musterbook
+
+# The few functions that run inside tasks travel with the task, so executors need not have the package.
+cloudpickle.register_pickle_by_value(musterbook)

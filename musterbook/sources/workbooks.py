@@ -7,7 +7,6 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
-from functools import cache
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -96,9 +95,10 @@ def _rows(rows: Iterator[Element], strings: list[str]) -> Iterator[list[str | No
 def _cell_text(cell: Element, strings: list[str]) -> str | None:
     kind = cell.get("t")
     for child in cell:
-        if _local(child.tag) == "is":
+        tag = _local(child.tag)
+        if tag == "is":
             return _rich_text(child)
-        if _local(child.tag) == "v" and child.text and kind != "e":
+        if tag == "v" and child.text and kind != "e":
             if kind == "s":
                 return strings[int(child.text)]
             if kind == "b":
@@ -114,14 +114,14 @@ def _rich_text(item: Element) -> str:
     return _ESCAPED_CHARACTER.sub(lambda escape: chr(int(escape[1], 16)), text)
 
 
-@cache
 def _local(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
-@cache
 def _column_number(letters: str) -> int:
-    number = sum((ord(letter) - ord("A") + 1) * 26**power for power, letter in enumerate(reversed(letters)))
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - ord("A") + 1
     if not 0 < number <= LAST_COLUMN:
         raise ValueError(f"there is no column {letters!r}")
     return number
