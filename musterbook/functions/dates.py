@@ -38,8 +38,10 @@ def parse_free_date(cell: Column, default_year: int) -> Column:
     """
     text = F.replace(strip(cell), F.lit("//"), F.lit("/"))
     year = F.lit(str(default_year))
+    # The first test mentions ``text`` twice, so Spark computes it once for all branches.
     return (
-        F.when(text.rlike(_YEAR_FIRST), _from_parts(text))
+        F.when(text.isNull() | (text == ""), None)
+        .when(text.rlike(_YEAR_FIRST), _from_parts(text))
         .when(text.rlike(_SERIAL), _from_serial(text))
         .when(text.rlike(_MONTH_FIRST), _first_of_range(text, year))
         .when(text.rlike(_SPELLED_OUT), _from_month_name(text, year))

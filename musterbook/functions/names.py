@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from musterbook.functions.text import empty_to_null, strip
+from musterbook.functions.text import empty_to_null, remove, strip
 
 # Forms of address that may stand before a name.
 TITLES = ("Mr", "Mrs", "Ms", "Miss", "Mx", "Dr")
@@ -45,7 +45,7 @@ def name_parts(full_name: Column) -> dict[str, Column]:
 
 def drop_doctor_titles(text: Column) -> Column:
     """Remove every ``Dr.`` that starts a word, wherever it stands."""
-    return F.regexp_replace(text, r"(?U)Dr(?<![\p{L}\p{Nd}_]Dr)\.\s*", "")
+    return remove(text, r"(?U)(?<![\p{L}\p{Nd}_])Dr\.\s*", sign="Dr.")
 
 
 def expand_shared_surname(people: Column) -> Column:

@@ -35,19 +35,24 @@ def each_piece(cell: Column, separator: str) -> Column:
     return F.explode_outer(F.split(cell, separator))
 
 
+def remove(text: Column, pattern: str, sign: str) -> Column:
+    """Remove all matches of a pattern. Text that lacks the literal ``sign`` of a match skips the search."""
+    return F.when(text.contains(sign), F.regexp_replace(text, pattern, "")).otherwise(text)
+
+
 def drop_notes(text: Column) -> Column:
     """``Ana Vrend (host)`` becomes ``Ana Vrend``."""
-    return F.regexp_replace(text, r"(?U)\s*\([^)]*\)", "")
+    return remove(text, r"(?U)\s*\([^)]*\)", sign="(")
 
 
 def drop_label(text: Column) -> Column:
     """``Gathering: Spring Supper`` becomes ``Spring Supper``; only the first colon counts."""
-    return F.regexp_replace(text, r"(?U)^[^:]*:\s*", "")
+    return remove(text, r"(?U)^[^:]*:\s*", sign=":")
 
 
 def unquote(text: Column) -> Column:
     """Remove one leading and one trailing double quote, each if present."""
-    return F.regexp_replace(text, r'^"|"\z', "")
+    return remove(text, r'^"|"\z', sign='"')
 
 
 def replace_first(text: Column, old: str, new: str) -> Column:

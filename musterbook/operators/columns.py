@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from musterbook.errors import SchemaError
 
 
+def quoted(*names: str) -> str:
+    """Column names as a list in SQL text."""
+    return ", ".join("`{}`".format(name.replace("`", "``")) for name in names)
+
+
 def require_columns(present: Iterable[str], needed: Iterable[str], owner: str) -> None:
     """Raise a ``SchemaError`` that names every needed column that ``owner`` lacks."""
     present = list(present)

@@ -4,27 +4,25 @@ These are aggregates, so every task reduces its own rows first and a hot key rea
 one row per task. ``dropDuplicates`` would keep an arbitrary row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.operators.columns import quoted
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """The first row of each key; null is a key like any other."""
-    return _keep(F.min_by, rows, keys, order)
 
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The first row of each key; null is a key like any other, and sorts first."""
+    return _keep("min_by", rows, keys, order)
 
-def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
-    """The last row of each key; null is a key like any other."""
-    return _keep(F.max_by, rows, keys, order)
 
+def keep_last(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The last row of each key; null is a key like any other, and sorts first."""
+    return _keep("max_by", rows, keys, order)
 
-def _keep(
-    pick: Callable[[Column, Column], Column],
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str | Column],
-) -> DataFrame:
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    return rows.groupBy(*keys).agg(pick(values, F.struct(*order)).alias("kept")).select(*keys, "kept.*")
+
+def _keep(pick: str, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    values = quoted(*(name for name in rows.columns if name not in keys))
+    kept = F.expr(f"{pick}(struct({values}), struct({quoted(*order)})) AS kept")
+    return rows.groupBy(*keys).agg(kept).select(*keys, "kept.*")

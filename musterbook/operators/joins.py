@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.operators.columns import stack
+from musterbook.operators.columns import quoted, stack
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,7 +20,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     Put the side that may hold a hot key on the left: only an inner join can split both.
     """
     right_keys = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in right_keys.items()]
+    equal = F.expr(" AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in right_keys.items()))
     return left.join(right.withColumnsRenamed(right_keys), equal, how).drop(*right_keys.values())
 
 

@@ -1,7 +1,14 @@
-"""Partitioning for steps whose work is far greater than their input."""
+"""Partitioning for steps whose work is far greater than the size of their input suggests."""
 
 from pyspark.sql import DataFrame
 
+# Cleaning this much compressed text takes about as long as starting a task.
+_BYTES_WORTH_A_TASK = 128 * 1024
+_FEWEST_TASKS_WORTH_A_SHUFFLE = 4
+
+# Spark gives a scan no further task for less than this.
+_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before a step that expands each a hundredfold.
@@ -9,3 +16,19 @@ def spread(rows: DataFrame) -> DataFrame:
     Adaptive execution would size the tasks by the small input, and so leave most cores idle.
     """
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Spread a table over the cores before its text is cleaned, if its scan alone would leave many idle.
+
+    A few megabytes of Parquet hold seconds of work but are read by one task. Large tables, which have
+    tasks enough, are returned as they are, and so are tiny ones and streams.
+    """
+    if table.isStreaming:
+        return table
+    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    if tasks < _FEWEST_TASKS_WORTH_A_SHUFFLE or size >= cores * _BYTES_PER_SCAN_TASK // 2:
+        return table
+    return table.repartition(tasks)

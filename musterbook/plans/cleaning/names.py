@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.names import name_parts, split_people, standardize_name
 from musterbook.functions.text import computed_once
 from musterbook.operators.columns import stack
+from musterbook.operators.partitions import on_all_cores
 from musterbook.operators.positions import POSITION
 from musterbook.sources.reports import Reports, read_table
 from musterbook.sources.rules import Rules
@@ -15,8 +16,8 @@ NAME_COLUMNS = ("full_name", "first_name", "last_name")
 
 def with_clean_name(rows: DataFrame, typed: Column, rules: Rules) -> DataFrame:
     """Set ``full_name`` to the clean name of ``typed``. This is what ties all reports together."""
-    standardized = rows.withColumn("full_name", computed_once(standardize_name(typed)))
-    return rules.correct(standardized, "full_name", "full_name")
+    corrected = rules.correct(rows.withColumn("full_name", standardize_name(typed)), "full_name", "full_name")
+    return corrected.withColumn("full_name", computed_once(F.col("full_name")))
 
 
 def with_name_parts(rows: DataFrame) -> DataFrame:
@@ -51,7 +52,7 @@ def correct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_press_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the people in each cell of the press log, in the cell's order and as typed."""
-    placements = read_table(spark, data_dir, "press_placements")
+    placements = on_all_cores(read_table(spark, data_dir, "press_placements"))
     each_name = F.posexplode_outer(split_people(F.col("member_s"))).alias("index", "raw_name")
     name_no = F.coalesce(F.col("index") + 1, F.lit(1))
     return placements.select(*POSITION, each_name).select(*POSITION, name_no.alias("name_no"), "raw_name")

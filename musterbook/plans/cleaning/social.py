@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.handles import plain_handle
 from musterbook.functions.numbers import to_fraction, to_number
+from musterbook.operators.partitions import on_all_cores
 from musterbook.operators.positions import POSITION
 from musterbook.sources.reports import Reports, read_table
 from musterbook.sources.schemas import SOCIAL_FIGURES
@@ -38,5 +39,5 @@ def normalize_handles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def social_metrics_typed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the social export with numbers in place of text; a bad cell is null and spoils no other."""
-    accounts = read_table(spark, data_dir, "social_accounts")
+    accounts = on_all_cores(read_table(spark, data_dir, "social_accounts"))
     return accounts.select(*POSITION, "username", *map(figure, SOCIAL_FIGURES))

@@ -11,10 +11,11 @@ from musterbook.plans.engagements.campaigns import campaign_mentions
 from musterbook.plans.engagements.gatherings import gathering_mentions
 from musterbook.plans.engagements.grants import grant_mentions
 from musterbook.plans.engagements.labels import SOURCE_TYPES
-from musterbook.plans.engagements.linking import linked_source, with_roster
+from musterbook.plans.engagements.linking import Plan, link, with_roster
 from musterbook.plans.engagements.newsletters import newsletter_mentions
 from musterbook.plans.engagements.petitions import petition_mentions
 from musterbook.plans.engagements.press import press_mentions
+from musterbook.plans.roster.build import member_names
 from musterbook.session import concurrently
 from musterbook.sources.csv_tables import read_csv, write_sheet
 from musterbook.sources.reports import Reports
@@ -36,9 +37,9 @@ def all_mentions(reports: Reports, *sources: str) -> DataFrame:
     return stack(*(mentions.drop(*POSITION) for mentions in concurrently(reports.spark, *steps)))
 
 
-def mentions_and_roster(reports: Reports, *sources: str) -> list[DataFrame]:
+def mentions_and_roster(reports: Reports, *sources: str, roster_of: Plan = member_names) -> list[DataFrame]:
     """``all_mentions`` and the staged roster."""
-    return with_roster(reports, lambda reports: all_mentions(reports, *sources))
+    return with_roster(reports, lambda reports: all_mentions(reports, *sources), roster_of)
 
 
 def is_from(source: str) -> Column:
@@ -54,7 +55,7 @@ def counts_by_source(mentions: DataFrame) -> DataFrame:
 
 def write_combined(reports: Reports, folder: str) -> DataFrame:
     """Link all six sources to one roster and write the result as table ``combined``."""
-    return write_table(linked_source(reports, all_mentions), f"{folder}/combined")
+    return write_table(link(*mentions_and_roster(reports)), f"{folder}/combined")
 
 
 def write_review_sheet(combined: DataFrame, path: str) -> DataFrame:
@@ -74,5 +75,5 @@ def combined_engagements(spark: SparkSession, data_dir: str, output_dir: str | N
 def export_review_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the combined table as numbered CSV for editing by hand, and return what the files hold."""
     folder = output_folder(spark, output_dir, "export_review_sheet")
-    combined = linked_source(Reports.open(spark, data_dir), all_mentions)
+    combined = link(*mentions_and_roster(Reports.open(spark, data_dir)))
     return write_review_sheet(combined, f"{folder}/review_sheet_csv")

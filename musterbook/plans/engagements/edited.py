@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.columns import stack
 from musterbook.operators.joins import missing_from, patch_from
+from musterbook.operators.partitions import on_all_cores
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import NAME_COLUMNS, with_clean_name
-from musterbook.plans.engagements.linking import PERSON_COLUMNS, link_members
+from musterbook.plans.engagements.linking import PERSON_COLUMNS, link_members, with_roster
 from musterbook.plans.engagements.social import athlete_accounts, social_rows
-from musterbook.plans.roster.build import build_roster, staged_roster
+from musterbook.plans.roster.build import build_roster
 from musterbook.sources.reports import Reports
 
 ENGAGEMENT_DETAILS = (
@@ -24,7 +25,7 @@ ENGAGEMENT_DETAILS = (
 
 def edited_mentions(reports: Reports, *also: str) -> DataFrame:
     """The edited rows under their clean names. Their details stay the text that the editors left."""
-    named = with_clean_name(reports["edited_engagements"], F.col("full_name"), reports.rules)
+    named = with_clean_name(on_all_cores(reports["edited_engagements"]), F.col("full_name"), reports.rules)
     return named.select("full_name", *ENGAGEMENT_DETAILS, *also)
 
 
@@ -50,7 +51,8 @@ def inactive_members(mentions: DataFrame, reports: Reports, roster: DataFrame) -
 def edited_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the hand-edited list to today's members, drop the rest, and add the social rows."""
     reports = Reports.open(spark, data_dir)
-    return with_social_rows(edited_mentions(reports), reports, staged_roster(reports))
+    mentions, roster = with_roster(reports, edited_mentions, build_roster)
+    return with_social_rows(mentions, reports, roster)
 
 
 def members_without_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

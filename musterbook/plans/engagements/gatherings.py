@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import drop_label
+from musterbook.operators.partitions import on_all_cores
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements import labels
@@ -13,7 +14,7 @@ from musterbook.sources.reports import Reports
 
 def gathering_mentions(reports: Reports) -> DataFrame:
     """One mention per guest, described by the event's title. Guest lists have no dates."""
-    guests = reports["gatherings"].where(F.col("contact").isNotNull())
+    guests = on_all_cores(reports["gatherings"]).where(F.col("contact").isNotNull())
     return with_clean_name(guests, F.col("contact"), reports.rules).select(
         *POSITION,
         "full_name",

@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 from musterbook.operators.joins import join_on
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import NAME_COLUMNS, distinct_cells, with_clean_name, with_name_parts
-from musterbook.plans.roster.build import staged_roster
+from musterbook.plans.roster.build import member_names
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
+from musterbook.sources.workspace import stage
 
 # The member id of people who are not on the roster.
 NON_MEMBER = "non-athlete"
 
 PERSON_COLUMNS = ("member_id", *NAME_COLUMNS)
 
+Plan = Callable[[Reports], DataFrame]
+
 
 def is_member() -> Column:
     """True on rows whose ``member_id`` names a member."""
@@ -41,15 +44,14 @@ def link_members(mentions: DataFrame, roster: DataFrame, *attributes: str) -> Da
     return join_on(mentions, members, ["full_name"])
 
 
-def with_roster(reports: Reports, mentions_of: Callable[[Reports], DataFrame]) -> list[DataFrame]:
+def with_roster(reports: Reports, mentions_of: Plan, roster_of: Plan = member_names) -> list[DataFrame]:
     """Some mentions and the staged roster, prepared side by side from the same reports."""
-    return concurrently(reports.spark, lambda: mentions_of(reports), lambda: staged_roster(reports))
+    return concurrently(reports.spark, lambda: mentions_of(reports), lambda: stage(roster_of(reports), "roster"))
 
 
-def linked_source(reports: Reports, mentions_of: Callable[[Reports], DataFrame]) -> DataFrame:
+def linked_source(reports: Reports, mentions_of: Plan) -> DataFrame:
     """The engagements of one source, against a roster built from the same reports."""
-    mentions, roster = with_roster(reports, mentions_of)
-    return link(mentions.drop(*POSITION), roster)
+    return link(mentions_of(reports).drop(*POSITION), member_names(reports))
 
 
 def link_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.dates import parse_month_day_year
 from musterbook.operators.positions import POSITION
-from musterbook.operators.windows import group_minimum, last_known, slice_by_position, sliced_window
+from musterbook.operators.windows import SlicedFunction, group_minimum, last_known, slice_by_position, sliced_window
 from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.linking import linked_source
@@ -22,39 +22,39 @@ TOTAL = "Total"
 SUBTOTAL = "Subtotal"
 
 
-def rows_above_total(reports: Reports) -> DataFrame:
-    """Each file's rows above its first total, with the ``signer`` and ``block_row`` of their block.
+def with_signers(reports: Reports, **further: SlicedFunction) -> DataFrame:
+    """All petition rows, with the ``signer`` and ``block_row`` of their block and their file's ``total_row``.
 
-    A file without a total may have been cut off, and gives nothing. Names are carried down slice by
-    slice, so neither a huge file nor a huge block is held by one task.
+    ``full_name`` becomes the row's own clean name. Names are carried down slice by slice, so neither a huge
+    file nor a huge block is held by one task. Any ``further`` window functions run in the same pass.
     """
     name, row_no = F.col("full_name"), F.col("row_no")
+    typed = reports["petitions"].withColumn("is_total", name == TOTAL)
     rows = sliced_window(
-        slice_by_position(reports["petitions"]),
+        slice_by_position(with_clean_name(typed, name, reports.rules)),
         ["file_id"],
         ["row_no"],
         block=last_known(F.when(name.isNotNull(), F.struct(row_no, name))),
-        total_row=group_minimum(F.when(name == TOTAL, row_no)),
-    )
-    body = rows.where(row_no < F.col("total_row"))
-    return with_clean_name(body, F.col("block.full_name"), reports.rules).select(
-        *POSITION,
-        F.col("block.row_no").alias("block_row"),
-        name.alias("signer"),
-        "campaign_name",
-        "first_associated_date",
-        "exported_at",
+        total_row=group_minimum(F.when(F.col("is_total"), row_no)),
+        **further,
     )
+    return rows.selectExpr("*", "block.row_no AS block_row", "block.full_name AS signer")
+
+
+def is_above_total() -> Column:
+    """Which rows belong to a report's body. A file without a total may have been cut off, and has none."""
+    return F.col("row_no") < F.col("total_row")
 
 
 def is_signature() -> Column:
-    """Which of the ``rows_above_total`` record a signature. Stray rows below a subtotal do not."""
-    return (F.col("signer") != SUBTOTAL) & F.col("campaign_name").isNotNull()
+    """Which rows record a signature. Stray rows below a subtotal do not."""
+    return is_above_total() & (F.col("signer") != SUBTOTAL) & F.col("campaign_name").isNotNull()
 
 
 def signatures(reports: Reports) -> DataFrame:
     """One row per signature as exported, repeats included."""
-    return rows_above_total(reports).where(is_signature())
+    signed = with_signers(reports).where(is_signature())
+    return signed.select(*POSITION, "block_row", "signer", "campaign_name", "first_associated_date", "exported_at")
 
 
 def named_signatures(reports: Reports) -> DataFrame:

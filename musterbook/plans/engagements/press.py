@@ -8,6 +8,7 @@ from musterbook.functions.names import expand_shared_surname
 from musterbook.functions.text import each_piece, replace_first, strip
 from musterbook.operators.columns import stack
 from musterbook.operators.joins import full_join
+from musterbook.operators.partitions import on_all_cores
 from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.campaigns import outreach_press_rows
@@ -22,7 +23,7 @@ def press_mentions(reports: Reports) -> DataFrame:
     """One mention per person and appearance. An op-ed that both the log and the tracker hold counts once."""
     tracked = _tracked_opeds(reports).withColumn("is_tracked", F.lit(True))
     logged = _logged_placements(reports).withColumn("is_tracked", F.lit(False))
-    both = stage(_cleaned(stack(logged, tracked), reports), "press")
+    both = stage(with_clean_name(stack(logged, tracked), F.col("full_name"), reports.rules), "press")
     reconciled = full_join(
         both.where(~F.col("is_tracked")).select(*_APPEARANCE, "status"),
         both.where(F.col("is_tracked")).select(*_APPEARANCE),
@@ -33,7 +34,8 @@ def press_mentions(reports: Reports) -> DataFrame:
 
 def story_mentions(reports: Reports) -> DataFrame:
     """The stories among the press mentions. The op-ed tracker has none, so nothing needs reconciling."""
-    appearances = stack(_cleaned(_logged_placements(reports), reports), outreach_press_rows(reports))
+    logged = with_clean_name(_logged_placements(reports), F.col("full_name"), reports.rules)
+    appearances = stack(logged, outreach_press_rows(reports))
     return _as_mentions(appearances.where(F.col("placement_format") == labels.STORY_FORMAT))
 
 
@@ -43,33 +45,28 @@ def press_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_placements(reports: Reports) -> DataFrame:
-    year = reports.settings.year
-    dated = reports["press_placements"].where(F.col("placement_date").isNotNull())
-    pieces = dated.withColumn("piece", each_piece(F.col("member_s"), ";"))
-    return pieces.withColumn("piece", strip(F.col("piece"))).select(
-        F.explode(expand_shared_surname(F.col("piece"))).alias("typed_name"),
-        replace_first(F.col("placement_date"), f"Late {year}", f"December {year}").alias("typed_date"),
-        "placement_format",
-        "status",
+    year, typed_date = reports.settings.year, F.col("placement_date")
+    return (
+        on_all_cores(reports["press_placements"])
+        .where(typed_date.isNotNull())
+        .withColumn("placement_date", replace_first(typed_date, f"Late {year}", f"December {year}"))
+        .withColumn("engagement_date", parse_free_date(typed_date, year))
+        .withColumn("piece", each_piece(F.col("member_s"), ";"))
+        .withColumn("piece", strip(F.col("piece")))
+        .withColumn("full_name", F.explode_outer(expand_shared_surname(F.col("piece"))))
+        .select(*_APPEARANCE, "status")
     )
 
 
 def _tracked_opeds(reports: Reports) -> DataFrame:
-    by_athlete = (F.col("form_name") == "oped") & (F.col("member_type") == "Athlete")
-    opeds = reports["form_responses"].where(by_athlete)
+    opeds = reports["form_responses"].where("form_name = 'oped' AND member_type = 'Athlete'")
     return opeds.select(
-        F.col("person_name").alias("typed_name"),
-        F.col("activity_date").alias("typed_date"),
+        F.col("person_name").alias("full_name"),
+        parse_free_date(F.col("activity_date"), reports.settings.year).alias("engagement_date"),
         F.lit(labels.OPED_FORMAT).alias("placement_format"),
     )
 
 
-def _cleaned(appearances: DataFrame, reports: Reports) -> DataFrame:
-    day = parse_free_date(F.col("typed_date"), reports.settings.year)
-    named = with_clean_name(appearances, F.col("typed_name"), reports.rules)
-    return named.withColumn("engagement_date", day).drop("typed_name", "typed_date")
-
-
 def _as_mentions(appearances: DataFrame) -> DataFrame:
     return appearances.select(
         "full_name",

@@ -7,7 +7,7 @@ from musterbook.functions.text import is_blank
 from musterbook.operators.joins import flag_found_in
 from musterbook.operators.positions import POSITION
 from musterbook.plans.learning.cross_fitting import cross_fitted, report_evaluation
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_names
 from musterbook.plans.roster.exports import prior_members
 from musterbook.sources.reports import Reports
 from musterbook.sources.workspace import output_folder
@@ -51,6 +51,6 @@ def ranking_quality(risks: DataFrame) -> DataFrame:
 def predict_member_departure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each of last year's athletes' risk of leaving, and report how well it ranks the leavers."""
     reports = Reports.open(spark, data_dir)
-    risks = departure_risks(prior_members(reports), build_roster(reports))
+    risks = departure_risks(prior_members(reports), member_names(reports))
     report_evaluation(ranking_quality(risks), output_folder(spark, output_dir, "predict_member_departure"))
     return risks

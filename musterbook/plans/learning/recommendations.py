@@ -49,7 +49,8 @@ def signer_tastes(history: DataFrame) -> DataFrame:
     profiles = stage(Normalizer(inputCol="words", outputCol="features").transform(profiles).drop("words"), "tastes")
     if profiles.isEmpty():
         return profiles.select("signer", "signed", F.lit(0).alias("taste"))
-    learner = KMeans(k=TASTES, seed=1, initMode="random", maxIter=8, predictionCol="taste")
+    # The block solver fails if two starting centres coincide.
+    learner = KMeans(k=TASTES, seed=1, initMode="random", solver="row", maxIter=8, predictionCol="taste")
     return learner.fit(profiles).transform(profiles).drop("features")
 
 

@@ -48,7 +48,7 @@ def segment_members(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _fit(mixes: DataFrame, count: int) -> KMeansModel:
     for seed in range(MOST_STARTS):
-        model = KMeans(k=count, seed=seed, weightCol="count", maxIter=50, tol=0.002).fit(mixes)
+        model = KMeans(k=count, seed=seed, weightCol="count", solver="row", maxIter=50, tol=0.002).fit(mixes)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
             break
     return model

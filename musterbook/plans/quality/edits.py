@@ -9,7 +9,7 @@ from musterbook.plans.cleaning.repairs import dates_as_text, repair_engagements
 from musterbook.plans.engagements.combined import mentions_and_roster
 from musterbook.plans.engagements.edited import edited_mentions
 from musterbook.plans.engagements.linking import NON_MEMBER, is_member, link
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_names
 from musterbook.sources.reports import Reports
 
 _ENGAGEMENT = ("full_name", "engagement_type", "engagement_desc", "engagement_date")
@@ -57,7 +57,7 @@ def edit_changes(mentions: DataFrame, reports: Reports, roster: DataFrame) -> Da
 def stale_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map the outdated ids in the hand-edited list to today's member ids."""
     reports = Reports.open(spark, data_dir)
-    return id_crosswalk(reports, build_roster(reports))
+    return id_crosswalk(reports, member_names(reports))
 
 
 def edit_change_report(spark: SparkSession, data_dir: str) -> DataFrame:

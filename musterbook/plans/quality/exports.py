@@ -7,12 +7,11 @@ from musterbook.functions.dates import parse_free_date
 from musterbook.functions.numbers import to_count
 from musterbook.functions.text import is_blank, strip
 from musterbook.operators.columns import stack
-from musterbook.operators.windows import group_minimum, last_known, running_sum, slice_by_position, sliced_window
+from musterbook.operators.windows import running_sum
 from musterbook.plans.cleaning.dates import FREE_DATE_COLUMNS
-from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements.combined import is_from, mentions_and_roster
 from musterbook.plans.engagements.linking import link_members
-from musterbook.plans.engagements.petitions import SUBTOTAL, TOTAL, is_signature
+from musterbook.plans.engagements.petitions import SUBTOTAL, is_above_total, is_signature, with_signers
 from musterbook.settings import Settings
 from musterbook.sources.reports import Reports, read_table
 
@@ -25,27 +24,18 @@ def subtotal_checks(reports: Reports) -> DataFrame:
 
     A *section* is the rows after one subtotal up to and including the next.
     """
-    typed = reports["petitions"].withColumn("is_total", F.col("full_name") == TOTAL)
-    name, row_no, total_row = F.col("full_name"), F.col("row_no"), F.col("total_row")
-    closes_section = name.eqNullSafe(SUBTOTAL)
-    rows = sliced_window(
-        slice_by_position(with_clean_name(typed, name, reports.rules)),
-        ["file_id"],
-        ["row_no"],
-        signer=last_known(name),
-        total_row=group_minimum(F.when(F.col("is_total"), row_no)),
-        closed=running_sum(closes_section.cast("int")),
-    )
-    in_body, stated = row_no < total_row, to_count(F.col("campaign_name"))
+    closes_section = F.col("full_name").eqNullSafe(SUBTOTAL)
+    rows = with_signers(reports, closed=running_sum(closes_section.cast("int")))
+    stated = to_count(F.col("campaign_name"))
     sections = rows.groupBy("file_id", "total_row", F.col("closed") - closes_section.cast("int")).agg(
-        F.count_if(in_body & is_signature()).alias("signatures"),
-        F.bool_or(in_body & closes_section).alias("has_subtotal"),
+        F.count_if(is_signature()).alias("signatures"),
+        F.bool_or(closes_section & is_above_total()).alias("has_subtotal"),
         F.max(F.when(closes_section, stated)).alias("stated_subtotal"),
-        F.max(F.when(row_no == total_row, stated)).alias("stated_total"),
+        F.max(F.when(F.col("row_no") == F.col("total_row"), stated)).alias("stated_total"),
     )
     is_wrong = F.col("has_subtotal") & ~F.col("stated_subtotal").eqNullSafe(F.col("signatures"))
     return sections.groupBy("file_id").agg(
-        F.max(total_row).isNotNull().alias("has_total"),
+        F.max("total_row").isNotNull().alias("has_total"),
         F.sum("signatures").alias("signature_rows"),
         F.max("stated_total").alias("stated_total"),
         F.count_if("has_subtotal").alias("subtotals"),

@@ -1,5 +1,7 @@
 """The roster that all reports link to: one row per member id."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,41 +15,23 @@ from musterbook.plans.cleaning.social import with_handle
 from musterbook.plans.roster.exports import MEMBER_ATTRIBUTES, current_members, prior_members
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, stage, write_table
-
-ROSTER_COLUMNS = ("member_id", *NAME_COLUMNS, *MEMBER_ATTRIBUTES, "handle")
+from musterbook.sources.workspace import output_folder, write_table
 
 # Ids made here, as opposed to those of the contact system, start with this.
 NEW_ID_PREFIX = "x_"
 
 
 def build_roster(reports: Reports) -> DataFrame:
-    """This year's members with last year's ids and handles, and the members added by hand.
-
-    A name that had several ids last year keeps them all, as namesakes. Where rows compete for an id,
-    the one exported first wins, and manual additions come last. Both years are reduced to their first
-    rows before they meet, so a name repeated in both never multiplies.
-    """
-    current = current_members(reports).select("full_name", *POSITION, *MEMBER_ATTRIBUTES)
-    people = keep_first(current, ["full_name"], POSITION)
-    listed = people.join(_prior_ids(reports), "full_name", "left")
-    listed = listed.withColumns({"member_id": _id_or_new(), "override": F.col("full_name")})
-    listed = reports.rules.correct(listed, "handle_override", "override", otherwise=F.col("handle"))
-    listed = listed.drop("handle").withColumnRenamed("override", "handle")
-    added = reports.rules.of_kind("extra_member").select(
-        "rule_id",
-        new_member_id(F.col("original")).alias("member_id"),
-        F.col("original").alias("full_name"),
-        "member_traits.*",
-    )
-    # Listed members have no rule_id, and null sorts first.
-    members = keep_first(stack(listed, added), ["member_id"], ["rule_id", *POSITION])
-    return with_name_parts(members).select(*ROSTER_COLUMNS)
+    """This year's members with last year's ids and handles, and the members added by hand."""
+    members = with_handle(_one_row_per_id(reports, MEMBER_ATTRIBUTES, ["instagram"]), reports)
+    members = members.withColumn("override", F.when(F.col("rule_id").isNull(), F.col("full_name")))
+    members = reports.rules.correct(members, "handle_override", "override", otherwise=F.col("handle"))
+    return with_name_parts(members).selectExpr("member_id", *NAME_COLUMNS, *MEMBER_ATTRIBUTES, "override AS handle")
 
 
-def staged_roster(reports: Reports) -> DataFrame:
-    """The roster, computed once, for jobs that read it several times."""
-    return stage(build_roster(reports), "roster")
+def member_names(reports: Reports) -> DataFrame:
+    """Only the roster's ``member_id`` and ``full_name``, which is all that linking by name needs."""
+    return _one_row_per_id(reports).select("member_id", "full_name")
 
 
 def new_member_id(full_name: Column) -> Column:
@@ -74,16 +58,24 @@ def roster_build(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def roster_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the members. Namesakes with different ids count separately."""
-    return build_roster(Reports.open(spark, data_dir)).agg(F.count("*").alias("member_count"))
+    return member_names(Reports.open(spark, data_dir)).agg(F.count("*").alias("member_count"))
 
 
-def _id_or_new() -> Column:
-    member_id = F.col("member_id")
-    return F.when(is_blank(member_id), new_member_id(F.col("full_name"))).otherwise(member_id)
-
+def _one_row_per_id(reports: Reports, from_current: Sequence[str] = (), from_prior: Sequence[str] = ()) -> DataFrame:
+    """Give this year's people their ids, carrying along the named columns of either year.
 
-def _prior_ids(reports: Reports) -> DataFrame:
-    """One row per name and id of last year, with the handle that was entered first."""
-    prior = prior_members(reports).select("full_name", _id_or_new().alias("member_id"), "instagram", *POSITION)
-    first = keep_first(prior, ["full_name", "member_id"], POSITION)
-    return with_handle(first, reports).select("full_name", "member_id", "handle")
+    A name that had several ids last year keeps them all, as namesakes. Where rows compete for an id, the
+    one exported first wins; manual additions, the only rows with a ``rule_id``, come last. Both years are
+    reduced to their first rows before they meet, so a name that is repeated in both never multiplies.
+    """
+    member_id = F.col("member_id")
+    id_or_new = F.when(is_blank(member_id), new_member_id(F.col("full_name"))).otherwise(member_id)
+    current = current_members(reports).select("full_name", *POSITION, *from_current)
+    prior = prior_members(reports).select("full_name", id_or_new.alias("member_id"), *POSITION, *from_prior)
+    people = keep_first(current, ["full_name"], POSITION)
+    ids = keep_first(prior, ["full_name", "member_id"], POSITION).drop(*POSITION)
+    added = reports.rules.of_kind("extra_member").selectExpr("rule_id", "original AS full_name", "member_traits.*")
+    candidates = stack(people.join(ids, "full_name", "left"), added).select(
+        id_or_new.alias("member_id"), "full_name", "rule_id", *POSITION, *from_current, *from_prior
+    )
+    return keep_first(candidates, ["member_id"], ["rule_id", *POSITION])

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.joins import missing_from
 from musterbook.operators.positions import POSITION
-from musterbook.plans.roster.build import NEW_ID_PREFIX, build_roster
+from musterbook.plans.cleaning.names import with_name_parts
+from musterbook.plans.roster.build import NEW_ID_PREFIX, build_roster, member_names
 from musterbook.plans.roster.exports import prior_members
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.reports import Reports
@@ -49,7 +50,7 @@ def movements(prior: DataFrame, roster: DataFrame) -> DataFrame:
 def roster_departed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List last year's members who are missing from the roster, and write the list as CSV."""
     reports = Reports.open(spark, data_dir)
-    people = stage(departed(prior_members(reports), build_roster(reports)), "departed")
+    people = stage(departed(prior_members(reports), with_name_parts(member_names(reports))), "departed")
     write_csv(people, f"{output_folder(spark, output_dir, 'roster_departed')}/departed_csv")
     return people
 

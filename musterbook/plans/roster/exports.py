@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.dates import parse_month_day_year
 from musterbook.functions.text import strip
+from musterbook.operators.partitions import on_all_cores
 from musterbook.operators.positions import POSITION, drop_last_rows
 from musterbook.plans.cleaning.names import NAME_COLUMNS, with_clean_name, with_name_parts
 from musterbook.sources.reports import Reports
@@ -34,7 +35,7 @@ PLACEHOLDER_FIRST_NAME = "Tk"
 def prior_members(reports: Reports) -> DataFrame:
     """Last year's rows that name a person, under their clean names. Repeated people stay."""
     details = ("member_type", "member_group", "facebook", "instagram", "twitter")
-    people = _named_rows(reports["roster_prior"], reports.rules)
+    people = _named_rows(on_all_cores(reports["roster_prior"]), reports.rules)
     return people.select(*POSITION, "member_id", *NAME_COLUMNS, *details)
 
 
@@ -43,7 +44,7 @@ def current_members(reports: Reports) -> DataFrame:
 
     ``stated_level`` is the investment level only where the export gives one.
     """
-    body = drop_last_rows(reports["roster_current"], reports.settings.roster_trailer_rows)
+    body = on_all_cores(drop_last_rows(reports["roster_current"], reports.settings.roster_trailer_rows))
     group = strip(F.col("member_group"), " \t\r\n")
     people = _named_rows(body.where(~group.isin(*NO_GROUP, *NON_ATHLETE_BRANCHES)), reports.rules)
     rating = F.col("investment_level")

@@ -8,9 +8,9 @@ from musterbook.operators.dedupe import keep_last
 from musterbook.operators.joins import join_on
 from musterbook.operators.positions import EXPORT_ORDER
 from musterbook.plans.cleaning.social import figure
-from musterbook.plans.engagements.final import member_activity
+from musterbook.plans.engagements.final import activity_and_roster
 from musterbook.plans.engagements.social import account_holders, athlete_accounts
-from musterbook.plans.roster.build import build_roster, staged_roster
+from musterbook.plans.roster.build import build_roster
 from musterbook.plans.summaries.members import member_profiles
 from musterbook.sources.reports import Reports
 from musterbook.sources.workspace import stage
@@ -92,15 +92,13 @@ def social_reach(accounts: DataFrame, roster: DataFrame) -> DataFrame:
 
 def engagement_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report participation and engagements per member by group and investment level, with subtotals."""
-    reports = Reports.open(spark, data_dir)
-    return participation_rollup(member_profiles(member_activity(reports, staged_roster(reports))))
+    activity, _ = activity_and_roster(Reports.open(spark, data_dir))
+    return participation_rollup(member_profiles(activity))
 
 
 def relative_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how far each group lies above or below the whole roster in each type of engagement."""
-    reports = Reports.open(spark, data_dir)
-    roster = staged_roster(reports)
-    return relative_rates(member_activity(reports, roster), roster)
+    return relative_rates(*activity_and_roster(Reports.open(spark, data_dir)))
 
 
 def social_reach_by_group(spark: SparkSession, data_dir: str) -> DataFrame:

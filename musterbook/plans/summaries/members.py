@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.joins import join_on
 from musterbook.plans.engagements import labels
-from musterbook.plans.engagements.final import member_activity
-from musterbook.plans.roster.build import staged_roster
+from musterbook.plans.engagements.final import activity_and_roster
 from musterbook.sources.reports import Reports
 from musterbook.sources.workspace import stage
 
@@ -74,20 +73,19 @@ def activity_gaps(final: DataFrame, year: int, longest_pause: int = 30) -> DataF
 
 def member_engagement_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each member's engagements by kind."""
-    reports = Reports.open(spark, data_dir)
-    return member_profiles(member_activity(reports, staged_roster(reports)))
+    activity, _ = activity_and_roster(Reports.open(spark, data_dir))
+    return member_profiles(activity)
 
 
 def top_members_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the ten most engaged members of each group."""
-    reports = Reports.open(spark, data_dir)
-    roster = staged_roster(reports)
-    profiles = member_profiles(member_activity(reports, roster))
-    counts = profiles.select("member_id", "member_group", "engagements", "type_count")
+    activity, roster = activity_and_roster(Reports.open(spark, data_dir))
+    counts = member_profiles(activity).select("member_id", "member_group", "engagements", "type_count")
     return most_engaged(stage(counts, "profiles"), roster)
 
 
 def member_activity_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members who went quiet, from the gaps between their dated engagements."""
     reports = Reports.open(spark, data_dir)
-    return activity_gaps(member_activity(reports, staged_roster(reports)), reports.settings.year)
+    activity, _ = activity_and_roster(reports)
+    return activity_gaps(activity, reports.settings.year)

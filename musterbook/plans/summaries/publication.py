@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import join_on
-from musterbook.plans.engagements.final import final_table
+from musterbook.plans.engagements.final import edited_list, final_table
+from musterbook.plans.engagements.linking import with_roster
 from musterbook.plans.roster.build import build_roster
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, stage, write_table
+from musterbook.sources.workspace import output_folder, write_table
 
 # The neutral labels under which groups and investment levels are published.
 UNITS = {"Climb": "Marketing", "Snowboard": "Engineering", "Run": "Finance", "Bike": "Accounting", "Ski": "Data"}
@@ -38,13 +39,17 @@ def deidentified_export(
     maps them back is kept only if ``key_dir`` says where; otherwise it goes when the application ends.
     """
     reports = Reports.open(spark, data_dir)
-    roster = stage(build_roster(reports).withColumn("person_key", F.uuid()), "keyed-roster")
+    mentions, roster = with_roster(reports, edited_list, _keyed_roster)
     keys = roster.select("member_id", "person_key")
     if key_dir:
         write_table(keys, f"{key_dir}/person_keys")
-    export = deidentify(final_table(reports, roster.drop("person_key")), keys)
+    export = deidentify(final_table(mentions, reports, roster.drop("person_key")), keys)
     return write_table(export, f"{output_folder(spark, output_dir, 'deidentified_export')}/deidentified")
 
 
+def _keyed_roster(reports: Reports) -> DataFrame:
+    return build_roster(reports).withColumn("person_key", F.uuid())
+
+
 def _relabel(column: str, labels: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(F.col(column) == old, new) for old, new in labels.items()))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.operators.partitions import on_all_cores
 from musterbook.sources.reports import read_table
 from musterbook.sources.uploads import decode_uploads
 from musterbook.sources.workspace import output_folder, set_aside, stage
@@ -39,7 +40,7 @@ def read_csv_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _cells(spark: SparkSession, data_dir: str, ending: str, folder: str) -> DataFrame:
-    uploads = read_table(spark, data_dir, "raw_exports").where(ends_in(ending)).drop("modified_at")
+    uploads = on_all_cores(read_table(spark, data_dir, "raw_exports")).where(ends_in(ending)).drop("modified_at")
     sheet_rows = stage(decode_uploads(uploads, ends_in(WORKBOOK_ENDING)), "sheet-rows")
     set_unreadable_aside(sheet_rows, f"{folder}/unreadable_files")
     return each_cell(sheet_rows, "file_id", "row_no")

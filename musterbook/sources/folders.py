@@ -1,6 +1,6 @@
 """Looking at folders through Hadoop's file systems, so that every path Spark can read works here too."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -39,10 +39,17 @@ class Folder:
         self._files.deleteOnExit(self._path)
 
 
-def parquet_columns(spark: SparkSession, file_uri: str) -> list[str]:
-    """The column names in one Parquet file's footer, read without starting a job."""
-    jvm = spark._jvm
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file_uri))
-    reader = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+def stored_columns(scan: DataFrame) -> list[str] | None:
+    """The columns that a Parquet scan's files really hold, whatever schema was declared; None without files.
+
+    Like Spark's own inference this looks at one file, but it needs no job to do so.
+    """
+    files = scan._jdf.inputFiles()
+    if not len(files):
+        return None
+    spark, file = scan.sparkSession, files[0]
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(file))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
-    return [schema.getFieldName(index) for index in range(schema.getFieldCount())]
+    partition_columns = [step.partition("=")[0] for step in file.split("/") if "=" in step]
+    return [schema.getFieldName(index) for index in range(schema.getFieldCount())] + partition_columns

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.operators.columns import require_columns
 from musterbook.settings import Settings
-from musterbook.sources.folders import parquet_columns
+from musterbook.sources.folders import stored_columns
 from musterbook.sources.rules import Rules
 from musterbook.sources.schemas import TABLES, schema_of
 
@@ -20,9 +20,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table under its declared schema. A missing column is an error, not a column of nulls."""
     table = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
-    for file in table.inputFiles()[:1]:
-        partition_columns = [part.partition("=")[0] for part in file.split("/") if "=" in part]
-        require_columns(parquet_columns(spark, file) + partition_columns, TABLES[name], f"table {name}")
+    if (present := stored_columns(table)) is not None:
+        require_columns(present, TABLES[name], f"table {name}")
     return table
 
 

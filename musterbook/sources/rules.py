@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from musterbook.operators.columns import quoted
 from musterbook.operators.joins import join_on
 
 # Rules within these bounds are written into the plan, which saves a join for each use.
@@ -61,24 +62,25 @@ class Rules:
         for rule in self._inlined:
             if rule.kind == kind and target_of(rule) is not None:
                 targets.setdefault(rule.original, target_of(rule))
-        return _constant_lookup(F.col(column), targets)
+        return F.expr(_constant_lookup(quoted(column), targets))
 
 
 def _fetch_if_small(table: DataFrame, limit: int) -> list[Row] | None:
     """All rules in order of entry, or None if they are too many or too long."""
-    short = F.length(F.concat_ws("", "kind", "original", "corrected")) <= LONGEST_INLINED_RULE
-    rule = F.when(short, F.struct("rule_id", "kind", "original", "corrected"))
-    rules = [row[0] for row in table.select(rule).take(limit + 1)]
+    short = f"length(concat_ws('', kind, original, corrected)) <= {LONGEST_INLINED_RULE}"
+    fetched = table.selectExpr(f"if({short}, struct(rule_id, kind, original, corrected), null)").take(limit + 1)
+    rules = [row[0] for row in fetched]
     if len(rules) > limit or None in rules:
         return None
     return sorted((rule for rule in rules if rule.original is not None), key=lambda rule: rule.rule_id)
 
 
-def _constant_lookup(value: Column, targets: dict[str, str]) -> Column:
-    """Spark searches a map entry by entry, so the entries are spread over small maps by checksum."""
+def _constant_lookup(value: str, targets: dict[str, str]) -> str:
+    """SQL for the target of ``value``. Spark searches a map entry by entry, so the entries are spread over
+    small maps by checksum. Quotes and dollar signs are escaped, as SQL text gives them a meaning."""
     buckets: list[dict[str, str]] = [{} for _ in range(len(targets) // 8 + 1)]
     for original, target in targets.items():
         buckets[zlib.crc32(original.encode()) % len(buckets)][original] = target
-    constant = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, string>>")
-    bucket = (F.crc32(value.cast("binary")) % len(buckets)).cast("int")
-    return F.try_element_at(F.get(constant, bucket), value)
+    text = json.dumps(buckets).replace("'", r"\u0027").replace("$", r"\u0024")
+    constant = f"from_json(r'{text}', 'array<map<string, string>>')"
+    return f"try_element_at(get({constant}, int(crc32(binary({value})) % {len(buckets)})), {value})"

@@ -13,7 +13,6 @@ from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements.gatherings import gathering_mentions
 from musterbook.plans.engagements.linking import link
 from musterbook.plans.engagements.newsletters import newsletter_mentions
-from musterbook.plans.roster.build import staged_roster
 from musterbook.sources.reports import Reports
 from musterbook.sources.stored_table import StoredTable
 from musterbook.streaming.job import StreamingJob
@@ -29,12 +28,8 @@ class EngagementFeed(StreamingJob):
 
     streams = ("gatherings", "newsletters")
 
-    @cached_property
-    def _roster(self) -> DataFrame:
-        return staged_roster(self.reports)
-
     def writer(self, arriving: Reports) -> DataStreamWriter:
-        linked = link(stack(gathering_mentions(arriving), newsletter_mentions(arriving)), self._roster)
+        linked = link(stack(gathering_mentions(arriving), newsletter_mentions(arriving)), self.roster)
         feed = linked.select(*POSITION, *(name for name in linked.columns if name not in POSITION))
         return feed.writeStream.format("parquet").option("path", f"{self.folder}/engagements")
 
@@ -47,10 +42,6 @@ class WeeklyMatchRate(StreamingJob):
 
     streams = ("gatherings",)
 
-    @cached_property
-    def _roster(self) -> DataFrame:
-        return staged_roster(self.reports)
-
     @cached_property
     def _weeks(self) -> StoredTable:
         return StoredTable(self.reports.spark, f"{self.folder}/weeks", ["week_start"])
@@ -65,7 +56,7 @@ class WeeklyMatchRate(StreamingJob):
 
     def _add(self, guests: DataFrame, batch_id: int) -> None:
         is_named = F.coalesce(F.col("full_name") != "", F.lit(False))
-        weeks = flag_found_in(guests, self._roster, ["full_name"], "is_linked").groupBy("week_start").agg(
+        weeks = flag_found_in(guests, self.roster, ["full_name"], "is_linked").groupBy("week_start").agg(
             F.count("*").alias("row_count"),
             F.count_if(~is_named).alias("nameless_rows"),
             F.count_if(is_named & F.col("is_linked")).alias("linked_rows"),

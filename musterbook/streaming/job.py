@@ -1,12 +1,15 @@
 """What all streaming jobs share: the inbox they read, and how they are started."""
 
 from abc import ABC, abstractmethod
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from musterbook.plans.roster.build import member_names
 from musterbook.sources.reports import Reports, table_path
 from musterbook.sources.schemas import schema_of
+from musterbook.sources.workspace import stage
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -31,6 +34,11 @@ class StreamingJob(ABC):
         self.reports = reports
         self.folder = folder
 
+    @cached_property
+    def roster(self) -> DataFrame:
+        """The members' ids and names, built once so that every batch of a run links to the same roster."""
+        return stage(member_names(self.reports), "roster")
+
     @abstractmethod
     def writer(self, arriving: Reports) -> DataStreamWriter:
         """The query, given reports in which the job's ``streams`` are streaming DataFrames."""
