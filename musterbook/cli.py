@@ -17,7 +17,6 @@ from musterbook.plans.uploads.loading import write_report_tables
 from musterbook.session import build_session
 from musterbook.sources.reports import Reports
 from musterbook.sources.uploads import read_drop_folders
-from musterbook.sources.workspace import write_table
 from musterbook.streaming.attendance import EngagementFeed, WeeklyMatchRate
 from musterbook.streaming.petitions import PetitionSignatures
 from musterbook.streaming.social import LatestSocialFigures
@@ -59,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(options.conf))
     try:
         options.action(spark, options).show(options.show)
-    except (SchemaError, DataCheckError) as error:
+    except (SchemaError, DataCheckError, FileExistsError) as error:
         raise SystemExit(f"error: {error}") from error
 
 
@@ -67,7 +66,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = batch_jobs()[options.job]
     writes = "output_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, options.output) if writes else job(spark, options.data)
-    return write_table(result, options.save) if options.save else result
+    if not options.save:
+        return result
+    result.write.parquet(options.save)
+    return spark.read.parquet(options.save)
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -78,7 +80,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     reports = Reports.open(spark, options.data).replacing(raw_exports=read_drop_folders(spark, options.folders))
-    write_report_tables(reports, f"{options.output}/tables")
+    write_report_tables(reports, options.output)
     return convert_uploads(reports, options.output)
 
 
@@ -110,7 +112,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = command("run", _run, "run a batch job")
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
-    run.add_argument("--save", metavar="PATH", help="also write the job's result as a Parquet table")
+    run.add_argument("--save", metavar="PATH", help="also write the job's result as a new Parquet table")
     watch = command("watch", _watch, "run a streaming job on an inbox")
     watch.add_argument("job", choices=STREAMING_JOBS)
     watch.add_argument("--inbox", required=True, help="a folder laid out like --data, into which files arrive")

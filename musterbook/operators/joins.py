@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.columns import quoted, stack
+from musterbook.operators.partitions import is_broadcastable
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -40,15 +41,20 @@ def flag_found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
     return join_on(rows, known, keys, "left").withColumn(flag, F.col(flag).isNotNull())
 
 
-def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every pair of rows with equal keys, and the unpaired rows of both sides.
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every pair of rows with equal keys and the unpaired left rows, when either side may hold a hot key.
 
-    Spark cannot split a hot key of a full outer join, but it can in each of these three parts.
-    Both sides are read three times, so stage them if they are costly to compute.
+    A right side that is too large to broadcast could not be split in an outer join. So then the result is
+    put together from an inner and an anti join, which can be, at the price of reading both sides twice.
     """
-    return stack(
-        join_on(left, right, keys), missing_from(left, right, keys), missing_from(right, left, keys)
-    )
+    if is_broadcastable(right):
+        return join_on(left, right, keys, "left")
+    return stack(join_on(left, right, keys), missing_from(left, right, keys))
+
+
+def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``left_join`` and the unpaired right rows. Both sides are read three times, so stage costly ones."""
+    return stack(left_join(left, right, keys), missing_from(right, left, keys))
 
 
 def patch_from(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

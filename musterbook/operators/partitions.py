@@ -1,4 +1,4 @@
-"""Partitioning for steps whose work is far greater than the size of their input suggests."""
+"""Sizes of DataFrames, and partitioning for steps whose work is far greater than the size of their input suggests."""
 
 from pyspark.sql import DataFrame
 
@@ -10,6 +10,17 @@ _FEWEST_TASKS_WORTH_A_SHUFFLE = 4
 _BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner expects ``rows`` to have. No job is run."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether ``rows`` is within the session's limit for the side of a join that Spark broadcasts."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before a step that expands each a hundredfold.
 
@@ -26,7 +37,7 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     """
     if table.isStreaming:
         return table
-    size = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = estimated_bytes(table)
     cores = table.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
     if tasks < _FEWEST_TASKS_WORTH_A_SHUFFLE or size >= cores * _BYTES_PER_SCAN_TASK // 2:

@@ -29,15 +29,6 @@ def edited_mentions(reports: Reports, *also: str) -> DataFrame:
     return named.select("full_name", *ENGAGEMENT_DETAILS, *also)
 
 
-def with_social_rows(mentions: DataFrame, reports: Reports, roster: DataFrame, *attributes: str) -> DataFrame:
-    """The mentions of members, linked, followed by all social rows; both with the named attributes."""
-    linked = link_members(mentions, roster, "first_name", "last_name", *attributes)
-    return stack(
-        linked.select(*PERSON_COLUMNS, *ENGAGEMENT_DETAILS, *attributes),
-        social_rows(reports, roster, *attributes),
-    )
-
-
 def inactive_members(mentions: DataFrame, reports: Reports, roster: DataFrame) -> DataFrame:
     """The roster rows that neither a mention nor a social account leads to.
 
@@ -52,7 +43,8 @@ def edited_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the hand-edited list to today's members, drop the rest, and add the social rows."""
     reports = Reports.open(spark, data_dir)
     mentions, roster = with_roster(reports, edited_mentions, build_roster)
-    return with_social_rows(mentions, reports, roster)
+    relinked = link_members(mentions, roster, "first_name", "last_name")
+    return stack(relinked.select(*PERSON_COLUMNS, *ENGAGEMENT_DETAILS), social_rows(reports, roster))
 
 
 def members_without_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

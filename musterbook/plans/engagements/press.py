@@ -19,11 +19,16 @@ from musterbook.sources.workspace import stage
 _APPEARANCE = ("full_name", "engagement_date", "placement_format")
 
 
-def press_mentions(reports: Reports) -> DataFrame:
-    """One mention per person and appearance. An op-ed that both the log and the tracker hold counts once."""
+def recorded_appearances(reports: Reports) -> DataFrame:
+    """The press log's rows and, marked ``is_tracked``, the op-ed tracker's: one per person, cleaned alike."""
     tracked = _tracked_opeds(reports).withColumn("is_tracked", F.lit(True))
     logged = _logged_placements(reports).withColumn("is_tracked", F.lit(False))
-    both = stage(with_clean_name(stack(logged, tracked), F.col("full_name"), reports.rules), "press")
+    return with_clean_name(stack(logged, tracked), F.col("full_name"), reports.rules)
+
+
+def press_mentions(reports: Reports) -> DataFrame:
+    """One mention per person and appearance. An op-ed that both the log and the tracker hold counts once."""
+    both = stage(recorded_appearances(reports), "press")
     reconciled = full_join(
         both.where(~F.col("is_tracked")).select(*_APPEARANCE, "status"),
         both.where(F.col("is_tracked")).select(*_APPEARANCE),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.text import unquote
 from musterbook.operators.columns import rename_columns
-from musterbook.operators.joins import join_on
+from musterbook.operators.joins import join_on, left_join
 from musterbook.plans.cleaning.names import with_clean_name, with_name_parts
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.linking import PERSON_COLUMNS
@@ -13,6 +13,7 @@ from musterbook.plans.roster.build import build_roster
 from musterbook.settings import Settings
 from musterbook.sources.reports import Reports
 from musterbook.sources.schemas import SOCIAL_FIGURES
+from musterbook.sources.workspace import stage
 
 
 def social_column(name: str, settings: Settings) -> str:
@@ -31,18 +32,31 @@ def account_holders(roster: DataFrame, *columns: str) -> DataFrame:
     return roster.where(F.col("handle") != "").select(F.col("handle").alias("username"), *columns)
 
 
-def social_rows(reports: Reports, roster: DataFrame, *attributes: str) -> DataFrame:
-    """One row per account row and member with that handle; an unmatched account has no person."""
-    holders = account_holders(roster, "member_id", "full_name", *attributes)
-    holders = with_name_parts(with_clean_name(holders, F.col("full_name"), reports.rules))
-    matched = join_on(athlete_accounts(reports), holders, ["username"], "left")
-    new_names = {name: social_column(name, reports.settings) for name in ("username", *SOCIAL_FIGURES)}
-    return rename_columns(matched, new_names, "the social export").select(
-        *PERSON_COLUMNS, *new_names.values(), F.lit(labels.SOCIAL).alias("engagement_type"), *attributes
-    )
+def social_rows(reports: Reports, roster: DataFrame) -> DataFrame:
+    """One row per account row and member with that handle; an unmatched account stays, without a person."""
+    return _as_engagements(left_join(athlete_accounts(reports), _named_holders(roster, reports), ["username"]), reports)
+
+
+def members_social_rows(reports: Reports, roster: DataFrame, *attributes: str) -> DataFrame:
+    """Only the ``social_rows`` of members, with the named roster columns added."""
+    matched = join_on(athlete_accounts(reports), _named_holders(roster, reports, *attributes), ["username"])
+    return _as_engagements(matched, reports, *attributes)
 
 
 def social_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the figures of athletes' social accounts to the members who hold them."""
     reports = Reports.open(spark, data_dir)
-    return social_rows(reports, build_roster(reports))
+    return social_rows(reports, stage(build_roster(reports).select("member_id", "full_name", "handle"), "roster"))
+
+
+def _named_holders(roster: DataFrame, reports: Reports, *attributes: str) -> DataFrame:
+    """A holder's name is cleaned like that of any other source, although it comes from the roster."""
+    holders = account_holders(roster, "member_id", "full_name", *attributes)
+    return with_name_parts(with_clean_name(holders, F.col("full_name"), reports.rules))
+
+
+def _as_engagements(accounts: DataFrame, reports: Reports, *attributes: str) -> DataFrame:
+    new_names = {name: social_column(name, reports.settings) for name in ("username", *SOCIAL_FIGURES)}
+    return rename_columns(accounts, new_names, "the social export").select(
+        *PERSON_COLUMNS, *new_names.values(), F.lit(labels.SOCIAL).alias("engagement_type"), *attributes
+    )

@@ -1,17 +1,8 @@
-WITH placements AS (
-    SELECT <<clean_name: raw_name>> AS name, placement_format AS format, status,
-        CASE WHEN <<stripped: placement_date>> = 'Late 2025' THEN DATE '2025-12-01' ELSE parsed_date END AS day
-    FROM split_press_names
-    JOIN press_placements USING (file_id, row_no)
-    JOIN parse_free_dates ON raw_date = placement_date
-), opeds AS (
-    SELECT <<clean_name: person_name>> AS name, 'op-ed' AS format, parsed_date AS day
-    FROM form_responses LEFT JOIN parse_free_dates ON raw_date = activity_date
-    WHERE form_name = 'oped' AND member_type = 'Athlete'
-), mentions AS (
+WITH mentions AS (
     SELECT coalesce(p.name, o.name) AS name, coalesce(p.format, o.format) AS format,
-        coalesce(p.day, o.day) AS day, status
-    FROM placements p FULL JOIN opeds o
+        coalesce(p.day, o.day) AS day, p.status
+    FROM (SELECT * FROM recorded_appearances WHERE NOT tracked) p
+    FULL JOIN (SELECT * FROM recorded_appearances WHERE tracked) o
         ON p.name IS NOT DISTINCT FROM o.name AND p.day IS NOT DISTINCT FROM o.day AND p.format = o.format
     UNION ALL
     SELECT full_name, placement_format, NULL, NULL FROM campaign_press_rows

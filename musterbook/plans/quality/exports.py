@@ -9,9 +9,11 @@ from musterbook.functions.text import is_blank, strip
 from musterbook.operators.columns import stack
 from musterbook.operators.windows import running_sum
 from musterbook.plans.cleaning.dates import FREE_DATE_COLUMNS
+from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.combined import is_from, mentions_and_roster
 from musterbook.plans.engagements.linking import link_members
 from musterbook.plans.engagements.petitions import SUBTOTAL, is_above_total, is_signature, with_signers
+from musterbook.plans.engagements.press import recorded_appearances
 from musterbook.settings import Settings
 from musterbook.sources.reports import Reports, read_table
 
@@ -86,3 +88,20 @@ def date_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def double_counted_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the days on which several trackers may have recorded the same activity of a member."""
     return same_day_overlaps(*mentions_and_roster(Reports.open(spark, data_dir), *OVERLAPPING_SOURCES))
+
+
+def oped_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each author and day whether the press log, the op-ed tracker or both know of an op-ed.
+
+    Equal entries pair with each other in every combination, so ``engagement_rows`` shows where repeated
+    entries on both sides inflate the count.
+    """
+    appearances = recorded_appearances(Reports.open(spark, data_dir))
+    opeds = appearances.where(F.col("placement_format") == labels.OPED_FORMAT)
+    logged, tracked = F.count_if(~F.col("is_tracked")), F.count_if("is_tracked")
+    return opeds.groupBy("full_name", "engagement_date").agg(
+        logged.alias("log_rows"),
+        tracked.alias("tracker_rows"),
+        F.when(tracked == 0, "log").when(logged == 0, "tracker").otherwise("both").alias("known_to"),
+        (F.greatest(logged, F.lit(1)) * F.greatest(tracked, F.lit(1))).alias("engagement_rows"),
+    )

@@ -9,6 +9,7 @@ from musterbook.errors import DataCheckError
 from musterbook.functions.text import is_blank
 from musterbook.operators.columns import stack
 from musterbook.operators.dedupe import keep_first
+from musterbook.operators.joins import left_join
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import NAME_COLUMNS, with_name_parts
 from musterbook.plans.cleaning.social import with_handle
@@ -75,7 +76,7 @@ def _one_row_per_id(reports: Reports, from_current: Sequence[str] = (), from_pri
     people = keep_first(current, ["full_name"], POSITION)
     ids = keep_first(prior, ["full_name", "member_id"], POSITION).drop(*POSITION)
     added = reports.rules.of_kind("extra_member").selectExpr("rule_id", "original AS full_name", "member_traits.*")
-    candidates = stack(people.join(ids, "full_name", "left"), added).select(
+    candidates = stack(left_join(people, ids, ["full_name"]), added).select(
         id_or_new.alias("member_id"), "full_name", "rule_id", *POSITION, *from_current, *from_prior
     )
     return keep_first(candidates, ["member_id"], ["rule_id", *POSITION])

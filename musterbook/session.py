@@ -14,6 +14,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # One name can hold a third of a report, so splitting it is worth an extra shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The rows of a hot key compress well, so their partition looks smaller than the work in it.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # The jobs share most of their generated code, and the default cache holds less than one job's worth.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

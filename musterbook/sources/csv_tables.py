@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from musterbook.sources.workspace import output_writer
+
 MISSING = "NA"
 
 CSV_DIALECT = {
@@ -23,11 +25,11 @@ _ROW_IN_TASK_BITS = 2**33 - 1
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a CSV folder in place of an earlier one."""
-    rows.write.options(**CSV_DIALECT).csv(path, mode="overwrite", header=True, lineSep="\n")
+    output_writer(rows, path).options(**CSV_DIALECT).csv(path, header=True, lineSep="\n")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read back a folder that ``write_csv`` or ``write_sheet`` wrote, by column position."""
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read back a folder that ``write_csv`` or ``write_sheet`` wrote; without a schema, all as text."""
     return spark.read.options(**CSV_DIALECT).csv(path, schema, header=True, multiLine=True, lineSep="\n")
 
 
@@ -43,7 +45,7 @@ def write_sheet(rows: DataFrame, path: str, headers: Iterable[str]) -> None:
     ]
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_BITS) == 0
     lines = F.concat_ws("\n", F.when(starts_file, header_record(headers)), F.concat_ws(",", *fields))
-    rows.select(lines).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+    output_writer(rows.select(lines), path).option("maxRecordsPerFile", 0).text(path)
 
 
 def csv_field(text: Column) -> Column:

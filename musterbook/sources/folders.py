@@ -30,6 +30,11 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def holds_foreign_files(self) -> bool:
+        """Whether anything lies here besides the part files and hidden files that Spark's writers make."""
+        not_part_or_hidden = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
+        return bool(self._files.globStatus(self._new_path(self._path, not_part_or_hidden)))
+
     def mark(self, name: str) -> None:
         """Create an empty file. It is either there or not, so it can vouch for finished work."""
         self._files.create(self._new_path(self._path, name)).close()

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.sources.folders import Folder
@@ -48,18 +48,26 @@ def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     return folder
 
 
+def output_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and refuses a folder that holds anything else."""
+    if Folder(rows.sparkSession, path).holds_foreign_files():
+        raise FileExistsError(f"{path} holds files that no job wrote, so it is not replaced")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as read back."""
-    rows.write.parquet(path, mode="overwrite")
+    output_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now, into a scratch table that lasts as long as the application."""
-    path = new_folder(rows.sparkSession, f"staged-{label}")
-    staged = write_table(rows, path)
-    Folder(rows.sparkSession, path).remove_at_exit()
-    return staged
+    spark = rows.sparkSession
+    path = new_folder(spark, f"staged-{label}")
+    rows.write.parquet(path)
+    Folder(spark, path).remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def stage_and_measure(rows: DataFrame, label: str, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -82,7 +90,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def set_aside(rows: DataFrame, path: str, what: str) -> int:
     """Write rows that need a person's attention, warn if there are any, and return their number."""
     seen = Observation()
-    rows.observe(seen, F.count("*").alias("rows")).write.parquet(path, mode="overwrite")
+    output_writer(rows.observe(seen, F.count("*").alias("rows")), path).parquet(path)
     count = seen.get["rows"]
     if count:
         logger.warning("%d %s, listed in %s", count, what, path)

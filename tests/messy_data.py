@@ -9,14 +9,15 @@ from tests.support import rules
 PEOPLE = ["Ana Vrend", "Bo Snorb", "Cy O'Brel", "Élo Munt", "Dee Van Plok", "Solo", "Жора Плим", "Fen Quil", "Gus Trel"]
 ODD_NAMES = [None, "", " ", "??", "NA", "TK Later", "Dr.", "Dr. ", "Dr Dr Ana Vrend", "Dr.Bo Snorb", "Miss", "x\ny"]
 VARIANTS = [
-    *("ana vrend", "MRS. Ana\tVrend", " Ana-Vrend* ", "Anna Vrend", "An Vrend", "Bob Snorb", "cy o'brel"),
-    *("Cy O’Brel", "Élo Munt", "Loop One", "Gone", "Padded", "Sum", "Hal Extra", "Ivy Stranger", "Total"),
+    *("ana vrend", "MRS.\u00a0Ana\tVrend", " Ana-Vrend* ", "Anna Vrend", "An Vrend", "Bob Snorb", "cy o'brel"),
+    *("Cy O’Brel", "E\u0301lo Munt", "Loop One", "Gone", "Padded", "Sum", "Hal Extra", "Ivy Stranger", "Total"),
 ]
+SHARED_SURNAMES = ["Ana & Bo Vrend", " Al & Cy & Bo Snorb ", "A & B", "X &  & Y Z", "& Q", "Q &"]
 NAMES = PEOPLE * 3 + ODD_NAMES + VARIANTS
 TEXTS = [None, "", " ", "NA", "Spring: Supper: Two", ":\n x", 'say "hi",\r\nthen\\', " padded ", "Called Off", "#1"]
 FREE_DATES = [
-    *(None, "", " ", "TBD", "2025-07-16", "2025-07-16\n", "2025-7-16", "2025-02-30", "45854", "45854.00", "45854."),
-    *("2958465", "2958466", "99999999999999999999", "7/16/25", "7//16/2025", "7/16", "2025/7/16", "7/16/202", "2/29"),
+    *(None, "", "\u00a0", "TBD", "2025-07-16", "2025-07-16\n", "2025-7-16", "2025-02-30", "45854", "45854.00"),
+    *("45854.", "2958465", "2958466", "9" * 20, "7/16/25", "7//16/2025", "7/16", "2025/7/16", "7/16/202", "2/29"),
     *("7/16-7/18/2024", "7/16 - 7/18/24", "7/16, 7/23", "7/16,2023, 12345", "7/16/25-2026", "week of 7/16", "13/1/25"),
     *("July 16, 2025", "JUL 16 2025", "july 16", "Dec 2025", "Sept 3", "Late 2025", "12/1/2025", "1/5/2026", "May 32"),
 ]
@@ -25,7 +26,7 @@ EDITED_DATES = [None, "", "2025-07-16", "2025-7-1", "2026-01-05", "0-07-16", "20
 IDS = [None, "", "  ", "M1", "M2", "M3", "M4", "M5", "M6", "M7", "m1", "x_old", "x1"]
 PROFILES = [
     *(None, "", "n/a", "@Ana", " @ana", "@@bo", "https://www.photos.example/cy/?hl=en", "photos.example/", "www.dee/"),
-    *("photos.example/www.fen//", "photosXexample/gus", "ana, bo", "bo/, x", "wrong", "solo ", "/", "elo?x\ny"),
+    *("photos.example/www.fen//", "photosXexample/gus", "ana, bo", "bo/, x", "wrong", "solo\u00a0", "/", "elo?x\ny"),
 ]
 NUMBERS = [None, "", "N/A", "-", "1,2", " 12 ", "12.5%", "%5", "5%%", "-3", "0", ".5", "5.", "1e3", "NaN", "1d", "7\n"]
 GROUPS = [None, "", "NA", "<NA>", "Creative", "science", *["Ski", " Ski\t", "Run", "Climb"] * 3]
@@ -110,7 +111,7 @@ def messy_tables(seed=7):
         ),
         "press_placements": table(
             [120, 1],
-            member_s=lists(";", [*NAMES, "Ana & Bo Vrend", " Al & Cy & Bo Snorb ", "A & B", "X &  & Y Z", "& Q", "Q &"]),
+            member_s=lists(";", [*NAMES, *SHARED_SURNAMES]),
             placement_date=FREE_DATES,
             placement_format=[None, "op-ed", "op-ed", "Op-Ed", "stories"],
             status=[None, "Confirmed"],

@@ -18,8 +18,7 @@ TEST_CONF = {
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.driver.memory": "6g",
-    # Tests run many plans once each, so the optimizing compiler would only slow them down.
-    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
 }
 
 EXPORTED = datetime(2025, 6, 1)
@@ -83,7 +82,7 @@ def workbook(sheet_data, shared_strings=""):
             ("s", "sharedStrings", "sharedStrings.xml"),
         ),
         "xl/sharedStrings.xml": f'<sst xmlns="{main}">{shared_strings}</sst>',
-        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData>{sheet([["draft"]])}</sheetData></worksheet>',
+        "xl/worksheets/sheet1.xml": f'<worksheet xmlns="{main}"><sheetData>{sheet([["old"]])}</sheetData></worksheet>',
         "xl/worksheets/sheet2.xml": f'<worksheet xmlns="{main}"><sheetData>{sheet_data}</sheetData></worksheet>',
     }
     content = io.BytesIO()

@@ -13,13 +13,15 @@ def test_list_describes_every_job(capsys):
 
 
 def test_run_saves_a_result(spark, make_data, tmp_path):
-    main(["run", "roster_size", "--data", make_data(roster_current=roster_export("Ana", "Bo")), "--save", f"{tmp_path}/size"])
+    data_dir = make_data(roster_current=roster_export("Ana", "Bo"))
+    main(["run", "roster_size", "--data", data_dir, "--save", f"{tmp_path}/size"])
     assert bag(spark.read.parquet(f"{tmp_path}/size")) == bag([(2,)])
 
 
 def test_ingest_turns_drop_folders_into_clean_files_and_tables(spark, make_data, tmp_path):
     (tmp_path / "drop/north side").mkdir(parents=True)
-    (tmp_path / "drop/north side/gatherings.xlsx").write_bytes(workbook(sheet([["Event Name", "Contact"], ["Supper", "Ana"]])))
+    content = workbook(sheet([["Event Name", "Contact"], ["Supper", "Ana"]]))
+    (tmp_path / "drop/north side/gatherings.xlsx").write_bytes(content)
     main(["ingest", f"{tmp_path}/drop", "--data", make_data(), "--output", f"{tmp_path}/out"])
     assert (tmp_path / "out/clean/north side/gatherings.csv").read_text() == '"Event Name","Contact"\n"Supper","Ana"\n'
     loaded = spark.read.parquet(f"{tmp_path}/out/tables/gatherings.parquet")
@@ -44,5 +46,6 @@ def test_from_csv_combines_files_and_explains_a_bad_header(spark, make_data, tmp
 def test_watch_processes_an_inbox(spark, make_data, tmp_path, capsys):
     rows = export("username followers", ("ana", "12"))
     write_rows(f"{tmp_path}/inbox/social_accounts.parquet/1.parquet", "social_accounts", rows)
-    main(["watch", "social_latest", "--data", make_data(), "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"])
+    folders = ["--data", make_data(), "--inbox", f"{tmp_path}/inbox", "--output", f"{tmp_path}/out"]
+    main(["watch", "social_latest", *folders])
     assert "ana" in capsys.readouterr().out

@@ -6,7 +6,10 @@ from musterbook.cli import batch_jobs
 
 
 def test_every_job_runs_on_empty_tables(spark, empty_data):
+    def row_count(job):
+        return job(spark, empty_data).count()
+
     with ThreadPoolExecutor(4) as pool:
-        runs = {name: pool.submit(lambda job: job(spark, empty_data).count(), job) for name, job in batch_jobs().items()}
+        runs = {name: pool.submit(row_count, job) for name, job in batch_jobs().items()}
     outcomes = {name: run.exception() or run.result() for name, run in runs.items()}
     assert {name: outcome for name, outcome in outcomes.items() if outcome} == {"annual_run": 5, "roster_size": 1}

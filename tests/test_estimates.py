@@ -46,7 +46,8 @@ def test_campaign_overlap(spark, medium_data, signers):
 
 def test_sketches_stay_accurate_far_beyond_their_size(spark):
     audiences = "explode(filter(array('a', 'b', 'c'), (name, place) -> id % (place + 2) = 0)) AS campaign_name"
-    signed = spark.range(600_000).selectExpr(audiences, "string(id) AS signer", "TIMESTAMP_NTZ'2025-05-31 23:59' AS exported_at")
+    exported_at = "TIMESTAMP_NTZ'2025-05-31 23:59' AS exported_at"
+    signed = spark.range(600_000).selectExpr(audiences, "string(id) AS signer", exported_at)
     overlaps = {row[:2]: row.overlap for row in sketches.audience_overlaps(signed).collect()}
     assert overlaps == pytest.approx({("a", "b"): 1 / 4, ("a", "c"): 1 / 2, ("b", "c"): 1 / 6}, abs=0.02)
     counts = sketches.distinct_signers(sketches.signer_sketches(signed)).where("month_start IS NULL").collect()
@@ -65,7 +66,8 @@ def test_social_quantiles(spark, request, data):
             if value is not None:
                 values[(tag or "").removeprefix('"').removesuffix('"'), metric].append(value)
     estimates = sketches.approx_social_quantiles(spark, data_dir).collect()
-    assert bag(row[:4] for row in estimates) == bag((*key, pct, len(values[key])) for key in values for pct in sketches.PERCENTILES)
+    counts = [(*key, pct, len(values[key])) for key in values for pct in sketches.PERCENTILES]
+    assert bag(row[:4] for row in estimates) == bag(counts)
     for row in estimates:
         ordered, wanted, slack = sorted(values[row[:2]]), row.value_count * row.pct / 100, 0.005 * row.value_count + 1
         assert row.estimate in ordered
@@ -78,7 +80,8 @@ def test_fuzzy_name_candidates(spark, request, data):
     members, expected = defined(data_dir, "roster_build", "member_id, full_name"), []
     for (name,) in defined(data_dir, "unmatched_name_worklist", "full_name"):
         ranked = sorted((edit_distance(name.lower(), member[1].lower()), member) for member in members)
-        expected += [(name, *member, distance, place) for place, (distance, member) in enumerate(ranked, 1) if distance <= 2]
+        close = [(name, *member, distance) for distance, member in ranked if distance <= 2]
+        expected += [(*pair, place) for place, pair in enumerate(close, 1)]
     assert expected and bag(fuzzy_name_candidates(spark, data_dir)) == bag(expected)
 
 

@@ -24,13 +24,13 @@ def test_standardize_name(check):
         {
             "  Dr. TAVI o'brel-munt ": "Tavi O'Brel Munt",
             "Dr.Bo Élund": "Dr Bo élund",
-            "MISS Ana \t Vrend": "Ana Vrend",
+            "MISS\u00a0Ana \t Vrend": "Ana Vrend",
             "Dr Ana Vrend": "Ana Vrend",
             "Dr Dr Vrend": "Dr Vrend",
             "Drew Missal": "Drew Missal",
             "Dr. ": "Dr",
             "Dr. ?": "",
-            "Rémi O’Brel": "Re Mi O Brel",
+            "Re\u0301mi O’Brel": "Re Mi O Brel",
             "ЖОРА d'éon ' x''y": "жора D'éon ' X''Y",
             "a_b 🏔": "A B",
             "Ana Vrend\n": "Ana Vrend",
@@ -53,7 +53,7 @@ def standardized_letter_by_letter(name):
 
 def test_standardize_name_agrees_with_a_plain_version_on_random_text(check):
     chance = random.Random(1)
-    pieces = ["Dr", "mrs", "MX", ".", " ", " ", " ", "\n", "'", "-", "Ana", "vrend", "É", "ß", "Ж", "7", "̈"]
+    pieces = ["Dr", "mrs", "MX", ".", " ", " ", "\u2003", "\n", "'", "-", "Ana", "vrend", "É", "ß", "Ж", "7", "\u0308"]
     typed = {"".join(chance.choices(pieces, k=chance.randrange(9))) for _ in range(3000)} | {"Ab " * 20_000 + "c"}
     check(names.standardize_name, {name: standardized_letter_by_letter(name) for name in typed})
 
@@ -76,7 +76,7 @@ def test_split_people(check):
         names.split_people,
         {
             "Al & Bo & Cy Vrend": ["Al Vrend", "Bo Vrend", "Cy Vrend"],
-            "Al Snorb & Cy Vrend ;; Dee": ["Al Snorb Vrend", "Cy Vrend", "", "Dee"],
+            "Al Snorb & Cy Vrend\u00a0;; Dee": ["Al Snorb Vrend", "Cy Vrend", "", "Dee"],
             "Al & Bo": ["Al & Bo"],
             "Al & Bo V.(d)": ["Al V.(d)", "Bo V.(d)"],
             "": [""],
@@ -86,7 +86,8 @@ def test_split_people(check):
 
 
 def test_drop_doctor_titles(check):
-    check(names.drop_doctor_titles, {"and Dr.\tDr.Bo": "and Bo", "éDr. Bo _Dr. dr. x": "éDr. Bo _Dr. dr. x", None: None})
+    no_titles = "éDr. Bo _Dr. dr. x"
+    check(names.drop_doctor_titles, {"and Dr.\tDr.Bo": "and Bo", no_titles: no_titles, None: None})
 
 
 def test_plain_handle(check):
@@ -108,7 +109,7 @@ def test_plain_handle(check):
 
 def test_parse_free_date(check):
     july_16 = [
-        *("2025-07-16", "2025/7/16", "45854", "45854.00", " 7/16/25 ", "7//16/2025", "7/16-7/18/2025"),
+        *("2025-07-16", "2025/7/16", "45854", "45854.00", "\u00a07/16/25 ", "7//16/2025", "7/16-7/18/2025"),
         *("7/16 - 7/18/25", "7/16/25-1/1/2026", "7/16,2019, 2025, 12345", "July 16, 2025", "jUL 16 2025"),
     ]
     without_year = ["7/16", "7/16-7/18", "7/16, 7/23", "July 16"]
@@ -147,9 +148,9 @@ def test_numbers(check):
 
 
 def test_text_repairs(check):
-    check(text.strip, {"　\t a b \n": "a b", "​a": "​a"})
+    check(text.strip, {"\u3000\t a b\u00a0\n": "a b", "\u200ba": "\u200ba"})
     check(text.drop_notes, {"Ana (a\nb) Vrend\t(c)": "Ana Vrend", "Ana (open": "Ana (open"})
-    check(text.drop_label, {"A\nB:  Day 2: Awards": "Day 2: Awards", "Supper": "Supper"})
+    check(text.drop_label, {"A\nB:\u00a0 Day 2: Awards": "Day 2: Awards", "Supper": "Supper"})
     check(text.unquote, {'""a""': '"a"', '"': "", 'a"\n': 'a"\n'})
     check(lambda cell: text.replace_first(cell, "a.", "$1"), {"ab a. a.": "ab $1 a.", "b": "b", None: None})
     check(lambda cell: text.is_none_of(cell, "a"), {"a": False, "A": True, None: True})

@@ -48,7 +48,8 @@ def test_investment_levels_beat_the_commonest_level(spark, medium_data, tmp_path
 def test_departure_risks_rank_leavers_higher_and_are_calibrated(spark, medium_data, tmp_path, reported):
     people = predict_member_departure(spark, medium_data, str(tmp_path)).collect()
     members = {name for (name,) in defined(medium_data, "roster_build", "full_name")}
-    athletes = {name for name, kind in defined(medium_data, "roster_prior_clean", "full_name, member_type") if kind == "Athlete"}
+    prior = defined(medium_data, "roster_prior_clean", "full_name, member_type")
+    athletes = {name for name, kind in prior if kind == "Athlete"}
     assert bag(row[:2] for row in people) == bag((name, name not in members) for name in athletes)
     risk, left = np.array([row.risk for row in people]), np.array([row.departed for row in people])
     area = (np.sign(risk[left, None] - risk[~left]).mean() + 1) / 2
@@ -62,10 +63,14 @@ def test_name_matches_find_members_and_spare_outsiders(spark, medium_data, tmp_p
     for name, stale_id, member_id in defined(medium_data, "edited_rows", "full_name, stale_id, member_id"):
         if name and member_id == "non-athlete":
             labels[name].add(stale_id)
-    kinds = {name: "member" if own & ids else "outsider" if own == {"non-athlete"} else "unknown" for name, own in labels.items()}
+    kinds = {
+        name: "member" if own & ids else "outsider" if own == {"non-athlete"} else "unknown"
+        for name, own in labels.items()
+    }
     names = learn_name_matches(spark, medium_data, str(tmp_path)).collect()
     assert bag(row[:2] for row in names) == bag(kinds.items())
-    assert all(row.score is None if row.suggested_id is None else row.suggested_id in ids and row.score <= 1 for row in names)
+    assert all((row.score is None) == (row.suggested_id is None) for row in names)
+    assert all(row.suggested_id in ids and 0 <= row.score <= 1 for row in names if row.suggested_id)
     found = np.mean([row.suggested_id in labels[row.full_name] & ids for row in names if row.label_kind == "member"])
     mistaken = np.mean([row.suggested_id is not None for row in names if row.label_kind == "outsider"])
     assert found >= 0.85 and mistaken <= 0.05
@@ -103,7 +108,8 @@ def signing_day(text):
 
 def test_recommendations_beat_the_most_signed_campaigns(spark, medium_data, tmp_path, reported):
     history, later, offered = defaultdict(set), defaultdict(set), defaultdict(dict)
-    for signer, campaign, text in defined(medium_data, "flatten_grouped_report", "signer, campaign_name, first_associated_date"):
+    signatures = defined(medium_data, "flatten_grouped_report", "signer, campaign_name, first_associated_date")
+    for signer, campaign, text in signatures:
         if signer and signing_day(text):
             (history if signing_day(text) < date(2025, 7, 1) else later)[signer].add(campaign)
     for signer, place, campaign in recommend_campaigns(spark, medium_data, str(tmp_path)).collect():
@@ -115,13 +121,14 @@ def test_recommendations_beat_the_most_signed_campaigns(spark, medium_data, tmp_
     popular = sorted(signers, key=lambda campaign: (-signers[campaign], campaign))
     testable = [signer for signer in history if later[signer] - history[signer]]
     hits = np.mean([bool(later[signer] & offered[signer].keys()) for signer in testable])
-    most_signed = {signer: [campaign for campaign in popular if campaign not in history[signer]][:5] for signer in testable}
+    most_signed = {signer: [title for title in popular if title not in history[signer]][:5] for signer in testable}
     baseline = np.mean([not later[signer].isdisjoint(most_signed[signer]) for signer in testable])
     assert hits >= baseline + 0.1
     assert tuple(reported()) == pytest.approx((len(testable), hits, baseline))
 
 
 def test_recommendations_run_out_and_never_offer_what_only_the_future_knows(spark, make_data):
-    rows = [("Ana", "A", "1/1/25"), (None, "Big River", "1/1/25"), ("Bo", "A", "2/1/25"), (None, "New", "7/1/25"), ("Total",)]
+    rows = [("Ana", "A", "1/1/25"), (None, "Big River", "1/1/25"), ("Bo", "A", "2/1/25")]
+    rows += [(None, "New", "7/1/25"), ("Total",)]
     data_dir = make_data(petitions=export("full_name campaign_name first_associated_date", *rows))
     assert bag(recommend_campaigns(spark, data_dir)) == bag([("Bo", 1, "Big River")])

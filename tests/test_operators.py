@@ -23,7 +23,9 @@ def test_stack_fills_missing_columns_but_refuses_mixed_types(spark):
         columns.rename_columns(dated, {"b": "c"}, "the sheet")
 
 
-def test_joins_pair_missing_keys(spark):
+@pytest.mark.parametrize("broadcast_limit", [-1, 2**63 - 1])
+def test_joins_pair_missing_keys(spark, configure, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     left = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "key string, x int")
     right = spark.createDataFrame([("a", 4), ("a", 5), (None, 6), ("c", 7)], "key string, y int")
     pairs = [("a", 1, 4), ("a", 1, 5), (None, 2, 6)]
@@ -31,7 +33,8 @@ def test_joins_pair_missing_keys(spark):
     assert bag(joins.full_join(left, right, ["key"])) == bag([*pairs, ("b", 3, None), ("c", None, 7)])
     assert bag(joins.found_in(left, right, ["key"])) == bag([("a", 1), (None, 2)])
     assert bag(joins.missing_from(left, right, ["key"])) == bag([("b", 3)])
-    assert bag(joins.flag_found_in(left, right, ["key"], "f")) == bag([("a", 1, True), (None, 2, True), ("b", 3, False)])
+    flagged = joins.flag_found_in(left, right, ["key"], "found")
+    assert bag(flagged) == bag([("a", 1, True), (None, 2, True), ("b", 3, False)])
 
 
 def test_patch_fills_only_nulls_and_is_idempotent(spark):
@@ -60,7 +63,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure):
 
 
 def test_keep_first_and_last_follow_the_order_not_the_storage(spark):
-    rows = spark.createDataFrame([("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")], "k string, n int, v string")
+    cells = [("a", 2, "x"), ("a", 1, None), (None, 4, "y"), (None, 3, "z")]
+    rows = spark.createDataFrame(cells, "k string, n int, v string")
     assert bag(dedupe.keep_first(rows, ["k"], ["n"])) == bag([("a", 1, None), (None, 3, "z")])
     assert bag(dedupe.keep_last(rows, ["k"], ["n"])) == bag([("a", 2, "x"), (None, 4, "y")])
 
@@ -89,8 +93,10 @@ def test_sliced_window_equals_a_plain_window(spark, configure, slicing):
     ]
     rows = spark.createDataFrame(cells, "key string, row_no long, value int")
     value, row_no = F.col("value"), F.col("row_no")
-    by_position = slicing == "position"
-    sliced = windows.slice_by_position(rows, width=8) if by_position else windows.slice_by_range(rows, ["key"], ["row_no"])
+    if slicing == "position":
+        sliced = windows.slice_by_position(rows, width=8)
+    else:
+        sliced = windows.slice_by_range(rows, ["key"], ["row_no"])
     assert sliced.where("key = 'hot'").select(windows.SLICE).distinct().count() > 4
     result = windows.sliced_window(
         sliced,
@@ -122,14 +128,16 @@ def test_close_pairs_equal_comparing_everything(spark, max_edits):
         return stem
 
     left, right = ({edited(stem) for stem in stems for _ in range(12)} for _ in range(2))
-    distances = ((one, other, edit_distance(one, other)) for one in left for other in right if abs(len(one) - len(other)) < 3)
+    similar_lengths = ((one, other) for one in left for other in right if abs(len(one) - len(other)) <= max_edits)
+    distances = ((*pair, edit_distance(*pair)) for pair in similar_lengths)
     tables = (spark.createDataFrame([(text,) for text in side], "text string") for side in (left, right))
     assert bag(similarity.close_pairs(*tables, max_edits)) == bag(pair for pair in distances if pair[2] <= max_edits)
 
 
 def test_tiles_hold_each_pair_once_and_stay_small(spark):
     groups = {"long": range(60), "short": range(3), "single": [1], None: [5, 6]}
-    rows = spark.createDataFrame([(name, item) for name, items in groups.items() for item in items], "name string, item int")
+    cells = [(name, item) for name, items in groups.items() for item in items]
+    rows = spark.createDataFrame(cells, "name string, item int")
     tiles = combinations.tile_groups(rows, ["name"], "item", block=8)
     expected = [(name, *pair) for name, items in groups.items() for pair in itertools.combinations(items, 2)]
     assert bag(combinations.pairs_in_tiles(tiles, "a", "b")) == bag(expected)

@@ -67,7 +67,8 @@ def test_engagement_feed(spark, reports, tmp_path):
 
 def test_weekly_match_rate(run_with_a_stop):
     first = export("contact", ("Ana Vrend",), ("??",), exported_at=SUNDAY)
-    second = export("contact", ("Ivy",), file_id=2, exported_at=MONDAY) + export("contact", (None,), file_id=3, exported_at=MARCH)
+    second = export("contact", ("Ivy",), file_id=2, exported_at=MONDAY)
+    second += export("contact", (None,), file_id=3, exported_at=MARCH)
     expected = [(date(2025, 6, 2), 3, 1, 1, 0.5), (date(2025, 3, 3), 1, 1, 0, None)]
     assert bag(run_with_a_stop(WeeklyMatchRate, first, second)) == bag(expected)
 
@@ -98,8 +99,9 @@ def test_latest_social_figures(reports, run_with_a_stop, tmp_path):
 def test_current_exports(spark, run_with_a_stop, tmp_path):
     first = [upload(1, "a.csv", "newer", day=5), upload(2, "b.csv", "older", day=5)]
     # The upload that is not UTF-8 is made up.
-    second = [upload(3, "a.csv", "older,late", day=1), upload(4, "a.csv", b"\xff", day=9), upload(5, "b.csv", "x,y", day=6)]
+    second = [upload(3, "a.csv", "older,late"), upload(4, "a.csv", b"\xff", day=9), upload(5, "b.csv", "x,y", day=6)]
     stored = run_with_a_stop(CurrentExports, first, second).drop("folder", "modified_at")
     assert bag(stored) == bag([("a.csv", 1, 1, 2), ("b.csv", 5, 2, 2)])
-    assert {file.name: file.read_text() for file in tmp_path.glob("clean/north/*")} == {"a.csv": '"newer"\n', "b.csv": '"x","y"\n'}
+    contents = {file.name: file.read_text() for file in tmp_path.glob("clean/north/*")}
+    assert contents == {"a.csv": '"newer"\n', "b.csv": '"x","y"\n'}
     assert bag(spark.read.parquet(f"{tmp_path}/unreadable_files").select("file_id")) == bag([(4,)])

@@ -10,7 +10,7 @@ import pytest
 from musterbook.plans.uploads import cells, conversion, headers, layout, loading
 from musterbook.sources.reports import read_table
 from musterbook.sources.schemas import PREAMBLE_ROWS
-from tests.support import bag, query, roster_export, rules, sheet, upload, workbook, write_data
+from tests.support import bag, export, query, roster_export, rules, sheet, upload, workbook, write_data
 
 SIGNATURES = [
     ["First Associated Date", None, "Full Name  ↑", "Campaign Name"],
@@ -25,7 +25,11 @@ SIGNATURES = [
 ]
 PETITION = [["Signers"], *[[]] * 10, *SIGNATURES]
 PETITION_CSV = "".join(",".join(cell or "" for cell in row + [None] * (4 - len(row))) + "\r\n" for row in PETITION)
-GUESTS = "﻿,Contact,EventName,2025 Miles,Paid?,Note,note ,,Big\n1,Bo,,1.5,T,NA,x,,2147483648,ragged\n-2,NA,Supper, 3 ,,,,\n"
+GUESTS = (
+    "\N{BOM},Contact,EventName,2025 Miles,Paid?,Note,note ,,Big\n"
+    "1,Bo,,1.5,T,NA,x,,2147483648,ragged\n"
+    "-2,NA,Supper, 3 ,,,,\n"
+)
 
 # The damaged uploads are made up.
 UPLOADS = [
@@ -56,7 +60,8 @@ def uploads(tmp_path_factory):
 
 def test_csv_cells_agree_with_the_standard_library(spark, medium_data, tmp_path):
     expected, unreadable = [], set()
-    for file_id, content in query(medium_data, "SELECT file_id, file_bytes FROM raw_exports WHERE file_name LIKE '%.csv'"):
+    files = query(medium_data, "SELECT file_id, file_bytes FROM raw_exports WHERE file_name LIKE '%.csv'")
+    for file_id, content in files:
         try:
             records = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)))
         except (UnicodeDecodeError, csv.Error):
@@ -64,7 +69,8 @@ def test_csv_cells_agree_with_the_standard_library(spark, medium_data, tmp_path)
         if not records:
             unreadable.add(file_id)
         for row_no, record in enumerate(records, 1):
-            expected += [(file_id, row_no, col_no, None if cell == "NA" else cell) for col_no, cell in enumerate(record, 1)]
+            for col_no, cell in enumerate(record, 1):
+                expected.append((file_id, row_no, col_no, None if cell == "NA" else cell))
     assert bag(cells.read_csv_cells(spark, medium_data, str(tmp_path))) == bag(expected)
     assert {row.file_id for row in spark.read.parquet(f"{tmp_path}/unreadable_files").collect()} == unreadable
 
@@ -108,7 +114,8 @@ def test_conversion_keeps_the_latest_readable_upload(spark, uploads, make_data,
             (12, "outreach.csv", "converted", 8),
         ]
     )
-    listed = {row.file_id: tmp_path / "clean" / row.path for row in spark.read.parquet(f"{tmp_path}/clean_files").collect()}
+    clean_files = spark.read.parquet(f"{tmp_path}/clean_files").collect()
+    listed = {row.file_id: tmp_path / "clean" / row.path for row in clean_files}
     assert set(listed.values()) == set(tmp_path.glob("clean/*/*"))
     assert listed[1] == tmp_path / "clean/north/petitions.csv"
     with listed[1].open(newline="") as file:
@@ -116,7 +123,8 @@ def test_conversion_keeps_the_latest_readable_upload(spark, uploads, make_data,
     problems = dict(spark.read.parquet(f"{tmp_path}/unreadable_files").select("file_id", "problem").collect())
     assert problems.keys() == {3, 9, 10, 11} and "UTF-8" in problems[10]
 
-    rerun = conversion.convert_raw_exports(spark, make_data(raw_exports=[upload(1, "petitions.csv", "new")]), str(tmp_path))
+    later_uploads = make_data(raw_exports=[upload(1, "petitions.csv", "new")])
+    rerun = conversion.convert_raw_exports(spark, later_uploads, str(tmp_path))
     assert bag(rerun) == bag([(1, "north", "petitions.csv", "converted", 1)])
     assert listed[1].read_text() == '"new"\n'
     assert spark.read.parquet(f"{tmp_path}/clean_files").count() == 1
@@ -165,14 +173,16 @@ def test_loading_matches_columns_by_name_and_can_be_repeated(spark, uploads, tmp
     assert bag(loaded.where("report = 'gatherings'").drop("report")) == bag(
         [(6, 1, "contact", "Bo"), (6, 1, "event_name", ""), (6, 2, "contact", None), (6, 2, "event_name", "Supper")]
     )
-    petitions = read_table(spark, str(tmp_path), "petitions")
-    assert bag(petitions.select("file_id", "row_no")) == bag((file, row) for file in (1, 4) for row in (1, 2, 4, 5, 6, 7, 8))
+    petitions = read_table(spark, f"{tmp_path}/tables", "petitions")
+    positions = [(file_id, row_no) for file_id in (1, 4) for row_no in (1, 2, 4, 5, 6, 7, 8)]
+    assert bag(petitions.select("file_id", "row_no")) == bag(positions)
     assert bag(spark.read.parquet(f"{tmp_path}/invalid_files")) == bag([(7, "../south", "gatherings", "event_name")])
 
 
 def test_a_petition_gives_the_same_engagements_as_workbook_and_as_csv(spark, uploads):
     engagements = loading.petitions_from_raw_exports(spark, uploads)
-    assert bag(engagements.selectExpr("member_id = 'non-athlete'", "full_name", "engagement_desc", "engagement_date")) == bag(
+    shown = engagements.selectExpr("member_id = 'non-athlete'", "full_name", "engagement_desc", "engagement_date")
+    assert bag(shown) == bag(
         [
             (False, "Ana Vrend", "Keep It Wild", date(2025, 1, 2)),
             (False, "Ana Vrend", "Clean Coast", date(2025, 1, 3)),
@@ -181,6 +191,16 @@ def test_a_petition_gives_the_same_engagements_as_workbook_and_as_csv(spark, upl
     )
 
 
+def test_uploads_extend_the_tables_unless_their_file_is_there_already(spark, make_data):
+    data_dir = make_data(
+        raw_exports=[UPLOADS[3], UPLOADS[5]],
+        roster_current=roster_export("Ana Vrend"),
+        gatherings=export("contact", ("Loaded Earlier",), file_id=UPLOADS[5]["file_id"]),
+    )
+    names = loading.engagements_from_raw_exports(spark, data_dir).select("full_name")
+    assert bag(names) == bag([["Ana Vrend"], ["Ana Vrend"], ["Ivy Stranger"], ["Loaded Earlier"]])
+
+
 def test_layouts_of_unlisted_files(spark, uploads):
     found = {row.file_id: tuple(row)[1:-1] for row in layout.detect_report_layout(spark, uploads).collect()}
     assert len(found) == len(UPLOADS)
@@ -190,6 +210,8 @@ def test_layouts_of_unlisted_files(spark, uploads):
 
 
 def test_detected_layouts_agree_with_the_names_that_detection_never_saw(spark, medium_data):
-    listed = layout.detect_report_layout(spark, medium_data).where("listed_report IS NOT NULL AND problem IS NULL").collect()
-    right = [(row.report, row.header_row) == (row.listed_report, PREAMBLE_ROWS.get(row.report, 0) + 1) for row in listed]
-    assert len(right) > 50 and sum(right) >= 0.97 * len(right)
+    layouts = layout.detect_report_layout(spark, medium_data)
+    listed = layouts.where("listed_report IS NOT NULL AND problem IS NULL").collect()
+    right = [row for row in listed if row.report == row.listed_report]
+    right = [row for row in right if row.header_row == PREAMBLE_ROWS.get(row.report, 0) + 1]
+    assert len(listed) > 50 and len(right) >= 0.97 * len(listed)
