@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from musterbook import plans
 from musterbook.errors import DataCheckError, SchemaError
 from musterbook.plans.engagements.from_csv import combine_csv_reports
-from musterbook.plans.uploads.conversion import convert_uploads
-from musterbook.plans.uploads.loading import write_report_tables
+from musterbook.plans.uploads.ingest import ingest_drop_folders
 from musterbook.session import build_session
 from musterbook.sources.reports import Reports
-from musterbook.sources.uploads import read_drop_folders
 from musterbook.streaming.attendance import EngagementFeed, WeeklyMatchRate
 from musterbook.streaming.petitions import PetitionSignatures
 from musterbook.streaming.social import LatestSocialFigures
@@ -79,9 +77,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    reports = Reports.open(spark, options.data).replacing(raw_exports=read_drop_folders(spark, options.folders))
-    write_report_tables(reports, options.output)
-    return convert_uploads(reports, options.output)
+    return ingest_drop_folders(spark, options.folders, options.rules, options.output)
 
 
 def _from_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -103,7 +99,6 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose)
         added.set_defaults(action=action)
-        added.add_argument("--data", required=True, help="the folder of report tables and rules")
         added.add_argument("--output", required=name != "run", help="the folder for what the job writes")
         added.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         added.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
@@ -119,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--every", help='keep running at this interval, such as "10 minutes"')
     ingest = command("ingest", _ingest, "turn folders of uploads into clean CSV files and report tables")
     ingest.add_argument("folders", help="the folder that holds one drop folder per chapter")
+    ingest.add_argument("--rules", required=True, help="the CSV file of hand-kept rules")
     from_csv = command("from-csv", _from_csv, "build the combined table from folders of clean CSV reports")
     from_csv.add_argument("folders", help="the folder that holds <report>/<file_id>.csv")
+    for reads_tables in (run, watch, from_csv):
+        reads_tables.add_argument("--data", required=True, help="the folder of report tables and rules")
     return parser

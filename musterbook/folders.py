@@ -39,6 +39,13 @@ class Folder:
         """Create an empty file. It is either there or not, so it can vouch for finished work."""
         self._files.create(self._new_path(self._path, name)).close()
 
+    def change_endings(self, old: str, new: str) -> None:
+        """Give the files whose names end in ``old`` the ending ``new``."""
+        for name in self.names():
+            if name.endswith(old):
+                renamed = name.removesuffix(old) + new
+                self._files.rename(self._new_path(self._path, name), self._new_path(self._path, renamed))
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders that this run made."""
         self._files.deleteOnExit(self._path)

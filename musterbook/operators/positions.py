@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import join_on
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 POSITION = ("file_id", "row_no")
 EXPORT_ORDER = ("exported_at", *POSITION)

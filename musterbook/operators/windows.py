@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import join_on
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 SLICE = "_slice"
 ROWS_PER_SLICE = 32_768

@@ -19,7 +19,7 @@ from musterbook.plans.roster.build import member_names
 from musterbook.session import concurrently
 from musterbook.sources.csv_tables import read_csv, write_sheet
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, write_table
+from musterbook.workspace import output_folder, write_table
 
 _MENTIONS_OF = {
     "gathering": gathering_mentions,

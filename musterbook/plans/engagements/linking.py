@@ -11,7 +11,7 @@ from musterbook.plans.cleaning.names import NAME_COLUMNS, distinct_cells, with_c
 from musterbook.plans.roster.build import member_names
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 # The member id of people who are not on the roster.
 NON_MEMBER = "non-athlete"

@@ -15,7 +15,7 @@ from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.linking import linked_source
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, set_aside
+from musterbook.workspace import output_folder, set_aside
 
 # The labels that the report prints in the name column.
 TOTAL = "Total"

@@ -14,7 +14,7 @@ from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.campaigns import outreach_press_rows
 from musterbook.plans.engagements.linking import linked_source
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 _APPEARANCE = ("full_name", "engagement_date", "placement_format")
 

@@ -13,7 +13,7 @@ from musterbook.plans.roster.build import build_roster
 from musterbook.settings import Settings
 from musterbook.sources.reports import Reports
 from musterbook.sources.schemas import SOCIAL_FIGURES
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 
 def social_column(name: str, settings: Settings) -> str:

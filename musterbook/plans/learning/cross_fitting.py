@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.session import concurrently
-from musterbook.sources.workspace import stage_and_measure, write_table
+from musterbook.workspace import stage_and_measure, write_table
 
 logger = logging.getLogger(__name__)
 

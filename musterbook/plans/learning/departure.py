@@ -10,7 +10,7 @@ from musterbook.plans.learning.cross_fitting import cross_fitted, report_evaluat
 from musterbook.plans.roster.build import member_names
 from musterbook.plans.roster.exports import prior_members
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder
+from musterbook.workspace import output_folder
 
 PROFILES = ("facebook", "instagram", "twitter")
 

@@ -11,7 +11,7 @@ from musterbook.plans.learning.cross_fitting import cross_fitted, report_evaluat
 from musterbook.plans.roster.build import build_roster
 from musterbook.plans.roster.exports import INVESTMENT_LEVELS, current_members
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder
+from musterbook.workspace import output_folder
 
 LEVELS = list(INVESTMENT_LEVELS.values())
 

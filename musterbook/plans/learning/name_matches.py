@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.columns import stack
 from musterbook.operators.joins import flag_found_in, join_on, missing_from
-from musterbook.operators.similarity import deletion_keys, sharing_a_key
+from musterbook.operators.similarity import edit_keys, sharing_a_key
 from musterbook.plans.engagements.edited import edited_mentions
 from musterbook.plans.engagements.linking import NON_MEMBER, with_roster
 from musterbook.plans.learning.cross_fitting import cross_fitted, report_evaluation
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, stage
+from musterbook.workspace import output_folder, stage
 
 # A shortened first name keeps at least this many letters.
 SHORTEST_NICKNAME = 3
@@ -40,7 +40,9 @@ def suggest_members(labelled: DataFrame, roster: DataFrame) -> DataFrame:
     # Names cannot tell namesakes apart, so each member name stands for its lowest id.
     members = roster.groupBy(F.col("full_name").alias("member_name")).agg(F.min("member_id").alias("suggested_id"))
     truths = labelled.join(roster.select("member_id", F.col("full_name").alias("member_name")), "member_id")
-    pairs = sharing_a_key(_variant_keys(names, "full_name"), _variant_keys(members, "member_name"))
+    pairs = sharing_a_key(
+        _variant_keys(names, "full_name", probing=True), _variant_keys(members, "member_name", probing=False)
+    )
     pairs = join_on(pairs.toDF("full_name", "member_name").distinct(), names, ["full_name"])
     pairs = flag_found_in(pairs, truths, ["full_name", "member_name"], "is_match")
     label = F.when(F.col("label_kind") != "unknown", F.col("is_match"))
@@ -83,7 +85,7 @@ def _later_words(name: Column) -> Column:
     return F.substr(name, F.length(_first_word(name)) + 2)
 
 
-def _variant_keys(names: DataFrame, column: str) -> DataFrame:
+def _variant_keys(names: DataFrame, column: str, probing: bool) -> DataFrame:
     """Keys that a name shares with its variants: a slip of one letter, a swap of two, a shortened first
     name, or one more word in front. Each covers most of the name, so few strangers share one."""
     texts = names.select(F.col(column).alias("text"))
@@ -91,7 +93,7 @@ def _variant_keys(names: DataFrame, column: str) -> DataFrame:
     nickname = F.concat_ws(" ", F.left(_first_word(name), F.lit(SHORTEST_NICKNAME)), _later_words(name))
     without_first = F.when(_later_words(name).contains(" "), _later_words(name))
     forms = texts.select("text", F.explode(F.array(nickname, without_first)).alias("form")).dropna()
-    return stack(deletion_keys(texts, 1, of=name), forms.select("text", F.xxhash64("form").alias("key")))
+    return stack(edit_keys(texts, 1, probing, form=name), forms.select("text", F.xxhash64("form").alias("key")))
 
 
 def _resemblance(typed: Column, member: Column) -> list[Column]:

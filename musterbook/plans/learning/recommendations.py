@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.operators.joins import found_in, join_on
+from musterbook.operators.partitions import spread
 from musterbook.operators.windows import row_number, slice_by_range, sliced_window
 from musterbook.plans.engagements.petitions import named_signatures, signing_date
 from musterbook.plans.learning.cross_fitting import report_evaluation
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, stage
+from musterbook.workspace import output_folder, stage
 
 TASTES = 12
 
@@ -28,6 +29,9 @@ EVERYONE = TASTES
 # Each word stands for a random direction in this many dimensions, given by the bits of its hash.
 WORD_DIMENSIONS = 32
 
+# A name such as "Anonymous" may have signed nearly everything, so its ranks are dealt to tasks in runs.
+RANKS_PER_RUN = 1_000
+
 _SIGNATURE = ("signer", "campaign_name")
 
 
@@ -71,7 +75,10 @@ def best_new_campaigns(tastes: DataFrame, ranking: DataFrame, signed: DataFrame,
     Someone who signed n campaigns finds them among the first n + ``count`` ranks, so no more are read.
     ``signed_later`` is for the evaluation, and has no say in the choice.
     """
-    reach = tastes.select("signer", "taste", F.explode(F.sequence(F.lit(1), F.col("signed") + count)).alias("rank"))
+    first_rank, last_rank = F.col("first_rank"), F.col("signed") + count
+    runs = tastes.withColumn("first_rank", F.explode(F.sequence(F.lit(1), last_rank, F.lit(RANKS_PER_RUN))))
+    ranks = F.sequence(first_rank, F.least(first_rank + RANKS_PER_RUN - 1, last_rank))
+    reach = spread(runs).select("signer", "taste", F.explode(ranks).alias("rank"))
     options = join_on(join_on(reach, ranking, ["taste", "rank"]), signed, _SIGNATURE, "left")
     place = F.row_number().over(Window.partitionBy("signer", "taste").orderBy("rank"))
     new = options.where(~F.col("is_history").eqNullSafe(True)).withColumn("place", place)

@@ -9,7 +9,7 @@ from musterbook.plans.engagements.combined import counts_by_source, mentions_and
 from musterbook.plans.engagements.labels import SOURCE_TYPES
 from musterbook.plans.engagements.linking import link_members
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, stage, stage_and_measure, write_table
+from musterbook.workspace import output_folder, stage, stage_and_measure, write_table
 
 SHARES = tuple(f"{source}_share" for source in SOURCE_TYPES)
 

@@ -13,7 +13,7 @@ from musterbook.plans.engagements.linking import link_members
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
 from musterbook.sources.stored_table import StoredTable
-from musterbook.sources.workspace import output_folder, set_aside, stage
+from musterbook.workspace import output_folder, set_aside, stage
 
 ENGAGEMENT_KEY = ("member_id", "engagement_type", "engagement_desc", "engagement_date")
 _EDITABLE = ("status", "department")

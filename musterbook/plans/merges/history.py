@@ -10,7 +10,7 @@ from musterbook.operators.windows import following, last_known, previous, slice_
 from musterbook.plans.roster.exports import current_members
 from musterbook.sources.reports import Reports
 from musterbook.sources.stored_table import StoredTable
-from musterbook.sources.workspace import output_folder, stage
+from musterbook.workspace import output_folder, stage
 
 TRAITS = ("investment_level", "member_group", "member_status")
 

@@ -11,7 +11,7 @@ from musterbook.plans.roster.exports import prior_members
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
 from musterbook.sources.stored_table import StoredTable
-from musterbook.sources.workspace import output_folder, stage
+from musterbook.workspace import output_folder, stage
 
 
 def founding_members(prior: DataFrame) -> DataFrame:

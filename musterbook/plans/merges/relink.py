@@ -9,7 +9,7 @@ from musterbook.plans.engagements.linking import is_member, link, with_roster
 from musterbook.sources.reports import Reports
 from musterbook.sources.rules import Rules
 from musterbook.sources.stored_table import StoredTable
-from musterbook.sources.workspace import output_folder
+from musterbook.workspace import output_folder
 
 
 def uncorrected_mentions(reports: Reports) -> DataFrame:

@@ -9,7 +9,7 @@ from musterbook.operators.positions import POSITION
 from musterbook.plans.engagements.linking import link_members, with_roster
 from musterbook.plans.engagements.newsletters import newsletter_mentions
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 
 def shared_activities(mentions: DataFrame, roster: DataFrame) -> DataFrame:

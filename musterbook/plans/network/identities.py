@@ -10,7 +10,7 @@ from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.social import with_handle
 from musterbook.plans.roster.exports import prior_members
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 # Anything else in the handle column, such as "n/a", says nothing about who a person is.
 _REAL_HANDLE = r"^[a-z0-9._]+\z"

@@ -16,7 +16,7 @@ from musterbook.plans.cleaning.social import with_handle
 from musterbook.plans.roster.exports import MEMBER_ATTRIBUTES, current_members, prior_members
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, write_table
+from musterbook.workspace import output_folder, write_table
 
 # Ids made here, as opposed to those of the contact system, start with this.
 NEW_ID_PREFIX = "x_"

@@ -10,7 +10,7 @@ from musterbook.plans.roster.build import NEW_ID_PREFIX, build_roster, member_na
 from musterbook.plans.roster.exports import prior_members
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, stage
+from musterbook.workspace import output_folder, stage
 
 
 def departed(prior: DataFrame, roster: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from musterbook.plans.engagements.social import account_holders, athlete_account
 from musterbook.plans.roster.build import build_roster
 from musterbook.plans.summaries.members import member_profiles
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 _CELL = ("breakdown", "member_group", "investment_level")
 

@@ -9,7 +9,7 @@ from musterbook.operators.joins import join_on
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.final import activity_and_roster
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 # The type labels, old and new, that make up each kind of engagement, as LIKE patterns.
 KINDS = {

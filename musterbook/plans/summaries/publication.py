@@ -10,7 +10,7 @@ from musterbook.plans.engagements.final import edited_list, final_table
 from musterbook.plans.engagements.linking import with_roster
 from musterbook.plans.roster.build import build_roster
 from musterbook.sources.reports import Reports
-from musterbook.sources.workspace import output_folder, write_table
+from musterbook.workspace import output_folder, write_table
 
 # The neutral labels under which groups and investment levels are published.
 UNITS = {"Climb": "Marketing", "Snowboard": "Engineering", "Run": "Finance", "Bike": "Accounting", "Ski": "Data"}

@@ -7,7 +7,7 @@ from musterbook.functions.text import unquote
 from musterbook.plans.cleaning.social import figure
 from musterbook.plans.engagements.petitions import named_signatures
 from musterbook.sources.reports import Reports, read_table
-from musterbook.sources.workspace import output_folder, stage_and_measure, write_table
+from musterbook.workspace import output_folder, stage_and_measure, write_table
 
 # Sketch sizes as powers of two. They give standard errors of 0.8% for counts and 0.006 for overlaps.
 SIGNER_SKETCH_BITS = 14
@@ -38,7 +38,10 @@ def distinct_signers(sketches: DataFrame) -> DataFrame:
 
 
 def audience_overlaps(signed: DataFrame) -> DataFrame:
-    """The Jaccard overlap of the signers of each two large campaigns, from one theta sketch per campaign."""
+    """The Jaccard overlap of the signers of each two large campaigns, from one theta sketch per campaign.
+
+    Only the at most ``MOST_LARGE_CAMPAIGNS`` sketches of large campaigns are numbered and paired.
+    """
     sketched = signed.groupBy("campaign_name").agg(
         F.count("*").alias("rows"), F.theta_sketch_agg("signer", AUDIENCE_SKETCH_BITS).alias("sketch")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.partitions import on_all_cores
 from musterbook.sources.reports import read_table
 from musterbook.sources.uploads import decode_uploads
-from musterbook.sources.workspace import output_folder, set_aside, stage
+from musterbook.workspace import output_folder, set_aside, stage
 
 WORKBOOK_ENDING, CSV_ENDING = ".xlsx", ".csv"
 

@@ -19,6 +19,7 @@ SESSION_DEFAULTS = {
     # The jobs share most of their generated code, and the default cache holds less than one job's worth.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Otherwise each session has a class loader of its own, through which compiling that code is slow.
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -14,7 +14,7 @@ from musterbook.operators.windows import SLICE, running_sum, sliced_window
 from musterbook.session import concurrently
 from musterbook.sources.csv_tables import CSV_DIALECT
 from musterbook.sources.schemas import FILE_COLUMNS, PREAMBLE_ROWS, REPORT_COLUMNS
-from musterbook.sources.workspace import stage, stage_and_measure
+from musterbook.workspace import stage, stage_and_measure
 
 # One task reads a file of up to this many bytes. Larger files are read in pieces.
 LARGEST_WHOLE_FILE = 128 * 1024 * 1024

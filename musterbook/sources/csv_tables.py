@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.sources.workspace import output_writer
+from musterbook.folders import Folder
+from musterbook.workspace import output_writer
 
 MISSING = "NA"
 
@@ -46,6 +47,7 @@ def write_sheet(rows: DataFrame, path: str, headers: Iterable[str]) -> None:
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_BITS) == 0
     lines = F.concat_ws("\n", F.when(starts_file, header_record(headers)), F.concat_ws(",", *fields))
     output_writer(rows.select(lines), path).option("maxRecordsPerFile", 0).text(path)
+    Folder(rows.sparkSession, path).change_endings(".txt", ".csv")
 
 
 def csv_field(text: Column) -> Column:

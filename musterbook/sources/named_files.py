@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.sources.folders import Folder
+from musterbook.folders import Folder
 
 _HARMLESS_CHARACTERS = "A-Za-z0-9 ._&()+-"
 
@@ -31,13 +31,15 @@ def safe_name(name: Column) -> Column:
 
 
 def write_named_files(pieces: DataFrame, root: str) -> None:
-    """Write one file per relative ``path`` below ``root``, from its ``content`` in the order of ``piece_no``.
+    """Write one file per relative ``path`` below ``root`` from its ``content``.
 
-    Tasks stream each file out under a hidden name and then move it into place, over any earlier file. So
-    a reader never sees half a file, and a task that runs twice does no harm.
+    If files come in several pieces, a column ``piece_no`` gives their order. Tasks stream each file out under
+    a hidden name and then move it into place, over any earlier file. So a reader never sees half a file, and
+    a task that runs twice does no harm.
     """
-    ordered = pieces.repartition("path").sortWithinPartitions("path", "piece_no")
-    contents = ordered.select("path", F.col("content").cast("binary"))
+    if "piece_no" in pieces.columns:
+        pieces = pieces.repartition("path").sortWithinPartitions("path", "piece_no")
+    contents = pieces.select("path", F.col("content").cast("binary"))
     folder = Folder(pieces.sparkSession, root)
     folder.create()
     write = partial(_write_files, root=folder.uri)

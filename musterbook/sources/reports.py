@@ -5,9 +5,9 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from musterbook.folders import stored_columns
 from musterbook.operators.columns import require_columns
 from musterbook.settings import Settings
-from musterbook.sources.folders import stored_columns
 from musterbook.sources.rules import Rules
 from musterbook.sources.schemas import TABLES, schema_of
 

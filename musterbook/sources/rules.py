@@ -4,11 +4,12 @@ import json
 import zlib
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.columns import quoted
+from musterbook.operators.columns import quoted, require_columns
 from musterbook.operators.joins import join_on
+from musterbook.sources.csv_tables import CSV_DIALECT
 
 # Rules within these bounds are written into the plan, which saves a join for each use.
 MOST_INLINED_RULES = 2_000
@@ -65,6 +66,23 @@ class Rules:
         return F.expr(_constant_lookup(quoted(column), targets))
 
 
+def read_rule_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Table ``manual_rules`` from one hand-kept CSV file, whose rows stand in order of entry.
+
+    It needs the columns ``kind``, ``original`` and ``corrected``. Members that are added by hand may also
+    have ``investment_level``, ``member_group`` and ``member_status``.
+    """
+    sheet = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=True)
+    require_columns(sheet.columns, ("kind", "original", "corrected"), f"the rule sheet {path}")
+    traits = (
+        (F.col(name) if name in sheet.columns else F.lit(None).cast("string")).alias(name)
+        for name in ("investment_level", "member_group", "member_status")
+    )
+    rule_id = (F.monotonically_increasing_id() + 1).alias("rule_id")
+    rules = sheet.select(rule_id, "kind", "original", "corrected", F.struct(*traits).alias("member_traits"))
+    return rules.dropna(subset=["kind", "original"])
+
+
 def _fetch_if_small(table: DataFrame, limit: int) -> list[Row] | None:
     """All rules in order of entry, or None if they are too many or too long."""
     short = f"length(concat_ws('', kind, original, corrected)) <= {LONGEST_INLINED_RULE}"

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from musterbook.errors import DataCheckError
+from musterbook.folders import Folder
 from musterbook.operators.columns import stack
 from musterbook.operators.joins import found_in, missing_from
-from musterbook.sources.folders import Folder
-from musterbook.sources.workspace import cached
+from musterbook.workspace import cached
 
 _FULL, _CHANGES = "full", "changes"
 

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from musterbook.plans.roster.build import member_names
 from musterbook.sources.reports import Reports, table_path
 from musterbook.sources.schemas import schema_of
-from musterbook.sources.workspace import stage
+from musterbook.workspace import stage
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int | None = None) -> DataFrame:

@@ -18,8 +18,8 @@ from musterbook.plans.uploads.conversion import (
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
 from musterbook.sources.stored_table import StoredTable
-from musterbook.sources.workspace import cached
 from musterbook.streaming.job import StreamingJob
+from musterbook.workspace import cached
 
 
 class CurrentExports(StreamingJob):

@@ -15,7 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.sources.folders import Folder
+from musterbook.folders import Folder
 
 logger = logging.getLogger(__name__)
 

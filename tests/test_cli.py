@@ -1,6 +1,7 @@
 import pytest
 
 from musterbook.cli import STREAMING_JOBS, batch_jobs, main
+from musterbook.plans.engagements.final import engagement_final_unreviewed
 from musterbook.plans.engagements.from_csv import COMBINED_INPUTS
 from musterbook.sources.schemas import FILE_COLUMNS, PREAMBLE_ROWS
 from tests.support import bag, export, roster_export, sheet, workbook, write_rows
@@ -18,14 +19,21 @@ def test_run_saves_a_result(spark, make_data, tmp_path):
     assert bag(spark.read.parquet(f"{tmp_path}/size")) == bag([(2,)])
 
 
-def test_ingest_turns_drop_folders_into_clean_files_and_tables(spark, make_data, tmp_path):
-    (tmp_path / "drop/north side").mkdir(parents=True)
-    content = workbook(sheet([["Event Name", "Contact"], ["Supper", "Ana"]]))
-    (tmp_path / "drop/north side/gatherings.xlsx").write_bytes(content)
-    main(["ingest", f"{tmp_path}/drop", "--data", make_data(), "--output", f"{tmp_path}/out"])
-    assert (tmp_path / "out/clean/north side/gatherings.csv").read_text() == '"Event Name","Contact"\n"Supper","Ana"\n'
-    loaded = spark.read.parquet(f"{tmp_path}/out/tables/gatherings.parquet")
-    assert bag(loaded.select("row_no", "contact", "event_name")) == bag([(1, "Ana", "Supper")])
+def test_ingest_turns_drop_folders_into_a_data_folder(spark, tmp_path):
+    drop = tmp_path / "drop/north side"
+    drop.mkdir(parents=True)
+    (drop / "Guests.xlsx").write_bytes(workbook(sheet([["Event Name", "Contact"], ["Supper", "anna"]])))
+    (drop / "roster_prior.csv").write_text(",".join(FILE_COLUMNS["roster_prior"]) + "\nM1,Bo,,Athlete,Ski,,,\n")
+    (tmp_path / "rules.csv").write_text(
+        "\N{BOM}kind,original,corrected,member_group\r\nfile_name,Guests.xlsx,gatherings.csv,\r\n"
+        "full_name,Anna,Ana,\r\nfull_name,Anna,Bo,\r\n,,,\r\nextra_member,Ana,,Run\r\n"
+    )
+    main(["ingest", f"{tmp_path}/drop", "--rules", f"{tmp_path}/rules.csv", "--output", f"{tmp_path}/out"])
+    assert (tmp_path / "out/clean/north side/gatherings.csv").read_text() == '"Event Name","Contact"\n"Supper","anna"\n'
+    final = engagement_final_unreviewed(spark, f"{tmp_path}/out/tables")
+    assert bag(final.select("full_name", "member_group", "engagement_desc")) == bag([("Ana", "Run", "Supper")])
+    prior = spark.read.parquet(f"{tmp_path}/out/tables/roster_prior.parquet")
+    assert bag(prior.select("member_id", "last_name")) == bag([("M1", None)])
 
 
 def test_from_csv_combines_files_and_explains_a_bad_header(spark, make_data, tmp_path):

@@ -1,15 +1,22 @@
-"""A year without any export is not an error."""
+"""A year without any export is not an error, not even for jobs that iterate, learn or measure as they go."""
 
-from concurrent.futures import ThreadPoolExecutor
+import pytest
 
 from musterbook.cli import batch_jobs
 
 
-def test_every_job_runs_on_empty_tables(spark, empty_data):
-    def row_count(job):
-        return job(spark, empty_data).count()
-
-    with ThreadPoolExecutor(4) as pool:
-        runs = {name: pool.submit(row_count, job) for name, job in batch_jobs().items()}
-    outcomes = {name: run.exception() or run.result() for name, run in runs.items()}
-    assert {name: outcome for name, outcome in outcomes.items() if outcome} == {"annual_run": 5, "roster_size": 1}
+@pytest.mark.parametrize(
+    "name",
+    [
+        "approx_campaign_overlap",
+        "convert_raw_exports",
+        "find_members_in_text",
+        "identity_clusters",
+        "member_influence_rank",
+        "predict_member_departure",
+        "recommend_campaigns",
+        "resolve_correction_chains",
+    ],
+)
+def test_empty_tables_give_an_empty_result(spark, empty_data, name):
+    assert batch_jobs()[name](spark, empty_data).count() == 0

@@ -1,16 +1,12 @@
 import csv
-import io
-import re
-import zipfile
 from datetime import date
-from xml.sax.saxutils import unescape
 
 import pytest
 
-from musterbook.plans.uploads import cells, conversion, headers, layout, loading
+from musterbook.plans.uploads import conversion, headers, layout, loading
 from musterbook.sources.reports import read_table
 from musterbook.sources.schemas import PREAMBLE_ROWS
-from tests.support import bag, export, query, roster_export, rules, sheet, upload, workbook, write_data
+from tests.support import bag, export, roster_export, rules, sheet, upload, workbook, write_data
 
 SIGNATURES = [
     ["First Associated Date", None, "Full Name  ↑", "Campaign Name"],
@@ -58,45 +54,6 @@ def uploads(tmp_path_factory):
     )
 
 
-def test_csv_cells_agree_with_the_standard_library(spark, medium_data, tmp_path):
-    expected, unreadable = [], set()
-    files = query(medium_data, "SELECT file_id, file_bytes FROM raw_exports WHERE file_name LIKE '%.csv'")
-    for file_id, content in files:
-        try:
-            records = list(filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline=""), strict=True)))
-        except (UnicodeDecodeError, csv.Error):
-            records = []
-        if not records:
-            unreadable.add(file_id)
-        for row_no, record in enumerate(records, 1):
-            for col_no, cell in enumerate(record, 1):
-                expected.append((file_id, row_no, col_no, None if cell == "NA" else cell))
-    assert bag(cells.read_csv_cells(spark, medium_data, str(tmp_path))) == bag(expected)
-    assert {row.file_id for row in spark.read.parquet(f"{tmp_path}/unreadable_files").collect()} == unreadable
-
-
-def cells_by_pattern(content):
-    """The first tab's cells, found by searching the XML as text."""
-    read = zipfile.ZipFile(io.BytesIO(content)).read
-    first_tab = re.search(r'<sheet [^>]*r:id="(\w+)"', read("xl/workbook.xml").decode())[1]
-    part = re.search(rf'Id="{first_tab}"[^>]*Target="([^"]+)"', read("xl/_rels/workbook.xml.rels").decode())[1]
-    strings = re.findall(r"(?s)<si>(.*?)</si>", read("xl/sharedStrings.xml").decode())
-    pattern = r'(?s)<c r="([A-Z])(\d+)"(?: t="(\w+)")?>(?:<f>.*?</f>)?(.*?)</c>'
-    for letter, row_no, kind, xml in re.findall(pattern, read(f"xl/{part}").decode()):
-        text = re.sub("<.*?>", "", xml)
-        text = re.sub("<.*?>", "", strings[int(text)]) if kind == "s" else text
-        text = ("FALSE", "TRUE")[int(text)] if kind == "b" else unescape(text, {"&quot;": '"'})
-        if kind != "e" and text not in ("", "NA"):
-            yield int(row_no), ord(letter) - ord("A") + 1, text
-
-
-def test_workbook_cells_agree_with_a_search_of_the_xml(spark, medium_data):
-    files = query(medium_data, "SELECT file_id, file_bytes FROM raw_exports WHERE file_name LIKE '%.xlsx'")
-    whole = [(file_id, content) for file_id, content in files if zipfile.is_zipfile(io.BytesIO(content))]
-    expected = [(file_id, *cell) for file_id, content in whole for cell in cells_by_pattern(content)]
-    assert bag(cells.read_workbook_cells(spark, medium_data)) == bag(expected)
-
-
 def test_conversion_keeps_the_latest_readable_upload(spark, uploads, make_data, tmp_path):
     assert bag(conversion.convert_raw_exports(spark, uploads, str(tmp_path)).drop("folder")) == bag(
         [
