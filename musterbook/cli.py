@@ -7,14 +7,16 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import plans
-from musterbook.errors import DataCheckError, SchemaError
+from musterbook.errors import DataCheckError, SchemaError, SettingError
 from musterbook.plans.engagements.from_csv import combine_csv_reports
 from musterbook.plans.uploads.ingest import ingest_drop_folders
 from musterbook.session import build_session
 from musterbook.sources.reports import Reports
+from musterbook.streaming import backfill
 from musterbook.streaming.attendance import EngagementFeed, WeeklyMatchRate
 from musterbook.streaming.petitions import PetitionSignatures
 from musterbook.streaming.social import LatestSocialFigures
@@ -30,9 +32,9 @@ STREAMING_JOBS = {
 
 
 def batch_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function under ``plans`` that takes ``(spark, data_dir)``, by name."""
+    """Every public function of ``plans`` and ``streaming`` that takes ``(spark, data_dir)``, by name."""
     found = pkgutil.walk_packages(plans.__path__, f"{plans.__name__}.")
-    modules = (importlib.import_module(module.name) for module in found)
+    modules = [*(importlib.import_module(module.name) for module in found), backfill]
     return {
         name: function
         for module in modules
@@ -56,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(options.conf))
     try:
         options.action(spark, options).show(options.show)
-    except (SchemaError, DataCheckError, FileExistsError) as error:
+    except (SchemaError, SettingError, DataCheckError, AnalysisException, OSError) as error:
         raise SystemExit(f"error: {error}") from error
 
 
@@ -84,6 +86,10 @@ def _from_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return combine_csv_reports(Reports.open(spark, options.data), options.folders, options.output)
 
 
+def _folder(text: str) -> str:
+    return text.rstrip("/")
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:
@@ -99,7 +105,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose)
         added.set_defaults(action=action)
-        added.add_argument("--output", required=name != "run", help="the folder for what the job writes")
+        added.add_argument("--output", type=_folder, required=name != "run", help="where the job writes")
         added.add_argument("--master", help="the Spark master, unless spark-submit sets it")
         added.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
         added.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows to print")

@@ -5,6 +5,10 @@ class SchemaError(ValueError):
     """A table or file lacks a column, or holds it with the wrong type."""
 
 
+class SettingError(ValueError):
+    """A session setting is missing or has no usable value."""
+
+
 class UnreadableFile(Exception):
     """An uploaded file is damaged, or is not what its name says."""
 

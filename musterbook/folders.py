@@ -33,7 +33,8 @@ class Folder:
     def holds_foreign_files(self) -> bool:
         """Whether anything lies here besides the part files and hidden files that Spark's writers make."""
         not_part_or_hidden = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
-        return bool(self._files.globStatus(self._new_path(self._path, not_part_or_hidden)))
+        others = self._files.globStatus(self._new_path(self._path, not_part_or_hidden))
+        return bool(others) or self._files.isFile(self._path)
 
     def mark(self, name: str) -> None:
         """Create an empty file. It is either there or not, so it can vouch for finished work."""
@@ -46,6 +47,10 @@ class Folder:
                 renamed = name.removesuffix(old) + new
                 self._files.rename(self._new_path(self._path, name), self._new_path(self._path, renamed))
 
+    def remove(self, name: str) -> None:
+        """Remove a file or folder that lies here. Only for those that this run made."""
+        self._files.delete(self._new_path(self._path, name), True)
+
     def remove_at_exit(self) -> None:
         """Have the folder removed when the application ends. Only for folders that this run made."""
         self._files.deleteOnExit(self._path)

@@ -28,6 +28,12 @@ def drop_last_rows(rows: DataFrame, count: int) -> DataFrame:
     return rows.join(last_rows(rows.select(*POSITION), count), list(POSITION), "left_anti")
 
 
+def deal_files(rows: DataFrame, parts: int) -> list[DataFrame]:
+    """Split a table into parts that are loaded one after another. Every file is in exactly one part, whole."""
+    part = F.pmod(F.xxhash64("file_id"), F.lit(parts))
+    return [rows.where(part == number) for number in range(parts)]
+
+
 def number_rows(rows: DataFrame, number: str, section: Column) -> DataFrame:
     """Put a column first that numbers the rows from 1 without gaps, through a few sections in order.
 

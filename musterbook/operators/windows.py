@@ -7,17 +7,20 @@ own; one summary row per slice then carries what the neighbouring slices need to
     sliced_window(slice_by_position(rows), ["file_id"], ["row_no"], name=last_known(F.col("name")))
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from musterbook.operators.columns import quoted
 from musterbook.operators.joins import join_on
+from musterbook.operators.partitions import estimated_bytes
 from musterbook.workspace import stage
 
 SLICE = "_slice"
-ROWS_PER_SLICE = 32_768
+NARROWEST_SLICE, WIDEST_SLICE = 2**11, 2**18
 
 
 class SlicedFunction(NamedTuple):
@@ -36,9 +39,14 @@ class SlicedFunction(NamedTuple):
     combine: Callable[[Column, Column], Column] = F.coalesce
 
 
-def slice_by_position(rows: DataFrame, position: str = "row_no", width: int = ROWS_PER_SLICE) -> DataFrame:
-    """Slices for groups that are ordered by a row number: ``width`` positions each, at no cost."""
-    return rows.withColumn(SLICE, F.expr(f"`{position}` div {width}"))
+def slice_by_position(rows: DataFrame, position: str = "row_no", width: int | None = None) -> DataFrame:
+    """Slices for groups that are ordered by a row number: ``width`` positions each, at no cost.
+
+    By default the width is the square root of the table's size, which keeps both a slice and the number of
+    slices in a group far below that size.
+    """
+    width = width or min(max(math.isqrt(estimated_bytes(rows)), NARROWEST_SLICE), WIDEST_SLICE)
+    return rows.withColumn(SLICE, F.expr(f"{quoted(position)} div {width}"))
 
 
 def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

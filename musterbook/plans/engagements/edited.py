@@ -10,7 +10,7 @@ from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import NAME_COLUMNS, with_clean_name
 from musterbook.plans.engagements.linking import PERSON_COLUMNS, link_members, with_roster
 from musterbook.plans.engagements.social import athlete_accounts, social_rows
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_roster
 from musterbook.sources.reports import Reports
 
 ENGAGEMENT_DETAILS = (
@@ -42,7 +42,7 @@ def inactive_members(mentions: DataFrame, reports: Reports, roster: DataFrame) -
 def edited_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link the hand-edited list to today's members, drop the rest, and add the social rows."""
     reports = Reports.open(spark, data_dir)
-    mentions, roster = with_roster(reports, edited_mentions, build_roster)
+    mentions, roster = with_roster(reports, edited_mentions, member_roster)
     relinked = link_members(mentions, roster, "first_name", "last_name")
     return stack(relinked.select(*PERSON_COLUMNS, *ENGAGEMENT_DETAILS), social_rows(reports, roster))
 
@@ -50,7 +50,7 @@ def edited_relink(spark: SparkSession, data_dir: str) -> DataFrame:
 def members_without_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the members who are neither in the hand-edited list nor in the social export."""
     reports = Reports.open(spark, data_dir)
-    return inactive_members(edited_mentions(reports), reports, build_roster(reports))
+    return inactive_members(edited_mentions(reports), reports, member_roster(reports))
 
 
 def patch_member_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,5 +58,5 @@ def patch_member_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = Reports.open(spark, data_dir)
     gaps = sum(F.col(name).isNull().cast("int") for name in NAME_COLUMNS)
     rows = reports["edited_engagements"].select(*POSITION, *PERSON_COLUMNS, gaps.alias("gaps_before"))
-    patched = patch_from(rows, build_roster(reports).drop("handle"), ["member_id"])
+    patched = patch_from(rows, member_roster(reports).drop("handle"), ["member_id"])
     return patched.withColumn("filled_count", F.col("gaps_before") - gaps).drop("gaps_before")

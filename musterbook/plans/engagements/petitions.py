@@ -29,9 +29,9 @@ def with_signers(reports: Reports, **further: SlicedFunction) -> DataFrame:
     file nor a huge block is held by one task. Any ``further`` window functions run in the same pass.
     """
     name, row_no = F.col("full_name"), F.col("row_no")
-    typed = reports["petitions"].withColumn("is_total", name == TOTAL)
+    typed = slice_by_position(reports["petitions"]).withColumn("is_total", name == TOTAL)
     rows = sliced_window(
-        slice_by_position(with_clean_name(typed, name, reports.rules)),
+        with_clean_name(typed, name, reports.rules),
         ["file_id"],
         ["row_no"],
         block=last_known(F.when(name.isNotNull(), F.struct(row_no, name))),

@@ -9,7 +9,7 @@ from musterbook.operators.joins import join_on, left_join
 from musterbook.plans.cleaning.names import with_clean_name, with_name_parts
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.linking import PERSON_COLUMNS
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_roster
 from musterbook.settings import Settings
 from musterbook.sources.reports import Reports
 from musterbook.sources.schemas import SOCIAL_FIGURES
@@ -46,7 +46,7 @@ def members_social_rows(reports: Reports, roster: DataFrame, *attributes: str) -
 def social_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the figures of athletes' social accounts to the members who hold them."""
     reports = Reports.open(spark, data_dir)
-    return social_rows(reports, stage(build_roster(reports).select("member_id", "full_name", "handle"), "roster"))
+    return social_rows(reports, stage(member_roster(reports).select("member_id", "full_name", "handle"), "roster"))
 
 
 def _named_holders(roster: DataFrame, reports: Reports, *attributes: str) -> DataFrame:

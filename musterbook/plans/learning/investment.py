@@ -8,7 +8,7 @@ from musterbook.operators.positions import POSITION
 from musterbook.plans.engagements.combined import counts_by_source, mentions_and_roster
 from musterbook.plans.engagements.labels import SOURCE_TYPES
 from musterbook.plans.learning.cross_fitting import cross_fitted, report_evaluation
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_roster
 from musterbook.plans.roster.exports import INVESTMENT_LEVELS, current_members
 from musterbook.sources.reports import Reports
 from musterbook.workspace import output_folder
@@ -48,7 +48,7 @@ def level_accuracy(estimates: DataFrame) -> DataFrame:
 def predict_investment_level(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate each member's investment level from their activity, and report the held-out accuracy."""
     reports = Reports.open(spark, data_dir)
-    mentions, roster = mentions_and_roster(reports, roster_of=build_roster)
+    mentions, roster = mentions_and_roster(reports, roster_of=member_roster)
     estimates = estimate_levels(mentions, roster, current_members(reports), reports.settings.year)
     report_evaluation(level_accuracy(estimates), output_folder(spark, output_dir, "predict_investment_level"))
     return estimates

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.dedupe import keep_last
 from musterbook.operators.joins import found_in
-from musterbook.operators.positions import POSITION
+from musterbook.operators.positions import POSITION, deal_files
 from musterbook.operators.windows import following, last_known, previous, slice_by_range, sliced_window
 from musterbook.plans.roster.exports import current_members
 from musterbook.sources.reports import Reports
@@ -57,7 +57,6 @@ def member_status_history(
     """Merge all roster exports into the stored history, dealing the files into ``loads``, and return it."""
     history = StatusHistory(spark, f"{output_folder(spark, output_dir, 'member_status_history')}/status_history")
     members = current_members(Reports.open(spark, data_dir)).select(*_PERSON, *_TIME, *POSITION, *TRAITS)
-    members = stage(members.withColumn("load", F.pmod(F.xxhash64("file_id"), F.lit(loads))), "members")
-    for load in range(loads):
-        history.load(members.where(F.col("load") == load))
+    for load in deal_files(stage(members, "members"), loads):
+        history.load(load)
     return history.read()

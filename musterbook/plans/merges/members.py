@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.functions.text import is_blank
 from musterbook.operators.dedupe import keep_first
 from musterbook.operators.positions import POSITION
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_roster
 from musterbook.plans.roster.exports import prior_members
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
@@ -52,7 +52,7 @@ def roster_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
     members = StoredTable(spark, f"{output_folder(spark, output_dir, 'roster_upsert')}/members", ["member_id"])
     roster, _ = concurrently(
         spark,
-        lambda: stage(build_roster(reports).select("member_id", "full_name", "member_group"), "roster"),
+        lambda: stage(member_roster(reports).select("member_id", "full_name", "member_group"), "roster"),
         lambda: members.start_with(founding_members(prior_members(reports))),
     )
     members.apply(lambda stored: member_changes(stored, roster))

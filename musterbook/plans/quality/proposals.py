@@ -10,7 +10,7 @@ from musterbook.plans.cleaning.repairs import repair_engagements
 from musterbook.plans.cleaning.social import figure
 from musterbook.plans.engagements.linking import with_roster
 from musterbook.plans.engagements.social import account_holders, athlete_accounts
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_roster
 from musterbook.sources.reports import Reports
 
 
@@ -52,7 +52,7 @@ def misread_dates(reports: Reports) -> DataFrame:
 
 def unmatched_social_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List athletes' social accounts that belong to no member, with the member whom the username spells."""
-    return unclaimed_accounts(*with_roster(Reports.open(spark, data_dir), athlete_accounts, build_roster))
+    return unclaimed_accounts(*with_roster(Reports.open(spark, data_dir), athlete_accounts, member_roster))
 
 
 def date_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,16 @@ def build_roster(reports: Reports) -> DataFrame:
     return with_name_parts(members).selectExpr("member_id", *NAME_COLUMNS, *MEMBER_ATTRIBUTES, "override AS handle")
 
 
+def member_roster(reports: Reports) -> DataFrame:
+    """The roster that jobs link to: the stored one if the settings name it, else built from the reports."""
+    stored = reports.settings.roster_table
+    return reports.spark.read.parquet(stored) if stored else build_roster(reports)
+
+
 def member_names(reports: Reports) -> DataFrame:
-    """Only the roster's ``member_id`` and ``full_name``, which is all that linking by name needs."""
-    return _one_row_per_id(reports).select("member_id", "full_name")
+    """Only that roster's ``member_id`` and ``full_name``. They are cheaper to build, and all that linking needs."""
+    members = member_roster(reports) if reports.settings.roster_table else _one_row_per_id(reports)
+    return members.select("member_id", "full_name")
 
 
 def new_member_id(full_name: Column) -> Column:

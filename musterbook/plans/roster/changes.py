@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.joins import missing_from
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import with_name_parts
-from musterbook.plans.roster.build import NEW_ID_PREFIX, build_roster, member_names
+from musterbook.plans.roster.build import NEW_ID_PREFIX, member_names, member_roster
 from musterbook.plans.roster.exports import prior_members
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.reports import Reports
@@ -57,7 +57,7 @@ def roster_departed(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def roster_newcomers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the members who have no id from last year, and write the list as CSV."""
-    members = stage(newcomers(build_roster(Reports.open(spark, data_dir))), "newcomers")
+    members = stage(newcomers(member_roster(Reports.open(spark, data_dir))), "newcomers")
     write_csv(members, f"{output_folder(spark, output_dir, 'roster_newcomers')}/newcomers_csv")
     return members
 
@@ -65,4 +65,4 @@ def roster_newcomers(spark: SparkSession, data_dir: str, output_dir: str | None
 def roster_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the people who stayed, changed group, left or joined."""
     reports = Reports.open(spark, data_dir)
-    return movements(prior_members(reports), build_roster(reports))
+    return movements(prior_members(reports), member_roster(reports))

@@ -10,7 +10,7 @@ from musterbook.operators.positions import EXPORT_ORDER
 from musterbook.plans.cleaning.social import figure
 from musterbook.plans.engagements.final import activity_and_roster
 from musterbook.plans.engagements.social import account_holders, athlete_accounts
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_roster
 from musterbook.plans.summaries.members import member_profiles
 from musterbook.sources.reports import Reports
 from musterbook.workspace import stage
@@ -104,4 +104,4 @@ def relative_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def social_reach_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the audience, posts and media value of members' social accounts by group."""
     reports = Reports.open(spark, data_dir)
-    return social_reach(athlete_accounts(reports), build_roster(reports))
+    return social_reach(athlete_accounts(reports), member_roster(reports))

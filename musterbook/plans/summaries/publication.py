@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from musterbook.operators.joins import join_on
 from musterbook.plans.engagements.final import edited_list, final_table
 from musterbook.plans.engagements.linking import with_roster
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_roster
 from musterbook.sources.reports import Reports
 from musterbook.workspace import output_folder, write_table
 
@@ -48,7 +48,7 @@ def deidentified_export(
 
 
 def _keyed_roster(reports: Reports) -> DataFrame:
-    return build_roster(reports).withColumn("person_key", F.uuid())
+    return member_roster(reports).withColumn("person_key", F.uuid())
 
 
 def _relabel(column: str, labels: Mapping[str, str]) -> Column:

@@ -7,7 +7,7 @@ from musterbook.functions.text import empty_to_null
 from musterbook.operators.joins import join_on
 from musterbook.plans.engagements.combined import is_from, mentions_and_roster
 from musterbook.plans.engagements.linking import link_members
-from musterbook.plans.roster.build import build_roster
+from musterbook.plans.roster.build import member_roster
 from musterbook.sources.reports import Reports
 
 DATED_SOURCES = ("grant", "newsletter", "petition", "press")
@@ -61,4 +61,4 @@ def monthly_engagement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_reach_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what share of each state's members each campaign reached through outreach or petitions."""
     reports = Reports.open(spark, data_dir)
-    return reach_by_state(*mentions_and_roster(reports, "campaign", "petition", roster_of=build_roster))
+    return reach_by_state(*mentions_and_roster(reports, "campaign", "petition", roster_of=member_roster))

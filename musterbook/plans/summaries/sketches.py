@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import unquote
+from musterbook.operators.partitions import spread
 from musterbook.plans.cleaning.social import figure
 from musterbook.plans.engagements.petitions import named_signatures
 from musterbook.sources.reports import Reports, read_table
@@ -48,9 +49,9 @@ def audience_overlaps(signed: DataFrame) -> DataFrame:
     campaigns, overall = stage_and_measure(sketched, "audiences", rows=F.sum("rows"))
     large = campaigns.where(F.col("rows") * MOST_LARGE_CAMPAIGNS >= overall["rows"])
     numbered = large.withColumn("place", F.row_number().over(Window.orderBy("campaign_name")))
-    earlier_places = F.explode(F.sequence(F.lit(0), F.col("place") - 1))
+    later = spread(numbered).withColumn("place", F.explode(F.sequence(F.lit(0), F.col("place") - 1)))
     pairs = numbered.toDF("campaign_a", "rows_a", "sketch_a", "place").join(
-        numbered.withColumn("place", earlier_places).toDF("campaign_b", "rows_b", "sketch_b", "place"), "place"
+        later.toDF("campaign_b", "rows_b", "sketch_b", "place"), "place"
     )
     both = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
     either = F.theta_sketch_estimate(F.theta_union("sketch_a", "sketch_b", AUDIENCE_SKETCH_BITS + 2))

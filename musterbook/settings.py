@@ -4,6 +4,8 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import SparkSession
 
+from musterbook.errors import SettingError
+
 CONF_PREFIX = "spark.musterbook."
 
 
@@ -18,6 +20,8 @@ class Settings:
         roster_trailer_rows: How many rows of report furniture end each roster export.
         first_story_row: Where an outreach sheet's contacts end and its stories begin.
         first_oped_row: From where an outreach sheet's stories may also be op-eds.
+        roster_table: The table that ``roster_build`` wrote. If it is set, other jobs read the roster
+            from there instead of building it again.
     """
 
     year: int = 2025
@@ -26,13 +30,17 @@ class Settings:
     roster_trailer_rows: int = 5
     first_story_row: int = 99
     first_oped_row: int = 120
+    roster_table: str = ""
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Settings":
         """The defaults, overridden by whatever the session sets."""
-        return cls(
-            **{
-                field.name: field.type(spark.conf.get(CONF_PREFIX + field.name, str(field.default)))
-                for field in fields(cls)
-            }
-        )
+        values = {}
+        for field in fields(cls):
+            key = CONF_PREFIX + field.name
+            text = spark.conf.get(key, str(field.default))
+            try:
+                values[field.name] = field.type(text)
+            except ValueError:
+                raise SettingError(f"{key} must be a whole number, not {text!r}") from None
+        return cls(**values)

@@ -19,8 +19,8 @@ class StoredTable:
 
     A version counts once its marker exists, so a writer that stops halfway leaves the table as it was.
     Writing a version number again does nothing, which makes a replayed stream batch harmless. Only one
-    writer may work at a time. Versions before the last full copy are no longer read, and are left to the
-    folder's retention policy.
+    writer may work at a time. It removes its own versions two full copies later, which leaves readers time to
+    finish; outdated versions of earlier runs are left to the folder's retention policy.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], full_copy_every: int = 8):
@@ -31,6 +31,7 @@ class StoredTable:
         self._markers = Folder(spark, f"{path}/_finished")
         self._schema: StructType | None = None
         self._live: list[str] = []
+        self._written_here: list[str] = []
         for name in self._markers.names():
             self._take_up(name)
 
@@ -46,7 +47,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as of its last finished version."""
         if not self.exists:
-            raise FileNotFoundError(f"no finished version of a table in {self._path}")
+            raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
         table = self._read_version(self._live[0])
         for name in self._live[1:]:
             table = self._overlay(table, self._read_version(name))
@@ -63,6 +64,7 @@ class StoredTable:
         if self.has_version(version):
             return
         if len(self._live) > self._full_copy_every:
+            self._remove_own_outdated_versions()
             self._write_version(self.read(), self._last_version, _FULL)
         self._write_version(rows, version, _CHANGES if self.exists else _FULL)
 
@@ -96,8 +98,15 @@ class StoredTable:
         rows.write.parquet(f"{self._path}/{name}", mode="overwrite")
         self._markers.mark(name)
         self._schema = self._schema or rows.schema
+        self._written_here.append(name)
         self._take_up(name)
 
+    def _remove_own_outdated_versions(self) -> None:
+        while self._written_here and self._written_here[0] not in self._live:
+            name = self._written_here.pop(0)
+            self._markers.remove(name)
+            Folder(self._spark, self._path).remove(name)
+
     def _take_up(self, name: str) -> None:
         self._live = [name] if name.endswith(_FULL) else [*self._live, name]
 

@@ -6,6 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from musterbook.folders import Folder
 from musterbook.plans.roster.build import member_names
 from musterbook.sources.reports import Reports, table_path
 from musterbook.sources.schemas import schema_of
@@ -18,6 +19,7 @@ def read_inbox(spark: SparkSession, inbox: str, table: str, files_per_batch: int
     An inbox is laid out like a data folder. Move a delivery into it as one folder, so that its files appear
     together; without ``files_per_batch`` they then also share a batch.
     """
+    Folder(spark, table_path(inbox, table)).create()
     reader = spark.readStream.schema(schema_of(table)).option("recursiveFileLookup", True)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -15,6 +15,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.errors import SettingError
 from musterbook.folders import Folder
 
 logger = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     with _choosing_folder:
         if context.getCheckpointDir() is None:
             if context.master.partition("[")[0] != "local":
-                raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+                raise SettingError("set spark.checkpoint.dir to a folder that all executors can reach")
             context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
         return context.getCheckpointDir()
 

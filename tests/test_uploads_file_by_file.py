@@ -12,6 +12,7 @@ import pytest
 
 from musterbook.plans.uploads import cells, conversion, headers, loading
 from musterbook.sources.schemas import PREAMBLE_ROWS, REPORT_COLUMNS, UPLOADED_REPORTS
+from musterbook.streaming.backfill import stream_raw_exports
 from tests.support import bag, query
 
 
@@ -139,3 +140,13 @@ def test_loading(spark, medium_data, files):
         for row in {row for row, _ in filled(file.cells) if row > file.header_row}
         for name in REPORT_COLUMNS[file.report]
     )
+
+
+def test_streamed_uploads_end_like_the_conversion_however_often_the_backfill_runs(spark, medium_data, files, tmp_path):
+    versions = Counter((file.folder, file.target) for file in files if file.cells)
+    stream_raw_exports(spark, medium_data, str(tmp_path))
+    assert bag(stream_raw_exports(spark, medium_data, str(tmp_path)).drop("modified_at")) == bag(
+        (file.folder, file.target, file.id, len(filled(file.cells)), versions[file.folder, file.target])
+        for file in files
+        if file.outcome == "converted"
+    )
