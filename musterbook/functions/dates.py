@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook.functions.by_name import takes_column_name
 from musterbook.functions.text import strip
 
 # Spreadsheets count days from this date, up to 9999-12-31.
@@ -30,6 +31,7 @@ _MONTH_FIRST = rf"(?U)^{_MONTH_DAY}(?:/[0-9]{{4}}|/[0-9]{{2}})?(?:\z|\s*[-,])"
 _SPELLED_OUT = rf"^{_MONTH_NAME} (?:{_SHORT}(?:,? {_YEAR})?|{_YEAR})\z"
 
 
+@takes_column_name
 def parse_free_date(cell: Column, default_year: int) -> Column:
     """Read a hand-typed date; a range or list gives its first day, anything unknown gives null.
 
@@ -48,6 +50,7 @@ def parse_free_date(cell: Column, default_year: int) -> Column:
     )
 
 
+@takes_column_name
 def parse_month_day_year(text: Column, *, short_years: bool) -> Column:
     """Read exactly ``7/16/2025`` and, with ``short_years``, also ``7/16/25``."""
     year = rf"(?:{_YEAR}|\d\d)" if short_years else _YEAR
@@ -55,11 +58,13 @@ def parse_month_day_year(text: Column, *, short_years: bool) -> Column:
     return F.when(text.rlike(rf"^{_MONTH_DAY}/{year}\z"), parsed)
 
 
+@takes_column_name
 def parse_year_month_day(text: Column) -> Column:
     """Read exactly ``2025-07-16`` or ``2025-7-16``."""
     return F.when(text.rlike(rf"^{_YEAR}-{_SHORT}-{_SHORT}\z"), text.try_cast("date"))
 
 
+@takes_column_name
 def quarter_label(day: Column) -> Column:
     """``Q1`` to ``Q4``; null without a date."""
     return F.concat(F.lit("Q"), F.quarter(day).cast("string"))

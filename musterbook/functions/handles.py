@@ -5,9 +5,11 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook.functions.by_name import takes_column_name
 from musterbook.functions.text import strip
 
 
+@takes_column_name
 def plain_handle(profile: Column, host: str) -> Column:
     """The bare, lower-case handle in an ``@name``, a link to ``host`` or the first entry of a list."""
     lead_in = rf"^@?(?:(?:https?://)?(?:www\.)?{re.escape(host.lower())}/)?(?:www\.)?"

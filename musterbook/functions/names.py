@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook.functions.by_name import takes_column_name
 from musterbook.functions.text import empty_to_null, remove, strip
 
 # Forms of address that may stand before a name.
@@ -13,6 +14,7 @@ _TITLE_OR_NON_LETTERS = rf"(?U)^\s*(?i:{_ANY_TITLE})\.?\s+(?=\S)|[^\p{{L}}']+"
 _PLAINLY_STANDARD = rf"^(?!(?:{_ANY_TITLE}) )[A-Z][a-z]*+(?: [A-Z][a-z]*+){{0,3}}\z"
 
 
+@takes_column_name
 def standardize_name(name: Column) -> Column:
     """``Dr. TAVI o'brel-munt`` becomes ``Tavi O'Brel Munt``.
 
@@ -32,6 +34,7 @@ def _capitalize_ascii_initials(words: Column) -> Column:
     return F.replace(F.replace(F.initcap(shielded), F.lit("_")), F.lit("' "), F.lit("'"))
 
 
+@takes_column_name
 def name_parts(full_name: Column) -> dict[str, Column]:
     """``last_name`` is the last word and ``first_name`` all before it; a single word is both."""
     name = F.trim(full_name)
@@ -43,11 +46,13 @@ def name_parts(full_name: Column) -> dict[str, Column]:
     }
 
 
+@takes_column_name
 def drop_doctor_titles(text: Column) -> Column:
     """Remove every ``Dr.`` that starts a word, wherever it stands."""
     return remove(text, r"(?U)(?<![\p{L}\p{Nd}_])Dr\.\s*", sign="Dr.")
 
 
+@takes_column_name
 def expand_shared_surname(people: Column) -> Column:
     """``Al & Bo Vrend`` becomes ``[Al Vrend, Bo Vrend]``; any other text is a list of one."""
     surname = F.substring_index(people, " ", -1)
@@ -56,6 +61,7 @@ def expand_shared_surname(people: Column) -> Column:
     return F.when(people.contains(" & "), each_with_surname).otherwise(F.array(people))
 
 
+@takes_column_name
 def split_people(cell: Column) -> Column:
     """The names in a semicolon-separated cell, in order, with shared surnames written out."""
     pieces = F.transform(F.split(cell, ";"), lambda piece: strip(piece))

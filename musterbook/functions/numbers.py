@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook.functions.by_name import takes_column_name
 from musterbook.functions.text import replace_first
 
 _NUMBER = r"^ *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
@@ -11,26 +12,31 @@ _COUNT = r"^\d{1,18}(?:\.0)?\z"
 _LARGEST_INTEGER = 2**31 - 1
 
 
+@takes_column_name
 def is_number(text: Column) -> Column:
     """An optional sign, digits with at most one point and an optional exponent, perhaps padded."""
     return text.rlike(_NUMBER)
 
 
+@takes_column_name
 def is_integer(text: Column) -> Column:
     """A whole number whose magnitude fits 32 bits."""
     return text.rlike(_WHOLE_NUMBER) & (F.abs(text.try_cast("double")) <= _LARGEST_INTEGER)
 
 
+@takes_column_name
 def to_number(text: Column) -> Column:
     """Stricter than a cast, which would also take ``NaN``, ``inf`` and ``1d``."""
     return F.when(is_number(text), text.try_cast("double"))
 
 
+@takes_column_name
 def to_fraction(percent: Column) -> Column:
     """``12.5%`` and ``12.5`` both become 0.125."""
     return to_number(replace_first(percent, "%", "")) / 100
 
 
+@takes_column_name
 def to_count(text: Column) -> Column:
     """A count as spreadsheets print it: ``12`` or ``12.0``."""
     return F.when(text.rlike(_COUNT), F.substring_index(text, ".", 1).try_cast("bigint"))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from musterbook.functions.by_name import takes_column_name
+
 # The characters with Unicode's White_Space property.
 WHITE_SPACE = (
     "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
@@ -10,26 +12,31 @@ WHITE_SPACE = (
 )
 
 
+@takes_column_name
 def strip(text: Column, characters: str = WHITE_SPACE) -> Column:
     """Trim all white space, not only the plain space that ``trim`` knows."""
     return F.btrim(text, F.lit(characters))
 
 
+@takes_column_name
 def is_blank(text: Column) -> Column:
     """True for null, empty and all-space text."""
     return text.isNull() | (F.trim(text) == "")
 
 
+@takes_column_name
 def empty_to_null(text: Column) -> Column:
     """Null in place of empty text."""
     return F.nullif(text, F.lit(""))
 
 
+@takes_column_name
 def is_none_of(text: Column, *values: str) -> Column:
     """Like ``NOT IN``, except that a missing value is none of them and so passes."""
     return text.isNull() | ~text.isin(*values)
 
 
+@takes_column_name
 def each_piece(cell: Column, separator: str) -> Column:
     """One row per piece of a list typed into a cell. Empty pieces stay; null gives one null piece."""
     return F.explode_outer(F.split(cell, separator))
@@ -40,27 +47,32 @@ def remove(text: Column, pattern: str, sign: str) -> Column:
     return F.when(text.contains(sign), F.regexp_replace(text, pattern, "")).otherwise(text)
 
 
+@takes_column_name
 def drop_notes(text: Column) -> Column:
     """``Ana Vrend (host)`` becomes ``Ana Vrend``."""
     return remove(text, r"(?U)\s*\([^)]*\)", sign="(")
 
 
+@takes_column_name
 def drop_label(text: Column) -> Column:
     """``Gathering: Spring Supper`` becomes ``Spring Supper``; only the first colon counts."""
     return remove(text, r"(?U)^[^:]*:\s*", sign=":")
 
 
+@takes_column_name
 def unquote(text: Column) -> Column:
     """Remove one leading and one trailing double quote, each if present."""
     return remove(text, r'^"|"\z', sign='"')
 
 
+@takes_column_name
 def replace_first(text: Column, old: str, new: str) -> Column:
     """Replace only the first occurrence of the literal ``old``."""
     position = F.instr(text, old)
     return F.when(position > 0, F.overlay(text, F.lit(new), position, len(old))).otherwise(text)
 
 
+@takes_column_name
 def snake_case(header: Column) -> Column:
     """``MemberStatus`` becomes ``member_status`` and ``2025 Miles`` becomes ``x2025_miles``."""
     words = F.lower(F.regexp_replace(header, "(?<=[a-z])(?=[A-Z])", " "))
@@ -68,6 +80,7 @@ def snake_case(header: Column) -> Column:
     return F.regexp_replace(joined, "^(?=[0-9])", "x")
 
 
+@takes_column_name
 def computed_once(value: Column) -> Column:
     """``value``, as a column that later filters and joins read instead of computing it again.
 

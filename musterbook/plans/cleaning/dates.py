@@ -1,7 +1,6 @@
 """How the trackers' hand-typed dates are read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from musterbook.functions.dates import parse_free_date
 from musterbook.plans.cleaning.names import distinct_cells
@@ -19,5 +18,5 @@ FREE_DATE_COLUMNS = {
 def parse_free_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the date that each distinct hand-typed date text is read as."""
     columns = [read_table(spark, data_dir, table).select(column) for table, column in FREE_DATE_COLUMNS.items()]
-    parsed = parse_free_date(F.col("raw_date"), Settings.from_session(spark).year)
+    parsed = parse_free_date("raw_date", Settings.from_session(spark).year)
     return distinct_cells("raw_date", *columns).withColumn("parsed_date", parsed)

@@ -1,6 +1,6 @@
 """The clean name: a typed name in standard spelling, with the hand-kept corrections applied."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.names import name_parts, split_people, standardize_name
@@ -14,15 +14,15 @@ from musterbook.sources.rules import Rules
 NAME_COLUMNS = ("full_name", "first_name", "last_name")
 
 
-def with_clean_name(rows: DataFrame, typed: Column, rules: Rules) -> DataFrame:
-    """Set ``full_name`` to the clean name of ``typed``. This is what ties all reports together."""
+def with_clean_name(rows: DataFrame, typed: str, rules: Rules) -> DataFrame:
+    """Set ``full_name`` to the clean name in column ``typed``. This is what ties all reports together."""
     corrected = rules.correct(rows.withColumn("full_name", standardize_name(typed)), "full_name", "full_name")
-    return corrected.withColumn("full_name", computed_once(F.col("full_name")))
+    return corrected.withColumn("full_name", computed_once("full_name"))
 
 
 def with_name_parts(rows: DataFrame) -> DataFrame:
     """Set ``first_name`` and ``last_name`` from ``full_name``."""
-    return rows.withColumns(name_parts(F.col("full_name")))
+    return rows.withColumns(name_parts("full_name"))
 
 
 def distinct_cells(name: str, *columns: DataFrame) -> DataFrame:
@@ -37,14 +37,14 @@ def standardize_names(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "gatherings").select("contact"),
         read_table(spark, data_dir, "petitions").select("full_name"),
     )
-    return typed.withColumn("std_name", standardize_name(F.col("raw_name")))
+    return typed.withColumn("std_name", standardize_name("raw_name"))
 
 
 def correct_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the clean name of every typed guest name, and whether a correction changed it."""
     reports = Reports.open(spark, data_dir)
     typed = distinct_cells("raw_name", reports["gatherings"].select("contact"))
-    standard = typed.withColumn("std_name", standardize_name(F.col("raw_name")))
+    standard = typed.withColumn("std_name", standardize_name("raw_name"))
     clean = reports.rules.correct(standard.withColumn("full_name", F.col("std_name")), "full_name", "full_name")
     was_corrected = F.col("full_name") != F.col("std_name")
     return with_name_parts(clean).select("raw_name", *NAME_COLUMNS, was_corrected.alias("was_corrected"))
@@ -53,6 +53,6 @@ def correct_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_press_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the people in each cell of the press log, in the cell's order and as typed."""
     placements = on_all_cores(read_table(spark, data_dir, "press_placements"))
-    each_name = F.posexplode_outer(split_people(F.col("member_s"))).alias("index", "raw_name")
+    each_name = F.posexplode_outer(split_people("member_s")).alias("index", "raw_name")
     name_no = F.coalesce(F.col("index") + 1, F.lit(1))
     return placements.select(*POSITION, each_name).select(*POSITION, name_no.alias("name_no"), "raw_name")

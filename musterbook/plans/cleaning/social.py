@@ -1,7 +1,6 @@
 """Handles in the roster, and the figures of the social export."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from musterbook.functions.handles import plain_handle
 from musterbook.functions.numbers import to_fraction, to_number
@@ -22,12 +21,12 @@ PERCENT_FIGURES = (
 def figure(name: str) -> Column:
     """One of the export's figures as a number, percentages as fractions."""
     read = to_fraction if name in PERCENT_FIGURES else to_number
-    return read(F.col(name)).alias(name)
+    return read(name).alias(name)
 
 
 def with_handle(members: DataFrame, reports: Reports) -> DataFrame:
     """Set ``handle`` from the typed ``instagram`` profile and the hand-kept handle fixes."""
-    plain = members.withColumn("handle", plain_handle(F.col("instagram"), reports.settings.profile_host))
+    plain = members.withColumn("handle", plain_handle("instagram", reports.settings.profile_host))
     return reports.rules.correct(plain, "handle", "handle")
 
 

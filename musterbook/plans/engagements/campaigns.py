@@ -18,8 +18,8 @@ def campaign_mentions(reports: Reports) -> DataFrame:
     contacts = on_all_cores(reports["campaign_contacts"]).where(in_block & F.col("first_name").isNotNull())
     as_typed = F.concat_ws(" ", "first_name", "last_name")
     cells = reports.rules.correct(contacts, "group_name", "first_name", otherwise=as_typed)
-    people = cells.withColumn("person", each_piece(F.col("first_name"), ","))
-    return with_clean_name(people, F.col("person"), reports.rules).select(
+    people = cells.withColumn("person", each_piece("first_name", ","))
+    return with_clean_name(people, "person", reports.rules).select(
         "full_name",
         F.lit(labels.CAMPAIGN).alias("engagement_type"),
         F.col("social_campaign").alias("engagement_desc"),
@@ -32,7 +32,7 @@ def outreach_press_rows(reports: Reports) -> DataFrame:
     settings, rules = reports.settings, reports.rules
     in_block = F.col("row_no") >= settings.first_story_row
     rows = reports["campaign_contacts"].where(in_block & F.col("first_name").isNotNull())
-    people = with_clean_name(rows, F.col("first_name"), rules)
+    people = with_clean_name(rows, "first_name", rules)
     is_oped = F.col("is_author") & (F.col("row_no") >= settings.first_oped_row)
     story, oped = F.lit(labels.STORY_FORMAT), F.lit(labels.OPED_FORMAT)
     formats = F.when(is_oped, F.array(story, oped)).otherwise(F.array(story))

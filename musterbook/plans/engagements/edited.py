@@ -25,7 +25,7 @@ ENGAGEMENT_DETAILS = (
 
 def edited_mentions(reports: Reports, *also: str) -> DataFrame:
     """The edited rows under their clean names. Their details stay the text that the editors left."""
-    named = with_clean_name(on_all_cores(reports["edited_engagements"]), F.col("full_name"), reports.rules)
+    named = with_clean_name(on_all_cores(reports["edited_engagements"]), "full_name", reports.rules)
     return named.select("full_name", *ENGAGEMENT_DETAILS, *also)
 
 

@@ -15,11 +15,11 @@ from musterbook.sources.reports import Reports
 def gathering_mentions(reports: Reports) -> DataFrame:
     """One mention per guest, described by the event's title. Guest lists have no dates."""
     guests = on_all_cores(reports["gatherings"]).where(F.col("contact").isNotNull())
-    return with_clean_name(guests, F.col("contact"), reports.rules).select(
+    return with_clean_name(guests, "contact", reports.rules).select(
         *POSITION,
         "full_name",
         F.lit(labels.GATHERING).alias("engagement_type"),
-        drop_label(F.col("event_name")).alias("engagement_desc"),
+        drop_label("event_name").alias("engagement_desc"),
     )
 
 

@@ -26,7 +26,7 @@ def grant_mentions(reports: Reports) -> DataFrame:
         _grants(direct, labels.DIRECT_GRANT, F.col("person_name"), F.col("detail")),
         same_columns=True,
     )
-    return with_clean_name(grants, F.col("grantee"), reports.rules).drop("grantee")
+    return with_clean_name(grants, "grantee", reports.rules).drop("grantee")
 
 
 def grant_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,16 +36,16 @@ def grant_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _applications(forms: DataFrame, year: int) -> DataFrame:
     applicant = F.col("person_name")
-    athletes = forms.where(applicant.isNotNull() & is_none_of(F.col("member_type"), *NON_ATHLETE_BRANCHES))
-    day = parse_free_date(F.col("activity_date"), year)
+    athletes = forms.where(applicant.isNotNull() & is_none_of("member_type", *NON_ATHLETE_BRANCHES))
+    day = parse_free_date("activity_date", year)
     return _grants(athletes, labels.EMPOWERMENT_GRANT, applicant, F.col("detail"), day)
 
 
 def _rapid_responses(forms: DataFrame) -> DataFrame:
     """Staff list these grantees in the timestamp cell of each form's last row."""
     lists = keep_last(forms.select(*POSITION, "submitted"), ["file_id"], ["row_no"])
-    entries = lists.select(each_piece(F.col("submitted"), ",").alias("entry"))
-    return _grants(entries, labels.RAPID_RESPONSE_GRANT, drop_notes(F.col("entry")))
+    entries = lists.select(each_piece("submitted", ",").alias("entry"))
+    return _grants(entries, labels.RAPID_RESPONSE_GRANT, drop_notes("entry"))
 
 
 def _grants(

@@ -63,4 +63,4 @@ def _spellings(reports: Reports) -> DataFrame:
     typed = distinct_cells(
         "raw_name", reports["gatherings"].select("contact"), reports["edited_engagements"].select("full_name")
     )
-    return with_clean_name(typed, F.col("raw_name"), reports.rules)
+    return with_clean_name(typed, "raw_name", reports.rules)

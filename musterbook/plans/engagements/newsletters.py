@@ -22,15 +22,15 @@ def newsletter_mentions(reports: Reports) -> DataFrame:
     rules = reports.rules
     tracker = on_all_cores(reports["newsletters"])
     activities = rules.flag_listed(tracker, "cancelled_campaign", "campaign_name", "called_off")
-    held = activities.where(is_none_of(F.col("status"), *CANCELLED) & ~F.col("called_off"))
+    held = activities.where(is_none_of("status", *CANCELLED) & ~F.col("called_off"))
     entries = (
-        held.withColumn("engagement_date", parse_free_date(F.col("start_end_date"), reports.settings.year))
-        .withColumn("entry", each_piece(F.col("athlete_s"), ","))
-        .withColumn("entry", drop_notes(strip(F.col("entry"))))
+        held.withColumn("engagement_date", parse_free_date("start_end_date", reports.settings.year))
+        .withColumn("entry", each_piece("athlete_s", ","))
+        .withColumn("entry", drop_notes(strip("entry")))
     )
     people = rules.correct(entries, "newsletter_name", "entry")
-    people = people.withColumn("entry", drop_doctor_titles(F.col("entry")))
-    return with_clean_name(people, F.col("entry"), rules).select(
+    people = people.withColumn("entry", drop_doctor_titles("entry"))
+    return with_clean_name(people, "entry", rules).select(
         *POSITION,
         "full_name",
         F.lit(labels.NEWSLETTER).alias("engagement_type"),

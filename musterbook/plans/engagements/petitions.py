@@ -31,7 +31,7 @@ def with_signers(reports: Reports, **further: SlicedFunction) -> DataFrame:
     name, row_no = F.col("full_name"), F.col("row_no")
     typed = slice_by_position(reports["petitions"]).withColumn("is_total", name == TOTAL)
     rows = sliced_window(
-        with_clean_name(typed, name, reports.rules),
+        with_clean_name(typed, "full_name", reports.rules),
         ["file_id"],
         ["row_no"],
         block=last_known(F.when(name.isNotNull(), F.struct(row_no, name))),
@@ -64,7 +64,7 @@ def named_signatures(reports: Reports) -> DataFrame:
 
 def signing_date() -> Column:
     """The date of a signature; null if it is unreadable."""
-    return parse_month_day_year(F.col("first_associated_date"), short_years=True)
+    return parse_month_day_year("first_associated_date", short_years=True)
 
 
 def petition_mentions(reports: Reports) -> DataFrame:

@@ -23,7 +23,7 @@ def recorded_appearances(reports: Reports) -> DataFrame:
     """The press log's rows and, marked ``is_tracked``, the op-ed tracker's: one per person, cleaned alike."""
     tracked = _tracked_opeds(reports).withColumn("is_tracked", F.lit(True))
     logged = _logged_placements(reports).withColumn("is_tracked", F.lit(False))
-    return with_clean_name(stack(logged, tracked), F.col("full_name"), reports.rules)
+    return with_clean_name(stack(logged, tracked), "full_name", reports.rules)
 
 
 def press_mentions(reports: Reports) -> DataFrame:
@@ -39,7 +39,7 @@ def press_mentions(reports: Reports) -> DataFrame:
 
 def story_mentions(reports: Reports) -> DataFrame:
     """The stories among the press mentions. The op-ed tracker has none, so nothing needs reconciling."""
-    logged = with_clean_name(_logged_placements(reports), F.col("full_name"), reports.rules)
+    logged = with_clean_name(_logged_placements(reports), "full_name", reports.rules)
     appearances = stack(logged, outreach_press_rows(reports))
     return _as_mentions(appearances.where(F.col("placement_format") == labels.STORY_FORMAT))
 
@@ -50,15 +50,15 @@ def press_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _logged_placements(reports: Reports) -> DataFrame:
-    year, typed_date = reports.settings.year, F.col("placement_date")
+    year = reports.settings.year
     return (
         on_all_cores(reports["press_placements"])
-        .where(typed_date.isNotNull())
-        .withColumn("placement_date", replace_first(typed_date, f"Late {year}", f"December {year}"))
-        .withColumn("engagement_date", parse_free_date(typed_date, year))
-        .withColumn("piece", each_piece(F.col("member_s"), ";"))
-        .withColumn("piece", strip(F.col("piece")))
-        .withColumn("full_name", F.explode_outer(expand_shared_surname(F.col("piece"))))
+        .where("placement_date IS NOT NULL")
+        .withColumn("placement_date", replace_first("placement_date", f"Late {year}", f"December {year}"))
+        .withColumn("engagement_date", parse_free_date("placement_date", year))
+        .withColumn("piece", each_piece("member_s", ";"))
+        .withColumn("piece", strip("piece"))
+        .withColumn("full_name", F.explode_outer(expand_shared_surname("piece")))
         .select(*_APPEARANCE, "status")
     )
 
@@ -67,7 +67,7 @@ def _tracked_opeds(reports: Reports) -> DataFrame:
     opeds = reports["form_responses"].where("form_name = 'oped' AND member_type = 'Athlete'")
     return opeds.select(
         F.col("person_name").alias("full_name"),
-        parse_free_date(F.col("activity_date"), reports.settings.year).alias("engagement_date"),
+        parse_free_date("activity_date", reports.settings.year).alias("engagement_date"),
         F.lit(labels.OPED_FORMAT).alias("placement_format"),
     )
 
@@ -79,5 +79,5 @@ def _as_mentions(appearances: DataFrame) -> DataFrame:
         F.col("placement_format").alias("engagement_desc"),
         "engagement_date",
         "status",
-        quarter_label(F.col("engagement_date")).alias("quarter_label"),
+        quarter_label("engagement_date").alias("quarter_label"),
     )

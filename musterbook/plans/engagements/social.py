@@ -23,7 +23,7 @@ def social_column(name: str, settings: Settings) -> str:
 
 def athlete_accounts(reports: Reports) -> DataFrame:
     """The export's rows that are tagged as an athlete's and nothing else, with usernames fixed."""
-    athletes = reports["social_accounts"].where(unquote(F.col("relationship_tags")) == "Athlete")
+    athletes = reports["social_accounts"].where(unquote("relationship_tags") == "Athlete")
     return reports.rules.correct(athletes, "username", "username")
 
 
@@ -52,7 +52,7 @@ def social_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
 def _named_holders(roster: DataFrame, reports: Reports, *attributes: str) -> DataFrame:
     """A holder's name is cleaned like that of any other source, although it comes from the roster."""
     holders = account_holders(roster, "member_id", "full_name", *attributes)
-    return with_name_parts(with_clean_name(holders, F.col("full_name"), reports.rules))
+    return with_name_parts(with_clean_name(holders, "full_name", reports.rules))
 
 
 def _as_engagements(accounts: DataFrame, reports: Reports, *attributes: str) -> DataFrame:

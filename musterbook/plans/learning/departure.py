@@ -25,7 +25,7 @@ def departure_risks(prior: DataFrame, roster: DataFrame) -> DataFrame:
     """Each of last year's athletes with whether they left, and the risk that their group and profiles suggested."""
     athletes = prior.where(F.col("member_type") == "Athlete").groupBy("full_name").agg(
         F.min_by(F.pmod(F.xxhash64("member_group"), F.lit(GROUP_SLOTS)), F.struct(*POSITION)).alias("group_slot"),
-        *(F.bool_or(~is_blank(F.col(profile))).alias(profile) for profile in PROFILES),
+        *(F.bool_or(~is_blank(profile)).alias(profile) for profile in PROFILES),
         (F.count_if(F.col("instagram").startswith("@")) > 0).alias("only_at_name"),
     )
     labelled = flag_found_in(athletes, roster, ["full_name"], "stayed")

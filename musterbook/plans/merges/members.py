@@ -16,7 +16,7 @@ from musterbook.workspace import output_folder, stage
 
 def founding_members(prior: DataFrame) -> DataFrame:
     """The rows that the member table starts with: the first row of each of last year's ids."""
-    with_ids = prior.where(~is_blank(F.col("member_id"))).select("member_id", "full_name", "member_group", *POSITION)
+    with_ids = prior.where(~is_blank("member_id")).select("member_id", "full_name", "member_group", *POSITION)
     first = keep_first(with_ids, ["member_id"], POSITION).drop(*POSITION)
     return first.withColumns({"previous_group": F.col("member_group"), "change_kind": F.lit("unchanged")})
 

@@ -28,7 +28,7 @@ def subtotal_checks(reports: Reports) -> DataFrame:
     """
     closes_section = F.col("full_name").eqNullSafe(SUBTOTAL)
     rows = with_signers(reports, closed=running_sum(closes_section.cast("int")))
-    stated = to_count(F.col("campaign_name"))
+    stated = to_count("campaign_name")
     sections = rows.groupBy("file_id", "total_row", F.col("closed") - closes_section.cast("int")).agg(
         F.count_if(is_signature()).alias("signatures"),
         F.bool_or(closes_section & is_above_total()).alias("has_subtotal"),
@@ -73,8 +73,8 @@ def date_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             for table, column in FREE_DATE_COLUMNS.items()
         )
     )
-    day, is_missing = F.col("day"), is_blank(strip(F.col("typed")))
-    return cells.withColumn("day", parse_free_date(F.col("typed"), year)).groupBy("source_table", "file_id").agg(
+    day, is_missing = F.col("day"), is_blank(strip("typed"))
+    return cells.withColumn("day", parse_free_date("typed", year)).groupBy("source_table", "file_id").agg(
         F.count("*").alias("row_count"),
         F.count_if(is_missing).alias("missing"),
         F.count_if(day.isNull() & ~is_missing).alias("unreadable"),

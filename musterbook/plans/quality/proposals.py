@@ -39,7 +39,7 @@ def misread_dates(reports: Reports) -> DataFrame:
     (``2006-12-25``). Both can be undone; other texts get no proposal.
     """
     year = reports.settings.year
-    edited = reports["edited_engagements"].withColumn("date_text", empty_to_null(F.col("engagement_date")))
+    edited = reports["edited_engagements"].withColumn("date_text", empty_to_null("engagement_date"))
     doubtful = repair_engagements(edited, reports).where(~F.year("engagement_date").eqNullSafe(year))
     texts = doubtful.dropna(subset="date_text").groupBy("date_text").agg(F.count("*").alias("row_count"))
     text = F.col("date_text")

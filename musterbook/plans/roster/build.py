@@ -50,7 +50,7 @@ def new_member_id(full_name: Column) -> Column:
 def check_member_ids(roster: DataFrame) -> None:
     """Raise unless every row has an id of its own."""
     uses = roster.groupBy("member_id").count()
-    bad = uses.where(is_blank(F.col("member_id")) | (F.col("count") > 1)).take(5)
+    bad = uses.where(is_blank("member_id") | (F.col("count") > 1)).take(5)
     if bad:
         raise DataCheckError(f"member ids are blank or repeated, such as {[row.member_id for row in bad]}")
 

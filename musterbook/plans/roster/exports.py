@@ -45,7 +45,7 @@ def current_members(reports: Reports) -> DataFrame:
     ``stated_level`` is the investment level only where the export gives one.
     """
     body = on_all_cores(drop_last_rows(reports["roster_current"], reports.settings.roster_trailer_rows))
-    group = strip(F.col("member_group"), " \t\r\n")
+    group = strip("member_group", " \t\r\n")
     people = _named_rows(body.where(~group.isin(*NO_GROUP, *NON_ATHLETE_BRANCHES)), reports.rules)
     rating = F.col("investment_level")
     stated = _stated_level(rating)
@@ -56,7 +56,7 @@ def current_members(reports: Reports) -> DataFrame:
         F.when(rating.isNull(), UNRATED_LEVEL).otherwise(stated).alias("investment_level"),
         group.alias("member_group"),
         "member_status",
-        parse_month_day_year(F.col("member_since"), short_years=False).alias("member_since"),
+        parse_month_day_year("member_since", short_years=False).alias("member_since"),
         "mailing_zip",
         "mailing_state",
         stated.alias("stated_level"),
@@ -74,7 +74,8 @@ def roster_current_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _named_rows(rows: DataFrame, rules: Rules) -> DataFrame:
-    named = with_clean_name(rows, F.concat_ws(" ", "first_name", "last_name"), rules)
+    typed = rows.selectExpr("*", "concat_ws(' ', first_name, last_name) AS full_name")
+    named = with_clean_name(typed, "full_name", rules)
     return with_name_parts(named.where(F.col("full_name") != ""))
 
 

@@ -61,7 +61,7 @@ def audience_overlaps(signed: DataFrame) -> DataFrame:
 
 def social_quantiles(accounts: DataFrame) -> DataFrame:
     """Percentiles of the main social figures for each relationship tag."""
-    tag = F.coalesce(unquote(F.col("relationship_tags")), F.lit("")).alias("tag")
+    tag = F.coalesce(unquote("relationship_tags"), F.lit("")).alias("tag")
     typed = accounts.select(tag, *map(figure, QUANTILE_METRICS))
     values = typed.unpivot("tag", list(QUANTILE_METRICS), "metric", "value")
     estimates = F.percentile_approx("value", [pct / 100 for pct in PERCENTILES], QUANTILE_ACCURACY)

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of a hot key compress well, so their partition looks smaller than the work in it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Text compresses so well that a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # The jobs share most of their generated code, and the default cache holds less than one job's worth.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -53,7 +53,7 @@ def read_csv_report(
 def _checked(rows: DataFrame, report: str) -> DataFrame:
     """Stage the rows, and look at every file's header on the way."""
     columns = REPORT_COLUMNS[report]
-    header = F.array_join(F.transform(F.array(*columns), lambda cell: snake_case(cell)), ",")
+    header = F.array_join(F.transform(F.array(*columns), snake_case), ",")
     fits = F.when(F.col("row_no") == 0, (header == ",".join(columns)) & F.col("file_id").isNotNull())
     staged, found = stage_and_measure(
         rows.withColumn("fits", fits),

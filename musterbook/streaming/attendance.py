@@ -48,7 +48,7 @@ class WeeklyMatchRate(StreamingJob):
 
     def writer(self, arriving: Reports) -> DataStreamWriter:
         day = F.col("exported_at").cast("date")
-        guests = with_clean_name(arriving["gatherings"], F.col("contact"), arriving.rules)
+        guests = with_clean_name(arriving["gatherings"], "contact", arriving.rules)
         return guests.select(F.trunc(day, "week").alias("week_start"), "full_name").writeStream.foreachBatch(self._add)
 
     def result(self) -> DataFrame:

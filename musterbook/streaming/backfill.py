@@ -28,7 +28,7 @@ def backfill(job: StreamingJob) -> DataFrame:
     backfill that was stopped can simply be run again.
     """
     spark, inbox = job.reports.spark, f"{job.folder}/inbox"
-    markers = Folder(spark, inbox)
+    query, markers = job.query_on_inbox(inbox), Folder(spark, inbox)
     parts = {table: deal_files(job.reports[table], DELIVERIES) for table in job.streams}
 
     def deliver(table: str, number: int) -> None:
@@ -39,9 +39,9 @@ def backfill(job: StreamingJob) -> DataFrame:
     for number in outstanding:
         concurrently(spark, *(partial(deliver, table, number) for table in job.streams))
         markers.mark(f"_backfill-{number}")
-        job.watch(inbox)
+        query.start().awaitTermination()
     if not outstanding:
-        job.watch(inbox)
+        query.start().awaitTermination()
     return job.result()
 
 

@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook.folders import Folder
 from musterbook.plans.roster.build import member_names
@@ -43,19 +43,25 @@ class StreamingJob(ABC):
 
     @abstractmethod
     def writer(self, arriving: Reports) -> DataStreamWriter:
-        """The query, given reports in which the job's ``streams`` are streaming DataFrames."""
+        """What is computed and where it goes, given reports in which the job's ``streams`` are streaming."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
-    def start(self, every: str | None = None, **streams: DataFrame) -> StreamingQuery:
-        """Process what has arrived and stop; with an interval such as ``"10 minutes"``, keep running."""
+    def query(self, every: str | None = None, **streams: DataFrame) -> DataStreamWriter:
+        """The query on these streams, ready to be started, also more than once.
+
+        It processes what has arrived and stops; with an interval such as ``"10 minutes"``, it keeps running.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(self.reports.replacing(**streams))
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger)
+
+    def query_on_inbox(self, inbox: str, every: str | None = None) -> DataStreamWriter:
+        """The ``query`` on the files in an inbox."""
+        return self.query(every, **{table: read_inbox(self.reports.spark, inbox, table) for table in self.streams})
 
     def watch(self, inbox: str, every: str | None = None) -> None:
         """Run on the files in an inbox, and wait until the query ends."""
-        streams = {table: read_inbox(self.reports.spark, inbox, table) for table in self.streams}
-        self.start(every, **streams).awaitTermination()
+        self.query_on_inbox(inbox, every).start().awaitTermination()

@@ -58,6 +58,13 @@ def test_standardize_name_agrees_with_a_plain_version_on_random_text(check):
     check(names.standardize_name, {name: standardized_letter_by_letter(name) for name in typed})
 
 
+def test_a_column_can_be_given_by_name_and_serve_several_tables(spark):
+    for typed, year in (("7/16", 2030), ("1/2", 2030), ("1/2", 2031)):
+        cells = spark.createDataFrame([(typed,)], "cell string")
+        by_name, by_column = cells.select(*(dates.parse_free_date(cell, year) for cell in ("cell", cells.cell))).first()
+        assert by_name == by_column and by_name.year == year
+
+
 def test_name_parts(check):
     check(
         lambda name: F.array(*names.name_parts(name).values()),

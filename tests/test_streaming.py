@@ -54,7 +54,7 @@ def test_engagement_feed(spark, reports, tmp_path):
     write_rows(f"{inbox}/gatherings.parquet/2.parquet", "gatherings", export("contact", ("Ivy",), file_id=2))
     write_rows(f"{inbox}/newsletters.parquet/1.parquet", "newsletters", [])
     streams = {table: read_inbox(spark, inbox, table, files_per_batch=1) for table in EngagementFeed.streams}
-    EngagementFeed(reports, str(tmp_path)).start(**streams).awaitTermination()
+    EngagementFeed(reports, str(tmp_path)).query(**streams).start().awaitTermination()
     late = export("athlete_s status", ("Ivy, Ivy", "Done"), ("Ana Vrend", "Canceled"), file_id=3, exported_at=MARCH)
     write_rows(f"{inbox}/newsletters.parquet/2.parquet", "newsletters", late)
     job = EngagementFeed(reports, str(tmp_path))
