@@ -11,7 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import plans
-from musterbook.errors import DataCheckError, SchemaError, SettingError
+from musterbook.errors import MusterbookError
 from musterbook.plans.engagements.from_csv import combine_csv_reports
 from musterbook.plans.uploads.ingest import ingest_drop_folders
 from musterbook.session import build_session
@@ -58,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     spark = build_session(options.master, dict(options.conf))
     try:
         options.action(spark, options).show(options.show)
-    except (SchemaError, SettingError, DataCheckError, AnalysisException, OSError) as error:
+    except (MusterbookError, AnalysisException, OSError) as error:
         raise SystemExit(f"error: {error}") from error
 
 

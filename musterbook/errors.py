@@ -1,17 +1,21 @@
 """The ways in which a job refuses to go on."""
 
 
-class SchemaError(ValueError):
+class MusterbookError(Exception):
+    """Something about the input or the settings that a person has to put right."""
+
+
+class SchemaError(MusterbookError):
     """A table or file lacks a column, or holds it with the wrong type."""
 
 
-class SettingError(ValueError):
+class SettingError(MusterbookError):
     """A session setting is missing or has no usable value."""
 
 
-class UnreadableFile(Exception):
-    """An uploaded file is damaged, or is not what its name says."""
+class UnreadableFile(MusterbookError):
+    """A file is damaged, or is not what its name says."""
 
 
-class DataCheckError(RuntimeError):
+class DataCheckError(MusterbookError):
     """A result breaks a guarantee that later jobs depend on."""

@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from musterbook.operators.columns import quoted, stack
 from musterbook.operators.partitions import is_broadcastable
 
+# A key with more rows than this is not left to a single task.
+HOT_KEY_ROWS = 10_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, which appear once in the result.
@@ -44,16 +47,16 @@ def flag_found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every pair of rows with equal keys and the unpaired left rows, when either side may hold a hot key.
 
-    A right side that is too large to broadcast could not be split in an outer join. So then the result is
-    put together from an inner and an anti join, which can be, at the price of reading both sides twice.
+    An outer join cannot split its right side. So a right side that is too large to broadcast has its keys
+    counted first, and if one is hot the result is put together from an inner and an anti join, which can.
     """
-    if is_broadcastable(right):
+    if is_broadcastable(right) or right.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty():
         return join_on(left, right, keys, "left")
     return stack(join_on(left, right, keys), missing_from(left, right, keys))
 
 
 def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``left_join`` and the unpaired right rows. Both sides are read three times, so stage costly ones."""
+    """``left_join`` and the unpaired right rows. Both sides are read several times, so stage costly ones."""
     return stack(left_join(left, right, keys), missing_from(right, left, keys))
 
 

@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import join_on
+from musterbook.operators.joins import join_on, left_join
+from musterbook.operators.partitions import is_broadcastable
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import NAME_COLUMNS, distinct_cells, with_clean_name, with_name_parts
 from musterbook.plans.roster.build import member_names
@@ -32,7 +33,7 @@ def link(mentions: DataFrame, roster: DataFrame) -> DataFrame:
     Only the exact clean name counts. Namesakes get a row each, and a name that matches nobody stays
     as a non-member, so no mention is lost.
     """
-    matched = join_on(mentions, roster.select("full_name", "member_id"), ["full_name"], "left")
+    matched = left_join(mentions, roster.select("full_name", "member_id"), ["full_name"])
     details = [name for name in mentions.columns if name != "full_name"]
     member_id = F.coalesce("member_id", F.lit(NON_MEMBER)).alias("member_id")
     return with_name_parts(matched).select(member_id, *NAME_COLUMNS, *details)
@@ -50,8 +51,9 @@ def with_roster(reports: Reports, mentions_of: Plan, roster_of: Plan = member_na
 
 
 def linked_source(reports: Reports, mentions_of: Plan) -> DataFrame:
-    """The engagements of one source, against a roster built from the same reports."""
-    return link(mentions_of(reports).drop(*POSITION), member_names(reports))
+    """The engagements of one source. A small roster is built within the same plan, a large one is staged first."""
+    roster = member_names(reports)
+    return link(mentions_of(reports).drop(*POSITION), roster if is_broadcastable(roster) else stage(roster, "roster"))
 
 
 def link_names(spark: SparkSession, data_dir: str) -> DataFrame:

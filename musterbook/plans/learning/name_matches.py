@@ -56,12 +56,12 @@ def suggest_members(labelled: DataFrame, roster: DataFrame) -> DataFrame:
 def suggestion_rates(suggestions: DataFrame, labelled: DataFrame) -> DataFrame:
     """The share of members' names that got a right id, and the share of outsiders' names that got any."""
     right_ids = labelled.where("is_current").withColumnRenamed("member_id", "suggested_id")
-    judged = flag_found_in(suggestions, right_ids, ["full_name", "suggested_id"], "is_right")
+    marked = flag_found_in(suggestions, right_ids, ["full_name", "suggested_id"], "is_right")
 
     def share_of(kind: str, outcome: Column) -> Column:
         return F.avg(F.when(F.col("label_kind") == kind, outcome.cast("int")))
 
-    return judged.agg(
+    return marked.agg(
         share_of("member", F.col("is_right")).alias("members_found"),
         share_of("outsider", F.col("suggested_id").isNotNull()).alias("outsiders_matched"),
     )

@@ -27,10 +27,10 @@ def cluster_records(records: DataFrame) -> DataFrame:
         F.when(~is_blank(member_id), F.concat(F.lit("id "), member_id)),
         F.when(handle.rlike(_REAL_HANDLE), F.concat(F.lit("handle "), handle)),
     )
-    clues = records.select("full_name", F.explode(clue).alias("clue")).dropna(subset="clue")
+    clues = records.select("full_name", F.explode(clue).alias("clue")).dropna(subset="clue").distinct()
     spans = clues.groupBy("clue").agg(F.min("full_name").alias("least"), F.max("full_name").alias("greatest"))
     shared = spans.where(F.col("least") != F.col("greatest")).drop("greatest")
-    components = connected_components(join_on(clues, shared, ["clue"]).select("full_name", "least"))
+    components = connected_components(stage(join_on(clues, shared, ["clue"]).select("full_name", "least"), "ties"))
     labelled = join_on(records, components.toDF("full_name", "cluster"), ["full_name"], "left")
     labelled = labelled.withColumn("cluster", F.coalesce("cluster", "full_name"))
     first = F.min(F.struct(*POSITION))

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.dates import parse_month_day_year
 from musterbook.functions.text import strip
+from musterbook.operators.joins import flag_found_in
 from musterbook.operators.partitions import on_all_cores
-from musterbook.operators.positions import POSITION, drop_last_rows
+from musterbook.operators.positions import POSITION, drop_last_rows, last_rows
 from musterbook.plans.cleaning.names import NAME_COLUMNS, with_clean_name, with_name_parts
 from musterbook.sources.reports import Reports
 from musterbook.sources.rules import Rules
@@ -45,7 +46,7 @@ def current_members(reports: Reports) -> DataFrame:
     ``stated_level`` is the investment level only where the export gives one.
     """
     body = on_all_cores(drop_last_rows(reports["roster_current"], reports.settings.roster_trailer_rows))
-    group = strip("member_group", " \t\r\n")
+    group = _trimmed_group()
     people = _named_rows(body.where(~group.isin(*NO_GROUP, *NON_ATHLETE_BRANCHES)), reports.rules)
     rating = F.col("investment_level")
     stated = _stated_level(rating)
@@ -63,6 +64,22 @@ def current_members(reports: Reports) -> DataFrame:
     )
 
 
+def excluded_rows(reports: Reports) -> DataFrame:
+    """This year's rows that ``current_members`` leaves out, each with the first ``reason`` that applies."""
+    rows = reports["roster_current"]
+    trailers = last_rows(rows.select(*POSITION), reports.settings.roster_trailer_rows)
+    people = with_name_parts(_with_full_name(flag_found_in(rows, trailers, POSITION, "is_trailer"), reports.rules))
+    group = _trimmed_group()
+    reason = (
+        F.when(F.col("is_trailer"), "trailer")
+        .when(F.col("full_name") == "", "no_name")
+        .when(F.col("first_name") == PLACEHOLDER_FIRST_NAME, "placeholder")
+        .when(group.isNull() | group.isin(*NO_GROUP), "no_group")
+        .when(group.isin(*NON_ATHLETE_BRANCHES), "not_an_athlete")
+    )
+    return people.select(*POSITION, "full_name", reason.alias("reason")).dropna(subset="reason")
+
+
 def roster_prior_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean last year's roster, which member ids and social profiles come from."""
     return prior_members(Reports.open(spark, data_dir))
@@ -73,10 +90,22 @@ def roster_current_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_members(Reports.open(spark, data_dir)).drop("stated_level")
 
 
-def _named_rows(rows: DataFrame, rules: Rules) -> DataFrame:
+def roster_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say why each dropped row of this year's roster exports was dropped, for chapters that miss somebody."""
+    return excluded_rows(Reports.open(spark, data_dir))
+
+
+def _with_full_name(rows: DataFrame, rules: Rules) -> DataFrame:
     typed = rows.selectExpr("*", "concat_ws(' ', first_name, last_name) AS full_name")
-    named = with_clean_name(typed, "full_name", rules)
-    return with_name_parts(named.where(F.col("full_name") != ""))
+    return with_clean_name(typed, "full_name", rules)
+
+
+def _named_rows(rows: DataFrame, rules: Rules) -> DataFrame:
+    return with_name_parts(_with_full_name(rows, rules).where(F.col("full_name") != ""))
+
+
+def _trimmed_group() -> Column:
+    return strip("member_group", " \t\r\n")
 
 
 def _stated_level(rating: Column) -> Column:

@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The rows of a hot key compress well, so their partition looks smaller than the work in it.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Above 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Text compresses so well that a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # The jobs share most of their generated code, and the default cache holds less than one job's worth.
@@ -23,7 +25,7 @@ SESSION_DEFAULTS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Otherwise each session has a class loader of its own, through which compiling that code is slow.
     "spark.sql.artifact.isolation.enabled": "false",
-    # Recording the Python call site of every column expression doubles the time to build a plan.
+    # Recording the Python call site of every column expression costs several calls into the JVM each time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

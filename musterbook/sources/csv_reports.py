@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from musterbook.errors import SchemaError
+from musterbook.errors import SchemaError, UnreadableFile
 from musterbook.functions.text import snake_case
 from musterbook.operators.windows import SLICE, running_sum, sliced_window
 from musterbook.session import concurrently
@@ -92,6 +92,9 @@ def _records_of_split_files(scan: DataFrame, schema: str) -> DataFrame:
     line = F.col("value")
     quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
     lines = stage(scan.select(line, F.col("_metadata.file_block_start").alias(SLICE), *_origin()), "lines")
+    unclosed = lines.groupBy("file_name").agg(F.sum(quotes).alias("quotes")).where(F.col("quotes") % 2 == 1).first()
+    if unclosed:
+        raise UnreadableFile(f"a quote in {unclosed.file_name} is never closed")
     lines = sliced_window(lines, ["file_name"], ["read_order"], quotes_so_far=running_sum(quotes))
     starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
     lines = lines.where(~(starts_record & line.isin("", "\r")))

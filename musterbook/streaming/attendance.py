@@ -56,10 +56,11 @@ class WeeklyMatchRate(StreamingJob):
 
     def _add(self, guests: DataFrame, batch_id: int) -> None:
         is_named = F.coalesce(F.col("full_name") != "", F.lit(False))
-        weeks = flag_found_in(guests, self.roster, ["full_name"], "is_linked").groupBy("week_start").agg(
-            F.count("*").alias("row_count"),
-            F.count_if(~is_named).alias("nameless_rows"),
-            F.count_if(is_named & F.col("is_linked")).alias("linked_rows"),
+        names, rows = guests.groupBy("week_start", "full_name").count(), F.col("count")
+        weeks = flag_found_in(names, self.roster, ["full_name"], "is_linked").groupBy("week_start").agg(
+            F.sum(rows).alias("row_count"),
+            F.sum(F.when(is_named, 0).otherwise(rows)).alias("nameless_rows"),
+            F.sum(F.when(is_named & F.col("is_linked"), rows).otherwise(0)).alias("linked_rows"),
         )
         self._weeks.merge(weeks, _sum_weeks, batch_id)
 

@@ -23,9 +23,10 @@ def test_stack_fills_missing_columns_but_refuses_mixed_types(spark):
         columns.rename_columns(dated, {"b": "c"}, "the sheet")
 
 
-@pytest.mark.parametrize("broadcast_limit", [-1, 2**63 - 1])
-def test_joins_pair_missing_keys(spark, configure, broadcast_limit):
+@pytest.mark.parametrize(("broadcast_limit", "hot_key_rows"), [(2**63 - 1, 1), (-1, 2), (-1, 1)])
+def test_joins_pair_missing_keys(spark, configure, monkeypatch, broadcast_limit, hot_key_rows):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
     left = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "key string, x int")
     right = spark.createDataFrame([("a", 4), ("a", 5), (None, 6), ("c", 7)], "key string, y int")
     pairs = [("a", 1, 4), ("a", 1, 5), (None, 2, 6)]
@@ -45,7 +46,8 @@ def test_patch_fills_only_nulls_and_is_idempotent(spark):
     assert bag(joins.patch_from(patched, source, ["id"])) == bag(patched)
 
 
-def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure):
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure, hot_side):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -56,7 +58,8 @@ def test_a_hot_key_is_split_even_between_two_aggregates(spark, configure):
         }
     )
     rows = spark.range(0, 90_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
-    joined = joins.join_on(rows, rows.groupBy("key").count(), ["key"], "left")
+    counts = rows.groupBy("key").count()
+    joined = joins.left_join(rows, counts, ["key"]) if hot_side == "left" else joins.left_join(counts, rows, ["key"])
     result = joined.groupBy("key").agg(F.max("value").alias("value"), F.max("count").alias("count")).where("count > 1")
     assert [row["count"] for row in result.collect()] == [30_000]
     assert "skew=true" in result._jdf.queryExecution().executedPlan().toString()

@@ -3,9 +3,9 @@ from datetime import date
 
 import pytest
 
-from musterbook.plans.uploads import conversion, headers, layout, loading
+from musterbook.plans.uploads import completeness, conversion, headers, layout, loading
 from musterbook.sources.reports import read_table
-from musterbook.sources.schemas import PREAMBLE_ROWS
+from musterbook.sources.schemas import PREAMBLE_ROWS, UPLOADED_REPORTS
 from tests.support import bag, export, roster_export, rules, sheet, upload, workbook, write_data
 
 SIGNATURES = [
@@ -158,6 +158,24 @@ def test_uploads_extend_the_tables_unless_their_file_is_there_already(spark, mak
     assert bag(names) == bag([["Ana Vrend"], ["Ana Vrend"], ["Ivy Stranger"], ["Loaded Earlier"]])
 
 
+def test_each_chapter_is_told_what_it_still_owes(spark, make_data):
+    data_dir = make_data(
+        raw_exports=[*UPLOADS, upload(13, "newsletters.csv", b"\xff"), upload(14, "notes.txt", "", folder="west")],
+        manual_rules=rules(("file_name", "Signers.xlsx", "petitions.csv")),
+    )
+    statuses = completeness.chapter_upload_status(spark, data_dir).collect()
+    assert len(statuses) == 3 * len(UPLOADED_REPORTS)
+    assert bag(row for row in statuses if row.status != "missing") == bag(
+        [
+            ("north", "petitions", "ready", 1, True),
+            ("north", "gatherings", "ready", 6, False),
+            ("north", "newsletters", "unreadable", None, False),
+            ("../south", "petitions", "ready", 4, False),
+            ("../south", "gatherings", "invalid", 7, False),
+        ]
+    )
+
+
 def test_layouts_of_unlisted_files(spark, uploads):
     found = {row.file_id: tuple(row)[1:-1] for row in layout.detect_report_layout(spark, uploads).collect()}
     assert len(found) == len(UPLOADS)
