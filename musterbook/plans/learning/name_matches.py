@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.columns import stack
 from musterbook.operators.joins import flag_found_in, join_on, missing_from
-from musterbook.operators.similarity import edit_keys, sharing_a_key
+from musterbook.operators.similarity import close_pairs
 from musterbook.plans.engagements.edited import edited_mentions
 from musterbook.plans.engagements.linking import NON_MEMBER, with_roster
 from musterbook.plans.learning.cross_fitting import cross_fitted, report_evaluation
@@ -40,10 +39,7 @@ def suggest_members(labelled: DataFrame, roster: DataFrame) -> DataFrame:
     # Names cannot tell namesakes apart, so each member name stands for its lowest id.
     members = roster.groupBy(F.col("full_name").alias("member_name")).agg(F.min("member_id").alias("suggested_id"))
     truths = labelled.join(roster.select("member_id", F.col("full_name").alias("member_name")), "member_id")
-    pairs = sharing_a_key(
-        _variant_keys(names, "full_name", probing=True), _variant_keys(members, "member_name", probing=False)
-    )
-    pairs = join_on(pairs.toDF("full_name", "member_name").distinct(), names, ["full_name"])
+    pairs = join_on(_candidates(names, members), names, ["full_name"])
     pairs = flag_found_in(pairs, truths, ["full_name", "member_name"], "is_match")
     label = F.when(F.col("label_kind") != "unknown", F.col("is_match"))
     scored = cross_fitted(pairs, "full_name", label, _resemblance(F.lower("full_name"), F.lower("member_name")))
@@ -85,15 +81,19 @@ def _later_words(name: Column) -> Column:
     return F.substr(name, F.length(_first_word(name)) + 2)
 
 
-def _variant_keys(names: DataFrame, column: str, probing: bool) -> DataFrame:
-    """Keys that a name shares with its variants: a slip of one letter, a swap of two, a shortened first
-    name, or one more word in front. Each covers most of the name, so few strangers share one."""
-    texts = names.select(F.col(column).alias("text"))
-    name = F.lower("text")
+def _candidates(names: DataFrame, members: DataFrame) -> DataFrame:
+    """The pairs of names that differ by two edits at most, by a shortened first name or by a word in front."""
+    typed, listed = names.select("full_name"), members.select("member_name")
+    shortened = join_on(_short_forms(typed), _short_forms(listed), ["form"]).drop("form")
+    return shortened.union(close_pairs(typed, listed).drop("distance")).distinct()
+
+
+def _short_forms(names: DataFrame) -> DataFrame:
+    """Each form keeps at least two words' worth of the name, so few strangers share one."""
+    name = F.lower(names.columns[0])
     nickname = F.concat_ws(" ", F.left(_first_word(name), F.lit(SHORTEST_NICKNAME)), _later_words(name))
     without_first = F.when(_later_words(name).contains(" "), _later_words(name))
-    forms = texts.select("text", F.explode(F.array(nickname, without_first)).alias("form")).dropna()
-    return stack(edit_keys(texts, 1, probing, form=name), forms.select("text", F.xxhash64("form").alias("key")))
+    return names.withColumn("form", F.explode(F.array(name, nickname, without_first))).dropna()
 
 
 def _resemblance(typed: Column, member: Column) -> list[Column]:

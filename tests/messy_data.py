@@ -15,7 +15,9 @@ VARIANTS = [
 SHARED_SURNAMES = ["Ana & Bo Vrend", " Al & Cy & Bo Snorb ", "A & B", "X &  & Y Z", "& Q", "Q &"]
 NAMES = PEOPLE * 3 + ODD_NAMES + VARIANTS
 TEXTS = [None, "", " ", "NA", "Spring: Supper: Two", ":\n x", 'say "hi",\r\nthen\\', " padded ", "Called Off", "#1"]
+TEXTS += ["a\0b", "\N{BOM}mark", "\r", chr(0xFFFF)]
 FREE_DATES = [
+    *("0001-01-01", "1582-10-10", "7/16-", "7///16", "1/2-112/4/26", "1/2-x12/4/26", "00045854", "may 5, 0000"),
     *(None, "", "\u00a0", "TBD", "2025-07-16", "2025-07-16\n", "2025-7-16", "2025-02-30", "45854", "45854.00"),
     *("45854.", "2958465", "2958466", "9" * 20, "7/16/25", "7//16/2025", "7/16", "2025/7/16", "7/16/202", "2/29"),
     *("7/16-7/18/2024", "7/16 - 7/18/24", "7/16, 7/23", "7/16,2023, 12345", "7/16/25-2026", "week of 7/16", "13/1/25"),

@@ -118,10 +118,10 @@ def test_sliced_window_equals_a_plain_window(spark, configure, slicing):
     assert bag(result.drop(windows.SLICE)) == bag(expected)
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_close_pairs_equal_comparing_everything(spark, max_edits):
+@pytest.mark.parametrize("crowd", [similarity.CROWD, 0])
+def test_close_pairs_equal_comparing_everything(spark, crowd):
     chance = random.Random(3)
-    lengths = [0, 1, 2, 3, 9, *range(similarity.LONGEST_FOR_DELETIONS - 3, similarity.LONGEST_FOR_DELETIONS + 4), 90]
+    lengths = [*range(14), 19, 40, 90]
     stems = ["".join(chance.choices("ab é🏔", k=length)) for length in lengths]
 
     def edited(stem):
@@ -131,10 +131,18 @@ def test_close_pairs_equal_comparing_everything(spark, max_edits):
         return stem
 
     left, right = ({edited(stem) for stem in stems for _ in range(12)} for _ in range(2))
-    similar_lengths = ((one, other) for one in left for other in right if abs(len(one) - len(other)) <= max_edits)
+    similar_lengths = ((one, other) for one in left for other in right if abs(len(one) - len(other)) <= 2)
     distances = ((*pair, edit_distance(*pair)) for pair in similar_lengths)
     tables = (spark.createDataFrame([(text,) for text in side], "text string") for side in (left, right))
-    assert bag(similarity.close_pairs(*tables, max_edits)) == bag(pair for pair in distances if pair[2] <= max_edits)
+    assert bag(similarity.close_pairs(*tables, crowd)) == bag(pair for pair in distances if pair[2] <= 2)
+
+
+def test_a_surname_that_everybody_has_does_not_bring_everybody_together(spark, monkeypatch):
+    compared, join = [], similarity._sharing_a_key
+    monkeypatch.setattr(similarity, "_sharing_a_key", lambda *sides: compared.append(join(*sides)) or compared[-1])
+    names = spark.range(3000).selectExpr("left(md5(string(id)), 6) || ' Vrendolmunt'").distinct()
+    assert similarity.close_pairs(names, names).where("distance = 0").count() == names.count()
+    assert sum(pairs.count() for pairs in compared) < 3000**2 / 20
 
 
 def test_tiles_hold_each_pair_once_and_stay_small(spark):
