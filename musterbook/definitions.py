@@ -13,10 +13,14 @@ _TABLE_NAME = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 _COMMENT = re.compile(r"^--.*\n", re.MULTILINE)
 
 
-def definition(name: str, *further_folders: Path) -> str:
+def definition_files() -> dict[str, Path]:
+    """The package's SQL files by name."""
+    return {file.stem: file for file in Path(__file__).parent.rglob("*.sql")}
+
+
+def definition(name: str) -> str:
     """One self-contained statement for the named result, with all it builds on as common tables."""
-    folders = (Path(__file__).parent, *further_folders)
-    files = {file.stem: file for folder in folders for file in folder.rglob("*.sql")}
+    files = definition_files()
     parts: dict[str, str] = {}
 
     def read(part: str) -> str:

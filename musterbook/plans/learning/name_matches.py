@@ -82,18 +82,18 @@ def _later_words(name: Column) -> Column:
 
 
 def _candidates(names: DataFrame, members: DataFrame) -> DataFrame:
-    """The pairs of names that differ by two edits at most, by a shortened first name or by a word in front."""
-    typed, listed = names.select("full_name"), members.select("member_name")
-    shortened = join_on(_short_forms(typed), _short_forms(listed), ["form"]).drop("form")
-    return shortened.union(close_pairs(typed, listed).drop("distance")).distinct()
-
-
-def _short_forms(names: DataFrame) -> DataFrame:
-    """Each form keeps at least two words' worth of the name, so few strangers share one."""
-    name = F.lower(names.columns[0])
-    nickname = F.concat_ws(" ", F.left(_first_word(name), F.lit(SHORTEST_NICKNAME)), _later_words(name))
-    without_first = F.when(_later_words(name).contains(" "), _later_words(name))
-    return names.withColumn("form", F.explode(F.array(name, nickname, without_first))).dropna()
+    """The pairs of names that differ by two edits at most, by a shortened first name or by a word in front.
+
+    A member is looked up under each shortening of their first name, so no two strangers have to be compared.
+    """
+    typed, member = F.lower("full_name"), F.lower("member_name")
+    as_typed = names.select("full_name", F.explode(F.array(typed, _later_words(typed))).alias("form"))
+    full_length = F.length(_first_word(member))
+    lengths = F.explode(F.sequence(F.least(F.lit(SHORTEST_NICKNAME), full_length), full_length))
+    shortened = F.concat_ws(" ", F.left(_first_word(member), "letters"), _later_words(member))
+    nicknames = members.withColumn("letters", lengths).select("member_name", shortened.alias("form"))
+    misspelled = close_pairs(names.select("full_name"), members.select("member_name")).drop("distance")
+    return join_on(as_typed, nicknames, ["form"]).drop("form").union(misspelled).distinct()
 
 
 def _resemblance(typed: Column, member: Column) -> list[Column]:
