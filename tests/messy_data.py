@@ -74,11 +74,11 @@ def messy_tables(seed=7):
     def lists(separator, pool):
         return [None, *(separator.join(filter(None, chance.choices(pool, k=chance.randrange(6)))) for _ in range(60))]
 
-    def table(file_sizes, **pools):
+    def table(file_sizes, sparseness=2, **pools):
         rows = []
         for file_id, size in enumerate(file_sizes, 1):
             exported_at = datetime(2025, 7, 13, 23, 59) + timedelta(days=chance.choice([-90, 0, 0, 1, 3, 150]))
-            for row_no in chance.sample(range(1, 2 * size + 1), size):
+            for row_no in chance.sample(range(1, sparseness * size + 1), size):
                 cells = {column: chance.choice(pool) for column, pool in pools.items()}
                 rows.append({"file_id": file_id, "row_no": row_no, "exported_at": exported_at, **cells})
         chance.shuffle(rows)
@@ -144,6 +144,8 @@ def messy_tables(seed=7):
         ),
         "petitions": table(
             [60] * 8 + [1, 3],
+            # Gaps this wide make blocks run across the slices in which files are processed.
+            sparseness=700,
             full_name=[None] * 90 + NAMES + ["Subtotal"] * 20 + ["SUBTOTAL:", "total", "Total", "Total"],
             campaign_name=[*TEXTS, "0", "1", "2.0", "3", "2.00"],
             first_associated_date=STRICT_DATES,
