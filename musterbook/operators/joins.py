@@ -8,11 +8,11 @@ a ``groupBy`` just before or after the join.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.columns import quoted, stack
-from musterbook.operators.partitions import is_broadcastable
+from musterbook.operators.partitions import is_broadcastable, shuffle_partitions
 
 # A key with more rows than this is not left to a single task.
 HOT_KEY_ROWS = 10_000
@@ -28,6 +28,17 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(right_keys), equal, how).drop(*right_keys.values())
 
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Column, how: str = "left") -> DataFrame:
+    """Look ``rows`` up in ``table``, splitting every key over many tasks whatever the session's settings.
+
+    The rows of a key are dealt into lanes ``by`` a value that varies among them, and the table's rows are
+    copied only into the lanes that ask for them. ``rows`` is read twice, and null keys match nothing.
+    """
+    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(rows))))
+    answers = laned.select(*keys, "_lane").distinct().join(table, list(keys))
+    return laned.join(answers, [*keys, "_lane"], how).drop("_lane")
+
+
 def found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, however often."""
     return join_on(rows, others.select(*keys).distinct(), keys, "left_semi")

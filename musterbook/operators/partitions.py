@@ -21,12 +21,17 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly before a step that expands each a hundredfold.
 
     Adaptive execution would size the tasks by the small input, and so leave most cores idle.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_partitions(rows))
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:

@@ -5,12 +5,11 @@ executors, it cuts the lineage, and its size on disk tells Spark whether it is s
 """
 
 import logging
-import tempfile
-import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +19,22 @@ from musterbook.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-_choosing_folder = threading.Lock()
+_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    """The folder named by ``spark.checkpoint.dir``, else one on the session's default file system.
+
+    A cluster whose default file system is each machine's own disk has no such folder, and is refused.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    context = spark.sparkContext
-    with _choosing_folder:
-        if context.getCheckpointDir() is None:
-            if context.master.partition("[")[0] != "local":
-                raise SettingError("set spark.checkpoint.dir to a folder that all executors can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="musterbook-"))
-        return context.getCheckpointDir()
+    fallback = Folder(spark, f"/tmp/musterbook-{context.sparkUser()}/{context.applicationId}").uri
+    if fallback.startswith("file:") and context.master.partition("[")[0] != "local":
+        raise SettingError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return fallback
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -63,12 +63,22 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
 
 
 def stage(rows: DataFrame, label: str) -> DataFrame:
-    """Compute ``rows`` now, into a scratch table that lasts as long as the application."""
+    """Compute ``rows`` now, into a scratch table that lasts until it is released or the application ends."""
     spark = rows.sparkSession
     path = new_folder(spark, f"staged-{label}")
     rows.write.parquet(path)
     Folder(spark, path).remove_at_exit()
-    return spark.read.schema(rows.schema).parquet(path)
+    staged = spark.read.schema(rows.schema).parquet(path)
+    _staged_paths[staged] = path
+    return staged
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``stage`` returned, once nothing will read them. Others are left alone."""
+    for table in tables:
+        if path := _staged_paths.pop(table, None):
+            parent, _, name = path.rpartition("/")
+            Folder(table.sparkSession, parent).remove(name)
 
 
 def stage_and_measure(rows: DataFrame, label: str, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
