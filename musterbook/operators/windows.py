@@ -120,10 +120,19 @@ def following(value: Column) -> SlicedFunction:
 
 def group_minimum(value: Column) -> SlicedFunction:
     """The least ``value`` anywhere in the row's group."""
+    return _over_group(F.min, value)
+
+
+def group_total(value: Column) -> SlicedFunction:
+    """The sum of ``value`` over the row's whole group."""
+    return _over_group(F.sum, value)
+
+
+def _over_group(aggregate: Callable[[Column], Column], value: Column) -> SlicedFunction:
     return SlicedFunction(
         inside=lambda _: F.lit(None),
-        summary=lambda _: F.min(value),
-        across=lambda least, slices: F.min(least).over(_up_to(slices, Window.unboundedFollowing)),
+        summary=lambda _: aggregate(value),
+        across=lambda summary, slices: aggregate(summary).over(_up_to(slices, Window.unboundedFollowing)),
     )
 
 
