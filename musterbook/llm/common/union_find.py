@@ -89,11 +89,12 @@ class _Owners:
         return (scramble(nodes.astype(np.uint64)) % np.uint64(self.count)).astype(np.int64)
 
     def _parents(self, nodes: np.ndarray, child: np.ndarray, root: np.ndarray) -> np.ndarray:
-        """The least child with the same root and owner, and for that one the root."""
-        shares, share = np.unique(root * self.count + self._owner(nodes[child]), return_inverse=True)
+        """The least child with the same root and owner; the root for that one and for those of the root's owner."""
+        owner = self._owner(nodes)
+        shares, share = np.unique(root * self.count + owner[child], return_inverse=True)
         least = np.full(len(shares), len(nodes))
         np.minimum.at(least, share, child)
-        return np.where(least[share] == child, root, least[share])
+        return np.where((least[share] == child) | (owner[child] == owner[root]), root, least[share])
 
     def _forest(self, node: np.ndarray, parent: np.ndarray, root: np.ndarray, moved: np.ndarray) -> pa.Table:
         owners = {"node_owner": self._owner(node), "parent_owner": self._owner(parent)}
