@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from musterbook.operators.columns import quoted
-from musterbook.operators.joins import join_on
 from musterbook.operators.partitions import estimated_bytes
 from musterbook.workspace import stage
 
@@ -60,20 +60,29 @@ def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
 def sliced_window(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **functions: SlicedFunction
 ) -> DataFrame:
-    """Add one column per keyword, as a window by ``keys`` and ``order`` would. Rows must be sliced."""
+    """Add one column per keyword, as a window by ``keys`` and ``order`` would. Rows must be sliced.
+
+    The keys become part of the slice column, where nulls compare as equal. So the rows are shuffled by it once, and
+    neither the join with the summaries nor a later window over the same slices moves them again.
+    """
+    if not isinstance(rows.schema[SLICE].dataType, StructType):
+        rows = rows.withColumn(SLICE, F.struct(*keys, SLICE))
     sort_key = F.struct(*order)
-    rows_of_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
-    slices_of_group = Window.partitionBy(*keys).orderBy(SLICE)
+    slices_of_group = Window.partitionBy(*(F.col(SLICE)[key] for key in keys)).orderBy(SLICE)
     inside, summaries, across, results = {}, [], {}, {}
     for name, function in functions.items():
         own, carried = f"_inside_{name}", f"_across_{name}"
-        inside[own] = function.inside(rows_of_slice)
+        inside[own] = function.inside(rows_of_slice(*order))
         summaries.append(function.summary(sort_key).alias(carried))
         across[carried] = function.across(F.col(carried), slices_of_group)
         results[name] = function.combine(F.col(own), F.col(carried))
-    carries = rows.groupBy(*keys, SLICE).agg(*summaries).withColumns(across)
-    joined = join_on(rows.withColumns(inside), carries, [*keys, SLICE], "left")
-    return joined.withColumns(results).drop(*inside, *across)
+    carries = rows.groupBy(SLICE).agg(*summaries).withColumns(across)
+    return rows.withColumns(inside).join(carries, SLICE, "left").withColumns(results).drop(*inside, *across)
+
+
+def rows_of_slice(*order: str) -> WindowSpec:
+    """The plain window over each slice of a ``sliced_window``'s result."""
+    return Window.partitionBy(SLICE).orderBy(*order)
 
 
 def running_sum(value: Column) -> SlicedFunction:
@@ -100,6 +109,14 @@ def last_known(value: Column) -> SlicedFunction:
     )
 
 
+def carried_in(value: Column) -> SlicedFunction:
+    """``value``, or on a slice's first row the last known one. Each slice can then be filled down on its own."""
+    return last_known(value)._replace(
+        inside=lambda rows: F.row_number().over(rows) == 1,
+        combine=lambda is_first, known: F.coalesce(value, F.when(is_first, known)),
+    )
+
+
 def previous(value: Column) -> SlicedFunction:
     """The non-null ``value`` of the row before; null on a group's first row."""
     return SlicedFunction(

@@ -4,12 +4,12 @@ A signer's name stands only on the first row of their block, a ``Subtotal`` row
 a ``Total`` row closes the report.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import parse_month_day_year
 from musterbook.operators.positions import POSITION
-from musterbook.operators.windows import SlicedFunction, group_minimum, last_known, slice_by_position, sliced_window
+from musterbook.operators.windows import carried_in, group_minimum, rows_of_slice, slice_by_position, sliced_window
 from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.linking import linked_source
@@ -21,24 +21,28 @@ from musterbook.workspace import output_folder, set_aside
 TOTAL = "Total"
 SUBTOTAL = "Subtotal"
 
+# Signatures that agree in these are one participation.
+PARTICIPATION = ("signer", "campaign_name", "first_associated_date")
 
-def with_signers(reports: Reports, **further: SlicedFunction) -> DataFrame:
+
+def with_signers(reports: Reports) -> DataFrame:
     """All petition rows, with the ``signer`` and ``block_row`` of their block and their file's ``total_row``.
 
-    ``full_name`` becomes the row's own clean name. Names are carried down slice by slice, so neither a huge
-    file nor a huge block is held by one task. Any ``further`` window functions run in the same pass.
+    Names are carried down slice by slice, so neither a huge file nor a huge block is held by one task. They cross
+    the borders of slices as typed, and are cleaned once per block and slice.
     """
     name, row_no = F.col("full_name"), F.col("row_no")
-    typed = slice_by_position(reports["petitions"]).withColumn("is_total", name == TOTAL)
     rows = sliced_window(
-        with_clean_name(typed, "full_name", reports.rules),
+        slice_by_position(reports["petitions"]),
         ["file_id"],
         ["row_no"],
-        block=last_known(F.when(name.isNotNull(), F.struct(row_no, name))),
-        total_row=group_minimum(F.when(F.col("is_total"), row_no)),
-        **further,
+        heading=carried_in(F.when(name.isNotNull(), F.struct(row_no, name))),
+        total_row=group_minimum(F.when(name == TOTAL, row_no)),
     )
-    return rows.selectExpr("*", "block.row_no AS block_row", "block.full_name AS signer")
+    named = with_clean_name(rows.withColumn("full_name", F.col("heading.full_name")), "full_name", reports.rules)
+    above = rows_of_slice("row_no").rowsBetween(Window.unboundedPreceding, 0)
+    filled = {"block_row": F.last("heading.row_no", True).over(above), "signer": F.last(name, True).over(above)}
+    return named.withColumns(filled).drop("heading", "full_name")
 
 
 def is_above_total() -> Column:
@@ -69,7 +73,7 @@ def signing_date() -> Column:
 
 def petition_mentions(reports: Reports) -> DataFrame:
     """One mention per signer, campaign and date text, however many exports repeat it."""
-    participations = signatures(reports).select("signer", "campaign_name", "first_associated_date").distinct()
+    participations = signatures(reports).select(*PARTICIPATION).distinct()
     return participations.select(
         F.col("signer").alias("full_name"),
         F.lit(labels.PETITION).alias("engagement_type"),

@@ -7,7 +7,7 @@ from musterbook.functions.dates import parse_free_date
 from musterbook.functions.numbers import to_count
 from musterbook.functions.text import is_blank, strip
 from musterbook.operators.columns import stack
-from musterbook.operators.windows import running_sum
+from musterbook.operators.windows import running_sum, sliced_window
 from musterbook.plans.cleaning.dates import FREE_DATE_COLUMNS
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.combined import is_from, mentions_and_roster
@@ -26,8 +26,8 @@ def subtotal_checks(reports: Reports) -> DataFrame:
 
     A *section* is the rows after one subtotal up to and including the next.
     """
-    closes_section = F.col("full_name").eqNullSafe(SUBTOTAL)
-    rows = with_signers(reports, closed=running_sum(closes_section.cast("int")))
+    closes_section = F.col("signer").eqNullSafe(SUBTOTAL) & (F.col("row_no") == F.col("block_row"))
+    rows = sliced_window(with_signers(reports), ["file_id"], ["row_no"], closed=running_sum(closes_section.cast("int")))
     stated = to_count("campaign_name")
     sections = rows.groupBy("file_id", "total_row", F.col("closed") - closes_section.cast("int")).agg(
         F.count_if(is_signature()).alias("signatures"),
