@@ -1,23 +1,30 @@
 """Report tables read from folders of clean CSV files, in which the order of rows carries meaning.
 
-The files lie at ``<root>/<report>/<file_id>.csv`` and hold the report's preamble, header and body.
+The files lie at ``<root>/<report>/<file_id>.csv`` and hold the report's preamble, header and body. Spark's
+CSV reader cannot split a file whose fields hold line breaks. So all files are read as lines, which can be split
+anywhere, and the records are recovered from those.
 """
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.errors import SchemaError, UnreadableFile
 from musterbook.functions.text import snake_case
-from musterbook.operators.windows import SLICE, running_sum, sliced_window
+from musterbook.operators.windows import SLICE, last_known, running_sum, sliced_window
 from musterbook.session import concurrently
-from musterbook.sources.csv_tables import CSV_DIALECT
+from musterbook.sources.csv_tables import MISSING
 from musterbook.sources.schemas import FILE_COLUMNS, PREAMBLE_ROWS, REPORT_COLUMNS
-from musterbook.workspace import stage, stage_and_measure
+from musterbook.workspace import release, stage, stage_and_measure
 
-# One task reads a file of up to this many bytes. Larger files are read in pieces.
-LARGEST_WHOLE_FILE = 128 * 1024 * 1024
+# A record is put together in one task. A longer one is taken for the work of a stray quote, and refused.
+LONGEST_RECORD = 64 * 1024 * 1024
+
+# A quote opens a field only at the field's start, and a doubled one does not close it.
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_FIELD = f'(?:{_OPEN_FIELD}"|(?!"))[^,]*+'
+_ENDS_IN_OPEN_FIELD = rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z"
 
 
 def read_csv_reports(spark: SparkSession, root: str, *reports: str) -> dict[str, DataFrame]:
@@ -26,30 +33,41 @@ def read_csv_reports(spark: SparkSession, root: str, *reports: str) -> dict[str,
     return dict(zip(reports, concurrently(spark, *steps)))
 
 
-def read_csv_report(
-    spark: SparkSession, folder: str, report: str, largest_whole_file: int = LARGEST_WHOLE_FILE
-) -> DataFrame:
+def read_csv_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
     """One report's table. ``row_no`` is the position below the header, taken from the files themselves.
 
     Raises a ``SchemaError`` if a file's name is not a number or its header is not the report's.
     """
-    schema = ", ".join(f"{name} string" for name in FILE_COLUMNS[report])
-    is_large = F.col("_metadata.file_size") > largest_whole_file
-    files = spark.read.options(**CSV_DIALECT).csv(folder, schema, multiLine=True)
-    records = _records_of_whole_files(files.where(~is_large))
-    if not files.where(is_large).isEmpty():
-        lines = spark.read.text(folder, lineSep="\n").where(is_large)
-        records = records.unionByName(_records_of_split_files(lines, schema))
-    rows = records.select(
+    rows = read_csv_records(spark, folder).select(
         "file_name",
         F.substring_index("file_name", ".csv", 1).try_cast("bigint").alias("file_id"),
         (F.col("record_no") - PREAMBLE_ROWS.get(report, 0) - 1).alias("row_no"),
         "exported_at",
-        *REPORT_COLUMNS[report],
+        *(F.get("cells", FILE_COLUMNS[report].index(name)).alias(name) for name in REPORT_COLUMNS[report]),
     )
     return _checked(rows, report).where(F.col("row_no") > 0).drop("file_name")
 
 
+def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``cells`` of each ``record_no``, from 1, of each file. Empty lines are no records, and ``NA`` is null.
+
+    Raises ``UnreadableFile`` for a file that is not UTF-8 or in which a quote is never closed.
+    """
+    lines = _numbered_lines(spark, folder)
+    records = lines.groupBy("file_name", "exported_at", "record_no")
+    fault = (
+        F.when(~F.bool_and(F.is_valid_utf8("line")), "is not UTF-8")
+        .when(~F.bool_or("ends_record"), "has a quote that is never closed")
+        .when(F.sum(F.octet_length("line")) > LONGEST_RECORD, f"is longer than {LONGEST_RECORD} bytes")
+    )
+    if faulty := records.agg(fault.alias("fault")).dropna(subset="fault").first():
+        raise UnreadableFile(f"record {faulty.record_no} of {faulty.file_name} {faulty.fault}")
+    own_lines = F.sort_array(F.collect_list(F.struct("piece", "read_order", "line"))).getField("line")
+    text = F.concat(F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", ""), F.lit(","))
+    texts = F.transform(F.regexp_extract_all(text, F.lit(f"({_FIELD}),")), _unquoted)
+    return records.agg(F.transform(texts, lambda cell: F.when(cell != MISSING, cell)).alias("cells"))
+
+
 def _checked(rows: DataFrame, report: str) -> DataFrame:
     """Stage the rows, and look at every file's header on the way."""
     columns = REPORT_COLUMNS[report]
@@ -70,38 +88,37 @@ def _checked(rows: DataFrame, report: str) -> DataFrame:
     return staged.drop("fits")
 
 
-def _origin() -> list[Column]:
-    """Where a scanned row comes from. Within one piece of a file, ``read_order`` rises with the position."""
-    return [
-        F.col("_metadata.file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-        F.monotonically_increasing_id().alias("read_order"),
-    ]
-
-
-def _records_of_whole_files(scan: DataFrame) -> DataFrame:
-    record_no = F.row_number().over(Window.partitionBy("file_name").orderBy("read_order"))
-    return scan.select("*", *_origin()).withColumn("record_no", record_no.cast("bigint")).drop("read_order")
-
+def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines that belong to records, with their ``record_no`` and whether each ``ends_record``.
 
-def _records_of_split_files(scan: DataFrame, schema: str) -> DataFrame:
-    """Spark cannot split a CSV file whose fields hold line breaks, but it can split text into lines.
-
-    A line starts a record exactly if an even number of quotes comes before it in the file.
+    A line either ends inside or outside quotes however it started, or keeps the state it started in, or swaps it. So
+    the state after a line follows from the last line of the first kind, and the number of swaps since.
     """
     line = F.col("value")
-    quotes = F.length(line) - F.length(F.replace(line, F.lit('"')))
-    lines = stage(scan.select(line, F.col("_metadata.file_block_start").alias(SLICE), *_origin()), "lines")
-    unclosed = lines.groupBy("file_name").agg(F.sum(quotes).alias("quotes")).where(F.col("quotes") % 2 == 1).first()
-    if unclosed:
-        raise UnreadableFile(f"a quote in {unclosed.file_name} is never closed")
-    lines = sliced_window(lines, ["file_name"], ["read_order"], quotes_so_far=running_sum(quotes))
-    starts_record = (F.col("quotes_so_far") - quotes) % 2 == 0
-    lines = lines.where(~(starts_record & line.isin("", "\r")))
-    lines = sliced_window(lines, ["file_name"], ["read_order"], record_no=running_sum(starts_record.cast("int")))
-    own_lines = F.sort_array(F.collect_list(F.struct(SLICE, "read_order", line))).getField("value")
-    records = lines.groupBy("file_name", "exported_at", "record_no").agg(
-        F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "").alias("text")
+    read = spark.read.text(folder, lineSep="\n").select(
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
+        F.col("_metadata.file_block_start").alias("piece"),
+        F.monotonically_increasing_id().alias("read_order"),
+        line.alias("line"),
+        line.rlike(_ENDS_IN_OPEN_FIELD).alias("opens"),
+        F.concat(F.lit('"'), line).rlike(_ENDS_IN_OPEN_FIELD).alias("stays_open"),
     )
-    fields = F.from_csv("text", schema, CSV_DIALECT).alias("fields")
-    return records.select("file_name", "exported_at", "record_no", fields).select("*", "fields.*").drop("fields")
+    read = stage(read, "lines")
+    down_the_file = partial(sliced_window, keys=["file_name"], order=["read_order"])
+    lines = read.withColumn(SLICE, F.col("piece"))
+    lines = down_the_file(lines, swaps=running_sum(F.expr("int(opens AND NOT stays_open)")))
+    lines = down_the_file(lines, settled=last_known(F.expr("if(opens = stays_open, int(opens) + swaps, NULL)")))
+    lines = lines.withColumn("ends_record", F.expr("(zeroifnull(settled) + swaps) % 2 = 0"))
+    ends_record = F.col("ends_record")
+    filled = stage(lines.where(~(ends_record & F.col("line").isin("", "\r"))), "record-lines")
+    counted = down_the_file(filled, ended=running_sum(ends_record.cast("int")))
+    numbered = stage(counted.withColumn("record_no", F.col("ended") + (~ends_record).cast("int")), "numbered-lines")
+    release(read, filled)
+    return numbered
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.regexp_extract(field, f"^{_OPEN_FIELD}", 0)
+    unquoted = F.replace(F.substr(inside, F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(unquoted, F.substr(field, F.length(inside) + 2))).otherwise(field)
