@@ -19,3 +19,7 @@ class UnreadableFile(MusterbookError):
 
 class DataCheckError(MusterbookError):
     """A result breaks a guarantee that later jobs depend on."""
+
+
+class ConvergenceError(MusterbookError):
+    """A model's fit did not settle, so its results cannot be trusted."""

@@ -12,6 +12,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.plans.learning.convergence import MOST_ITERATIONS, require_settled
 from musterbook.session import concurrently
 from musterbook.workspace import stage_and_measure, write_table
 
@@ -23,6 +24,11 @@ FOLDS = 3
 _IMPOSSIBLE = -1e9
 
 
+def fold_of(person: str) -> Column:
+    """The fold in which all rows of a person are held out."""
+    return F.pmod(F.xxhash64(person), F.lit(FOLDS)).cast("int")
+
+
 def cross_fitted(
     rows: DataFrame, person: str, label: Column, features: Sequence[Column], classes: int = 2
 ) -> DataFrame:
@@ -33,7 +39,7 @@ def cross_fitted(
     """
     prepared = rows.withColumns(
         {
-            "fold": F.pmod(F.xxhash64(person), F.lit(FOLDS)).cast("int"),
+            "fold": fold_of(person),
             "label": label.cast("int"),
             "inputs": F.array(*(feature.cast("double") for feature in features)),
         }
@@ -68,8 +74,9 @@ def _fit(examples: DataFrame, class_sizes: list[int]) -> list[list[float]]:
         return [[math.log(size + 1)] for size in class_sizes]
     # Equal examples become one weighted row, which leaves few rows to iterate over if the inputs are coarse.
     training = examples.dropna(subset="label").groupBy("label", "inputs").count()
-    learner = LogisticRegression(family="multinomial", weightCol="count", regParam=0.001, maxIter=30, tol=1e-4)
-    model = learner.fit(training.withColumn("features", array_to_vector("inputs")))
+    learner = LogisticRegression(family="multinomial", weightCol="count", regParam=0.001, tol=1e-4)
+    model = learner.setMaxIter(MOST_ITERATIONS).fit(training.withColumn("features", array_to_vector("inputs")))
+    require_settled("logistic regression", model.summary.totalIterations)
     seen = np.column_stack([model.interceptVector.toArray(), model.coefficientMatrix.toArray()]).tolist()
     return seen + [[_IMPOSSIBLE]] * (len(class_sizes) - len(seen))
 

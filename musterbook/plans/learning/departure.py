@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import is_blank
-from musterbook.operators.joins import flag_found_in
+from musterbook.operators.joins import flag_found_in, join_on
 from musterbook.operators.positions import POSITION
-from musterbook.plans.learning.cross_fitting import cross_fitted, report_evaluation
+from musterbook.operators.windows import running_sum, slice_by_range, sliced_window
+from musterbook.plans.learning.cross_fitting import cross_fitted, fold_of, report_evaluation
 from musterbook.plans.roster.build import member_names
 from musterbook.plans.roster.exports import prior_members
 from musterbook.sources.reports import Reports
@@ -14,32 +15,36 @@ from musterbook.workspace import output_folder
 
 PROFILES = ("facebook", "instagram", "twitter")
 
-# Groups are hashed into this many indicators, so a new group needs no change here.
-GROUP_SLOTS = 48
-
-# Risks that agree in this many decimals count as tied in the evaluation, which bounds its histogram.
-RISK_DECIMALS = 5
+# A group's rate of leaving counts as if it had this many more people, who leave like everybody else.
+PRIOR_PEOPLE = 20
 
 
 def departure_risks(prior: DataFrame, roster: DataFrame) -> DataFrame:
-    """Each of last year's athletes with whether they left, and the risk that their group and profiles suggested."""
+    """Each of last year's athletes with whether they left, and the risk that their group and profiles suggested.
+
+    A regression on the profiles gives odds, which the group's own odds ratio then multiplies. That is a table with a
+    row per group, so any number of groups stay apart. Both come from the other folds only.
+    """
     athletes = prior.where(F.col("member_type") == "Athlete").groupBy("full_name").agg(
-        F.min_by(F.pmod(F.xxhash64("member_group"), F.lit(GROUP_SLOTS)), F.struct(*POSITION)).alias("group_slot"),
+        F.min_by("member_group", F.struct(*POSITION)).alias("member_group"),
         *(F.bool_or(~is_blank(profile)).alias(profile) for profile in PROFILES),
         (F.count_if(F.col("instagram").startswith("@")) > 0).alias("only_at_name"),
     )
-    labelled = flag_found_in(athletes, roster, ["full_name"], "stayed")
-    features = [*map(F.col, (*PROFILES, "only_at_name")), *(F.expr(f"group_slot = {n}") for n in range(GROUP_SLOTS))]
-    scored = cross_fitted(labelled, "full_name", ~F.col("stayed"), features)
-    return scored.select("full_name", (~F.col("stayed")).alias("departed"), F.col("chances")[1].alias("risk"))
+    labelled = flag_found_in(athletes, roster, ["full_name"], "stayed").withColumn("departed", ~F.col("stayed"))
+    scored = cross_fitted(labelled, "full_name", F.col("departed"), [*map(F.col, (*PROFILES, "only_at_name"))])
+    scored = scored.withColumn("fold", fold_of("full_name"))
+    adjusted = join_on(scored, _group_odds_ratios(scored), ["member_group", "fold"])
+    staying, leaving = F.col("chances")[0], F.col("chances")[1] * F.col("odds_ratio")
+    return adjusted.select("full_name", "departed", (leaving / (leaving + staying)).alias("risk"))
 
 
 def ranking_quality(risks: DataFrame) -> DataFrame:
-    """The area under the ROC curve: how often a leaver has a higher risk than a stayer, ties counting half."""
-    histogram = risks.groupBy(F.bround("risk", RISK_DECIMALS).alias("risk")).agg(
+    """The exact area under the ROC curve: how often a leaver has a higher risk than a stayer, ties counting half."""
+    histogram = risks.groupBy("risk").agg(
         F.count_if("departed").cast("double").alias("left"), F.count_if(~F.col("departed")).alias("stayed")
     )
-    stayers_below = F.sum("stayed").over(Window.orderBy("risk")) - F.col("stayed") / 2
+    histogram = sliced_window(slice_by_range(histogram, [], ["risk"]), [], ["risk"], so_far=running_sum(F.col("stayed")))
+    stayers_below = F.col("so_far") - F.col("stayed") / 2
     people = F.col("left") + F.col("stayed")
     return histogram.withColumn("wins", F.col("left") * stayers_below).agg(
         F.try_divide(F.sum("wins"), F.sum("left") * F.sum("stayed")).alias("area_under_curve"),
@@ -54,3 +59,19 @@ def predict_member_departure(spark: SparkSession, data_dir: str, output_dir: str
     risks = departure_risks(prior_members(reports), member_names(reports))
     report_evaluation(ranking_quality(risks), output_folder(spark, output_dir, "predict_member_departure"))
     return risks
+
+
+def _group_odds_ratios(people: DataFrame) -> DataFrame:
+    """For each group and fold, the odds of leaving in the group over those of everybody, in the other folds."""
+
+    def in_other_folds(*group: str) -> DataFrame:
+        folds = people.groupBy(*group, "fold").agg(F.count_if("departed").alias("left"), F.count("*").alias("people"))
+        others = {name: F.sum(name).over(Window.partitionBy(*group)) - F.col(name) for name in ("left", "people")}
+        return folds.withColumns(others)
+
+    everybody = in_other_folds().select("fold", ((F.col("left") + 1) / (F.col("people") + 2)).alias("usual"))
+    usual = F.col("usual")
+    rate = (F.col("left") + PRIOR_PEOPLE * usual) / (F.col("people") + PRIOR_PEOPLE)
+    ratio = rate / (1 - rate) / (usual / (1 - usual))
+    groups = in_other_folds("member_group").join(F.broadcast(everybody), "fold")
+    return groups.select("member_group", "fold", ratio.alias("odds_ratio"))

@@ -11,9 +11,6 @@ from musterbook.plans.learning.cross_fitting import cross_fitted, report_evaluat
 from musterbook.sources.reports import Reports
 from musterbook.workspace import output_folder, stage
 
-# A shortened first name keeps at least this many letters.
-SHORTEST_NICKNAME = 3
-
 # A member is suggested only if the model finds the match more likely than this.
 LEAST_SCORE = 0.5
 
@@ -84,12 +81,12 @@ def _later_words(name: Column) -> Column:
 def _candidates(names: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs of names that differ by two edits at most, by a shortened first name or by a word in front.
 
-    A member is looked up under each shortening of their first name, so no two strangers have to be compared.
+    A member is looked up under each shortening of their first name, down to the initial, so no two strangers have to
+    be compared.
     """
     typed, member = F.lower("full_name"), F.lower("member_name")
     as_typed = names.select("full_name", F.explode(F.array(typed, _later_words(typed))).alias("form"))
-    full_length = F.length(_first_word(member))
-    lengths = F.explode(F.sequence(F.least(F.lit(SHORTEST_NICKNAME), full_length), full_length))
+    lengths = F.explode(F.sequence(F.lit(1), F.greatest(F.length(_first_word(member)), F.lit(1))))
     shortened = F.concat_ws(" ", F.left(_first_word(member), "letters"), _later_words(member))
     nicknames = members.withColumn("letters", lengths).select("member_name", shortened.alias("form"))
     misspelled = close_pairs(names.select("full_name"), members.select("member_name")).drop("distance")

@@ -7,7 +7,6 @@ grows with the signatures: no signer is compared with another, and no campaign w
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +16,7 @@ from musterbook.operators.joins import found_in, join_on
 from musterbook.operators.partitions import spread
 from musterbook.operators.windows import row_number, slice_by_range, sliced_window
 from musterbook.plans.engagements.petitions import named_signatures, signing_date
+from musterbook.plans.learning.convergence import settled_clusters
 from musterbook.plans.learning.cross_fitting import report_evaluation
 from musterbook.sources.reports import Reports
 from musterbook.workspace import output_folder, stage
@@ -43,8 +43,8 @@ def split_signatures(signatures: DataFrame, cutoff: date) -> DataFrame:
 
 def signer_tastes(history: DataFrame) -> DataFrame:
     """Each signer's ``taste``, learned by k-means, and the number of campaigns they have ``signed``."""
-    long_words = F.regexp_extract_all(F.lower("campaign_name"), F.lit(r"\p{L}{4,}"), 0)
-    words = history.select("signer", F.posexplode_outer(long_words).alias("index", "word"))
+    title_words = F.regexp_extract_all(F.lower("campaign_name"), F.lit(r"[\p{L}\p{N}]+"), 0)
+    words = history.select("signer", F.posexplode_outer(title_words).alias("index", "word"))
     direction = (F.expr(f"sum(getbit(hash, {bit}) - 0.5D)") for bit in range(WORD_DIMENSIONS))
     profiles = words.withColumn("hash", F.xxhash64("word")).groupBy("signer").agg(
         F.count_if(F.coalesce("index", F.lit(0)) == 0).alias("signed"),
@@ -53,9 +53,8 @@ def signer_tastes(history: DataFrame) -> DataFrame:
     profiles = stage(Normalizer(inputCol="words", outputCol="features").transform(profiles).drop("words"), "tastes")
     if profiles.isEmpty():
         return profiles.select("signer", "signed", F.lit(0).alias("taste"))
-    # The block solver fails if two starting centres coincide.
-    learner = KMeans(k=TASTES, seed=1, initMode="random", solver="row", maxIter=8, predictionCol="taste")
-    return learner.fit(profiles).transform(profiles).drop("features")
+    model = settled_clusters(profiles, TASTES, tolerance=0.01, predictionCol="taste")
+    return model.transform(profiles).drop("features")
 
 
 def rank_campaigns(history: DataFrame, tastes: DataFrame) -> DataFrame:

@@ -1,13 +1,15 @@
 """Segments of members who engage in similar ways."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from musterbook.errors import ConvergenceError
 from musterbook.plans.engagements.combined import counts_by_source, mentions_and_roster
 from musterbook.plans.engagements.labels import SOURCE_TYPES
 from musterbook.plans.engagements.linking import link_members
+from musterbook.plans.learning.convergence import settled_clusters
 from musterbook.sources.reports import Reports
 from musterbook.workspace import output_folder, stage, stage_and_measure, write_table
 
@@ -48,7 +50,7 @@ def segment_members(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _fit(mixes: DataFrame, count: int) -> KMeansModel:
     for seed in range(MOST_STARTS):
-        model = KMeans(k=count, seed=seed, weightCol="count", solver="row", maxIter=50, tol=0.002).fit(mixes)
+        model = settled_clusters(mixes, count, tolerance=0.002, seed=seed, weightCol="count")
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
-            break
-    return model
+            return model
+    raise ConvergenceError(f"k-means left a segment empty in each of {MOST_STARTS} starts")

@@ -7,13 +7,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from musterbook.errors import ConvergenceError
+from musterbook.plans.engagements.labels import SOURCE_TYPES
+from musterbook.plans.learning import convergence
 from musterbook.plans.learning.cross_fitting import cross_fitted
 from musterbook.plans.learning.departure import predict_member_departure
 from musterbook.plans.learning.investment import predict_investment_level
 from musterbook.plans.learning.name_matches import learn_name_matches
 from musterbook.plans.learning.recommendations import recommend_campaigns
 from musterbook.plans.learning.segments import SHARES, assign_segments, segment_members
-from tests.support import bag, defined, export
+from tests.support import bag, defined, export, query
+
+_RAW_LEVELS = "SELECT file_id, row_no, investment_level FROM roster_current"
 
 
 @pytest.fixture
@@ -38,6 +43,12 @@ def test_investment_levels_beat_the_commonest_level(spark, medium_data, tmp_path
     members = predict_investment_level(spark, medium_data, str(tmp_path)).collect()
     assert bag(row[:1] for row in members) == bag(defined(medium_data, "roster_build", "member_id"))
     assert all(row.predicted_level in ("low", "med", "high") and 1 / 3 <= row.confidence <= 1 for row in members)
+    levels = {"Higher": "low", "Further": "med", "Deeper": "high"}
+    typed = {tuple(row[:2]): levels.get(row[2]) for row in query(medium_data, _RAW_LEVELS)}
+    rows = sorted(defined(medium_data, "roster_current_clean", "file_id, row_no, full_name"), reverse=True)
+    first_stated = {row[2]: typed[row[:2]] for row in rows if typed[row[:2]]}
+    names = dict(defined(medium_data, "roster_build", "member_id, full_name"))
+    assert all(row.stated_level == first_stated.get(names[row.member_id]) for row in members)
     rated = [row for row in members if row.stated_level]
     accuracy = np.mean([row.stated_level == row.predicted_level for row in rated])
     baseline = max(Counter(row.stated_level for row in rated).values()) / len(rated)
@@ -54,7 +65,7 @@ def test_departure_risks_rank_leavers_higher_and_are_calibrated(spark, medium_da
     risk, left = np.array([row.risk for row in people]), np.array([row.departed for row in people])
     area = (np.sign(risk[left, None] - risk[~left]).mean() + 1) / 2
     assert area >= 0.6 and abs(risk.mean() - left.mean()) <= 0.05
-    assert reported().area_under_curve == pytest.approx(area, abs=0.001)
+    assert reported().area_under_curve == pytest.approx(area)
 
 
 def test_name_matches_find_members_and_spare_outsiders(spark, medium_data, tmp_path, reported):
@@ -82,6 +93,10 @@ def test_segments_are_tight_and_members_sit_with_the_nearest_centre(spark, mediu
     counts = Counter(member_id for (member_id,) in defined(medium_data, "combined_engagements", "member_id"))
     del counts["non-athlete"]
     assert dict(zip(members.member_id, members.engagements)) == counts
+    by_type = bag(defined(medium_data, "combined_engagements", "member_id, engagement_type"))
+    for source, labels in SOURCE_TYPES.items():
+        own = [sum(by_type[member, label] for label in labels) / counts[member] for member in members.member_id]
+        assert list(members[f"{source}_share"]) == pytest.approx(own)
     shares, centres = members[list(SHARES)].to_numpy(), members.groupby("segment")[list(SHARES)].mean().to_numpy()
     assert shares.sum(axis=1) == pytest.approx(1) and sorted(set(members.segment)) == [0, 1, 2, 3, 4]
     distances = ((shares[:, None] - centres) ** 2).sum(axis=2)
@@ -98,6 +113,13 @@ def test_rare_mixes_still_fill_all_segments(spark, mixes):
     assert len(segmented) == mixes and {row.segment for row in segmented} == set(range(min(mixes, 5)))
 
 
+def test_a_fit_that_has_not_settled_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(convergence, "MOST_ITERATIONS", 1)
+    members = spark.range(200).select(*(F.rand(seed).alias(share) for seed, share in enumerate(SHARES)))
+    with pytest.raises(ConvergenceError, match="k-means"):
+        assign_segments(members)
+
+
 def signing_day(text):
     try:
         month, day, year = map(int, text.split("/") if text and text == text.strip() else "")
