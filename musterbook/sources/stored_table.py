@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterbook.errors import DataCheckError
@@ -12,6 +13,7 @@ from musterbook.operators.joins import found_in, missing_from
 from musterbook.workspace import cached
 
 _FULL, _CHANGES = "full", "changes"
+_BUCKETS = 4096
 
 
 class StoredTable:
@@ -20,7 +22,8 @@ class StoredTable:
     A version counts once its marker exists, so a writer that stops halfway leaves the table as it was.
     Writing a version number again does nothing, which makes a replayed stream batch harmless. Only one
     writer may work at a time. It removes its own versions two full copies later, which leaves readers time to
-    finish; outdated versions of earlier runs are left to the folder's retention policy.
+    finish; outdated versions of earlier runs are left to the folder's retention policy. Files are sorted by a
+    bucket of the key, so a merge skips the Parquet pages of all buckets that it does not touch.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], full_copy_every: int = 8):
@@ -48,10 +51,7 @@ class StoredTable:
         """The table as of its last finished version."""
         if not self.exists:
             raise FileNotFoundError(f"nothing has been stored in {self._path} yet")
-        table = self._read_version(self._live[0])
-        for name in self._live[1:]:
-            table = self._overlay(table, self._read_version(name))
-        return table
+        return self._current(F.lit(True))
 
     def start_with(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, unless it exists."""
@@ -77,7 +77,7 @@ class StoredTable:
         self.upsert(changes_to(self.read()))
         if not changes_to(self.read()).isEmpty():
             raise DataCheckError(f"replaying the last change would alter {self._path} again")
-        return self._read_version(self._live[-1])
+        return self._read_version(self._live[-1]).drop("_bucket", "_version")
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -87,7 +87,13 @@ class StoredTable:
             self.upsert(combine(rows), version)
             return
         with cached(rows):
-            self.upsert(combine(stack(rows, found_in(self.read(), rows, self._keys))), version)
+            (touched,) = rows.agg(F.array_join(F.collect_set(self._bucket).cast("array<string>"), ", ")).first()
+            stored = self._current(F.expr(f"_bucket IN ({touched or 'NULL'})"))
+            self.upsert(combine(stack(rows, found_in(stored, rows, self._keys))), version)
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*(F.col(key).cast("string") for key in self._keys)), F.lit(_BUCKETS))
 
     @property
     def _last_version(self) -> int:
@@ -95,7 +101,8 @@ class StoredTable:
 
     def _write_version(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}"
-        rows.write.parquet(f"{self._path}/{name}", mode="overwrite")
+        rows = rows.withColumns({"_bucket": self._bucket, "_version": F.lit(version).cast("bigint")})
+        rows.sortWithinPartitions("_bucket").write.parquet(f"{self._path}/{name}", mode="overwrite")
         self._markers.mark(name)
         self._schema = self._schema or rows.schema
         self._written_here.append(name)
@@ -110,10 +117,16 @@ class StoredTable:
     def _take_up(self, name: str) -> None:
         self._live = [name] if name.endswith(_FULL) else [*self._live, name]
 
-    def _overlay(self, table: DataFrame, newer: DataFrame) -> DataFrame:
-        return missing_from(table, newer, self._keys).unionByName(newer)
-
-    def _read_version(self, name: str) -> DataFrame:
-        path = f"{self._path}/{name}"
-        self._schema = self._schema or self._spark.read.parquet(path).schema
-        return self._spark.read.schema(self._schema).parquet(path)
+    def _current(self, wanted: Column) -> DataFrame:
+        """The full copy overlaid with all later changes, which are resolved among themselves in one pass."""
+        table = self._read_version(self._live[0]).where(wanted)
+        if self._live[1:]:
+            changes = self._read_version(*self._live[1:]).where(wanted)
+            latest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
+            table = missing_from(table, latest, self._keys).unionByName(found_in(changes, latest, latest.columns))
+        return table.drop("_bucket", "_version")
+
+    def _read_version(self, *names: str) -> DataFrame:
+        paths = [f"{self._path}/{name}" for name in names]
+        self._schema = self._schema or self._spark.read.parquet(paths[0]).schema
+        return self._spark.read.schema(self._schema).parquet(*paths)
