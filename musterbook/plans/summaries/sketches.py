@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import unquote
+from musterbook.operators.columns import stack
 from musterbook.operators.partitions import spread
 from musterbook.plans.cleaning.social import figure
 from musterbook.plans.engagements.petitions import named_signatures
@@ -33,9 +34,13 @@ def signer_sketches(signed: DataFrame) -> DataFrame:
 
 def distinct_signers(sketches: DataFrame) -> DataFrame:
     """Signatures and distinct signers by campaign, by month, by both and overall, from the sketches alone."""
-    return sketches.cube("campaign_name", "month_start").agg(
-        F.sum("signatures").alias("signatures"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("signers")
+    figures = (
+        F.zeroifnull(F.sum("signatures")).alias("signatures"),
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("signers"),
     )
+    parts = [["campaign_name", "month_start"], ["campaign_name"], ["month_start"]]
+    # A cube would have no overall row if there are no signatures.
+    return stack(sketches.groupingSets(parts, *parts[0]).agg(*figures), sketches.agg(*figures))
 
 
 def audience_overlaps(signed: DataFrame) -> DataFrame:
