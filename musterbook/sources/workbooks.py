@@ -7,6 +7,8 @@ import struct
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -34,7 +36,7 @@ _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F)_")
 
 
 def workbook_rows(content: bytes) -> Iterator[list[str | None]]:
-    """Yield every row of the first tab from row 1 on. Empty, error and ``NA`` cells are None.
+    """Yield the first tab's rows from row 1 to the last filled one. Empty, error and ``NA`` cells are None.
 
     Numbers stay as stored, so dates are day serials; formulas give their stored result.
     """
@@ -77,19 +79,29 @@ def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element
 
 def _rows(rows: Iterator[Element], strings: list[str]) -> Iterator[list[str | None]]:
     done = 0
-    for row in rows:
-        number = int(row.get("r", done + 1))
+    for number, cells in groupby(_filled_cells(rows, strings), key=itemgetter(0)):
         if not done < number <= LAST_ROW:
             raise ValueError(f"row {number} follows row {done}")
         yield from ([] for _ in range(done + 1, number))
-        values, column = {}, 0
+        values = {column: value for _, column, value in cells}
+        yield [values.get(column) for column in range(1, max(values) + 1)]
+        done = number
+
+
+def _filled_cells(rows: Iterator[Element], strings: list[str]) -> Iterator[tuple[int, int, str]]:
+    """A cell's own reference says where it is. Without one, it follows the cell or row before it."""
+    number = 0
+    for row in rows:
+        number, column = int(row.get("r", number + 1)), 0
         for cell in row:
-            column = _column_number(cell.get("r").rstrip("0123456789")) if cell.get("r") else column + 1
+            if reference := cell.get("r"):
+                letters = reference.rstrip("0123456789")
+                number, column = int(reference[len(letters) :] or number), _column_number(letters)
+            else:
+                column += 1
             value = _cell_text(cell, strings)
             if value and value != MISSING:
-                values[column] = value
-        yield [values.get(column) for column in range(1, max(values, default=0) + 1)]
-        done = number
+                yield number, column, value
 
 
 def _cell_text(cell: Element, strings: list[str]) -> str | None:
