@@ -1,9 +1,8 @@
-"""Joins in which a missing key equals a missing key.
+"""Joins that hold up when one key has a third of all rows. Unless said otherwise, a missing key equals a missing key.
 
-No side is ever hinted as small: Spark broadcasts one only after measuring it against its threshold.
-Beyond that, adaptive execution splits a hot key over many tasks, provided that both sides come
-straight out of a shuffle. Null-safe keys see to that, because they never share the partitioning of
-a ``groupBy`` just before or after the join.
+``salted_join`` splits frequent keys in the plan itself. The other joins are shaped so that adaptive execution can
+split them, which it does only if both sides come straight out of a shuffle. Null-safe keys see to that, because
+they never share the partitioning of a ``groupBy`` just before or after the join. No join runs a job to be built.
 """
 
 from collections.abc import Sequence
@@ -12,10 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.columns import quoted, stack
-from musterbook.operators.partitions import is_broadcastable, shuffle_partitions
+from musterbook.operators.partitions import shuffle_partitions
 
-# A key with more rows than this is not left to a single task.
-HOT_KEY_ROWS = 10_000
+# A key gets one lane for so many of its rows, up to one for each partition.
+ROWS_PER_LANE = 100
+
+# This bounds what is broadcast. Any key beyond the most frequent so many has less than 0.1% of the rows.
+MOST_SALTED_KEYS = 1_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -29,14 +31,30 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Column, how: str = "left") -> DataFrame:
-    """Look ``rows`` up in ``table``, splitting every key over many tasks whatever the session's settings.
+    """A left or inner lookup in ``table`` that splits frequent keys over many tasks, whatever the session's settings.
 
-    The rows of a key are dealt into lanes ``by`` a value that varies among them, and the table's rows are
-    copied only into the lanes that ask for them. ``rows`` is read twice, and null keys match nothing.
+    The rows of such a key are dealt into lanes ``by`` a value that varies among them, and the table's rows for it are
+    copied into each lane. Null keys match nothing. The keys of ``rows`` are read twice, so stage costly ones. A
+    stream cannot be counted beforehand; the size of its batches bounds its keys.
     """
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(rows))))
-    answers = laned.select(*keys, "_lane").distinct().join(table, list(keys))
-    return laned.join(answers, [*keys, "_lane"], how).drop("_lane")
+    if rows.isStreaming:
+        return rows.join(table, list(keys), how)
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {ROWS_PER_LANE}")
+    frequent = counts.orderBy(F.desc("_rows"), *keys).limit(MOST_SALTED_KEYS)
+    lanes = F.expr(f"least(ceil(_rows / {ROWS_PER_LANE}), {shuffle_partitions(rows)}) AS _lanes")
+    salts = F.broadcast(frequent.select(*keys, lanes))
+
+    def laned(side: DataFrame, lane: Column) -> DataFrame:
+        return join_on(side, salts, keys, "left").withColumn("_lane", lane).drop("_lanes")
+
+    own_lane = F.pmod(F.xxhash64(by), F.expr("coalesce(_lanes, 1)"))
+    each_lane = F.expr("explode(sequence(0, coalesce(_lanes, 1) - 1))")
+    return laned(rows, own_lane).join(laned(table, each_lane), [*keys, "_lane"], how).drop("_lane")
+
+
+def whole_row(rows: DataFrame) -> Column:
+    """All columns as one value, for dealing rows into lanes when no single column tells them apart."""
+    return F.expr(f"struct({quoted(*rows.columns)})")
 
 
 def found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -58,25 +76,20 @@ def flag_found_in(rows: DataFrame, others: DataFrame, keys: Sequence[str], flag:
 def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every pair of rows with equal keys and the unpaired left rows, when either side may hold a hot key.
 
-    An outer join cannot split its right side. So a right side that is too large to broadcast has its keys
-    counted first, and if one is hot the result is put together from an inner and an anti join, which can.
+    An outer join cannot split its right side, so the result is put together from an inner join, which can, and a
+    search for unpaired rows. The search reads the same columns as the join, so that the two share earlier shuffles.
     """
-    if is_broadcastable(right) or right.groupBy(*keys).count().where(F.col("count") > HOT_KEY_ROWS).isEmpty():
-        return join_on(left, right, keys, "left")
-    return stack(join_on(left, right, keys), missing_from(left, right, keys))
-
-
-def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``left_join`` and the unpaired right rows. Both sides are read several times, so stage costly ones."""
-    return stack(left_join(left, right, keys), missing_from(right, left, keys))
+    present = right.groupBy(*keys).agg(F.max(F.hash(whole_row(right))).alias("_present"))
+    unpaired = join_on(left, present, keys, "left").where("_present IS NULL").drop("_present")
+    return stack(join_on(left, right, keys), unpaired)
 
 
 def patch_from(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fill nulls from the ``source`` row with the same key, and add the columns that ``rows`` lack.
 
-    ``source`` must hold each key once. No value that is present is overwritten.
+    ``source`` must hold each key once, and a null key finds nothing. No value that is present is overwritten.
     """
     shared = {name: f"_patch_{name}" for name in source.columns if name in rows.columns and name not in keys}
-    joined = join_on(rows, source.withColumnsRenamed(shared), keys, "left")
+    joined = salted_join(rows, source.withColumnsRenamed(shared), keys, whole_row(rows))
     filled = {name: F.coalesce(name, patch) for name, patch in shared.items()}
-    return joined.withColumns(filled).drop(*shared.values())
+    return joined.withColumns(filled).select(*dict.fromkeys([*rows.columns, *source.columns]))

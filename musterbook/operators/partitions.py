@@ -2,25 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-# Cleaning this much compressed text takes about as long as starting a task.
-_BYTES_WORTH_A_TASK = 128 * 1024
-_FEWEST_TASKS_WORTH_A_SHUFFLE = 4
-
-# Spark gives a scan no further task for less than this.
-_BYTES_PER_SCAN_TASK = 4 * 1024 * 1024
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The size that Spark's planner expects ``rows`` to have. No job is run."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether ``rows`` is within the session's limit for the side of a join that Spark broadcasts."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -32,19 +19,3 @@ def spread(rows: DataFrame) -> DataFrame:
     Adaptive execution would size the tasks by the small input, and so leave most cores idle.
     """
     return rows.repartition(shuffle_partitions(rows))
-
-
-def on_all_cores(table: DataFrame) -> DataFrame:
-    """Spread a table over the cores before its text is cleaned, if its scan alone would leave many idle.
-
-    A few megabytes of Parquet hold seconds of work but are read by one task. Large tables, which have
-    tasks enough, are returned as they are, and so are tiny ones and streams.
-    """
-    if table.isStreaming:
-        return table
-    size = estimated_bytes(table)
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    if tasks < _FEWEST_TASKS_WORTH_A_SHUFFLE or size >= cores * _BYTES_PER_SCAN_TASK // 2:
-        return table
-    return table.repartition(tasks)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import each_piece
-from musterbook.operators.partitions import on_all_cores
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements import labels
@@ -15,11 +14,12 @@ from musterbook.sources.reports import Reports
 def campaign_mentions(reports: Reports) -> DataFrame:
     """One mention per person in the contact block. A cell may list people or name a collective."""
     in_block = F.col("row_no") < reports.settings.first_story_row
-    contacts = on_all_cores(reports["campaign_contacts"]).where(in_block & F.col("first_name").isNotNull())
+    contacts = reports["campaign_contacts"].where(in_block & F.col("first_name").isNotNull())
     as_typed = F.concat_ws(" ", "first_name", "last_name")
     cells = reports.rules.correct(contacts, "group_name", "first_name", otherwise=as_typed)
     people = cells.withColumn("person", each_piece("first_name", ","))
     return with_clean_name(people, "person", reports.rules).select(
+        *POSITION,
         "full_name",
         F.lit(labels.CAMPAIGN).alias("engagement_type"),
         F.col("social_campaign").alias("engagement_desc"),

@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.columns import stack
-from musterbook.operators.positions import POSITION, number_rows
+from musterbook.operators.positions import number_rows
 from musterbook.plans.engagements.campaigns import campaign_mentions
 from musterbook.plans.engagements.gatherings import gathering_mentions
 from musterbook.plans.engagements.grants import grant_mentions
 from musterbook.plans.engagements.labels import SOURCE_TYPES
-from musterbook.plans.engagements.linking import Plan, link, with_roster
+from musterbook.plans.engagements.linking import Plan, linked_source, with_roster
 from musterbook.plans.engagements.newsletters import newsletter_mentions
-from musterbook.plans.engagements.petitions import petition_mentions
+from musterbook.plans.engagements.petitions import petition_mentions, report_files_without_total
 from musterbook.plans.engagements.press import press_mentions
 from musterbook.plans.roster.build import member_names
 from musterbook.session import concurrently
@@ -34,11 +34,11 @@ _MENTIONS_OF = {
 def all_mentions(reports: Reports, *sources: str) -> DataFrame:
     """The mentions of the named sources, by default all six, so that one join can link them all."""
     steps = [partial(_MENTIONS_OF[source], reports) for source in sources or _MENTIONS_OF]
-    return stack(*(mentions.drop(*POSITION) for mentions in concurrently(reports.spark, *steps)))
+    return stack(*concurrently(reports.spark, *steps))
 
 
 def mentions_and_roster(reports: Reports, *sources: str, roster_of: Plan = member_names) -> list[DataFrame]:
-    """``all_mentions`` and the staged roster."""
+    """``all_mentions`` and the roster, both staged."""
     return with_roster(reports, lambda reports: all_mentions(reports, *sources), roster_of)
 
 
@@ -53,9 +53,19 @@ def counts_by_source(mentions: DataFrame) -> DataFrame:
     return mentions.groupBy("full_name").agg(F.count("*").alias("engagements"), *by_source)
 
 
+def combine(reports: Reports, folder: str) -> DataFrame:
+    """All six sources linked to one roster. Petition files that lack a total are listed in ``folder``."""
+    combined, _ = concurrently(
+        reports.spark,
+        lambda: linked_source(reports, all_mentions),
+        lambda: report_files_without_total(reports["petitions"], f"{folder}/files_without_total"),
+    )
+    return combined
+
+
 def write_combined(reports: Reports, folder: str) -> DataFrame:
-    """Link all six sources to one roster and write the result as table ``combined``."""
-    return write_table(link(*mentions_and_roster(reports)), f"{folder}/combined")
+    """Write what ``combine`` gives as table ``combined``."""
+    return write_table(combine(reports, folder), f"{folder}/combined")
 
 
 def write_review_sheet(combined: DataFrame, path: str) -> DataFrame:
@@ -75,5 +85,4 @@ def combined_engagements(spark: SparkSession, data_dir: str, output_dir: str | N
 def export_review_sheet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the combined table as numbered CSV for editing by hand, and return what the files hold."""
     folder = output_folder(spark, output_dir, "export_review_sheet")
-    combined = link(*mentions_and_roster(Reports.open(spark, data_dir)))
-    return write_review_sheet(combined, f"{folder}/review_sheet_csv")
+    return write_review_sheet(combine(Reports.open(spark, data_dir), folder), f"{folder}/review_sheet_csv")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.columns import stack
 from musterbook.operators.joins import missing_from, patch_from
-from musterbook.operators.partitions import on_all_cores
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import NAME_COLUMNS, with_clean_name
 from musterbook.plans.engagements.linking import PERSON_COLUMNS, link_members, with_roster
@@ -25,8 +24,8 @@ ENGAGEMENT_DETAILS = (
 
 def edited_mentions(reports: Reports, *also: str) -> DataFrame:
     """The edited rows under their clean names. Their details stay the text that the editors left."""
-    named = with_clean_name(on_all_cores(reports["edited_engagements"]), "full_name", reports.rules)
-    return named.select("full_name", *ENGAGEMENT_DETAILS, *also)
+    named = with_clean_name(reports["edited_engagements"], "full_name", reports.rules)
+    return named.select(*POSITION, "full_name", *ENGAGEMENT_DETAILS, *also)
 
 
 def inactive_members(mentions: DataFrame, reports: Reports, roster: DataFrame) -> DataFrame:

@@ -44,7 +44,7 @@ def _applications(forms: DataFrame, year: int) -> DataFrame:
 def _rapid_responses(forms: DataFrame) -> DataFrame:
     """Staff list these grantees in the timestamp cell of each form's last row."""
     lists = keep_last(forms.select(*POSITION, "submitted"), ["file_id"], ["row_no"])
-    entries = lists.select(each_piece("submitted", ",").alias("entry"))
+    entries = lists.select(*POSITION, each_piece("submitted", ",").alias("entry"))
     return _grants(entries, labels.RAPID_RESPONSE_GRANT, drop_notes("entry"))
 
 
@@ -52,6 +52,7 @@ def _grants(
     rows: DataFrame, label: str, grantee: Column, purpose: Column | None = None, day: Column | None = None
 ) -> DataFrame:
     return rows.select(
+        *POSITION,
         grantee.alias("grantee"),
         F.lit(label).alias("engagement_type"),
         F.lit(purpose).cast("string").alias("engagement_desc"),

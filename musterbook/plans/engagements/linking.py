@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import join_on, left_join
-from musterbook.operators.partitions import is_broadcastable
+from musterbook.operators.columns import stack
+from musterbook.operators.joins import salted_join, whole_row
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import NAME_COLUMNS, distinct_cells, with_clean_name, with_name_parts
 from musterbook.plans.roster.build import member_names
@@ -31,9 +31,11 @@ def link(mentions: DataFrame, roster: DataFrame) -> DataFrame:
     """Put the person's id and names before each mention.
 
     Only the exact clean name counts. Namesakes get a row each, and a name that matches nobody stays
-    as a non-member, so no mention is lost.
+    as a non-member, so no mention is lost. Mentions without a name go around the join.
     """
-    matched = left_join(mentions, roster.select("full_name", "member_id"), ["full_name"])
+    named = mentions.where("full_name IS NOT NULL")
+    looked_up = salted_join(named, roster.select("full_name", "member_id"), ["full_name"], whole_row(named))
+    matched = stack(looked_up, mentions.where("full_name IS NULL"))
     details = [name for name in mentions.columns if name != "full_name"]
     member_id = F.coalesce("member_id", F.lit(NON_MEMBER)).alias("member_id")
     return with_name_parts(matched).select(member_id, *NAME_COLUMNS, *details)
@@ -42,18 +44,19 @@ def link(mentions: DataFrame, roster: DataFrame) -> DataFrame:
 def link_members(mentions: DataFrame, roster: DataFrame, *attributes: str) -> DataFrame:
     """Only the mentions of members, with ``member_id`` and the named roster columns added."""
     members = roster.where(is_member()).select("full_name", "member_id", *attributes)
-    return join_on(mentions, members, ["full_name"])
+    return salted_join(mentions, members, ["full_name"], whole_row(mentions), "inner")
 
 
 def with_roster(reports: Reports, mentions_of: Plan, roster_of: Plan = member_names) -> list[DataFrame]:
-    """Some mentions and the staged roster, prepared side by side from the same reports."""
-    return concurrently(reports.spark, lambda: mentions_of(reports), lambda: stage(roster_of(reports), "roster"))
+    """Some mentions and the roster, staged side by side from the same reports. Linking reads both several times."""
+    return concurrently(
+        reports.spark, lambda: stage(mentions_of(reports), "mentions"), lambda: stage(roster_of(reports), "roster")
+    )
 
 
 def linked_source(reports: Reports, mentions_of: Plan) -> DataFrame:
-    """The engagements of one source. A small roster is built within the same plan, a large one is staged first."""
-    roster = member_names(reports)
-    return link(mentions_of(reports).drop(*POSITION), roster if is_broadcastable(roster) else stage(roster, "roster"))
+    """The engagements of one source, or of several that are appended."""
+    return link(*with_roster(reports, mentions_of)).drop(*POSITION)
 
 
 def link_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from musterbook.functions.dates import parse_free_date
 from musterbook.functions.names import drop_doctor_titles
 from musterbook.functions.text import drop_notes, each_piece, is_none_of, strip
-from musterbook.operators.partitions import on_all_cores
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements import labels
@@ -20,7 +19,7 @@ CANCELLED = ("Cancelled", "Canceled")
 def newsletter_mentions(reports: Reports) -> DataFrame:
     """One mention per participant of each activity that neither its status nor a rule calls off."""
     rules = reports.rules
-    tracker = on_all_cores(reports["newsletters"])
+    tracker = reports["newsletters"]
     activities = rules.flag_listed(tracker, "cancelled_campaign", "campaign_name", "called_off")
     held = activities.where(is_none_of("status", *CANCELLED) & ~F.col("called_off"))
     entries = (

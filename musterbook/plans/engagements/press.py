@@ -1,14 +1,14 @@
 """Appearances in the media, which are recorded in the press log, the op-ed tracker and outreach sheets."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.dates import parse_free_date, quarter_label
 from musterbook.functions.names import expand_shared_surname
 from musterbook.functions.text import each_piece, replace_first, strip
 from musterbook.operators.columns import stack
-from musterbook.operators.joins import full_join
-from musterbook.operators.partitions import on_all_cores
+from musterbook.operators.joins import left_join, missing_from
+from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.campaigns import outreach_press_rows
@@ -26,15 +26,25 @@ def recorded_appearances(reports: Reports) -> DataFrame:
     return with_clean_name(stack(logged, tracked), "full_name", reports.rules)
 
 
+def reconciled_appearances(reports: Reports) -> dict[str, DataFrame]:
+    """The appearances by the report they stem from. An op-ed that the log holds too is counted with the log."""
+    both = stage(recorded_appearances(reports), "press")
+    logged, tracked = both.where("NOT is_tracked"), both.where("is_tracked")
+    return {
+        "press_placements": left_join(logged, tracked.select(*_APPEARANCE), _APPEARANCE),
+        "form_responses": missing_from(tracked, logged, _APPEARANCE),
+        "campaign_contacts": outreach_press_rows(reports),
+    }
+
+
 def press_mentions(reports: Reports) -> DataFrame:
     """One mention per person and appearance. An op-ed that both the log and the tracker hold counts once."""
-    both = stage(recorded_appearances(reports), "press")
-    reconciled = full_join(
-        both.where(~F.col("is_tracked")).select(*_APPEARANCE, "status"),
-        both.where(F.col("is_tracked")).select(*_APPEARANCE),
-        _APPEARANCE,
-    )
-    return _as_mentions(stack(reconciled, outreach_press_rows(reports)))
+    return _as_mentions(stack(*reconciled_appearances(reports).values()))
+
+
+def is_tracked_oped() -> Column:
+    """Which form responses are op-eds that count."""
+    return F.expr("form_name = 'oped' AND member_type = 'Athlete'")
 
 
 def story_mentions(reports: Reports) -> DataFrame:
@@ -52,20 +62,21 @@ def press_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
 def _logged_placements(reports: Reports) -> DataFrame:
     year = reports.settings.year
     return (
-        on_all_cores(reports["press_placements"])
+        reports["press_placements"]
         .where("placement_date IS NOT NULL")
         .withColumn("placement_date", replace_first("placement_date", f"Late {year}", f"December {year}"))
         .withColumn("engagement_date", parse_free_date("placement_date", year))
         .withColumn("piece", each_piece("member_s", ";"))
         .withColumn("piece", strip("piece"))
         .withColumn("full_name", F.explode_outer(expand_shared_surname("piece")))
-        .select(*_APPEARANCE, "status")
+        .select(*POSITION, *_APPEARANCE, "status")
     )
 
 
 def _tracked_opeds(reports: Reports) -> DataFrame:
-    opeds = reports["form_responses"].where("form_name = 'oped' AND member_type = 'Athlete'")
+    opeds = reports["form_responses"].where(is_tracked_oped())
     return opeds.select(
+        *POSITION,
         F.col("person_name").alias("full_name"),
         parse_free_date("activity_date", reports.settings.year).alias("engagement_date"),
         F.lit(labels.OPED_FORMAT).alias("placement_format"),
@@ -74,6 +85,7 @@ def _tracked_opeds(reports: Reports) -> DataFrame:
 
 def _as_mentions(appearances: DataFrame) -> DataFrame:
     return appearances.select(
+        *POSITION,
         "full_name",
         F.lit(labels.PRESS).alias("engagement_type"),
         F.col("placement_format").alias("engagement_desc"),

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.text import unquote
 from musterbook.operators.columns import rename_columns
-from musterbook.operators.joins import join_on, left_join
+from musterbook.operators.joins import salted_join
+from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import with_clean_name, with_name_parts
 from musterbook.plans.engagements import labels
 from musterbook.plans.engagements.linking import PERSON_COLUMNS
@@ -34,13 +35,12 @@ def account_holders(roster: DataFrame, *columns: str) -> DataFrame:
 
 def social_rows(reports: Reports, roster: DataFrame) -> DataFrame:
     """One row per account row and member with that handle; an unmatched account stays, without a person."""
-    return _as_engagements(left_join(athlete_accounts(reports), _named_holders(roster, reports), ["username"]), reports)
+    return _as_engagements(_with_holders(reports, roster, "left"), reports)
 
 
 def members_social_rows(reports: Reports, roster: DataFrame, *attributes: str) -> DataFrame:
     """Only the ``social_rows`` of members, with the named roster columns added."""
-    matched = join_on(athlete_accounts(reports), _named_holders(roster, reports, *attributes), ["username"])
-    return _as_engagements(matched, reports, *attributes)
+    return _as_engagements(_with_holders(reports, roster, "inner", *attributes), reports, *attributes)
 
 
 def social_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,10 +49,11 @@ def social_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
     return social_rows(reports, stage(member_roster(reports).select("member_id", "full_name", "handle"), "roster"))
 
 
-def _named_holders(roster: DataFrame, reports: Reports, *attributes: str) -> DataFrame:
+def _with_holders(reports: Reports, roster: DataFrame, how: str, *attributes: str) -> DataFrame:
     """A holder's name is cleaned like that of any other source, although it comes from the roster."""
     holders = account_holders(roster, "member_id", "full_name", *attributes)
-    return with_name_parts(with_clean_name(holders, "full_name", reports.rules))
+    named = with_name_parts(with_clean_name(holders, "full_name", reports.rules))
+    return salted_join(athlete_accounts(reports), named, ["username"], F.struct(*POSITION), how)
 
 
 def _as_engagements(accounts: DataFrame, reports: Reports, *attributes: str) -> DataFrame:

@@ -45,7 +45,7 @@ def review_edits_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir, "review_edits_merge")
     table = StoredTable(spark, f"{folder}/member_engagements", ENGAGEMENT_KEY)
     mentions, roster = mentions_and_roster(reports)
-    edited = edited_mentions(reports, *EXPORT_ORDER)
+    edited = stage(edited_mentions(reports, "exported_at"), "edited")
     unlinked = missing_from(edited, roster, ["full_name"])
     edits, *_ = concurrently(
         spark,

@@ -11,16 +11,22 @@ from musterbook.plans.engagements.newsletters import newsletter_mentions
 from musterbook.sources.reports import Reports
 from musterbook.workspace import stage
 
+_ACTIVITY = (*POSITION, "engagement_date")
 
-def shared_activities(mentions: DataFrame, roster: DataFrame) -> DataFrame:
+
+def member_attendance(reports: Reports) -> DataFrame:
+    """The distinct members in each row of the activity tracker, staged."""
+    linked = link_members(*with_roster(reports, newsletter_mentions))
+    return stage(linked.select(*_ACTIVITY, "member_id").distinct(), "attendance")
+
+
+def shared_activities(attendance: DataFrame) -> DataFrame:
     """Each two members who stand in the same tracker row, with how many rows they share and the last date.
 
     Pairs are what is asked for, but as few as possible are written out: activities with the same
     participants are merged first, and a long list is dealt over many tasks in tiles.
     """
-    activity = [*POSITION, "engagement_date"]
-    attendance = stage(link_members(mentions, roster).select(*activity, "member_id"), "attendance")
-    tiles = tile_groups(attendance, activity, "member_id").groupBy("some", "others").agg(
+    tiles = tile_groups(attendance, _ACTIVITY, "member_id").groupBy("some", "others").agg(
         F.count("*").alias("shared_rows"), F.max("engagement_date").alias("last_date")
     )
     return pairs_in_tiles(tiles, "member_a", "member_b").groupBy("member_a", "member_b").agg(
@@ -30,10 +36,12 @@ def shared_activities(mentions: DataFrame, roster: DataFrame) -> DataFrame:
 
 def co_engagement_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members who take part in tracked activities together."""
-    return shared_activities(*with_roster(Reports.open(spark, data_dir), newsletter_mentions))
+    return shared_activities(member_attendance(Reports.open(spark, data_dir)))
 
 
 def member_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score members by how central they are in the network of shared activities."""
-    pairs = stage(co_engagement_pairs(spark, data_dir).drop("last_date"), "pairs")
-    return page_rank(pairs).toDF("member_id", "partners", "score")
+    attendance = member_attendance(Reports.open(spark, data_dir))
+    scores = page_rank(attendance.select(F.struct(*POSITION), "member_id")).toDF("member_id", "score")
+    ends = shared_activities(attendance).select(F.explode(F.array("member_a", "member_b")).alias("member_id"))
+    return ends.groupBy("member_id").agg(F.count("*").alias("partners")).join(scores, "member_id")

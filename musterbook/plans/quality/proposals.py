@@ -8,10 +8,10 @@ from musterbook.functions.text import empty_to_null
 from musterbook.operators.joins import join_on, missing_from
 from musterbook.plans.cleaning.repairs import repair_engagements
 from musterbook.plans.cleaning.social import figure
-from musterbook.plans.engagements.linking import with_roster
 from musterbook.plans.engagements.social import account_holders, athlete_accounts
 from musterbook.plans.roster.build import member_roster
 from musterbook.sources.reports import Reports
+from musterbook.workspace import stage
 
 
 def unclaimed_accounts(accounts: DataFrame, roster: DataFrame) -> DataFrame:
@@ -52,7 +52,8 @@ def misread_dates(reports: Reports) -> DataFrame:
 
 def unmatched_social_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """List athletes' social accounts that belong to no member, with the member whom the username spells."""
-    return unclaimed_accounts(*with_roster(Reports.open(spark, data_dir), athlete_accounts, member_roster))
+    reports = Reports.open(spark, data_dir)
+    return unclaimed_accounts(athlete_accounts(reports), stage(member_roster(reports), "roster"))
 
 
 def date_repair_proposals(spark: SparkSession, data_dir: str) -> DataFrame:

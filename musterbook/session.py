@@ -19,7 +19,7 @@ SESSION_DEFAULTS = {
     # Above 2,000 partitions Spark averages the sizes of shuffle blocks, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Text compresses so well that a few megabytes are worth several tasks.
-    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.files.openCostInBytes": "256k",
     # The jobs share most of their generated code, and the default cache holds less than one job's worth.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.codegen.useIdInClassName": "false",

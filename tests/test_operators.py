@@ -1,6 +1,5 @@
 import itertools
 import random
-from collections import Counter
 
 import numpy as np
 import pytest
@@ -23,21 +22,29 @@ def test_stack_fills_missing_columns_but_refuses_mixed_types(spark):
         columns.rename_columns(dated, {"b": "c"}, "the sheet")
 
 
-@pytest.mark.parametrize(("broadcast_limit", "hot_key_rows"), [(2**63 - 1, 1), (-1, 2), (-1, 1)])
-def test_joins_pair_missing_keys(spark, configure, monkeypatch, broadcast_limit, hot_key_rows):
+@pytest.mark.parametrize("broadcast_limit", [2**63 - 1, -1])
+def test_joins_pair_missing_keys(spark, configure, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
     left = spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "key string, x int")
     right = spark.createDataFrame([("a", 4), ("a", 5), (None, 6), ("c", 7)], "key string, y int")
     pairs = [("a", 1, 4), ("a", 1, 5), (None, 2, 6)]
     assert bag(joins.join_on(left, right, ["key"], "left")) == bag([*pairs, ("b", 3, None)])
-    assert bag(joins.full_join(left, right, ["key"])) == bag([*pairs, ("b", 3, None), ("c", None, 7)])
+    assert bag(joins.left_join(left, right, ["key"])) == bag([*pairs, ("b", 3, None)])
+    assert bag(joins.missing_from(right, left, ["key"])) == bag([("c", 7)])
     assert bag(joins.found_in(left, right, ["key"])) == bag([("a", 1), (None, 2)])
     assert bag(joins.missing_from(left, right, ["key"])) == bag([("b", 3)])
     flagged = joins.flag_found_in(left, right, ["key"], "found")
     assert bag(flagged) == bag([("a", 1, True), (None, 2, True), ("b", 3, False)])
 
 
+def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MOST_SALTED_KEYS", 3)
+    rows = spark.range(6000).selectExpr("id", "nullif(if(id % 2 = 0, id % 10, id), 0) AS key")
+    table = spark.createDataFrame([(None, "n"), (2, "a"), (2, "b"), (8, "c"), (9, "d")], "key long, value string")
+    for how in ("left", "inner"):
+        assert bag(joins.salted_join(rows, table, ["key"], F.col("id"), how)) == bag(rows.join(table, "key", how))
+
+
 def test_patch_fills_only_nulls_and_is_idempotent(spark):
     rows = spark.createDataFrame([(1, None), (1, ""), (2, None)], "id int, name string")
     source = spark.createDataFrame([(1, "Ana", "Ski")], "id int, name string, sport string")
@@ -182,13 +189,13 @@ def test_follow_chains_of_any_length(spark):
 
 def test_page_rank_is_within_its_tolerance_of_the_exact_solution(spark):
     chance = random.Random(5)
-    pairs = {(0, leaf): chance.choice([1, 500]) for leaf in range(1, 60)}
-    pairs |= dict.fromkeys([*itertools.pairwise(range(59, 90)), (90, 91)], 1)
+    groups = [(0, leaf) for leaf in range(1, 60) for _ in range(chance.choice([1, 500]))]
+    groups += [*itertools.pairwise(range(59, 90)), (90, 91), range(20, 45), [92]]
     weights = np.zeros((92, 92))
-    for (one, other), weight in pairs.items():
-        weights[one, other] = weights[other, one] = weight
+    for group in groups:
+        for one, other in itertools.permutations(group, 2):
+            weights[one, other] += 1
     exact = np.linalg.solve(np.eye(92) - 0.85 * weights / weights.sum(axis=0), np.full(92, 0.15 / 92))
-    table = spark.createDataFrame([(*pair, weight) for pair, weight in pairs.items()], "a int, b int, weight long")
-    ranked = graphs.page_rank(table).sort("node").collect()
+    memberships = [(number, node) for number, group in enumerate(groups) for node in group]
+    ranked = graphs.page_rank(spark.createDataFrame(memberships, "group int, node int")).sort("node").collect()
     assert [row.score for row in ranked] == pytest.approx(exact, rel=0.001)
-    assert {row.node: row.degree for row in ranked} == Counter(node for pair in pairs for node in pair)
