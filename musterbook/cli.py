@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook import plans
 from musterbook.errors import MusterbookError
+from musterbook.plans.annual import run_year_from_files
 from musterbook.plans.engagements.from_csv import combine_csv_reports
-from musterbook.plans.uploads.ingest import ingest_drop_folders
+from musterbook.plans.uploads.ingest import final_from_sheets, ingest
 from musterbook.session import build_session
 from musterbook.sources.reports import Reports
+from musterbook.sources.rules import read_rule_sheet
 from musterbook.streaming import backfill
 from musterbook.streaming.attendance import EngagementFeed, WeeklyMatchRate
 from musterbook.streaming.petitions import PetitionSignatures
@@ -79,7 +81,15 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return ingest_drop_folders(spark, options.folders, options.rules, options.output)
+    return ingest(Reports.of_rules(read_rule_sheet(spark, options.rules)), options.folders, options.output)
+
+
+def _year(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return run_year_from_files(options.folders, read_rule_sheet(spark, options.rules), options.output)
+
+
+def _take_back(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return final_from_sheets(Reports.open(spark, options.data), options.folders, options.output)
 
 
 def _from_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -118,11 +128,16 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("job", choices=STREAMING_JOBS)
     watch.add_argument("--inbox", required=True, help="a folder laid out like --data, into which files arrive")
     watch.add_argument("--every", help='keep running at this interval, such as "10 minutes"')
-    ingest = command("ingest", _ingest, "turn folders of uploads into clean CSV files and report tables")
-    ingest.add_argument("folders", help="the folder that holds one drop folder per chapter")
-    ingest.add_argument("--rules", required=True, help="the CSV file of hand-kept rules")
+    for reads_uploads in (
+        command("ingest", _ingest, "turn nested folders of uploads into report tables"),
+        command("year", _year, "go from folders of uploads to all yearly outputs; rerun to resume"),
+    ):
+        reads_uploads.add_argument("folders", type=_folder, help="the folder that holds the chapters' drop folders")
+        reads_uploads.add_argument("--rules", required=True, help="the CSV file of hand-kept rules")
+    take_back = command("take-back", _take_back, "build the final table from the edited review sheets")
+    take_back.add_argument("folders", type=_folder, help="the folder that holds the edited sheets")
     from_csv = command("from-csv", _from_csv, "build the combined table from folders of clean CSV reports")
     from_csv.add_argument("folders", help="the folder that holds <report>/<file_id>.csv")
-    for reads_tables in (run, watch, from_csv):
+    for reads_tables in (run, watch, take_back, from_csv):
         reads_tables.add_argument("--data", required=True, help="the folder of report tables and rules")
     return parser

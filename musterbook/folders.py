@@ -1,6 +1,9 @@
 """Looking at folders through Hadoop's file systems, so that every path Spark can read works here too."""
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import quote
+
+from pyarrow.fs import FileSystem
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -56,17 +59,37 @@ class Folder:
         self._files.deleteOnExit(self._path)
 
 
-def stored_columns(scan: DataFrame) -> list[str] | None:
-    """The columns that a Parquet scan's files really hold, whatever schema was declared; None without files.
+class Generations:
+    """Numbered folders, of which the latest published one is current.
 
-    Like Spark's own inference this looks at one file, but it needs no job to do so.
+    For outputs whose file names come from the data. A rerun writes a new generation instead of deleting by those
+    names, and one that stops halfway is never published. Old generations are left to the retention policy.
     """
-    files = scan._jdf.inputFiles()
-    if not len(files):
-        return None
-    spark, file = scan.sparkSession, files[0]
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(file))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
-    partition_columns = [step.partition("=")[0] for step in file.split("/") if "=" in step]
-    return [schema.getFieldName(index) for index in range(schema.getFieldCount())] + partition_columns
+
+    _MARKER = "_PUBLISHED"
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._spark, self._path = spark, path
+
+    def new(self) -> str:
+        """Create the next generation's folder."""
+        path = f"{self._path}/{max(map(int, self._numbers()), default=0) + 1:06d}"
+        Folder(self._spark, path).create()
+        return path
+
+    def publish(self, path: str) -> None:
+        """Make a finished generation the current one."""
+        Folder(self._spark, path).mark(self._MARKER)
+
+    def current(self) -> str | None:
+        """The folder of the latest published generation, if there is one."""
+        paths = (f"{self._path}/{number}" for number in reversed(self._numbers()))
+        return next((path for path in paths if Folder(self._spark, path).has(self._MARKER)), None)
+
+    def _numbers(self) -> list[str]:
+        return [name for name in Folder(self._spark, self._path).names() if name.isdigit()]
+
+
+def open_in_task(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path for a ``Folder.uri``, for Python code that runs in a task and so has no JVM."""
+    return FileSystem.from_uri(quote(uri, safe="/:@").replace("s3a://", "s3://", 1))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.plans.uploads.conversion import UPLOAD_ORDER, named_uploads, staged_sheet_rows
-from musterbook.plans.uploads.headers import checked_headers, listed_report
+from musterbook.plans.uploads.conversion import UPLOAD_ORDER, named_uploads
+from musterbook.plans.uploads.headers import checked_headers, listed_report, staged_headers
 from musterbook.sources.reports import Reports
 from musterbook.sources.schemas import UPLOADED_REPORTS
 from musterbook.sources.uploads import FILE_ROW
@@ -17,7 +17,7 @@ def chapter_upload_status(spark: SparkSession, data_dir: str) -> DataFrame:
     ``is_outdated`` warns that a newer upload than ``file_id`` came in but could not be read.
     """
     uploads = named_uploads(Reports.open(spark, data_dir))
-    sheet_rows = staged_sheet_rows(uploads.where(listed_report().isin(*UPLOADED_REPORTS)))
+    sheet_rows = staged_headers(uploads.where(listed_report().isin(*UPLOADED_REPORTS)))
     verdicts = checked_headers(sheet_rows).select("file_id", "is_valid")
     files = sheet_rows.where(F.col("row_no") == FILE_ROW).join(verdicts, "file_id", "left")
     upload = F.struct(*UPLOAD_ORDER, "is_valid")

@@ -6,17 +6,16 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.folders import Folder
+from musterbook.folders import Folder, open_in_task
 
 _HARMLESS_CHARACTERS = "A-Za-z0-9 ._&()+-"
+_PIECES_PER_SLICE = 2048
 
 
 def safe_name(name: Column) -> Column:
@@ -33,12 +32,15 @@ def safe_name(name: Column) -> Column:
 def write_named_files(pieces: DataFrame, root: str) -> None:
     """Write one file per relative ``path`` below ``root`` from its ``content``.
 
-    If files come in several pieces, a column ``piece_no`` gives their order. Tasks stream each file out under
-    a hidden name and then move it into place, over any earlier file. So a reader never sees half a file, and
-    a task that runs twice does no harm.
+    If text files come in several pieces, a column ``piece_no`` gives their order. They are sorted and joined in
+    slices all over the cluster, and a file's one writer only appends these. It does so under a hidden name and then
+    moves the file into place, so a reader never sees half a file, and a task that runs twice does no harm.
     """
     if "piece_no" in pieces.columns:
-        pieces = pieces.repartition("path").sortWithinPartitions("path", "piece_no")
+        ordered = F.sort_array(F.collect_list(F.struct("piece_no", "content"))).getField("content")
+        by_slice = pieces.groupBy("path", F.floor(F.col("piece_no") / _PIECES_PER_SLICE).alias("slice"))
+        slices = by_slice.agg(F.array_join(ordered, "").alias("content"))
+        pieces = slices.repartition("path").sortWithinPartitions("path", "slice")
     contents = pieces.select("path", F.col("content").cast("binary"))
     folder = Folder(pieces.sparkSession, root)
     folder.create()
@@ -47,7 +49,7 @@ def write_named_files(pieces: DataFrame, root: str) -> None:
 
 
 def _write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
-    files, base = FileSystem.from_uri(quote(root, safe="/:@").replace("s3a://", "s3://", 1))
+    files, base = open_in_task(root)
     for path, runs in groupby(_runs(batches), key=itemgetter(0)):
         target = posixpath.join(base, path)
         unfinished = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.part")

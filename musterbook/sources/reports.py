@@ -5,11 +5,10 @@ from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from musterbook.folders import stored_columns
-from musterbook.operators.columns import require_columns
 from musterbook.settings import Settings
+from musterbook.sources.parquet_columns import read_checked
 from musterbook.sources.rules import Rules
-from musterbook.sources.schemas import TABLES, schema_of
+from musterbook.sources.schemas import schema_of
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,11 +17,8 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table under its declared schema. A missing column is an error, not a column of nulls."""
-    table = spark.read.schema(schema_of(name)).parquet(table_path(data_dir, name))
-    if (present := stored_columns(table)) is not None:
-        require_columns(present, TABLES[name], f"table {name}")
-    return table
+    """Read a table under its declared schema. A column that any file lacks is an error, not a column of nulls."""
+    return read_checked(spark, table_path(data_dir, name), schema_of(name), f"table {name}")
 
 
 class Reports:
@@ -45,6 +41,12 @@ class Reports:
         load = partial(read_table, spark, data_dir)
         return cls(spark, load, Rules(load("manual_rules")), Settings.from_session(spark))
 
+    @classmethod
+    def of_rules(cls, rules: DataFrame) -> "Reports":
+        """Nothing but the rules and the session's settings, for jobs that start from uploaded files."""
+        spark = rules.sparkSession
+        return cls(spark, {"manual_rules": rules}.__getitem__, Rules(rules), Settings.from_session(spark))
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._load(name)
 

@@ -70,7 +70,31 @@ REPORT_COLUMNS = {
     for report, columns in FILE_COLUMNS.items()
 }
 
-# The reports that chapters upload to their drop folders.
+# The forms that make up table form_responses: for each of its columns that a form fills, the form's own header.
+FORM_COLUMNS = {
+    "grant": {
+        "submitted": "timestamp",
+        "person_name": "name",
+        "member_type": "org_membership",
+        "activity_date": "date",
+        "detail": "grant_purpose",
+    },
+    "oped": {
+        "person_name": "name",
+        "member_type": "membership",
+        "activity_date": "lte_date_submission",
+        "detail": "type",
+    },
+    "direct_grant": {"person_name": "name", "detail": "project_title"},
+}
+
+# The headers that each kind of uploaded file must have.
+UPLOAD_COLUMNS = {
+    **{report: columns for report, columns in REPORT_COLUMNS.items() if report != "form_responses"},
+    **{form: tuple(headers.values()) for form, headers in FORM_COLUMNS.items()},
+}
+
+# The reports that chapters upload all year round, under agreed names.
 UPLOADED_REPORTS = (
     "roster_current",
     "campaign_contacts",
@@ -85,16 +109,18 @@ UPLOADED_REPORTS = (
 PREAMBLE_ROWS = {"roster_current": 9, "press_placements": 2, "petitions": 11}
 
 _ROW_ORIGIN = {"file_id": "bigint", "row_no": "bigint", "exported_at": "timestamp_ntz"}
+_UPLOADS = {
+    "file_id": "bigint",
+    "folder": "string",
+    "file_name": "string",
+    "modified_at": "timestamp_ntz",
+    "file_bytes": "binary",
+}
 
 TABLES = {
     **{name: _ROW_ORIGIN | dict.fromkeys(columns, "string") for name, columns in REPORT_COLUMNS.items()},
-    "raw_exports": {
-        "file_id": "bigint",
-        "folder": "string",
-        "file_name": "string",
-        "modified_at": "timestamp_ntz",
-        "file_bytes": "binary",
-    },
+    "raw_exports": _UPLOADS,
+    "year_uploads": _UPLOADS,
     "manual_rules": {
         "rule_id": "bigint",
         "kind": "string",

@@ -4,14 +4,17 @@ Spark has no reader for workbooks, and none for CSV files held in a column. So t
 into rows, and everything after that is done with DataFrames.
 """
 
+import csv
+import io
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import ArrayType, LongType, StringType, StructType
 
 from musterbook.errors import UnreadableFile
@@ -23,24 +26,16 @@ FILE_ROW = 0
 
 _ROWS_PER_BATCH = 10_000
 _CELLS = pa.list_(pa.string())
-_FIELD = re.compile(r'(?:"((?:[^"]++|"")*+)"|(?!"))((?:[^,\r\n]++|\r(?!\n))*+)(,|\r?\n|\Z)')
-
-
-def read_drop_folders(spark: SparkSession, root: str) -> DataFrame:
-    """All files below ``root`` in the shape of table ``raw_exports``. Spark passes over empty files."""
-    files = spark.read.load(root, format="binaryFile", recursiveFileLookup=True)
-    steps = F.split("path", "/")
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.element_at(steps, -2).alias("folder"),
-        F.element_at(steps, -1).alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
-        F.col("content").alias("file_bytes"),
-    )
+_LONE_RETURN = re.compile(r"\r(?!\n)")
+
+# Surrogates, which decoded UTF-8 never holds: a stand-in for a carriage return, and a mark for the end of a file.
+_RETURN, _END = "\udc0d", "\udc00"
 
 
 def decode_uploads(uploads: DataFrame, is_workbook: Column) -> DataFrame:
-    """Replace ``file_bytes`` by one row per sheet row or record: ``row_no`` from 1, and its ``cells``.
+    """Replace ``file_bytes`` by one row per filled sheet row or record: ``row_no`` from 1, and its ``cells``.
+
+    ``gap`` counts the empty sheet rows just above.
 
     Each file also gets a row with ``row_no`` ``FILE_ROW``. It holds either the file's ``cell_count`` of
     non-empty cells or, as the only row of a file that cannot be read in full, the ``problem``.
@@ -48,6 +43,7 @@ def decode_uploads(uploads: DataFrame, is_workbook: Column) -> DataFrame:
     schema = (
         StructType([field for field in uploads.schema if field.name != "file_bytes"])
         .add("row_no", LongType())
+        .add("gap", LongType())
         .add("cells", ArrayType(StringType()))
         .add("cell_count", LongType())
         .add("problem", StringType())
@@ -56,24 +52,24 @@ def decode_uploads(uploads: DataFrame, is_workbook: Column) -> DataFrame:
 
 
 def csv_rows(content: bytes) -> Iterator[list[str | None]]:
-    """Yield the records of a UTF-8 CSV file, which may differ in length. ``NA`` is None."""
+    """Yield the records of a UTF-8 CSV file, which may differ in length. ``NA`` is None.
+
+    The compiled reader would end a record at a lone carriage return, and forgive an open quote. So it is not shown
+    the first, and the second gives itself away by swallowing a mark at the end.
+    """
     try:
         text = content.decode("utf-8-sig")
     except UnicodeDecodeError as error:
         raise UnreadableFile(f"not UTF-8 at byte {error.start}") from error
-    position, record = 0, []
-    while position < len(text) or record:
-        field = _FIELD.match(text, position)
-        if field is None:
-            raise UnreadableFile(f"the quote at character {position} is never closed")
-        position = field.end()
-        quoted, plain, separator = field.groups()
-        cell = plain if quoted is None else quoted.replace('""', '"') + plain
-        record.append(None if cell == MISSING else cell)
-        if separator != ",":
-            if record != [""] or quoted is not None:
-                yield record
-            record = []
+    text, returns = _LONE_RETURN.subn(_RETURN, text)
+    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 2))
+    for record in filter(None, csv.reader(io.StringIO(f"{text}\n{_END}", newline="\n"))):
+        if record == [_END]:
+            return
+        if returns or MISSING in record:
+            record = [None if cell == MISSING else cell.replace(_RETURN, "\r") for cell in record]
+        yield record
+    raise UnreadableFile("a quote is never closed")
 
 
 def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,26 +92,30 @@ def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _file_batches(rows: Iterator[list[str | None]]) -> list[pa.RecordBatch]:
     """A file's rows are held back, in compact form, until its last one has been read without fault."""
-    batches, row_count, cell_count, has_fields = [], 0, 0, False
+    filled = filter(itemgetter(1), enumerate(rows, 1))
+    batches, last_row, cell_count = [], 0, 0
     try:
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            batches.append(_batch(row_count + 1, chunk))
-            row_count += len(chunk)
-            cell_count += sum(1 for row in chunk for cell in row if cell)
-            has_fields = has_fields or any(chunk)
+        while chunk := list(islice(filled, _ROWS_PER_BATCH)):
+            numbers, cells = zip(*chunk)
+            batches.append(_batch(numbers, np.diff(numbers, prepend=last_row) - 1, cells))
+            cell_count += pc.sum(pc.not_equal(batches[-1]["cells"].flatten(), ""), min_count=0).as_py()
+            last_row = numbers[-1]
     except UnreadableFile as error:
-        return [_batch(FILE_ROW, [None], problem=str(error))]
-    if not has_fields:
-        return [_batch(FILE_ROW, [None], problem="the file is empty")]
-    return [_batch(FILE_ROW, [None], cell_count=cell_count), *batches]
+        return [_batch([FILE_ROW], [0], [None], problem=str(error))]
+    if not batches:
+        return [_batch([FILE_ROW], [0], [None], problem="the file is empty")]
+    return [_batch([FILE_ROW], [0], [None], cell_count=cell_count), *batches]
 
 
-def _batch(first_row: int, rows: list, cell_count: int | None = None, problem: str | None = None) -> pa.RecordBatch:
+def _batch(
+    numbers: Sequence, gaps: Sequence, rows: Sequence, cell_count: int | None = None, problem: str | None = None
+) -> pa.RecordBatch:
     return pa.record_batch(
         {
-            "row_no": np.arange(first_row, first_row + len(rows), dtype=np.int64),
+            "row_no": pa.array(numbers, pa.int64()),
+            "gap": pa.array(gaps, pa.int64()),
             "cells": pa.array(rows, _CELLS),
-            "cell_count": pa.array([cell_count] * len(rows), pa.int64()),
-            "problem": pa.array([problem] * len(rows), pa.string()),
+            "cell_count": pa.repeat(pa.scalar(cell_count, pa.int64()), len(rows)),
+            "problem": pa.repeat(pa.scalar(problem, pa.string()), len(rows)),
         }
     )

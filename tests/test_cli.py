@@ -29,7 +29,6 @@ def test_ingest_turns_drop_folders_into_a_data_folder(spark, tmp_path):
         "full_name,Anna,Ana,\r\nfull_name,Anna,Bo,\r\n,,,\r\nextra_member,Ana,,Run\r\n"
     )
     main(["ingest", f"{tmp_path}/drop", "--rules", f"{tmp_path}/rules.csv", "--output", f"{tmp_path}/out"])
-    assert (tmp_path / "out/clean/north side/gatherings.csv").read_text() == '"Event Name","Contact"\n"Supper","anna"\n'
     final = engagement_final_unreviewed(spark, f"{tmp_path}/out/tables")
     assert bag(final.select("full_name", "member_group", "engagement_desc")) == bag([("Ana", "Run", "Supper")])
     prior = spark.read.parquet(f"{tmp_path}/out/tables/roster_prior.parquet")

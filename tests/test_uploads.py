@@ -3,6 +3,7 @@ from datetime import date
 
 import pytest
 
+from musterbook.folders import Generations
 from musterbook.plans.uploads import completeness, conversion, headers, layout, loading
 from musterbook.sources.reports import read_table
 from musterbook.sources.schemas import PREAMBLE_ROWS, UPLOADED_REPORTS
@@ -71,20 +72,21 @@ def test_conversion_keeps_the_latest_readable_upload(spark, uploads, make_data,
             (12, "outreach.csv", "converted", 8),
         ]
     )
-    clean_files = spark.read.parquet(f"{tmp_path}/clean_files").collect()
-    listed = {row.file_id: tmp_path / "clean" / row.path for row in clean_files}
-    assert set(listed.values()) == set(tmp_path.glob("clean/*/*"))
-    assert listed[1] == tmp_path / "clean/north/petitions.csv"
+    first, second = tmp_path / "files/000001", tmp_path / "files/000002"
+    listed = {row.file_id: first / "clean" / row.path for row in spark.read.parquet(f"{first}/clean_files").collect()}
+    assert set(listed.values()) == set(first.glob("clean/*/*"))
+    assert listed[1] == first / "clean/north/petitions.csv"
     with listed[1].open(newline="") as file:
         assert list(csv.reader(file)) == [[cell or "NA" for cell in row] or ["NA"] for row in PETITION]
-    problems = dict(spark.read.parquet(f"{tmp_path}/unreadable_files").select("file_id", "problem").collect())
+    problems = dict(spark.read.parquet(f"{first}/unreadable_files").select("file_id", "problem").collect())
     assert problems.keys() == {3, 9, 10, 11} and "UTF-8" in problems[10]
 
     later_uploads = make_data(raw_exports=[upload(1, "petitions.csv", "new")])
     rerun = conversion.convert_raw_exports(spark, later_uploads, str(tmp_path))
     assert bag(rerun) == bag([(1, "north", "petitions.csv", "converted", 1)])
-    assert listed[1].read_text() == '"new"\n'
-    assert spark.read.parquet(f"{tmp_path}/clean_files").count() == 1
+    assert Generations(spark, f"{tmp_path}/files").current() == str(second)
+    published = {str(file.relative_to(second)): file.read_text() for file in second.rglob("*.csv")}
+    assert published == {"raw/north/1-petitions.csv": "new", "clean/north/petitions.csv": '"new"\n'}
 
 
 def test_headers_are_found_below_the_preamble_and_made_unique(spark, uploads):
@@ -179,9 +181,29 @@ def test_each_chapter_is_told_what_it_still_owes(spark, make_data):
 def test_layouts_of_unlisted_files(spark, uploads):
     found = {row.file_id: tuple(row)[1:-1] for row in layout.detect_report_layout(spark, uploads).collect()}
     assert len(found) == len(UPLOADS)
-    assert found[8] == (None, "petitions", 1, 1.0, 2, None, 8, 9)
-    assert found[12] == (None, "campaign_contacts", 2, 1.0, 2, 4, None, 4)
-    assert found[2] == ("petitions", *[None] * 7)
+    assert found[8] == (None, "petitions", 1, 1.0, 2, None, None, 8, 9)
+    assert found[12] == (None, "campaign_contacts", 2, 1.0, 2, 4, None, None, 4)
+    assert found[2] == ("petitions", *[None] * 8)
+
+
+def test_blocks_and_trailers_are_found_only_where_a_report_has_them(spark, make_data):
+    outreach = "First Name,Last Name,Social Campaign\nAna,Vrend,Stories\nTotal,Vrend,Coast\n"
+    prior = "Member ID,First Name,Last Name,Member Type,Member Group,Facebook,Instagram,Twitter\n"
+    files = [
+        outreach + ",,stories \nBo Snorb,,\n,Stories,\n,OP-EDS,\nCy Olk,,\n",
+        outreach + ",,\nBo Snorb,,\nDee Munt,,\n,,\n,,\nCy Olk,,\n",
+        prior + "M1,Ana,Vrend,Athlete,Ski,,,\n,1.0,,,,,,\n",
+        "Contact,Event Name (old)\nTotal,Total\n",
+        "Name,Size,Date\nAna,M,1/2/2025\n",
+    ]
+    data_dir = make_data(raw_exports=[upload(number, "export.csv", text) for number, text in enumerate(files)])
+    assert [row[2:-1] for row in sorted(layout.detect_report_layout(spark, data_dir).collect())] == [
+        ("campaign_contacts", 1, 1.0, 3, 4, 7, None, 8),
+        ("campaign_contacts", 1, 1.0, 3, 5, 9, None, 9),
+        ("roster_prior", 1, 1.0, 1, None, None, 3, 3),
+        ("gatherings", 1, 0.5, 1, None, None, None, 2),
+        (None,) * 8,
+    ]
 
 
 def test_detected_layouts_agree_with_the_names_that_detection_never_saw(spark, medium_data):

@@ -92,7 +92,7 @@ def test_cells(spark, medium_data, files, tmp_path, ending, job):
 def test_conversion(spark, medium_data, files, tmp_path):
     expected = [(file.id, file.folder, file.target, file.outcome, len(filled(file.cells)) or None) for file in files]
     assert bag(conversion.convert_raw_exports(spark, medium_data, str(tmp_path))) == bag(expected)
-    written = {path.parts[-2:]: filled(dict(csv_cells(path.read_bytes()))) for path in tmp_path.glob("clean/*/*")}
+    written = {path.parts[-2:]: filled(dict(csv_cells(path.read_bytes()))) for path in tmp_path.rglob("clean/*/*")}
     assert written == {(file.folder, file.target): filled(file.cells) for file in files if file.outcome == "converted"}
 
 
