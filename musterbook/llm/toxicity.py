@@ -22,6 +22,12 @@ from musterbook.llm.common.frames import id_and_text, small_table
 NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
 
+# Every text is averaged as if it had this many more neutral words, so that one stray n-gram cannot condemn a short one.
+NEUTRAL_WORDS = 50
+
+# The log-likelihood ratio that the luckiest of thousands of meaningless n-grams reaches.
+_EVIDENCE_BY_CHANCE = 8
+
 _SCORING_BYTES = 2_000_000
 _TRAINING_BYTES = 250_000
 
@@ -70,7 +76,7 @@ class ToxicityModel(NamedTuple):
             of_word = np.zeros(len(words.vocabulary))
             for word, bucket in _subwords(words.vocabulary):
                 of_word += np.bincount(word, pull[bucket], len(of_word))
-            lengths = np.maximum(np.bincount(words.text, minlength=batch.num_rows), 1)
+            lengths = np.bincount(words.text, minlength=batch.num_rows) + NEUTRAL_WORDS
             margins.append(np.bincount(words.text, of_word[words.code], batch.num_rows) / lengths)
         return _toxic_probability(np.concatenate(margins) + self.bias[1] - self.bias[0])
 
@@ -123,8 +129,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) ->
 def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
     """Minimize the cross-entropy of the softmax, moving vectors, weights and bias together with Adam.
 
-    A vector moves in proportion to the evidence for its n-gram. Otherwise the many n-grams that are in a few toxic
-    texts by chance would explain the sample as well as the telling ones.
+    A vector hardly moves unless the evidence for its n-gram exceeds chance. Otherwise the many n-grams that happen
+    to be in a few toxic texts would explain the sample as well as the telling ones.
     """
     random = np.random.default_rng(training.seed)
     weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
@@ -138,7 +144,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     subword = row[bucket].astype(np.intp)
 
     vectors, bias = np.zeros((len(buckets), training.dimensions)), np.log([1 - toxic.mean(), toxic.mean()])
-    pace = (evidence / evidence.max(initial=1e-9))[:, None]
+    pace = 1 / (1 + np.exp(min(_EVIDENCE_BY_CHANCE, evidence.max(initial=0)) - evidence[:, None]))
     optimizers = _Adam(vectors, pace), _Adam(weights), _Adam(bias)
     towards_toxic = np.array([-1.0, 1.0])
     for step in range(training.steps):
@@ -199,7 +205,7 @@ def _bags(texts: pa.Array) -> Iterator[_Bags]:
         cells = np.concatenate([words.text[word] << BUCKET_BITS | bucket for word, bucket in subwords])
         cells, counts = np.unique(cells, return_counts=True)
         text, bucket = np.divmod(cells, 2**BUCKET_BITS)
-        yield _Bags(first + text, bucket, counts / np.bincount(words.text)[text])
+        yield _Bags(first + text, bucket, counts / (np.bincount(words.text)[text] + NEUTRAL_WORDS))
         first += batch.num_rows
 
 
