@@ -122,7 +122,8 @@ def _record_id(page_id: Column, url: Column) -> Column:
 
 def _page_headers(captured_at: str) -> Column:
     original, is_revisit = F.col("original"), F.col("original").isNotNull()
-    http = header_block("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")})
+    content = {"Content-Type": "text/html; charset=utf-8", "Content-Length": F.col("size")}
+    http = header_block("HTTP/1.1 200 OK", content)
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": _record_id(F.col("page_id"), F.col("url")),

@@ -44,7 +44,7 @@ class Quantized(NamedTuple):
 def embedding_components(
     vectors: DataFrame, threshold: float = 0.98, group: str | None = "label", tile_size: int = 2048
 ) -> DataFrame:
-    """One row per row of ``vec_id`` and ``embedding``: its ``n_links``, its ``component_id`` and whether it is ``kept``.
+    """One row per row of ``vec_id`` and ``embedding``: its ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Rows are linked if their ``group`` is equal (all rows, without one), their vectors are equally long and their
     cosine is at least ``threshold``. A component is named after its least id, which is the one kept. A null group

@@ -48,7 +48,7 @@ class Recipe:
 
 
 class Mix(NamedTuple):
-    """The ``documents`` with their use, and one row per source in ``quotas``: ``source_size``, ``target``, ``routed``."""
+    """The ``documents`` with their use, and each source's ``quotas``: ``source_size``, ``target``, ``routed``."""
 
     documents: DataFrame
     quotas: DataFrame

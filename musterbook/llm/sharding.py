@@ -7,7 +7,7 @@ are worked out on narrow keys, and the texts cross one shuffle to meet their pla
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.common.frames import content_hash, stage_step, unwrap, wrap
@@ -29,9 +29,9 @@ def interleave_into_shards(rows: DataFrame, shards: int, source: str = "source",
     wrapped = wrap(rows, key=F.struct("doc_id", F.col(source).alias("source"), content_hash(rows).alias("content")))
     kinds = stage_step(wrapped.groupBy("key").count(), "shard-keys")
 
-    copies = kinds.select("key", F.explode(F.sequence(F.lit(1), "count")).alias("copy"))
+    copies = kinds.selectExpr("key", "struct(key.source) AS stratum", "explode(sequence(1, count)) AS copy")
     draw = F.xxhash64(F.lit(seed), F.coalesce(F.col("key.doc_id").cast("bigint"), "key.content"), "copy")
-    shuffled = copies.withColumns({"stratum": F.struct("key.source"), "draw": draw, "slice": slice_of_draw(draw, slices)})
+    shuffled = copies.withColumns({"draw": draw, "slice": slice_of_draw(draw, slices)})
     fraction = ((F.col("before") + 0.5) / F.col("total")).alias("fraction")
     ranked = _ranked(shuffled, ["stratum"], ["draw", "key", "copy"]).select("key", "copy", "draw", fraction)
     ranked = stage_step(ranked, "shard-ranks")

@@ -62,7 +62,8 @@ def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     A task holds one file as stored and unpacks it bit by bit. A damaged or cut-off file is an error that names it.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    return files.select("path", "content").mapInArrow(_parse, "file string, record_no bigint, headers binary, payload binary")
+    stored = files.select("path", "content")
+    return stored.mapInArrow(_parse, "file string, record_no bigint, headers binary, payload binary")
 
 
 def split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:

@@ -55,7 +55,8 @@ def test_copies_and_edited_copies_are_found_and_nothing_else(spark, block_bytes)
     benchmark = table(spark, [(10, question), (20, essay)], ITEMS)
     flagged = flag_contaminated(table(spark, texts.items()), benchmark, LeakSearch(block_bytes=block_bytes))
     rows = {row.doc_id: row for row in flagged.collect()}
-    assert {doc_id: row.item_id for doc_id, row in rows.items() if row.contaminated} == {1: 10, 2: 10, 3: 10, 4: 10, 5: 20}
+    leaks = {doc_id: row.item_id for doc_id, row in rows.items() if row.contaminated}
+    assert leaks == {1: 10, 2: 10, 3: 10, 4: 10, 5: 20}
     assert rows[1][-3:] == rows[2][-3:] == (1.0, 50, 90)
     assert all(rows[doc_id].similarity == brute_score(words, texts[doc_id].split()) / 80 for doc_id in (3, 4))
     assert len(rows) == len(texts)

@@ -19,7 +19,8 @@ def brute_force(rows):
         vector = np.array(vector or [], np.float32).astype(float)
         if label is not None and np.isfinite(vector).all() and vector.any():
             units[vec_id] = (label, len(vector)), vector / np.linalg.norm(vector)
-    links = [(a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0] and units[a][1] @ units[b][1] >= 0.98]
+    comparable = [(a, b) for a, b in combinations(units, 2) if units[a][0] == units[b][0]]
+    links = [(a, b) for a, b in comparable if units[a][1] @ units[b][1] >= 0.98]
     degree, least = Counter(end for link in links for end in link), least_reachable([row[0] for row in rows], links)
     return [(vec_id, degree[vec_id], root, vec_id == root) for vec_id, root in least.items()]
 
@@ -33,7 +34,8 @@ def test_the_job_matches_brute_force(spark, small_data):
 def test_a_cloud_around_the_threshold_and_odd_vectors_match_brute_force(spark, tile_size):
     random = np.random.default_rng(1)
     cloud = (random.normal(size=16) + random.normal(0, 0.2, (300, 16))).tolist()
-    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")], [1.0, 1.0], [3e38, 3e38], [1.0]]
+    odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
+    odd += [[1.0, 1.0], [3e38, 3e38], [1.0]]
     labelled = [(vector, 1) for vector in [*cloud, *cloud[:5] * 3, *odd, *odd]]
     labelled += [(cloud[0], 2), (cloud[0], None), (cloud[0], None)]
     rows = [(vec_id, *row) for vec_id, row in enumerate(labelled)]

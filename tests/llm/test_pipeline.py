@@ -1,6 +1,6 @@
-import inspect
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from inspect import getmembers, isfunction, signature
 
 import pyarrow.parquet as pq
 import pytest
@@ -55,8 +55,8 @@ def test_a_run_fills_all_shards(spark, small_data):
 
 
 def test_empty_tables_give_empty_results(spark, empty_corpus):
-    functions = [function for _, function in inspect.getmembers(jobs, inspect.isfunction)]
-    runs = [run for run in functions if set(inspect.signature(run).parameters) - {"output_dir"} == {"spark", "data_dir"}]
+    functions = [function for _, function in getmembers(jobs, isfunction)]
+    runs = [run for run in functions if {*signature(run).parameters} - {"output_dir"} == {"spark", "data_dir"}]
     with ThreadPoolExecutor(4) as pool:
         counts = pool.map(lambda run: run(spark.newSession(), empty_corpus).count(), [corpus_pipeline.run, *runs])
     assert list(counts) == [0] * 11

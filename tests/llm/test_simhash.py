@@ -7,7 +7,13 @@ import xxhash
 from pyspark.sql import functions as F
 
 from musterbook.llm.jobs import simhash_near_dedup
-from musterbook.llm.simhash import close_fingerprints, drop_near_duplicates, grid_axes, segment_counts, simhash_components
+from musterbook.llm.simhash import (
+    close_fingerprints,
+    drop_near_duplicates,
+    grid_axes,
+    segment_counts,
+    simhash_components,
+)
 from tests.llm.support import edited, least_reachable, prose, stored_rows, table, words_of
 from tests.support import bag
 
@@ -29,7 +35,8 @@ def signed(bits):
 
 
 def test_the_job_matches_brute_force(spark, small_data):
-    prints = {doc_id: brute_fingerprint(text) for doc_id, text in stored_rows(small_data, "documents", "doc_id", "text")}
+    rows = stored_rows(small_data, "documents", "doc_id", "text")
+    prints = {doc_id: brute_fingerprint(text) for doc_id, text in rows}
     least = brute_components(prints)
     assert len(set(least.values())) < len(prints)
     expected = [(doc_id, f"{bits:016x}", least[doc_id]) for doc_id, bits in prints.items()]

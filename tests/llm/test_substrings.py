@@ -57,7 +57,8 @@ def test_odd_texts_rows_and_a_passage_that_many_share(spark, monkeypatch):
     rows = list(enumerate(texts))
     cleaned = brute_force(rows, 20)
     expected = [cleaned[doc_id][:4] for doc_id in [*cleaned, 3, 20]] + [(None, exact, 20, 0)]
-    docs = table(spark, [*rows, rows[3], rows[20], (None, exact)]).withColumns(dict.fromkeys(["at", "quotes"], F.lit(1)))
+    docs = table(spark, [*rows, rows[3], rows[20], (None, exact)])
+    docs = docs.withColumns(dict.fromkeys(["at", "quotes"], F.lit(1)))
     assert bag(remove_repeated_passages(docs).drop("removed")) == bag(expected)
 
 
