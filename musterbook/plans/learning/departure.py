@@ -43,7 +43,8 @@ def ranking_quality(risks: DataFrame) -> DataFrame:
     histogram = risks.groupBy("risk").agg(
         F.count_if("departed").cast("double").alias("left"), F.count_if(~F.col("departed")).alias("stayed")
     )
-    histogram = sliced_window(slice_by_range(histogram, [], ["risk"]), [], ["risk"], so_far=running_sum(F.col("stayed")))
+    sliced = slice_by_range(histogram, [], ["risk"])
+    histogram = sliced_window(sliced, [], ["risk"], so_far=running_sum(F.col("stayed")))
     stayers_below = F.col("so_far") - F.col("stayed") / 2
     people = F.col("left") + F.col("stayed")
     return histogram.withColumn("wins", F.col("left") * stayers_below).agg(

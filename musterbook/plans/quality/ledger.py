@@ -67,11 +67,11 @@ def _reasons_for_nothing(reports: Reports, petitions: DataFrame) -> DataFrame:
     """Every source row, with the ``reason`` that holds if it yields no engagement."""
     incomplete = F.lit("incomplete")
     is_structure = ~is_above_total() | (F.col("signer") == SUBTOTAL)
-    in_petition = F.when(is_signature(), "merged").when(F.isnull("total_row"), "no_total").when(is_structure, "structure")
+    unsigned = F.when(F.isnull("total_row"), "no_total").when(is_structure, "structure")
     reasons = {
         "gatherings": incomplete,
         "newsletters": F.lit("excluded"),
-        "petitions": in_petition,
+        "petitions": F.when(is_signature(), "merged").otherwise(unsigned),
         "press_placements": incomplete,
         "form_responses": F.when(is_tracked_oped(), "merged").when(F.isnotnull("person_name"), "excluded"),
         "campaign_contacts": incomplete,

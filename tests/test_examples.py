@@ -50,18 +50,20 @@ def test_press_pairs_the_log_with_the_tracker(run):
         ("Ana Vrend", "Late 2025", "podcast", "Upcoming"),
         ("Bo Vrend", None, "article", "Upcoming"),
     )
-    opeds = [("ana vrend", "Athlete", "2025-07-16")] * 2 + [("Cy Olk", "Athlete", "TBD"), ("Bo Vrend", "Science", "1/1/25")]
-    forms = export(FORMS, *(("oped", None, *row) for row in opeds))
+    opeds = [("ana vrend", "Athlete", "2025-07-16")] * 2
+    opeds += [("Cy Olk", "Athlete", "TBD"), ("Bo Vrend", "Science", "1/1/25")]
+    tables = {"press_placements": log, "form_responses": export(FORMS, *(("oped", None, *row) for row in opeds))}
     columns = "member_id engagement_desc engagement_date status quarter_label"
-    assert run("press_engagements", columns, press_placements=log, form_responses=forms) == bag(
+    assert run("press_engagements", columns, **tables) == bag(
         [
             *((member, "op-ed", day(7, 16), "Confirmed", "Q3") for member in ("A", "A", "B", NOBODY)),
             *((member, "op-ed", None, None, None) for member in ("C1", "C2")),
             ("A", "podcast", day(12, 1), "Upcoming", "Q4"),
         ]
     )
-    reconciled = run("oped_reconciliation", "full_name known_to engagement_rows", press_placements=log, form_responses=forms)
-    assert reconciled == bag([("Ana Vrend", "both", 2), ("Bo Vrend", "log", 1), ("Ivy", "log", 1), ("Cy Olk", "tracker", 1)])
+    assert run("oped_reconciliation", "full_name known_to engagement_rows", **tables) == bag(
+        [("Ana Vrend", "both", 2), ("Bo Vrend", "log", 1), ("Ivy", "log", 1), ("Cy Olk", "tracker", 1)]
+    )
 
 
 def test_three_kinds_of_grant(run):
@@ -132,7 +134,8 @@ def test_the_edited_list_is_linked_by_name_and_not_by_its_stale_ids(run):
     relinked = run("edited_relink", "member_id first_name engagement_date", edited_engagements=edited)
     assert relinked == bag([("A", "Ana", "0-03-19"), ("C1", "Cy", None), ("C2", "Cy", None)])
     assert run("stale_id_crosswalk", "stale_id member_id verdict is_best", edited_engagements=edited) == bag(
-        [("B", "A", "changed", True), ("B", NOBODY, "lost", False), ("C2", "C1", "changed", True), ("C2", "C2", "same", False)]
+        [("B", "A", "changed", True), ("B", NOBODY, "lost", False)]
+        + [("C2", "C1", "changed", True), ("C2", "C2", "same", False)]
     )
 
 
@@ -170,22 +173,24 @@ def test_the_ledger_traces_the_other_sources(run):
         "press_placements": export(PRESS, ("Ivy", "1/2/25", "op-ed"), ("Ivy",)),
         "form_responses": export(FORMS, *forms, ("grant",), ("grant", "Bo Vrend, Ivy", "Ana Vrend")),
     }
+    opeds = [("merged", 0, 0), ("merged", 0, 0), ("used", 1, 0), ("excluded", 0, 0)]
     by_table = {
         "gatherings": [("used", 2, 2), ("incomplete", 0, 0)],
         "newsletters": [("used", 2, 1), ("excluded", 0, 0)],
         "press_placements": [("used", 2, 0), ("incomplete", 0, 0)],
-        "form_responses": [("merged", 0, 0)] * 2 + [("used", 1, 0), ("excluded", 0, 0), ("incomplete", 0, 0), ("used", 3, 2)],
+        "form_responses": [*opeds, ("incomplete", 0, 0), ("used", 3, 2)],
     }
     expected = [(table, 1, row_no, *row) for table, rows in by_table.items() for row_no, row in enumerate(rows, 1)]
     assert run("source_row_ledger", "*", **tables) == bag(expected)
 
 
 def test_namesakes_are_told_apart_by_their_company(run):
-    lists = [("Cy Olk, Cy Olk", None, "Alone"), ("Cy Olk, Ana Vrend", None, "Ski"), ("Cy Olk, Bo Vrend", None, "Friend")]
-    met = export(EDITED, ("C1", "Cy", "newsletters", "Camp"), ("B", "Bo", "appreciation_event", "Camp"), ("A", "", "pr", "Camp"))
+    lists = [("Cy Olk, Cy Olk", None, "Alone"), ("Cy Olk, Ana Vrend", None, "Ski"), ("Cy Olk, Bo Vrend", None, "Met")]
+    met = export(EDITED, ("C1", "Cy", "newsletters", "Camp"), ("B", "Bo", "appreciation_event", "Camp"))
+    met += export(EDITED, ("A", "Ana", "pr", "Camp"), file_id=2)
     columns = "engagement_desc mentions member_id met same_state same_group tied"
     assert run("namesake_assignment", columns, newsletters=export(TRACKER, *lists), edited_engagements=met) == bag(
-        [("Alone", 2, "C1", 0, 0, 0, True), ("Ski", 1, "C2", 0, 0, 1, False), ("Friend", 1, "C1", 1, 0, 0, False)]
+        [("Alone", 2, "C1", 0, 0, 0, True), ("Ski", 1, "C2", 0, 0, 1, False), ("Met", 1, "C1", 1, 0, 0, False)]
     )
 
 
@@ -220,8 +225,8 @@ def test_there_is_an_overall_row_even_without_signatures(run):
 
 
 def test_roster_reports(run):
-    people = ["Ana Vrend", ("Cy Olk", "Ski"), ("ana vrend", "Run"), "Dee New", "???", "TK Soon", ("Ed", "Science"), ("Flo", "NA")]
-    current = roster_export(*people)
+    people = ["Ana Vrend", ("Cy Olk", "Ski"), ("ana vrend", "Run"), "Dee New"]
+    current = roster_export(*people, "???", "TK Soon", ("Ed", "Science"), ("Flo", "NA"))
     reasons = ["no_name", "placeholder", "not_an_athlete", "no_group", *["trailer"] * 5]
     assert run("roster_exclusions", "row_no reason", roster_current=current) == bag(enumerate(reasons, 5))
     repeated = run("roster_repeated_rows", "row_no occurrence first_row_no differs_in", roster_current=current)
@@ -259,6 +264,7 @@ def test_reports_on_dates(run):
     edited = export("engagement_date", *zip(texts))
     proposals = run("date_repair_proposals", "*", edited_engagements=edited)
     assert proposals == bag([("0-03-19", 1, day(3, 19)), ("2003-04-25", 2, day(3, 4)), ("soon", 1, None)])
-    tracker = export("start_end_date", *zip([None, " ", "2/30/2025", "1/2/2026", "July 16"]), exported_at=datetime(2025, 8, 1))
+    typed = [None, " ", "2/30/2025", "1/2/2026", "July 16"]
+    tracker = export("start_end_date", *zip(typed), exported_at=datetime(2025, 8, 1))
     quality = run("date_quality_report", "*", newsletters=tracker)
     assert quality == bag([("newsletters", 1, 5, 2, 1, 1, 1, day(7, 16), date(2026, 1, 2))])

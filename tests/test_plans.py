@@ -62,7 +62,7 @@ def test_a_name_with_a_third_of_the_rows_is_spread_without_any_skew_setting(spar
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     name = "CASE id % 3 WHEN 0 THEN 'Anonymous' WHEN 1 THEN 'Name ' || id END AS full_name"
-    roster = session.range(100).selectExpr("if(id = 0, 'Anonymous', 'Name ' || id) AS full_name", "string(id) AS member_id")
+    roster = session.range(2).selectExpr(name, "string(id) AS member_id")
     linked = link(session.range(0, 30_000, 1, 2).selectExpr(name, "id"), roster)
     tasks = linked.groupBy("full_name", F.spark_partition_id().alias("task")).count().where("count > 1").collect()
     hot = [row["count"] for row in tasks if row.full_name == "Anonymous"]
