@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # The odd number nearest to 2^64 divided by the golden ratio, the usual multiplier for hashing.
-GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+GOLDEN = 0x9E3779B97F4A7C15
 
 _BYTES_PER_ROW = 64
 
@@ -44,8 +44,8 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def opens_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
-    opens = np.ones(len(values), bool)
-    opens[1:] = values[1:] != values[:-1]
+    opens = np.empty(len(values), bool)
+    opens[:1], opens[1:] = True, values[1:] != values[:-1]
     return opens
 
 
@@ -59,18 +59,19 @@ def has_equal(values: np.ndarray) -> np.ndarray:
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one mapping of 64-bit numbers under which every bit depends on all others."""
+    """A one-to-one mapping of unsigned 32-bit or 64-bit numbers under which every bit depends on all others."""
+    bits = 8 * values.itemsize
     for _ in range(2):
-        values = values ^ (values >> np.uint64(32))
-        values *= GOLDEN
-    return values ^ (values >> np.uint64(29))
+        values = values ^ (values >> bits // 2)
+        values *= GOLDEN >> 64 - bits
+    return values ^ (values >> bits // 2 - 3)
 
 
-def window_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
-    """A 64-bit hash of the ``width`` symbols from each position on; beyond the end they count as zero."""
-    hashes = symbols.astype(np.uint64)
+def window_hashes(symbols: np.ndarray, width: int, bits: int = 64) -> np.ndarray:
+    """A hash of the ``width`` symbols from each position on; beyond the end they count as zero."""
+    hashes = symbols.astype(f"uint{bits}")
     for step in range(1, width):
-        hashes *= GOLDEN
+        hashes *= GOLDEN >> 64 - bits
         hashes[:-step] += symbols[step:]
     return scramble(hashes)
 
