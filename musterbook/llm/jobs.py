@@ -117,3 +117,17 @@ def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     with freeing_shuffles(spark):
         write_warc_files(archive.records(), f"{folder}/warc")
     return describe_pages(read_warc_files(spark, f"{folder}/warc"))
+
+
+JOBS = (
+    toxicity_scores,
+    stratified_shards,
+    fuzzy_line_dedup,
+    simhash_near_dedup,
+    substring_dedup,
+    embedding_near_dedup,
+    source_mix,
+    token_length_histogram,
+    benchmark_contamination,
+    warc_archive,
+)

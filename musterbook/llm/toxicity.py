@@ -6,6 +6,7 @@ and so most of its vector, with the word it stands for. Vectors and softmax are
 bounded sample; scoring reads every word of every text and shuffles nothing.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -17,7 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.common.arrays import by_size, code_points, offsets_of, plain_words, ranges, window_hashes
-from musterbook.llm.common.frames import id_and_text, small_table
+from musterbook.llm.common.frames import id_and_text, small_table, stage_step
+from musterbook.operators.columns import stack
+from musterbook.workspace import release
 
 NGRAM_LENGTHS = range(3, 7)
 BUCKET_BITS = 22
@@ -95,21 +98,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     Null ids, texts and labels teach nothing. Repeated rows count once, and toxic wins where labels disagree. Unless
     both classes occur there is nothing to learn, and the model gives every text a score near 0.
     """
-    docs = id_and_text(docs).dropna()
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    sized = docs.select("doc_id", F.octet_length("text").alias("size")).join(verdicts, "doc_id")
-    chosen = {}
-    for label in (0, 1):
-        fitting = sized.where((F.col("toxic") == label) & (F.col("size") <= training.sample_bytes))
-        drawn = fitting.orderBy(F.xxhash64("doc_id", F.lit(training.seed)), "doc_id").limit(training.sample_rows)
-        drawn = drawn.toArrow()
-        within = np.cumsum(drawn["size"].to_numpy()) <= training.sample_bytes
-        chosen |= dict.fromkeys(drawn["doc_id"].filter(within).to_pylist(), label)
-    ids = small_table(docs.sparkSession, list(chosen.items()), "doc_id bigint, toxic int")
-    sample = docs.join(F.broadcast(ids), "doc_id", "left_semi").toArrow()
-    sample = sample.group_by("doc_id").aggregate([("text", "min")]).sort_by("doc_id")
-    toxic = np.array([chosen[doc_id] for doc_id in sample["doc_id"].to_pylist()], bool)
-    return fit(sample["text_min"].combine_chunks(), toxic, training)
+    sample = _labelled_sample(id_and_text(docs), labels, training)
+    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -173,6 +163,25 @@ class _Adam:
         self.values -= rate * self.pace * mean / (np.sqrt(square) + 1e-12)
 
 
+def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
+    """Ids are drawn before any text is read, so the corpus's texts are scanned once and only the drawn ones move."""
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    present = verdicts.join(docs, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
+    classes = [F.col("toxic") == label for label in (0, 1)]
+    ids = stack(*(present.where(own).orderBy("draw").limit(training.sample_rows) for own in classes))
+    drawn = docs.dropna().join(F.broadcast(ids), "doc_id").where(F.octet_length("text") <= training.sample_bytes)
+    drawn = stage_step(drawn.groupBy("doc_id", "toxic", "draw").agg(F.min("text").alias("text")), "sample")
+    fitting, taken = [], Counter()
+    for _, doc_id, toxic, size in sorted(drawn.select("draw", "doc_id", "toxic", F.octet_length("text")).collect()):
+        taken[toxic] += size
+        if taken[toxic] <= training.sample_bytes:
+            fitting.append((doc_id,))
+    chosen = F.broadcast(small_table(docs.sparkSession, fitting, "doc_id bigint"))
+    sample = drawn.join(chosen, "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    release(drawn)
+    return sample
+
+
 def _score_column(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:

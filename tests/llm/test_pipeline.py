@@ -1,6 +1,5 @@
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
-from inspect import getmembers, isfunction, signature
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from musterbook.llm import jobs
+from musterbook.llm.__main__ import main
 from musterbook.workspace import stage
 from tests.llm.support import prose, table
 from tests.llm.test_toxicity import insulting
@@ -55,8 +55,11 @@ def test_a_run_fills_all_shards(spark, small_data):
 
 
 def test_empty_tables_give_empty_results(spark, empty_corpus):
-    functions = [function for _, function in getmembers(jobs, isfunction)]
-    runs = [run for run in functions if {*signature(run).parameters} - {"output_dir"} == {"spark", "data_dir"}]
     with ThreadPoolExecutor(4) as pool:
-        counts = pool.map(lambda run: run(spark.newSession(), empty_corpus).count(), [corpus_pipeline.run, *runs])
+        counts = pool.map(lambda run: run(spark.newSession(), empty_corpus).count(), [corpus_pipeline.run, *jobs.JOBS])
     assert list(counts) == [0] * 11
+
+
+def test_a_job_runs_from_the_command_line(spark, small_data, tmp_path):
+    main(["source_mix", small_data, f"{tmp_path}/mix"])
+    assert spark.read.parquet(f"{tmp_path}/mix").count() == jobs.read_table(spark, small_data, "documents").count()
