@@ -4,6 +4,8 @@ Each stage takes all that the one before it kept. Its result is written as Parqu
 again, so a lost executor costs part of one stage and never the stages before it.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,9 +13,10 @@ from musterbook.llm import jobs
 from musterbook.llm.common.frames import stage_step, unwrap, wrap
 from musterbook.llm.decontamination import drop_contaminated
 from musterbook.llm.mixing import mix_sources, repeat_documents
-from musterbook.llm.sharding import interleave_into_shards
+from musterbook.llm.sharding import interleave_into_shards, write_shards
 from musterbook.llm.simhash import drop_near_duplicates
 from musterbook.llm.toxicity import drop_toxic
+from musterbook.session import build_session
 from musterbook.workspace import release
 
 
@@ -60,3 +63,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         release(docs)
         docs = kept
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="the folder that holds the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder, which gets one folder per shard")
+    options = parser.parse_args()
+    write_shards(run(build_session(), options.data), options.output)
