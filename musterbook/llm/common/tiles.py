@@ -13,22 +13,31 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.common.arrays import opens_run
 from musterbook.llm.common.union_find import Links
-from musterbook.operators.partitions import shuffle_partitions
+from musterbook.operators.joins import whole_row
+from musterbook.workspace import stage_and_measure
 
-_ROWS_PER_LANE = 16
+LARGEST_BROADCAST_BYTES = 4_000_000
 
+_LANES = 64
 
-def describe_crowds(rows: DataFrame, group: Sequence[str], member: str, capacity: int, **facts: Column) -> DataFrame:
-    """Add aggregates of their group to the rows of groups with over ``capacity`` members; others get nulls.
 
-    Such groups are few, so their facts are copied into many lanes, over which the join spreads their rows.
-    """
-    lanes = max(1, min(shuffle_partitions(rows), capacity // _ROWS_PER_LANE))
+def crowds(rows: DataFrame, group: Sequence[str], capacity: int, **facts: Column) -> DataFrame:
+    """Some aggregates of each group that has over ``capacity`` members."""
     counted = rows.groupBy(*group).agg(F.count("*").alias("_size"), *(fact.alias(name) for name, fact in facts.items()))
-    crowds = counted.where(F.col("_size") > capacity).drop("_size")
-    copies = crowds.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-    laned = rows.withColumn("_lane", F.pmod(F.hash(member), F.lit(lanes)))
-    return laned.join(copies, [*group, "_lane"], "left").drop("_lane")
+    return counted.where(F.col("_size") > capacity).drop("_size")
+
+
+def with_crowd_facts(rows: DataFrame, facts: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Add the one row of ``facts`` about a crowded group to each of its members; other rows get nulls.
+
+    Such groups are few. Their facts are measured, and either broadcast or copied into lanes that spread the join.
+    """
+    facts, measured = stage_and_measure(facts, "crowds", size=F.sum(F.octet_length(F.to_json(whole_row(facts)))))
+    if (measured["size"] or 0) <= LARGEST_BROADCAST_BYTES:
+        return rows.join(F.broadcast(facts), list(group), "left")
+    copies = facts.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    laned = rows.withColumn("_lane", F.pmod(F.hash(member), F.lit(_LANES)))
+    return laned.join(copies.hint("merge"), [*group, "_lane"], "left").drop("_lane")
 
 
 def deal_into_tiles(
@@ -42,7 +51,8 @@ def deal_into_tiles(
     """
     acquainted = F.lit(False) if acquainted is None else acquainted
     counts = {"_open": F.ceil(F.count_if(~acquainted) / capacity), "_closed": F.ceil(F.count_if(acquainted) / capacity)}
-    sized = describe_crowds(rows, group, member, capacity, **counts).fillna({"_open": 1, "_closed": 0})
+    sized = with_crowd_facts(rows, crowds(rows, group, capacity, **counts), group, member)
+    sized = sized.fillna({"_open": 1, "_closed": 0})
     open_slices, closed_slices, draw = F.col("_open"), F.col("_closed"), F.xxhash64(member)
     in_closed = acquainted & (closed_slices > 0)
     own = F.when(in_closed, open_slices + F.pmod(draw, closed_slices)).otherwise(F.pmod(draw, open_slices))

@@ -57,8 +57,9 @@ def test_no_links_give_no_components(spark):
     assert components(table(spark, [], "one bigint, other bigint")).isEmpty()
 
 
-@pytest.mark.parametrize("acquainted_from", [1000, 40])
-def test_tiles_are_bounded_and_bring_all_strangers_together(spark, acquainted_from):
+@pytest.mark.parametrize(("acquainted_from", "broadcast_bytes"), [(1000, 0), (40, 10**6)])
+def test_tiles_are_bounded_and_bring_all_strangers_together(spark, monkeypatch, acquainted_from, broadcast_bytes):
+    monkeypatch.setattr("musterbook.llm.common.tiles.LARGEST_BROADCAST_BYTES", broadcast_bytes)
     rows = [("hot", member) for member in range(300)] + [("cold", member) for member in range(300, 305)]
     members = table(spark, rows, "name string, member int")
     tiles = defaultdict(list)
