@@ -24,7 +24,13 @@ Reducer = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def reduce_records(
-    rows: DataFrame, produce: Producer, reduce: Reducer, record: np.dtype, result: np.dtype, expected: int
+    rows: DataFrame,
+    produce: Producer,
+    reduce: Reducer,
+    record: np.dtype,
+    result: np.dtype,
+    expected: int,
+    finish: Reducer | None = None,
 ) -> DataFrame:
     """Bring records with equal keys together, and return what ``reduce`` finds among them as bigint columns.
 
@@ -38,6 +44,7 @@ def reduce_records(
         record: The records' type, with an evenly spread unsigned 64-bit ``key``.
         result: The results' type, all integers.
         expected: About how many records there are; it sets the number of buckets.
+        finish: Runs on the buckets in place of ``reduce``.
     """
     buckets = max(shuffle_partitions(rows), math.ceil(expected / RECORDS_PER_BUCKET))
     key_bits = min(KEY_BITS, 63 - buckets.bit_length())
@@ -51,11 +58,13 @@ def reduce_records(
 
     def receive(packets: pa.Table) -> pa.Table:
         finished = packets["finished"].to_numpy()
-        found, _ = reduce(_unpack(packets["content"].filter(~finished), record))
+        found, _ = (finish or reduce)(_unpack(packets["content"].filter(~finished), record))
         results = np.concatenate([found, _unpack(packets["content"].filter(finished), result)])
         return pa.table({name: results[name].astype(np.int64) for name in result.names})
 
-    packets = rows.mapInArrow(send, "bucket bigint, finished boolean, content binary")
+    # Sorting makes a task that is run again cut the same chunks, whatever order its rows arrive in.
+    ordered = rows.sortWithinPartitions(*rows.columns)
+    packets = ordered.mapInArrow(send, "bucket bigint, finished boolean, content binary")
     return packets.groupBy("bucket").applyInArrow(receive, ", ".join(f"`{name}` bigint" for name in result.names))
 
 
