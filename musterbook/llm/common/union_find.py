@@ -34,10 +34,14 @@ def components(links: DataFrame) -> DataFrame:
     with freeing_shuffles(links.sparkSession):
         staged, counted = stage_and_measure(links.toDF("node", "parent"), "links", links=F.count("*"))
         owners = _Owners(max(shuffle_partitions(links), math.ceil(counted["links"] / LINKS_PER_OWNER)))
-        forest = staged.mapInArrow(owners.union_batches, _FOREST)
+
+        def union(forest: DataFrame) -> DataFrame:
+            return forest.groupBy("node_owner").applyInArrow(lambda own: owners.union(own), _FOREST)
+
+        # Raw links are dense. Merging them twice before the first find leaves a root about one link per owner.
+        forest = union(staged.mapInArrow(owners.union_batches, _FOREST))
         while True:
-            merged = forest.groupBy("node_owner").applyInArrow(lambda own: owners.union(own), _FOREST)
-            asked = merged.withColumn("owner", F.explode(F.array_distinct(F.array("node_owner", "parent_owner"))))
+            asked = union(forest).selectExpr("*", "explode(array_distinct(array(node_owner, parent_owner))) AS owner")
             shortened = asked.groupBy("owner").applyInArrow(lambda own: owners.find(own), _FOREST)
             forest, measured = stage_and_measure(shortened, "forest", moved=F.count_if("moved"))
             release(staged)
