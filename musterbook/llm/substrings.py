@@ -131,10 +131,20 @@ def _branchings(visits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _sources(visits: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """For visits in corpus order, the first one with the same edge; -1 if that is no earlier or there is no edge."""
-    _, first, edge = np.unique(edges, return_index=True, return_inverse=True)
-    place = np.cumsum(opens_run(visits["doc_id"]) | opens_run(visits["at"]))
-    return np.where((edges.astype(np.uint32) > 0) & (place[first[edge]] < place), first[edge], -1)
+    """For visits in corpus order, an earlier one with the same edge; -1 if there is none, or no edge.
+
+    That is the first one, unless the walk took the edge itself before. Then it is the last time, so that any number
+    of rounds through a loop are one path.
+    """
+    order = np.argsort(edges, kind="stable")
+    doc_id, at, opens = visits["doc_id"][order], visits["at"][order], opens_run(edges[order])
+    position = np.arange(len(order))
+    loops = ~opens & ~opens_run(doc_id) & opens_run(at)
+    earlier = np.where(loops, position - 1, np.maximum.accumulate(position * opens))
+    exists = (edges[order].astype(np.uint32) > 0) & ((doc_id[earlier] != doc_id) | (at[earlier] != at))
+    sources = np.full(len(order), -1)
+    sources[order[exists]] = order[earlier[exists]]
+    return sources
 
 
 def _quote_sources(docs: DataFrame, paths: DataFrame) -> DataFrame:

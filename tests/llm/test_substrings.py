@@ -68,6 +68,10 @@ def test_a_long_repeat_is_compacted_into_one_path(spark):
     assert compact_paths(find_junctions(docs, 20), 20).collect() == [(2, 3, 500, 1, 1)]
 
 
+def test_a_loop_is_compacted_into_one_path(spark):
+    assert compact_paths(find_junctions(table(spark, [(1, "la di " * 500)]), 20), 20).collect() == [(1, 2, 998, 1, 0)]
+
+
 def test_colliding_hashes_never_remove_a_word(spark, monkeypatch):
     monkeypatch.setattr(exchange, "KEY_BITS", 6)
     monkeypatch.setattr(substrings, "EDGE_BITS", 2)
