@@ -9,7 +9,7 @@ even a payload that a third of all records share.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.llm.common.frames import freeing_shuffles, stage_step
+from musterbook.llm.common.frames import frugal, stage_step
 from musterbook.llm.warc import header_block, warc_field
 from musterbook.operators.joins import salted_join
 from musterbook.workspace import release
@@ -71,7 +71,7 @@ class Archive:
         second_hash = F.xxhash64(F.length("payload"), "payload")
         only_payload = _checked(F.first("payload"), F.min(second_hash) == F.max(second_hash), "shares its digest")
         lanes = F.expr("bit_or(shiftleft(1L, lane))")
-        with freeing_shuffles(self._spark):
+        with frugal(self._spark):
             once = payloads.groupBy("address").agg(only_payload.alias("payload"), lanes.alias("lanes"))
             once.write.parquet(self._payloads, compression="zstd")
             headers.select("headers", "address", "lane").write.parquet(self._headers, compression="zstd")

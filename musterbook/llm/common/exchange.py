@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from musterbook.llm.common.arrays import opens_run
 from musterbook.operators.partitions import shuffle_partitions
 
-RECORDS_PER_BUCKET = 1_000_000
+RECORDS_PER_BUCKET = 500_000
 
 # Beside its bucket a key keeps this many bits, so chance meetings are equally rare at every corpus size.
 KEY_BITS = 40

@@ -12,7 +12,12 @@ from pyspark.sql.types import StructType
 from musterbook.operators.columns import quoted
 from musterbook.workspace import stage
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_FRUGAL_SETTINGS = {
+    # A query's shuffle files go when it ends, not at some garbage collection, so disk is needed for one step at a time.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch of texts is held several times over, outside the JVM's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def wrap(rows: DataFrame, **working: Column) -> DataFrame:
@@ -44,17 +49,19 @@ def id_and_text(docs: DataFrame) -> DataFrame:
 
 
 def stage_step(rows: DataFrame, label: str) -> DataFrame:
-    """``stage``, and free the step's shuffle files at once, so that a job needs disk for one step at a time."""
-    with freeing_shuffles(rows.sparkSession):
+    """``stage`` one step of a job, with little disk and memory."""
+    with frugal(rows.sparkSession):
         return stage(rows, label)
 
 
 @contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark removes a query's shuffle files when it ends instead of at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def frugal(spark: SparkSession) -> Iterator[None]:
+    """Queries that run within the block save disk and memory. The session's own settings return afterwards."""
+    before = {key: spark.conf.get(key) for key in _FRUGAL_SETTINGS}
+    for key, value in _FRUGAL_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for key, value in before.items() - _FRUGAL_SETTINGS.items():
+            spark.conf.set(key, value)

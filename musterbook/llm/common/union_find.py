@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.common.arrays import scramble
-from musterbook.llm.common.frames import freeing_shuffles
+from musterbook.llm.common.frames import frugal
 from musterbook.operators.partitions import shuffle_partitions
 from musterbook.workspace import release, stage_and_measure
 
@@ -31,7 +31,7 @@ def components(links: DataFrame) -> DataFrame:
 
     The least node itself gets no row. Even one long chain takes only about log n passes.
     """
-    with freeing_shuffles(links.sparkSession):
+    with frugal(links.sparkSession):
         staged, counted = stage_and_measure(links.toDF("node", "parent"), "links", links=F.count("*"))
         owners = _Owners(max(shuffle_partitions(links), math.ceil(counted["links"] / LINKS_PER_OWNER)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.archive import Archive, describe_pages
-from musterbook.llm.common.frames import freeing_shuffles, stage_step
+from musterbook.llm.common.frames import frugal, stage_step
 from musterbook.llm.decontamination import flag_contaminated
 from musterbook.llm.embeddings import embedding_components
 from musterbook.llm.lines import remove_similar_lines
@@ -114,7 +114,7 @@ def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     folder = output_folder(spark, output_dir, "warc_archive")
     archive = Archive(spark, f"{folder}/archive")
     archive.store_pages(read_table(spark, data_dir, "pages"), UNKNOWN_CAPTURE_TIME)
-    with freeing_shuffles(spark):
+    with frugal(spark):
         write_warc_files(archive.records(), f"{folder}/warc")
     return describe_pages(read_warc_files(spark, f"{folder}/warc"))
 
