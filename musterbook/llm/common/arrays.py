@@ -10,14 +10,15 @@ import pyarrow.compute as pc
 # The odd number nearest to 2^64 divided by the golden ratio, the usual multiplier for hashing.
 GOLDEN = 0x9E3779B97F4A7C15
 
-_BYTES_PER_ROW = 64
 
+def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int, per_row: int = 64) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of ``column``, each row counting ``per_row`` more.
 
-def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``size`` bytes of ``column``. A longer value stays whole."""
+    A longer value stays whole.
+    """
     held, room = [], size
     for batch in batches:
-        ends = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + _BYTES_PER_ROW)
+        ends = offsets_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + per_row)
         start = 0
         while start < batch.num_rows:
             stop = min(int(np.searchsorted(ends, ends[start] + room)), batch.num_rows)
@@ -49,12 +50,16 @@ def opens_run(values: np.ndarray) -> np.ndarray:
     return opens
 
 
-def has_equal(values: np.ndarray) -> np.ndarray:
-    """Whether each value occurs more than once."""
-    order = np.argsort(values)
-    follows = ~opens_run(values[order])
-    repeated = np.zeros(len(values), bool)
-    repeated[order[follows | np.roll(follows, -1)]] = True
+def may_repeat(hashes: np.ndarray) -> np.ndarray:
+    """True for every 64-bit hash that occurs more than once, and for the rare one whose low bits do.
+
+    The high bits make way for the position, as sorting numbers is several times faster than sorting positions.
+    """
+    position_bits = len(hashes).bit_length()
+    tagged = np.sort(hashes << position_bits | np.arange(len(hashes), dtype=np.uint64))
+    follows = ~opens_run(tagged >> position_bits)
+    repeated = np.zeros(len(hashes), bool)
+    repeated[tagged[follows | np.roll(follows, -1)] & 2**position_bits - 1] = True
     return repeated
 
 

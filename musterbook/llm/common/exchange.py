@@ -69,11 +69,17 @@ def reduce_records(
 
 
 def _packets(records: np.ndarray, bucket: np.ndarray, finished: bool) -> pa.RecordBatch:
-    """One row per bucket. The first bytes of all records come first, then the second, which compresses well."""
+    """One row per bucket. The first bytes of all records come first, then the second, which compresses well.
+
+    Later bytes that are zero in all records are left out, and a bit mask in front says which remain.
+    """
     order = np.argsort(bucket.astype(np.min_scalar_type(bucket.max(initial=0))), kind="stable")
     starts = np.flatnonzero(opens_run(bucket[order]))
-    octets = records.view(np.uint8).reshape(-1, records.itemsize)
-    contents = [octets.take(part, axis=0).T.tobytes() for part in np.split(order, starts)[1:]]
+    all_bits = np.array([tuple(np.bitwise_or.reduce(records[name]) for name in records.dtype.names)], records.dtype)
+    octets, used = records.view(np.uint8).reshape(-1, records.itemsize), all_bits.view(np.uint8) > 0
+    used[0] = True
+    mask = np.packbits(used).tobytes()
+    contents = [mask + octets.take(part, axis=0).T[used].tobytes() for part in np.split(order, starts)[1:]]
     return pa.record_batch(
         {
             "bucket": bucket[order[starts]].astype(np.int64),
@@ -84,5 +90,11 @@ def _packets(records: np.ndarray, bucket: np.ndarray, finished: bool) -> pa.Reco
 
 
 def _unpack(contents: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    planes = [np.frombuffer(content.as_buffer(), np.uint8).reshape(kind.itemsize, -1) for content in contents]
-    return np.frombuffer(b"".join(packet.T.tobytes() for packet in planes), kind)
+    parts, mask_size = [np.empty((0, kind.itemsize), np.uint8)], math.ceil(kind.itemsize / 8)
+    for content in contents:
+        packet = np.frombuffer(content.as_buffer(), np.uint8)
+        used = np.flatnonzero(np.unpackbits(packet[:mask_size]))
+        planes = packet[mask_size:].reshape(len(used), -1)
+        parts.append(np.zeros((planes.shape[1], kind.itemsize), np.uint8))
+        parts[-1].T[used] = planes
+    return np.concatenate(parts).view(kind).ravel()

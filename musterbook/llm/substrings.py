@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from xxhash import xxh3_64_intdigest
 
-from musterbook.llm.common.arrays import by_size, has_equal, offsets_of, opens_run, ranges, window_hashes
+from musterbook.llm.common.arrays import by_size, may_repeat, offsets_of, opens_run, ranges, window_hashes
 from musterbook.llm.common.exchange import reduce_records
 from musterbook.llm.common.frames import id_and_text, stage_step
 from musterbook.operators.joins import salted_join
@@ -115,9 +115,9 @@ def _visits(batches: Iterable[pa.RecordBatch], node_words: int, edge_bits: int)
 
 def _branchings(visits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The junctions among these visits, and the visits with only those edges left that have no source here."""
-    shared = has_equal(visits["key"])
-    met = visits[shared]
-    met = met[np.lexsort((met["at"], met["doc_id"]))]
+    shared = may_repeat(visits["key"])
+    met = visits.compress(shared)
+    met = met.take(np.lexsort((met["at"], met["doc_id"])))
     node = np.unique(met["key"], return_inverse=True)[1]
     entered_with, left_with = (_sources(met, node << 32 | met[edge]) for edge in ("entry", "exit"))
     found = []
@@ -127,7 +127,8 @@ def _branchings(visits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         fields = [own["doc_id"], own["at"], np.full(len(own), leaves), earlier["doc_id"], earlier["at"]]
         found.append(np.rec.fromarrays(fields, dtype=_JUNCTION))
     met["entry"][entered_with >= 0] = met["exit"][left_with >= 0] = 0
-    return np.concatenate(found), np.concatenate([visits[~shared], met[(met["entry"] | met["exit"]) > 0]])
+    passed_on = [visits.compress(~shared), met.compress((met["entry"] | met["exit"]) > 0)]
+    return np.concatenate(found), np.concatenate(passed_on)
 
 
 def _sources(visits: np.ndarray, edges: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.llm.common.arrays import by_size, has_equal, plain_words, scramble
+from musterbook.llm.common.arrays import by_size, may_repeat, plain_words, scramble
 from musterbook.llm.common.exchange import reduce_records
 from musterbook.llm.common.tiles import deal_into_tiles
 from musterbook.llm.common.union_find import components, spanning_links
@@ -29,8 +29,9 @@ def test_plain_words_ignore_case_and_punctuation():
 
 
 def test_repeated_values_are_marked():
-    assert has_equal(np.array([5, 1, 5, 2, 9, 9, 9])).tolist() == [True, False, True, False, True, True, True]
-    assert has_equal(np.array([])).tolist() == []
+    hashes = np.array([5, 1, 5, 2, 9, 9, 9], np.uint64)
+    assert may_repeat(hashes).tolist() == [True, False, True, False, True, True, True]
+    assert may_repeat(hashes[:0]).tolist() == []
 
 
 def test_spanning_links_lead_to_the_least_node():
