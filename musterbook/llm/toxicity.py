@@ -29,7 +29,10 @@ BUCKET_BITS = 22
 NEUTRAL_WORDS = 50
 
 # The log-likelihood ratio that the luckiest of thousands of meaningless n-grams reaches.
-_EVIDENCE_BY_CHANCE = 8
+_EVIDENCE_BY_CHANCE = 10
+
+# Repeating an n-gram adds evidence, but no single text may add more than this many uses.
+_USES_THAT_COUNT = 3
 
 _SCORING_BYTES = 2_000_000
 _TRAINING_BYTES = 250_000
@@ -42,7 +45,7 @@ class Training:
     Attributes:
         sample_rows: The most labelled documents of each class that are brought to one machine.
         sample_bytes: The most text of each class. Documents are taken whole, in seeded order, while they fit.
-        subwords: The most n-grams that get a vector: those whose presence says most about the label.
+        subwords: The most n-grams that get a vector: those most typical of toxic texts.
         dimensions: The length of a vector.
         steps: Passes of gradient descent over the sample.
         learning_rate: The size of the first steps; it falls to zero.
@@ -85,10 +88,11 @@ class ToxicityModel(NamedTuple):
 
 
 class _Bags(NamedTuple):
-    """A sparse matrix: how often, per word of a ``text``, the n-grams of a ``bucket`` occur in it."""
+    """A sparse matrix: how often the n-grams of a ``bucket`` occur in a ``text``, in all and per word."""
 
     text: np.ndarray
     bucket: np.ndarray
+    count: np.ndarray
     share: np.ndarray
 
 
@@ -130,7 +134,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) ->
     row = np.full(2**BUCKET_BITS, -1, np.int32)
     row[buckets] = np.arange(len(buckets))
     known = [[part[row[bags.bucket] >= 0] for part in bags] for bags in _bags(texts)]
-    text, bucket, share = map(np.concatenate, zip(*known))
+    text, bucket, _, share = map(np.concatenate, zip(*known))
     subword = row[bucket].astype(np.intp)
 
     vectors, bias = np.zeros((len(buckets), training.dimensions)), np.log([1 - toxic.mean(), toxic.mean()])
@@ -214,18 +218,20 @@ def _bags(texts: pa.Array) -> Iterator[_Bags]:
         cells = np.concatenate([words.text[word] << BUCKET_BITS | bucket for word, bucket in subwords])
         cells, counts = np.unique(cells, return_counts=True)
         text, bucket = np.divmod(cells, 2**BUCKET_BITS)
-        yield _Bags(first + text, bucket, counts / (np.bincount(words.text)[text] + NEUTRAL_WORDS))
+        yield _Bags(first + text, bucket, counts, counts / (np.bincount(words.text)[text] + NEUTRAL_WORDS))
         first += batch.num_rows
 
 
 def _telling_subwords(texts: pa.Array, toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets whose texts depart most from the classes' shares, with that evidence as a log-likelihood ratio."""
+    """The buckets that toxic texts use most beyond their share, with that evidence as a log-likelihood ratio."""
     seen = np.zeros((2, 2**BUCKET_BITS), np.int32)
     for bags in _bags(texts):
-        np.add.at(seen.ravel(), toxic[bags.text] * 2**BUCKET_BITS + bags.bucket, np.int32(1))
+        uses = np.minimum(bags.count, _USES_THAT_COUNT).astype(np.int32)
+        np.add.at(seen.ravel(), toxic[bags.text] * 2**BUCKET_BITS + bags.bucket, uses)
     buckets = np.flatnonzero(seen.any(axis=0))
     observed = seen[:, buckets] + 1e-9
     expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
     evidence = (observed * np.log(observed / expected)).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:most]
+    typical = np.flatnonzero(observed[1] > expected[1])
+    best = typical[np.argsort(-evidence[typical], kind="stable")[:most]]
     return buckets[best], evidence[best]
