@@ -35,6 +35,17 @@ def test_ingest_turns_drop_folders_into_a_data_folder(spark, tmp_path):
     assert bag(prior.select("member_id", "last_name")) == bag([("M1", None)])
 
 
+def test_a_year_runs_from_files_and_takes_an_edited_sheet_back(spark, tmp_path):
+    drop, out = tmp_path / "drop", f"{tmp_path}/out"
+    drop.mkdir()
+    (tmp_path / "rules.csv").write_text("kind,original,corrected\nextra_member,Ana,\n")
+    main(["year", str(drop), "--rules", f"{tmp_path}/rules.csv", "--output", out])
+    assert bag(spark.read.csv(f"{out}/engagement_final", header=True).select("is_engagement")) == bag([["false"]])
+    (drop / "sheet.csv").write_text(",".join(FILE_COLUMNS["edited_engagements"]) + "\n,,Ana,,,talk\n")
+    main(["take-back", str(drop), "--data", f"{out}/tables", "--output", f"{tmp_path}/back"])
+    assert bag(spark.read.parquet(f"{tmp_path}/back/final").select("engagement_type")) == bag([["talk"]])
+
+
 def test_from_csv_combines_files_and_explains_a_bad_header(spark, make_data, tmp_path):
     bodies = {"roster_current": "Ana,,,NA,Ski,,,,\n" * 6, "gatherings": "ana,Supper\nIvy,NA\n"}
     for report in COMBINED_INPUTS:

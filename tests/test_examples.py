@@ -1,5 +1,6 @@
 """Each job on a few made-up rows, with the result worked out by hand."""
 
+import hashlib
 from datetime import date, datetime
 
 import pytest
@@ -268,3 +269,69 @@ def test_reports_on_dates(run):
     tracker = export("start_end_date", *zip(typed), exported_at=datetime(2025, 8, 1))
     quality = run("date_quality_report", "*", newsletters=tracker)
     assert quality == bag([("newsletters", 1, 5, 2, 1, 1, 1, day(7, 16), date(2026, 1, 2))])
+
+
+def test_the_roster_takes_ids_from_last_year_and_attributes_from_the_first_row(run):
+    people = [("ana vrend", " Ski\t", "Deeper", "2/3/2016"), ("Ana Vrend", "Run"), ("Dee", "Run", None, "2/3/16")]
+    tables = {
+        "roster_current": roster_export(*people, columns="first_name member_group investment_level member_since"),
+        "manual_rules": rules(("handle_override", "Dee", "dee"), ("extra_member", "Ed", None, {"member_group": "Ski"})),
+    }
+    dee, ed = (f"x_{hashlib.sha256(name).hexdigest()[:16]}" for name in (b"Dee", b"Ed"))
+    assert run("roster_build", "member_id member_group investment_level member_since handle", **tables) == bag(
+        [("A", "Ski", "high", date(2016, 2, 3), "ana"), (dee, "Run", "low", None, "dee"), (ed, "Ski", *[None] * 3)]
+    )
+
+
+def test_shared_surnames_are_written_out(run):
+    cells = export("member_s", ("Al & Bo Vrend; ;Al Snorb & Cy Olk",), (None,))
+    names = enumerate(["Al Vrend", "Bo Vrend", "", "Al Snorb Olk", "Cy Olk"], 1)
+    assert run("split_press_names", "name_no raw_name", press_placements=cells) == bag([*names, (1, None)])
+
+
+def test_only_missing_values_are_patched(run):
+    edited = export("member_id full_name first_name", ("A", "anna", ""), ("Z", None), (None, "Bo Vrend"))
+    columns = "full_name first_name last_name member_group filled_count"
+    assert run("patch_member_attributes", columns, edited_engagements=edited) == bag(
+        [("anna", "", "Vrend", "Ski", 1), (None, None, None, None, 0), ("Bo Vrend", None, None, None, 0)]
+    )
+
+
+def test_profiles_and_groups(run):
+    accounts = [("ana", "Athlete", "10", "1%"), ("ana", "Athlete", "40", "25%")]
+    tables = {
+        "edited_engagements": export(EDITED, (None, "Ana Vrend", "grant_x"), (None, "Cy Olk", "grant_x")),
+        "social_accounts": export("username relationship_tags followers avg_eng_rate_of_all_posts", *accounts),
+    }
+    profiles = run("member_engagement_profile", "member_id engagements n_grant n_social type_count", **tables)
+    assert profiles == bag([("A", 3, 1, 2, 2), ("B", 0, 0, 0, 0), ("C1", 1, 1, 0, 1), ("C2", 1, 1, 0, 1)])
+    assert run("members_without_engagement", "member_id", **tables) == bag([["B"]])
+    assert run("social_reach_by_group", "*", **tables) == bag([("Ski", 1, 40.0, None, None, 0.25)])
+    assert run("relative_engagement", "member_group engagements relative_diff", **tables) == bag(
+        [("Ski", 1, -1 / 3), ("Run", 2, 1 / 3), ("Ski", 2, 1.0), ("Run", 0, -1.0)]
+    )
+
+
+def test_reach_counts_each_member_once(run):
+    people = [("Ana Vrend", "Ski", " vt"), ("Bo Vrend", "Ski", "VT"), ("Cy Olk", "Run", "")]
+    tables = {
+        "roster_current": roster_export(*people, columns="first_name member_group mailing_state"),
+        "campaign_contacts": export("first_name social_campaign", ("Ana Vrend, Ana Vrend, Cy Olk, Ivy", "Coast")),
+        "petitions": export("full_name campaign_name", ("Ana Vrend", "Coast"), ("Total",)),
+    }
+    reach = run("campaign_reach_by_state", "*", **tables)
+    assert reach == bag([("Coast", "VT", 1, 1, 1, 0.5), ("Coast", "unknown", 2, 0, 2, 1.0)])
+
+
+def test_reports_on_overlaps_strangers_and_edits(run):
+    camp = ("newsletters_engagement", "Camp", "2025-03-04")
+    tables = {
+        "newsletters": export(TRACKER, ("Ana Vrend, Ivy, Ivy", "3/4/25", "Camp", None, "Grants")),
+        "form_responses": export(FORMS, ("oped", None, "Ana Vrend", "Athlete", "2025-03-04")),
+        "edited_engagements": export(EDITED, *((None, name, *camp) for name in ("ana vrend", "Ivy", "Bo Vrend"))),
+    }
+    assert run("double_counted_engagements", "*", **tables) == bag([("A", day(3, 4), 0, 1, 1, False)])
+    assert run("unmatched_name_worklist", "*", **tables) == bag([("Ivy", 2, 1, day(3, 4), day(3, 4), False)])
+    assert run("edit_change_report", "full_name rows_before rows_after change_kind is_member", **tables) == bag(
+        [("Ivy", 2, 1, "recounted", False), ("Bo Vrend", 0, 1, "added", True), ("Ana Vrend", 1, 0, "removed", True)]
+    )
