@@ -1,5 +1,6 @@
 """Vectorized helpers for the work inside tasks."""
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -32,6 +33,13 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int, per_row:
         yield pa.concat_batches(held)
 
 
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task. A Python worker lives on, and would keep its peak while idle."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several runs starts when they are laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])

@@ -21,9 +21,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.common.arrays import Words, by_size, offsets_of, opens_run, plain_words, ranges, window_hashes
-from musterbook.llm.common.frames import id_and_text, stage_step, unwrap, wrap
+from musterbook.llm.common.arrays import (
+    Words,
+    by_size,
+    offsets_of,
+    opens_run,
+    plain_words,
+    ranges,
+    release_memory,
+    window_hashes,
+)
+from musterbook.llm.common.frames import frugal, id_and_text, stage_step, unwrap, wrap
 from musterbook.operators.columns import stack
+from musterbook.workspace import release
 
 # Alignment scores for an equal word, a changed word and a word that is added or left out.
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -84,8 +94,11 @@ def align_passages(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = L
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
         seed_join = partial(_seed_join, items=_seeded(part, texts, search), seed_words=search.seed_words)
         passages = texts.mapInArrow(seed_join, f"{_PASSAGE_KEY}, offset bigint, passage array<int>, item array<int>")
+        # Staged, as two Python steps in one task would each need a worker.
+        passages = stage_step(passages, "passages")
         aligned = passages.mapInArrow(_align, f"{_PASSAGE_KEY}, words bigint, score bigint, start bigint, end bigint")
         found.append(stage_step(aligned, "alignments"))
+        release(passages)
     score, words = F.col("score"), F.col("words")
     verdicts = {"similarity": score / (MATCH * words), "leaked": score >= search.least_score(words)}
     return stack(*found).withColumns(verdicts).drop("words")
@@ -150,9 +163,11 @@ def _frequencies(vocabulary: pa.Array, docs: DataFrame) -> np.ndarray:
         for batch in by_size(batches, "text", _CHUNK_BYTES):
             counts += np.bincount(_in_vocabulary(batch["text"], vocabulary).code + 1, minlength=len(counts))
         yield pa.record_batch({"word": np.flatnonzero(counts), "uses": counts[counts > 0]})
+        release_memory()
 
     by_task = docs.select("text").mapInArrow(count, "word bigint, uses bigint")
-    totals = by_task.groupBy("word").agg(F.sum("uses").alias("uses")).toArrow()
+    with frugal(docs.sparkSession):
+        totals = by_task.groupBy("word").agg(F.sum("uses").alias("uses")).toArrow()
     uses = np.bincount(totals["word"].to_numpy(), totals["uses"].to_numpy(), len(vocabulary) + 1)
     return uses[1:] / max(uses.sum(), 1)
 
@@ -203,6 +218,7 @@ def _seed_join(batches: Iterable[pa.RecordBatch], items: _Block, seed_words: int
                         "item": _stretches(items.words.code, items.offsets[item[part]], items.offsets[item[part] + 1]),
                     }
                 )
+    release_memory()
 
 
 def _passages(text: np.ndarray, at: np.ndarray, seed: np.ndarray, texts: np.ndarray, items: _Block) -> tuple:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from musterbook.llm.common.arrays import release_memory
 from musterbook.llm.common.frames import content_hash, id_and_text, stage_step, unwrap, wrap
 from musterbook.llm.common.tiles import deal_into_tiles, link_within_tiles
 from musterbook.llm.common.union_find import Links, components, spanning_links
@@ -77,6 +78,7 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
         for texts in batches:
             prints = (_simhash(text.as_py() or b"", shingle_words) for text in texts.cast(pa.large_binary()))
             yield pa.array(prints, pa.int64())
+        release_memory()
 
     return simhash(text)
 

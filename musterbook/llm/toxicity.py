@@ -17,7 +17,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.common.arrays import by_size, code_points, offsets_of, plain_words, ranges, window_hashes
+from musterbook.llm.common.arrays import (
+    by_size,
+    code_points,
+    offsets_of,
+    plain_words,
+    ranges,
+    release_memory,
+    window_hashes,
+)
 from musterbook.llm.common.frames import id_and_text, small_table, stage_step
 from musterbook.operators.columns import stack
 from musterbook.workspace import release
@@ -188,8 +196,9 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
 
 def _score_column(model: ToxicityModel) -> Column:
     @F.arrow_udf("double")
-    def toxicity(texts: pa.Array) -> pa.Array:
-        return pa.array(model.scores(texts))
+    def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from (pa.array(model.scores(texts)) for texts in batches)
+        release_memory()
 
     return toxicity(F.col("text").cast("string"))
 
