@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm import jobs
-from musterbook.llm.common.frames import stage_step, unwrap, wrap
+from musterbook.llm.common.frames import stage_step, unwrap, use_small_batches, wrap
 from musterbook.llm.decontamination import drop_contaminated
 from musterbook.llm.mixing import mix_sources, repeat_documents
 from musterbook.llm.sharding import interleave_into_shards, write_shards
@@ -22,6 +22,7 @@ from musterbook.workspace import release
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the folder's labels rejects. Null texts are scored like empty ones."""
+    use_small_batches(spark)
     return drop_toxic(docs, jobs.toxicity_model(docs, sf_dir), jobs.TOXIC_FROM)
 
 
