@@ -1,6 +1,6 @@
 """Sizes of DataFrames, and partitioning for steps whose work is far greater than the size of their input suggests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -8,6 +8,13 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def bytes_setting(spark: SparkSession, key: str) -> int:
+    """A session setting that is a size, such as ``128m`` or ``-1``, in bytes."""
+    text = spark.conf.get(key).strip().lower()
+    number = text.rstrip("kmgtpb")
+    return int(number) * 1024 ** "bkmgtp".index(text.removeprefix(number)[:1])
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -22,6 +22,7 @@ class Settings:
         first_oped_row: From where an outreach sheet's stories may also be op-eds.
         roster_table: The table that ``roster_build`` wrote. If it is set, other jobs read the roster
             from there instead of building it again.
+        longest_record: If set, a CSV report with a record of several lines and more bytes than this is refused.
     """
 
     year: int = 2025
@@ -31,6 +32,7 @@ class Settings:
     first_story_row: int = 99
     first_oped_row: int = 120
     roster_table: str = ""
+    longest_record: int = 0
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> "Settings":

@@ -2,7 +2,7 @@
 
 The files lie at ``<root>/<report>/<file_id>.csv`` and hold the report's preamble, header and body. Spark's
 CSV reader cannot split a file whose fields hold line breaks. So all files are read as lines, which can be split
-anywhere, and the records are recovered from those.
+anywhere. A record of one line is parsed where it lies; only the lines of longer ones are brought together.
 """
 
 from functools import partial
@@ -11,111 +11,106 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.errors import SchemaError, UnreadableFile
-from musterbook.functions.text import snake_case
-from musterbook.operators.windows import SLICE, last_known, running_sum, sliced_window
+from musterbook.functions.text import computed_once, snake_case
+from musterbook.operators.columns import stack
 from musterbook.session import concurrently
+from musterbook.sources.csv_lines import opening_lines, placed_lines
 from musterbook.sources.csv_tables import MISSING
 from musterbook.sources.schemas import FILE_COLUMNS, PREAMBLE_ROWS, REPORT_COLUMNS
-from musterbook.workspace import release, stage, stage_and_measure
+from musterbook.workspace import release, stage
 
-# A record is put together in one task. A longer one is taken for the work of a stray quote, and refused.
-LONGEST_RECORD = 64 * 1024 * 1024
+_RECORD = ("file_name", "exported_at", "record_no")
 
-# A quote opens a field only at the field's start, and a doubled one does not close it.
 _OPEN_FIELD = '"(?:[^"]++|"")*+'
 _FIELD = f'(?:{_OPEN_FIELD}"|(?!"))[^,]*+'
-_ENDS_IN_OPEN_FIELD = rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z"
 
 
-def read_csv_reports(spark: SparkSession, root: str, *reports: str) -> dict[str, DataFrame]:
+def read_csv_reports(spark: SparkSession, root: str, *reports: str, longest_record: int = 0) -> dict[str, DataFrame]:
     """The named reports, each read from its own folder below ``root``."""
-    steps = [partial(read_csv_report, spark, f"{root}/{report}", report) for report in reports]
+    steps = [partial(read_csv_report, spark, f"{root}/{report}", report, longest_record) for report in reports]
     return dict(zip(reports, concurrently(spark, *steps)))
 
 
-def read_csv_report(spark: SparkSession, folder: str, report: str) -> DataFrame:
-    """One report's table. ``row_no`` is the position below the header, taken from the files themselves.
+def read_csv_report(spark: SparkSession, folder: str, report: str, longest_record: int = 0) -> DataFrame:
+    """One report's table, staged. ``row_no`` is the position below the header, taken from the files themselves.
 
-    Raises a ``SchemaError`` if a file's name is not a number or its header is not the report's.
+    Raises a ``SchemaError`` if a file's name is not a number or its header is not the report's. A first look at the
+    openings of the files settles that before anything is written, unless a preamble outlasts its file's first split.
     """
-    rows = read_csv_records(spark, folder).select(
-        "file_name",
-        F.substring_index("file_name", ".csv", 1).try_cast("bigint").alias("file_id"),
-        (F.col("record_no") - PREAMBLE_ROWS.get(report, 0) - 1).alias("row_no"),
-        "exported_at",
-        *(F.get("cells", FILE_COLUMNS[report].index(name)).alias(name) for name in REPORT_COLUMNS[report]),
-    )
-    return _checked(rows, report).where(F.col("row_no") > 0).drop("file_name")
-
-
-def read_csv_records(spark: SparkSession, folder: str) -> DataFrame:
+    are_all_checked = _check_headers(opening_lines(spark, folder, _header_record(report)), report)
+    lines = placed_lines(spark, folder)
+    if not are_all_checked:
+        _check_headers(lines.withColumn("file_goes_on", F.lit(False)), report)
+    body = _records(lines.where(F.col("record_no") > _header_record(report)), longest_record)
+    row_no = F.col("record_no") - _header_record(report)
+    rows = stage(body.select(_file_id(), row_no.alias("row_no"), "exported_at", *_columns(report)), report)
+    release(lines)
+    return rows
+
+
+def read_csv_records(spark: SparkSession, folder: str, longest_record: int = 0) -> DataFrame:
     """The ``cells`` of each ``record_no``, from 1, of each file. Empty lines are no records, and ``NA`` is null.
 
-    Raises ``UnreadableFile`` for a file that is not UTF-8 or in which a quote is never closed.
+    Raises ``UnreadableFile`` for a file that is not UTF-8 or in which a quote is never closed. Records may have any
+    length that fits into a task. Two stray quotes make one record of all that lies between them; to have that refused,
+    give the most bytes that a record of several lines may have as ``longest_record``.
     """
-    lines = _numbered_lines(spark, folder)
-    records = lines.groupBy("file_name", "exported_at", "record_no")
-    fault = (
-        F.when(~F.bool_and(F.is_valid_utf8("line")), "is not UTF-8")
-        .when(~F.bool_or("ends_record"), "has a quote that is never closed")
-        .when(F.sum(F.octet_length("line")) > LONGEST_RECORD, f"is longer than {LONGEST_RECORD} bytes")
-    )
-    if faulty := records.agg(fault.alias("fault")).dropna(subset="fault").first():
-        raise UnreadableFile(f"record {faulty.record_no} of {faulty.file_name} {faulty.fault}")
-    own_lines = F.sort_array(F.collect_list(F.struct("piece", "read_order", "line"))).getField("line")
-    text = F.concat(F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", ""), F.lit(","))
-    texts = F.transform(F.regexp_extract_all(text, F.lit(f"({_FIELD}),")), _unquoted)
-    return records.agg(F.transform(texts, lambda cell: F.when(cell != MISSING, cell)).alias("cells"))
-
-
-def _checked(rows: DataFrame, report: str) -> DataFrame:
-    """Stage the rows, and look at every file's header on the way."""
-    columns = REPORT_COLUMNS[report]
-    header = F.array_join(F.transform(F.array(*columns), snake_case), ",")
-    fits = F.when(F.col("row_no") == 0, (header == ",".join(columns)) & F.col("file_id").isNotNull())
-    staged, found = stage_and_measure(
-        rows.withColumn("fits", fits),
-        report,
-        files=F.count_if(F.col("row_no") == -PREAMBLE_ROWS.get(report, 0)),
-        fitting=F.count_if("fits"),
-        example=F.min(F.when(~F.col("fits"), F.col("file_name"))),
+    return _records(placed_lines(spark, folder).where("record_no IS NOT NULL"), longest_record)
+
+
+def _records(lines: DataFrame, longest_record: int) -> DataFrame:
+    is_whole = F.col("starts_record") & F.col("ends_record")
+    spanning = lines.where(~is_whole).groupBy(*_RECORD)
+    if longest_record:
+        sizes = spanning.agg((F.sum(F.octet_length("line") + 1) - 1).alias("size"))
+        if faulty := sizes.where(F.col("size") > longest_record).first():
+            raise UnreadableFile(f"record {faulty.record_no} of {faulty.file_name} is over {longest_record} bytes long")
+    texts = stack(lines.where(is_whole).select(*_RECORD, "line"), spanning.agg(_joined_lines().alias("line")))
+    return texts.select(*_RECORD, computed_once(_cells(F.col("line"))).alias("cells"))
+
+
+def _check_headers(lines: DataFrame, report: str) -> bool:
+    """Raise if the lines show a file to be no such report, and say whether they were enough to judge all files."""
+    record_no, header_record, columns = F.col("record_no"), _header_record(report), REPORT_COLUMNS[report]
+    files = lines.where(F.zeroifnull(record_no) <= header_record).groupBy("file_name").agg(
+        F.bool_or("file_goes_on").alias("goes_on"),
+        F.bool_and(record_no.isNull()).alias("is_empty"),
+        F.bool_or(record_no.eqNullSafe(header_record) & F.col("ends_record")).alias("has_header"),
+        _cells(_joined_lines(record_no == header_record)).alias("cells"),
     )
-    if found["fitting"] < found["files"]:
+    header = F.array_join(F.transform(F.array(*_columns(report)), snake_case), ",")
+    fits = F.when(F.col("has_header"), (header == ",".join(columns)) & _file_id().isNotNull())
+    fits = fits.when(~F.col("goes_on"), F.col("is_empty"))
+    unfit = F.when(~fits, F.col("file_name"))
+    count, example, undecided = files.agg(F.count(unfit), F.min(unfit), F.count_if(fits.isNull())).first()
+    if count:
         raise SchemaError(
-            f"{found['files'] - found['fitting']} file(s) of {report}, such as "
-            f"{found['example'] or 'one that ends early'}, lack a numeric name or the header {', '.join(columns)}"
+            f"{count} file(s) of {report}, such as {example}, lack a numeric name or the header {', '.join(columns)}"
         )
-    return staged.drop("fits")
+    return not undecided
 
 
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines that belong to records, with their ``record_no`` and whether each ``ends_record``.
+def _header_record(report: str) -> int:
+    return PREAMBLE_ROWS.get(report, 0) + 1
 
-    A line either ends inside or outside quotes however it started, or keeps the state it started in, or swaps it. So
-    the state after a line follows from the last line of the first kind, and the number of swaps since.
-    """
-    line = F.col("value")
-    read = spark.read.text(folder, lineSep="\n").select(
-        "_metadata.file_name",
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("exported_at"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("read_order"),
-        line.alias("line"),
-        line.rlike(_ENDS_IN_OPEN_FIELD).alias("opens"),
-        F.concat(F.lit('"'), line).rlike(_ENDS_IN_OPEN_FIELD).alias("stays_open"),
-    )
-    read = stage(read, "lines")
-    down_the_file = partial(sliced_window, keys=["file_name"], order=["read_order"])
-    lines = read.withColumn(SLICE, F.col("piece"))
-    lines = down_the_file(lines, swaps=running_sum(F.expr("int(opens AND NOT stays_open)")))
-    lines = down_the_file(lines, settled=last_known(F.expr("if(opens = stays_open, int(opens) + swaps, NULL)")))
-    lines = lines.withColumn("ends_record", F.expr("(zeroifnull(settled) + swaps) % 2 = 0"))
-    ends_record = F.col("ends_record")
-    filled = stage(lines.where(~(ends_record & F.col("line").isin("", "\r"))), "record-lines")
-    counted = down_the_file(filled, ended=running_sum(ends_record.cast("int")))
-    numbered = stage(counted.withColumn("record_no", F.col("ended") + (~ends_record).cast("int")), "numbered-lines")
-    release(read, filled)
-    return numbered
+
+def _file_id() -> Column:
+    return F.substring_index("file_name", ".csv", 1).try_cast("bigint").alias("file_id")
+
+
+def _columns(report: str) -> list[Column]:
+    return [F.get("cells", FILE_COLUMNS[report].index(name)).alias(name) for name in REPORT_COLUMNS[report]]
+
+
+def _joined_lines(wanted: Column | bool = True) -> Column:
+    own_lines = F.collect_list(F.when(F.lit(wanted), F.struct("order", "line")))
+    return F.array_join(F.sort_array(own_lines).getField("line"), "\n")
+
+
+def _cells(record: Column) -> Column:
+    text = F.concat(F.regexp_replace(record, r"\r\z", ""), F.lit(","))
+    texts = F.transform(F.regexp_extract_all(text, F.lit(f"({_FIELD}),")), _unquoted)
+    return F.transform(texts, lambda cell: F.when(cell != MISSING, cell))
 
 
 def _unquoted(field: Column) -> Column:

@@ -19,19 +19,19 @@ from musterbook.folders import Folder
 
 logger = logging.getLogger(__name__)
 
-_staged_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_staged_paths: WeakKeyDictionary[DataFrame, list[str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``, else one on the session's default file system.
+    """The folder named by ``spark.checkpoint.dir``, else one in the session's warehouse.
 
-    A cluster whose default file system is each machine's own disk has no such folder, and is refused.
+    A cluster whose warehouse lies on each machine's own disk has no such folder, and is refused.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    fallback = Folder(spark, f"/tmp/musterbook-{context.sparkUser()}/{context.applicationId}").uri
+    fallback = Folder(spark, f"{spark.conf.get('spark.sql.warehouse.dir')}/musterbook/{context.applicationId}").uri
     if fallback.startswith("file:") and context.master.partition("[")[0] != "local":
         raise SettingError("set spark.checkpoint.dir to a folder that all executors can reach")
     return fallback
@@ -69,14 +69,20 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     rows.write.parquet(path)
     Folder(spark, path).remove_at_exit()
     staged = spark.read.schema(rows.schema).parquet(path)
-    _staged_paths[staged] = path
+    _staged_paths[staged] = [path]
     return staged
 
 
+def view_of(rows: DataFrame, *tables: DataFrame) -> DataFrame:
+    """Hand staged tables over to the ``rows`` that are read from them, so that releasing these releases those."""
+    _staged_paths[rows] = [path for table in tables for path in _staged_paths.pop(table, [])]
+    return rows
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of tables that ``stage`` returned, once nothing will read them. Others are left alone."""
     for table in tables:
-        if path := _staged_paths.pop(table, None):
+        for path in _staged_paths.pop(table, []):
             parent, _, name = path.rpartition("/")
             Folder(table.sparkSession, parent).remove(name)
 

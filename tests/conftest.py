@@ -1,9 +1,10 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
 
-from musterbook.session import build_session
+from musterbook.session import SESSION_DEFAULTS, build_session
 from tests.messy_data import messy_tables
 from tests.support import TEST_CONF, write_data
 
@@ -15,6 +16,26 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def unaided(spark):
+    """A session that does nothing about skew and plans as for large tables: no broadcasts, no merged partitions."""
+    session = spark.newSession()
+    for setting in SESSION_DEFAULTS:
+        if setting.startswith("spark.sql.adaptive."):
+            session.conf.unset(setting)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    return session
+
+
+@pytest.fixture
+def through_spark(spark, tmp_path):
+    """Turns a path below ``tmp_path`` into one on a mounted file system that only the JVM knows."""
+    mount = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{mount}.link./mounted", tmp_path.as_uri())
+    return lambda path: f"viewfs://{mount}/mounted/{Path(path).relative_to(tmp_path)}"
+
+
 @pytest.fixture(scope="session")
 def small_data():
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")

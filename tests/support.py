@@ -1,8 +1,10 @@
 """Building small data folders, and comparing results."""
 
 import io
+import re
 import zipfile
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -104,8 +106,8 @@ def sheet(rows):
 def query(data_dir, sql):
     """Run SQL in DuckDB over a data folder's tables."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.execute(sql).fetchall()
 
 
@@ -120,6 +122,33 @@ def bag(rows):
     return Counter(tuple(f"{value:.9g}" if isinstance(value, float) else value for value in row) for row in rows)
 
 
+def explained(rows):
+    with redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
+
+
+def shuffled(plan):
+    """The columns that go into each shuffle."""
+    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+
+
+def shuffled_rows(rows):
+    """Compute ``rows``, and return how many rows went through each shuffle of the plan."""
+
+    def counts(step):
+        kind = step.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return counts(step.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return counts(step.plan())
+        own = [step.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
+        return own + [count for index in range(step.children().size()) for count in counts(step.children().apply(index))]
+
+    rows.collect()
+    return counts(rows._jdf.queryExecution().executedPlan())
+
+
 def edit_distance(one, other):
     above = list(range(len(other) + 1))
     for row, letter in enumerate(one, 1):

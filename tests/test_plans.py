@@ -9,14 +9,9 @@ from musterbook.plans.engagements.final import edited_list, final_table
 from musterbook.plans.engagements.linking import link
 from musterbook.plans.engagements.petitions import signatures
 from musterbook.plans.roster.build import member_roster
-from musterbook.session import SESSION_DEFAULTS
 from musterbook.sources.drop_folders import list_uploads, open_uploads
 from musterbook.sources.reports import Reports
-
-
-def explained(rows, capsys):
-    rows.explain("formatted")
-    return capsys.readouterr().out
+from tests.support import explained, shuffled
 
 
 def scans(plan, table):
@@ -25,45 +20,34 @@ def scans(plan, table):
     return [(filters, set(re.findall(r"(\w+):", schema))) for filters, schema in found]
 
 
-def shuffled(plan):
-    """The columns that go into each shuffle."""
-    return re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
-
-
-def test_position_cuts_reach_the_scan(spark, small_data, capsys):
-    ((filters, _),) = scans(explained(campaign_mentions(Reports.open(spark, small_data)), capsys), "campaign_contacts")
+def test_position_cuts_reach_the_scan(spark, small_data):
+    ((filters, _),) = scans(explained(campaign_mentions(Reports.open(spark, small_data))), "campaign_contacts")
     assert "LessThan(row_no,99)" in filters
 
 
-def test_petition_rows_are_shuffled_once_and_names_are_cleaned_in_one_place(spark, small_data, capsys, configure):
+def test_petition_rows_are_shuffled_once_and_names_are_cleaned_in_one_place(spark, small_data, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    plan = explained(signatures(Reports.open(spark, small_data)), capsys)
+    plan = explained(signatures(Reports.open(spark, small_data)))
     narrow, _ = sorted((columns for _, columns in scans(plan, "petitions")), key=len)
     assert narrow == {"file_id", "row_no", "full_name"}
     assert sum("campaign_name" in columns for columns in shuffled(plan)) == 1
     assert plan.count("initcap(") == 1
 
 
-def test_the_final_table_reads_little_and_broadcasts_only_bounded_lists(spark, small_data, capsys, configure):
+def test_the_final_table_reads_little_and_broadcasts_only_bounded_lists(spark, small_data, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     reports = Reports.open(spark, small_data)
-    plan = explained(final_table(edited_list(reports), reports, member_roster(reports)), capsys)
+    plan = explained(final_table(edited_list(reports), reports, member_roster(reports)))
     sent = re.findall(r"BroadcastExchange \(\d+\)\n(?:.*(?:Filter|Project) \(\d+\)\n)*?.*TakeOrderedAndProject", plan)
     assert len(sent) == len(re.findall(r"BroadcastExchange \(", plan)) and "SinglePartition" not in plan
     assert {"notes" in columns for _, columns in scans(plan, "social_accounts")} == {False}
     assert {"EqualTo(placement_format,stories)" in filters for filters, _ in scans(plan, "press_placements")} == {True}
 
 
-def test_a_name_with_a_third_of_the_rows_is_spread_without_any_skew_setting(spark):
-    session = spark.newSession()
-    for setting in SESSION_DEFAULTS:
-        if setting.startswith("spark.sql.adaptive."):
-            session.conf.unset(setting)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_a_name_with_a_third_of_the_rows_is_spread_without_any_skew_setting(unaided):
     name = "CASE id % 3 WHEN 0 THEN 'Anonymous' WHEN 1 THEN 'Name ' || id END AS full_name"
-    roster = session.range(2).selectExpr(name, "string(id) AS member_id")
-    linked = link(session.range(0, 30_000, 1, 2).selectExpr(name, "id"), roster)
+    roster = unaided.range(2).selectExpr(name, "string(id) AS member_id")
+    linked = link(unaided.range(0, 30_000, 1, 2).selectExpr(name, "id"), roster)
     tasks = linked.groupBy("full_name", F.spark_partition_id().alias("task")).count().where("count > 1").collect()
     hot = [row["count"] for row in tasks if row.full_name == "Anonymous"]
     assert sum(hot) == 10_000 and len(hot) >= 4 and max(hot) < 5_000
@@ -79,6 +63,6 @@ def test_building_the_roster_and_a_link_runs_no_job(spark, small_data, configure
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
 
 
-def test_no_shuffle_carries_the_bytes_of_uploads(spark, tmp_path, capsys):
-    plan = explained(open_uploads(list_uploads(spark, str(tmp_path)), str(tmp_path)), capsys)
+def test_no_shuffle_carries_the_bytes_of_uploads(spark, tmp_path):
+    plan = explained(open_uploads(list_uploads(spark, str(tmp_path)), str(tmp_path)))
     assert shuffled(plan) and not any("file_bytes" in columns for columns in shuffled(plan))
