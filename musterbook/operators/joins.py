@@ -1,7 +1,8 @@
 """Joins that hold up when one key has a third of all rows. Unless said otherwise, a missing key equals a missing key.
 
-``salted_join`` splits frequent keys in the plan itself. The other joins are shaped so that adaptive execution can
-split them, which it does only if both sides come straight out of a shuffle. Null-safe keys see to that, because
+``salted_join``, ``grid_join`` and ``anti_join`` deal with frequent keys in the plan itself, on any session. They read
+the keys once more for that, so stage costly input. The other joins are shaped so that adaptive execution can split
+frequent keys, which it does only if both sides come straight out of a shuffle. Null-safe keys see to that, because
 they never share the partitioning of a ``groupBy`` just before or after the join. No join runs a job to be built.
 """
 
@@ -19,6 +20,9 @@ ROWS_PER_LANE = 100
 # This bounds what is broadcast. Any key beyond the most frequent so many has less than 0.1% of the rows.
 MOST_SALTED_KEYS = 1_000
 
+# Cells go to partitions by hash, so it takes several for each to fill them evenly.
+CELLS_PER_PARTITION = 4
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, which appear once in the result.
@@ -39,10 +43,8 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Colu
     """
     if rows.isStreaming:
         return rows.join(table, list(keys), how)
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {ROWS_PER_LANE}")
-    frequent = counts.orderBy(F.desc("_rows"), *keys).limit(MOST_SALTED_KEYS)
     lanes = F.expr(f"least(ceil(_rows / {ROWS_PER_LANE}), {shuffle_partitions(rows)}) AS _lanes")
-    salts = F.broadcast(frequent.select(*keys, lanes))
+    salts = F.broadcast(_frequent_keys(rows, keys).select(*keys, lanes))
 
     def laned(side: DataFrame, lane: Column) -> DataFrame:
         return join_on(side, salts, keys, "left").withColumn("_lane", lane).drop("_lanes")
@@ -52,6 +54,42 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], by: Colu
     return laned(rows, own_lane).join(laned(table, each_lane), [*keys, "_lane"], how).drop("_lane")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner, left or full join that splits keys that are frequent on either side or on both.
+
+    Such a key becomes a grid. Left rows are dealt to its lines and right rows to its columns, and each is copied along
+    its own, so every pair meets in exactly one cell. Rows are dealt by all their columns: keep one that tells them
+    apart. Whether the key has partners is known from the counts, so a cell that stays half empty adds no unpaired row.
+    """
+    grids = F.broadcast(_grids(left, right, keys))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        cell = {
+            f"_{own}_lane": F.pmod(F.xxhash64(whole_row(rows)), F.expr(f"greatest(_{own}_lanes, 1)")),
+            f"_{other}_lane": F.expr(f"explode(sequence(0, greatest(_{other}_lanes, 1) - 1))"),
+            f"_{own}_has_partners": F.expr(f"zeroifnull(_{other}_lanes) > 0"),
+        }
+        placed = join_on(rows, grids, keys, "left").withColumns(cell)
+        return placed.withColumn("_cell", F.struct(*keys, "_left_lane", "_right_lane")).select(
+            "_cell", f"_{own}_has_partners", *(name for name in rows.columns if name not in keys)
+        )
+
+    joined = dealt(left, "left", "right").join(dealt(right, "right", "left"), "_cell", how)
+    kept = joined.where(
+        "_left_has_partners IS NOT NULL AND _right_has_partners IS NOT NULL"
+        " OR NOT coalesce(_left_has_partners, _right_has_partners)"
+    )
+    return kept.select("_cell.*", "*").select(*dict.fromkeys([*left.columns, *right.columns]))
+
+
+def anti_join(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``missing_from``, with frequent keys settled first. Their rows are then kept or dropped where they lie."""
+    frequent = F.broadcast(_frequent_keys(rows, keys).select(*keys))
+    found = F.broadcast(join_on(others.select(*keys), frequent, keys, "left_semi").distinct())
+    settled = join_on(join_on(rows, frequent, keys, "left_semi"), found, keys, "left_anti")
+    return stack(settled, missing_from(join_on(rows, frequent, keys, "left_anti"), others, keys))
+
+
 def whole_row(rows: DataFrame) -> Column:
     """All columns as one value, for dealing rows into lanes when no single column tells them apart."""
     return F.expr(f"struct({quoted(*rows.columns)})")
@@ -93,3 +131,19 @@ def patch_from(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataF
     joined = salted_join(rows, source.withColumnsRenamed(shared), keys, whole_row(rows))
     filled = {name: F.coalesce(name, patch) for name, patch in shared.items()}
     return joined.withColumns(filled).select(*dict.fromkeys([*rows.columns, *source.columns]))
+
+
+def _frequent_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {ROWS_PER_LANE}")
+    return counts.orderBy(F.desc("_rows"), *keys).limit(MOST_SALTED_KEYS)
+
+
+def _grids(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The lanes on each side, none where it has no rows, of the keys with most pairs. Square cells copy fewest rows."""
+    sides = stack(left.select(*keys, F.lit(1).alias("_left")), right.select(*keys, F.lit(1).alias("_right")))
+    counts = sides.groupBy(*keys).agg(*(F.count(side).cast("double").alias(side) for side in ("_left", "_right")))
+    by_work = counts.where(f"_left + _right > {ROWS_PER_LANE}").orderBy(F.expr("-(_left + 1) * (_right + 1)"), *keys)
+    cells = CELLS_PER_PARTITION * shuffle_partitions(left)
+    edge = f"greatest({ROWS_PER_LANE}, sqrt(_left * _right / {cells}), _left / {cells}, _right / {cells})"
+    lanes = (F.expr(f"ceil({side} / {edge}) AS {side}_lanes") for side in ("_left", "_right"))
+    return by_work.limit(MOST_SALTED_KEYS).select(*keys, *lanes)

@@ -7,7 +7,7 @@ from musterbook.functions.dates import parse_free_date, quarter_label
 from musterbook.functions.names import expand_shared_surname
 from musterbook.functions.text import each_piece, replace_first, strip
 from musterbook.operators.columns import stack
-from musterbook.operators.joins import left_join, missing_from
+from musterbook.operators.joins import grid_join
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import with_clean_name
 from musterbook.plans.engagements import labels
@@ -26,20 +26,40 @@ def recorded_appearances(reports: Reports) -> DataFrame:
     return with_clean_name(stack(logged, tracked), "full_name", reports.rules)
 
 
-def reconciled_appearances(reports: Reports) -> dict[str, DataFrame]:
-    """The appearances by the report they stem from. An op-ed that the log holds too is counted with the log."""
-    both = stage(recorded_appearances(reports), "press")
-    logged, tracked = both.where("NOT is_tracked"), both.where("is_tracked")
-    return {
-        "press_placements": left_join(logged, tracked.select(*_APPEARANCE), _APPEARANCE),
-        "form_responses": missing_from(tracked, logged, _APPEARANCE),
-        "campaign_contacts": outreach_press_rows(reports),
-    }
+def reconcile(recorded: DataFrame) -> DataFrame:
+    """The full join of the log's and the tracker's ``recorded_appearances``, which should be staged.
+
+    Each row has the ``source_table`` and position that it stems from. An op-ed that both hold is counted with the log.
+    """
+    logged = recorded.where("NOT is_tracked").select(*_APPEARANCE, "status", F.struct(*POSITION).alias("logged"))
+    tracked = recorded.where("is_tracked").select(*_APPEARANCE, F.struct(*POSITION).alias("tracked"))
+    paired = grid_join(logged, tracked, _APPEARANCE, "full").withColumn("origin", F.coalesce("logged", "tracked"))
+    source_table = "if(logged IS NULL, 'form_responses', 'press_placements') AS source_table"
+    return paired.selectExpr(source_table, "origin.*", *_APPEARANCE, "status")
+
+
+def reconciled_appearances(reports: Reports) -> DataFrame:
+    """All appearances, each with the ``source_table`` that it stems from."""
+    outreach = outreach_press_rows(reports).withColumn("source_table", F.lit("campaign_contacts"))
+    return stack(reconcile(stage(recorded_appearances(reports), "press")), outreach)
 
 
 def press_mentions(reports: Reports) -> DataFrame:
     """One mention per person and appearance. An op-ed that both the log and the tracker hold counts once."""
-    return _as_mentions(stack(*reconciled_appearances(reports).values()))
+    return as_press_mentions(reconciled_appearances(reports))
+
+
+def as_press_mentions(appearances: DataFrame) -> DataFrame:
+    """Appearances in the shape that the mentions of all sources share."""
+    return appearances.select(
+        *POSITION,
+        "full_name",
+        F.lit(labels.PRESS).alias("engagement_type"),
+        F.col("placement_format").alias("engagement_desc"),
+        "engagement_date",
+        "status",
+        quarter_label("engagement_date").alias("quarter_label"),
+    )
 
 
 def is_tracked_oped() -> Column:
@@ -51,7 +71,7 @@ def story_mentions(reports: Reports) -> DataFrame:
     """The stories among the press mentions. The op-ed tracker has none, so nothing needs reconciling."""
     logged = with_clean_name(_logged_placements(reports), "full_name", reports.rules)
     appearances = stack(logged, outreach_press_rows(reports))
-    return _as_mentions(appearances.where(F.col("placement_format") == labels.STORY_FORMAT))
+    return as_press_mentions(appearances.where(F.col("placement_format") == labels.STORY_FORMAT))
 
 
 def press_engagements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +101,3 @@ def _tracked_opeds(reports: Reports) -> DataFrame:
         parse_free_date("activity_date", reports.settings.year).alias("engagement_date"),
         F.lit(labels.OPED_FORMAT).alias("placement_format"),
     )
-
-
-def _as_mentions(appearances: DataFrame) -> DataFrame:
-    return appearances.select(
-        *POSITION,
-        "full_name",
-        F.lit(labels.PRESS).alias("engagement_type"),
-        F.col("placement_format").alias("engagement_desc"),
-        "engagement_date",
-        "status",
-        quarter_label("engagement_date").alias("quarter_label"),
-    )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import empty_to_null
+from musterbook.operators.columns import stack
 from musterbook.operators.dedupe import keep_first
-from musterbook.operators.joins import found_in, join_on, salted_join
+from musterbook.operators.joins import found_in, grid_join, join_on, salted_join
 from musterbook.operators.positions import POSITION
 from musterbook.plans.engagements.combined import all_mentions
 from musterbook.plans.engagements.linking import is_member, with_roster
@@ -65,12 +66,19 @@ def namesake_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _companions_met(candidates: DataFrame, companions: DataFrame, edited: DataFrame) -> DataFrame:
-    """How many of an activity's companions each candidate has met. Only candidates are paired with other guests."""
+    """How many of an activity's companions each candidate has met.
+
+    Only candidates are paired with other guests. Both joins are split into grids, as one meeting may hold a third of
+    the guests, and one candidate may have been everywhere.
+    """
     in_person = F.col("engagement_type").rlike(f"^({'|'.join(MEETING_TYPES)})") & F.isnotnull("engagement_desc")
     meeting = F.struct("engagement_desc", "engagement_date").alias("meeting")
-    guests = edited.where(in_person).select(meeting, "member_id").distinct()
-    others = found_in(guests, companions, ["member_id"]).withColumnRenamed("member_id", "companion")
-    acquainted = join_on(others, found_in(guests, candidates, ["member_id"]), ["meeting"]).drop("meeting").distinct()
-    asked = join_on(candidates.select("activity", "member_id"), acquainted, ["member_id"])
+    listed = edited.where(in_person).select(meeting, "member_id").distinct()
+    roles = stack(candidates, companions).select("member_id", "namesakes").distinct()
+    guests = stage(salted_join(listed, roles, ["member_id"], F.col("meeting"), "inner"), "guests")
+    others = guests.where("NOT namesakes").selectExpr("meeting", "member_id AS companion")
+    met = grid_join(guests.where("namesakes"), others, ["meeting"])
+    acquainted = stage(met.select("member_id", "companion").distinct(), "acquainted")
+    asked = grid_join(candidates.select("activity", "member_id"), acquainted, ["member_id"])
     together = found_in(asked, companions.withColumnRenamed("member_id", "companion"), ["activity", "companion"])
     return together.groupBy("activity", "member_id").agg(F.count("*").alias("met"))

@@ -58,9 +58,9 @@ def _traced_mentions(reports: Reports, petitions: DataFrame) -> DataFrame:
         ("petitions", keep_first(signed, PARTICIPATION, POSITION).withColumnRenamed("signer", "full_name")),
         ("form_responses", grant_mentions(reports)),
         ("campaign_contacts", campaign_mentions(reports)),
-        *reconciled_appearances(reports).items(),
     ]
-    return stack(*(_of_table(table, mentions, F.col("full_name")) for table, mentions in by_table))
+    appearances = reconciled_appearances(reports).select(*_SOURCE_ROW, "full_name")
+    return stack(appearances, *(_of_table(table, mentions, F.col("full_name")) for table, mentions in by_table))
 
 
 def _reasons_for_nothing(reports: Reports, petitions: DataFrame) -> DataFrame:

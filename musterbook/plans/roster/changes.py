@@ -1,22 +1,31 @@
 """Who left and who joined between the two years."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.operators.joins import missing_from
+from musterbook.operators.joins import anti_join
 from musterbook.operators.positions import POSITION
 from musterbook.plans.cleaning.names import with_name_parts
 from musterbook.plans.roster.build import NEW_ID_PREFIX, member_names, member_roster
 from musterbook.plans.roster.exports import prior_members
+from musterbook.session import concurrently
 from musterbook.sources.csv_tables import write_csv
 from musterbook.sources.reports import Reports
 from musterbook.workspace import output_folder, stage
 
+_NAME = ("first_name", "last_name")
+
 
 def departed(prior: DataFrame, roster: DataFrame) -> DataFrame:
-    """One row per row of last year whose name the roster lacks. Ids play no part."""
-    gone = missing_from(prior, roster, ["first_name", "last_name"])
-    return gone.select(F.concat_ws(" ", "first_name", "last_name").alias("athlete_name"))
+    """One row per row of last year whose name the roster lacks. Ids play no part.
+
+    The names of both are staged, as the anti join reads them several times.
+    """
+    steps = (partial(stage, people.select(*_NAME), "names") for people in (prior, roster))
+    gone = anti_join(*concurrently(prior.sparkSession, *steps), _NAME)
+    return gone.select(F.concat_ws(" ", *_NAME).alias("athlete_name"))
 
 
 def newcomers(roster: DataFrame) -> DataFrame:

@@ -2,13 +2,13 @@
 
 import json
 import zlib
-from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.columns import quoted, require_columns
-from musterbook.operators.joins import join_on
+from musterbook.operators.lookups import Lookup
 from musterbook.sources.csv_tables import CSV_DIALECT
 
 # Rules within these bounds are written into the plan, which saves a join for each use.
@@ -23,12 +23,14 @@ class Rules:
     wins; rules without a ``corrected`` value are ignored; a result is not looked up again. Rules
     never multiply rows.
 
-    A short list becomes a constant lookup in the plan. A longer one is joined, with the same result.
+    A kind with few rules becomes a constant in the plan. One with more is a ``Lookup``, with the same result.
     """
 
     def __init__(self, table: DataFrame, inline_limit: int = MOST_INLINED_RULES):
         self._table = table
-        self._inlined = _fetch_if_small(table, inline_limit)
+        self._inline_limit = inline_limit
+        self._all = _fetch_if_small(table, inline_limit)
+        self._targets = cache(self._find_targets)
 
     def of_kind(self, kind: str) -> DataFrame:
         """The rules of a kind as they were entered, dead and repeated ones included."""
@@ -44,26 +46,26 @@ class Rules:
     def correct(self, rows: DataFrame, kind: str, column: str, otherwise: Column | None = None) -> DataFrame:
         """Replace the values of ``column`` that a rule matches; the rest stay, or become ``otherwise``."""
         unmatched = F.col(column) if otherwise is None else otherwise
-        if self._inlined is not None:
-            corrected = self._look_up(kind, column, lambda rule: rule.corrected)
-            return rows.withColumn(column, F.coalesce(corrected, unmatched))
-        rules = self.in_effect(kind).select("original", "corrected").toDF(column, "_corrected")
-        matched = join_on(rows, rules, [column], "left")
+        targets = self._targets(kind, "corrected")
+        if isinstance(targets, dict):
+            return rows.withColumn(column, F.coalesce(_constant_lookup(column, targets), unmatched))
+        matched = targets.add_to(rows, column, "_corrected")
         return matched.withColumn(column, F.coalesce("_corrected", unmatched)).drop("_corrected")
 
     def flag_listed(self, rows: DataFrame, kind: str, column: str, flag: str) -> DataFrame:
         """Add a boolean column that says whether the value is the ``original`` of any rule of the kind."""
-        if self._inlined is not None:
-            return rows.withColumn(flag, self._look_up(kind, column, lambda _: "").isNotNull())
-        listed = self.of_kind(kind).select(F.col("original").alias(column), F.lit(True).alias(flag))
-        return join_on(rows, listed.distinct(), [column], "left").withColumn(flag, F.col(flag).isNotNull())
+        targets = self._targets(kind, "original")
+        if isinstance(targets, dict):
+            return rows.withColumn(flag, _constant_lookup(column, targets).isNotNull())
+        return targets.add_to(rows, column, flag).withColumn(flag, F.col(flag).isNotNull())
 
-    def _look_up(self, kind: str, column: str, target_of: Callable[[Row], str | None]) -> Column:
-        targets: dict[str, str] = {}
-        for rule in self._inlined:
-            if rule.kind == kind and target_of(rule) is not None:
-                targets.setdefault(rule.original, target_of(rule))
-        return F.expr(_constant_lookup(quoted(column), targets))
+    def _find_targets(self, kind: str, target: str) -> dict[str, str] | Lookup:
+        """For each original of a kind, column ``target`` of the first rule in which that is not null."""
+        few = _fetch_if_small(self.of_kind(kind), self._inline_limit) if self._all is None else self._all
+        if few is None:
+            with_target = self.of_kind(kind).dropna(subset=target)
+            return Lookup(with_target.groupBy("original").agg(F.min_by(target, "rule_id")))
+        return {rule.original: rule[target] for rule in reversed(few) if rule.kind == kind and rule[target] is not None}
 
 
 def read_rule_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -93,12 +95,12 @@ def _fetch_if_small(table: DataFrame, limit: int) -> list[Row] | None:
     return sorted((rule for rule in rules if rule.original is not None), key=lambda rule: rule.rule_id)
 
 
-def _constant_lookup(value: str, targets: dict[str, str]) -> str:
-    """SQL for the target of ``value``. Spark searches a map entry by entry, so the entries are spread over
+def _constant_lookup(column: str, targets: dict[str, str]) -> Column:
+    """The target of a column's value. Spark searches a map entry by entry, so the entries are spread over
     small maps by checksum. Quotes and dollar signs are escaped, as SQL text gives them a meaning."""
     buckets: list[dict[str, str]] = [{} for _ in range(len(targets) // 8 + 1)]
     for original, target in targets.items():
         buckets[zlib.crc32(original.encode()) % len(buckets)][original] = target
     text = json.dumps(buckets).replace("'", r"\u0027").replace("$", r"\u0024")
-    constant = f"from_json(r'{text}', 'array<map<string, string>>')"
-    return f"try_element_at(get({constant}, int(crc32(binary({value})) % {len(buckets)})), {value})"
+    constant, value = f"from_json(r'{text}', 'array<map<string, string>>')", quoted(column)
+    return F.expr(f"try_element_at(get({constant}, int(crc32(binary({value})) % {len(buckets)})), {value})")
