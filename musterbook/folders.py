@@ -1,15 +1,30 @@
 """Looking at folders through Hadoop's file systems, so that every path Spark can read works here too."""
 
+import posixpath
+import re
+from datetime import UTC, datetime
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Entry(NamedTuple):
+    """A file or folder, by its path from some root."""
+
+    path: str
+    is_file: bool
+    size: int | None
+    changed_at: datetime | None
 
 
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -19,6 +34,18 @@ class Folder:
         """The folder's address with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    def opens_in_tasks(self) -> bool:
+        """Whether ``open_in_task`` finds the folder. Some stores are known, or open, only to the JVM."""
+        try:
+            files, path = open_in_task(self.uri)
+            return files.get_file_info(path).type != FileType.NotFound
+        except (ArrowException, OSError, ImportError, ValueError):
+            return False
+
+    def is_one_file(self) -> bool:
+        """Whether the path names a file instead of a folder."""
+        return self._files.isFile(self._path)
+
     def create(self) -> None:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
@@ -33,11 +60,34 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
+    def entries(self, below: str) -> list[Entry]:
+        """All that lies directly in the subfolder at a relative path, hidden and empty files included."""
+        return [
+            Entry(
+                posixpath.join(below, status.getPath().getName()),
+                status.isFile(),
+                status.getLen(),
+                datetime.fromtimestamp(status.getModificationTime() / 1000, UTC),
+            )
+            for status in self._files.listStatus(self._new_path(f"{self.uri}/{below}"))
+        ]
+
+    def visible_files(self, names: str = "*") -> DataFrame:
+        """The files at any depth that Spark's readers see: ``path``, ``modificationTime``, ``length``, ``content``."""
+        literal_path = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.uri)
+        return self._spark.read.load(literal_path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=names)
+
+    def copy(self, name: str, target: "Folder", new_name: str) -> None:
+        """Stream one file into another folder, which may lie on another store."""
+        source, copy = self._new_path(f"{self.uri}/{name}"), self._new_path(target._path, new_name)
+        tools = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        tools.copy(self._files, source, target._files, copy, False, self._files.getConf())
+
     def holds_foreign_files(self) -> bool:
         """Whether anything lies here besides the part files and hidden files that Spark's writers make."""
         not_part_or_hidden = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"
         others = self._files.globStatus(self._new_path(self._path, not_part_or_hidden))
-        return bool(others) or self._files.isFile(self._path)
+        return bool(others) or self.is_one_file()
 
     def mark(self, name: str) -> None:
         """Create an empty file. It is either there or not, so it can vouch for finished work."""

@@ -1,7 +1,8 @@
 """Starting a session, and running independent steps of a job side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -44,3 +45,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(steps), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def map_in_threads(call: Callable, items: Iterable, threads: int = 16) -> Iterator:
+    """``map`` for calls that mostly wait for a file system. Only a few items and results are held at a time."""
+    with ThreadPoolExecutor(threads) as pool:
+        for some in batched(items, 4 * threads):
+            yield from pool.map(call, some)

@@ -1,67 +1,80 @@
-"""Checking that every file of a Parquet table holds the declared columns. Spark would read a missing one as nulls."""
+"""Checking that every file of a Parquet table holds the declared columns. Spark would read a missing one as nulls.
 
-from collections.abc import Mapping
+Only footers are read, in tasks. A table that has passed leaves a marker in the shared folder, named after the paths,
+sizes and times of its files, so each version of a table is checked once however many jobs open it.
+"""
 
+import hashlib
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
+from itertools import islice
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from musterbook.errors import SchemaError
-from musterbook.operators.columns import require_columns, stack
+from musterbook.folders import Folder, open_in_task
+from musterbook.session import map_in_threads
+from musterbook.workspace import shared_folder
 
 _FILES_NAMED = 5
 
-# For each type, a value beyond all real ones, which the reader is told to give for a column that a file lacks.
-_ABSENT = {
-    "string": "'\U0010ffff\U0010ffff'",
-    "binary": "X'FFFFFFFFFFFFFFFF00'",
-    "long": f"{2**63 - 1}L",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-31 23:59:59.999998'",
-}
-
-# Spark cannot rule values of these types out by a file's footer, so such columns are searched on their own.
-_WITHOUT_STATISTICS = ("timestamp_ntz", "struct")
+Fault = tuple[str, list[str]]
 
 
 def read_checked(spark: SparkSession, path: str, schema: str, owner: str) -> DataFrame:
     """Read a table under a declared schema. Raises a ``SchemaError`` that names the files that lack a column."""
-    table = spark.read.schema(schema).parquet(path)
-    files = table._jdf.inputFiles()
-    if len(files):
-        require_columns(_footer_columns(spark, files[0]), table.columns, f"in {files[0]}, {owner}")
-    if len(files) > 1 and (faulty := _incomplete_files(spark, path, table.schema).take(_FILES_NAMED)):
-        faults = (f"in {row.file}, {owner} lacks the column(s) {', '.join(row.missing)}" for row in faulty)
-        raise SchemaError("; ".join(faults))
+    table, folder = spark.read.schema(schema).parquet(path), Folder(spark, path)
+    if folder.is_one_file():
+        _refuse(_faults_through_spark(spark, [folder.uri], table.columns), owner)
+        return table
+    files = folder.visible_files().drop("content").coalesce(spark.sparkContext.defaultParallelism)
+    passed, version = Folder(spark, f"{shared_folder(spark)}/checked-tables"), _version(files, schema)
+    if not passed.has(version):
+        if folder.opens_in_tasks():
+            find = partial(_faults_in_task, root=folder.uri, columns=table.columns)
+            _refuse(files.mapInArrow(find, "file string, missing array<string>").sort("file").take(_FILES_NAMED), owner)
+        else:
+            _refuse(_faults_through_spark(spark, (row.path for row in files.toLocalIterator()), table.columns), owner)
+        passed.mark(version)
     return table
 
 
-def _footer_columns(spark: SparkSession, file: str) -> list[str]:
-    """The columns of one file. This takes no job, and also sees those of a file without rows."""
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(getattr(spark._jvm, "java.net.URI")(file))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    schema = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getFileMetaData().getSchema()
-    partition_columns = [step.partition("=")[0] for step in file.split("/") if "=" in step]
-    return [schema.getFieldName(index) for index in range(schema.getFieldCount())] + partition_columns
+def _version(files: DataFrame, schema: str) -> str:
+    digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return hashlib.sha256(f"{tuple(digest)} {schema}".encode()).hexdigest()[:32]
+
 
+def _refuse(faults: Iterable[Fault], owner: str) -> None:
+    first = islice(faults, _FILES_NAMED)
+    if named := [f"in {file}, {owner} lacks the column(s) {', '.join(missing)}" for file, missing in first]:
+        raise SchemaError("; ".join(named))
 
-def _incomplete_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Search all files, in tasks, for the values that stand for absence. Statistics rule them out in sound files."""
-    absent = {field.name: _absent(field) for field in schema}
-    defaults = [StructField(own.name, own.dataType, metadata={"EXISTS_DEFAULT": absent[own.name]}) for own in schema]
-    scan = spark.read.schema(StructType(defaults)).parquet(path)
-    slow = {field.name: absent.pop(field.name) for field in schema if field.dataType.typeName() in _WITHOUT_STATISTICS}
-    found = stack(*(_rows_with(scan, values) for values in (absent, slow) if values))
-    return found.groupBy("file").agg(F.sort_array(F.collect_set("column")).alias("missing")).orderBy("file")
 
+def _missing(file: str, stored: Iterable[str], columns: Sequence[str]) -> list[str]:
+    """A column may also stand in the file's path, as that of a partition."""
+    present = {*stored, *(step.partition("=")[0] for step in file.split("/") if "=" in step)}
+    return [name for name in columns if name not in present]
 
-def _absent(field: StructField) -> str:
-    if isinstance(field.dataType, StructType):
-        return f"named_struct({', '.join(f'{part.name!r}, {_absent(part)}' for part in field.dataType)})"
-    return _ABSENT[field.dataType.typeName()]
 
+def _faults_in_task(batches: Iterable[pa.RecordBatch], root: str, columns: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    files, base = open_in_task(root)
+    for batch in batches:
+        for file in batch["path"].to_pylist():
+            stored = pq.read_schema(base + file.removeprefix(root), filesystem=files).names
+            if missing := _missing(file, stored, columns):
+                yield pa.record_batch({"file": [file], "missing": [missing]})
+
+
+def _faults_through_spark(spark: SparkSession, files: Iterable[str], columns: Sequence[str]) -> Iterator[Fault]:
+    """For a single file, which is not worth a job, and for stores that only the JVM can open."""
+    new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+
+    def check(file: str) -> Fault:
+        schema = reader.readFooter(spark._jsc.hadoopConfiguration(), new_path(file)).getFileMetaData().getSchema()
+        return file, _missing(file, map(schema.getFieldName, range(schema.getFieldCount())), columns)
 
-def _rows_with(scan: DataFrame, values: Mapping[str, str]) -> DataFrame:
-    tests = {name: f"{name} = {value}" for name, value in values.items()}
-    names = ", ".join(f"if({test}, '{name}', NULL)" for name, test in tests.items())
-    matching = scan.where(" OR ".join(tests.values()))
-    return matching.selectExpr("_metadata.file_path AS file", f"explode(array_compact(array({names}))) AS column")
+    return (fault for fault in map_in_threads(check, files) if fault[1])
