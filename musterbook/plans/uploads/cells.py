@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from musterbook.sources.reports import read_table
 from musterbook.sources.uploads import decode_uploads
-from musterbook.workspace import output_folder, set_aside, stage
+from musterbook.workspace import output_folder, set_aside
 
 WORKBOOK_ENDING, CSV_ENDING = ".xlsx", ".csv"
 
@@ -40,6 +40,6 @@ def read_csv_cells(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def _cells(spark: SparkSession, data_dir: str, ending: str, folder: str) -> DataFrame:
     uploads = read_table(spark, data_dir, "raw_exports").where(ends_in(ending)).drop("modified_at")
-    sheet_rows = stage(decode_uploads(uploads, ends_in(WORKBOOK_ENDING)), "sheet-rows")
+    sheet_rows = decode_uploads(uploads, ends_in(WORKBOOK_ENDING))
     set_unreadable_aside(sheet_rows, f"{folder}/unreadable_files")
     return each_cell(sheet_rows, "file_id", "row_no")

@@ -1,121 +1,178 @@
 """Uploaded workbooks and CSV files, from bytes to rows of text cells.
 
-Spark has no reader for workbooks, and none for CSV files held in a column. So tasks unpack each file
-into rows, and everything after that is done with DataFrames.
+Spark has no reader for workbooks, and none for CSV files held in a column. So tasks unpack each file into rows, and
+everything after that is done with DataFrames. Beside the file as stored, a task holds one batch of rows and a bounded
+part of a workbook's shared strings. Rows leave as they are read, and are voided afterwards if the file proves damaged.
+Further strings leave as rows of their own, and reach their cells through a join.
 """
 
 import csv
 import io
 import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice
-from operator import itemgetter
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain
+from typing import NamedTuple
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.types import ArrayType, LongType, StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from musterbook.errors import UnreadableFile
+from musterbook.operators.columns import stack
+from musterbook.operators.joins import anti_join, salted_join
 from musterbook.sources.csv_tables import MISSING
-from musterbook.sources.workbooks import workbook_rows
+from musterbook.sources.workbooks import SharedString, workbook_rows
+from musterbook.workspace import stage, stage_and_measure, view_of
 
 # The row_no of the one row per file that describes the file as a whole.
 FILE_ROW = 0
 
-_ROWS_PER_BATCH = 10_000
-_CELLS = pa.list_(pa.string())
-_LONE_RETURN = re.compile(r"\r(?!\n)")
+# About how much memory a task gives to one workbook's shared strings.
+HELD_STRING_BYTES = 32 * 1024 * 1024
+
+ROWS_PER_BATCH, CHARACTERS_PER_BATCH = 10_000, 4_000_000
+
+_LONE_RETURN = r"\r(?!\n)"
 
 # Surrogates, which decoded UTF-8 never holds: a stand-in for a carriage return, and a mark for the end of a file.
 _RETURN, _END = "\udc0d", "\udc00"
 
 
-def decode_uploads(uploads: DataFrame, is_workbook: Column) -> DataFrame:
+class _Decoded(NamedTuple):
+    """A sheet row, a file's verdict, or the shared string ``string_no``, which other rows have in ``references``."""
+
+    row_no: int | None
+    gap: int = 0
+    cells: list[str | None] | None = None
+    references: list[int | None] | None = None
+    string_no: int | None = None
+    cell_count: int | None = None
+    problem: str | None = None
+    voids_rows: bool = False
+
+
+_NUMBER = pa.int64()
+_TYPES = _Decoded(_NUMBER, _NUMBER, pa.list_(pa.string()), pa.list_(_NUMBER), _NUMBER, _NUMBER, pa.string(), pa.bool_())
+_DECODED = pa.schema(_TYPES._asdict())
+
+
+def decode_uploads(
+    uploads: DataFrame, is_workbook: Column, wanted: Column | bool = True, held_string_bytes: int = HELD_STRING_BYTES
+) -> DataFrame:
     """Replace ``file_bytes`` by one row per filled sheet row or record: ``row_no`` from 1, and its ``cells``.
 
-    ``gap`` counts the empty sheet rows just above.
+    ``gap`` counts the empty sheet rows just above. The rows that are ``wanted`` are staged, and the others dropped.
 
-    Each file also gets a row with ``row_no`` ``FILE_ROW``. It holds either the file's ``cell_count`` of
+    Each ``file_id`` also gets a row with ``row_no`` ``FILE_ROW``. It holds either the file's ``cell_count`` of
     non-empty cells or, as the only row of a file that cannot be read in full, the ``problem``.
     """
-    schema = (
-        StructType([field for field in uploads.schema if field.name != "file_bytes"])
-        .add("row_no", LongType())
-        .add("gap", LongType())
-        .add("cells", ArrayType(StringType()))
-        .add("cell_count", LongType())
-        .add("problem", StringType())
+    schema = StructType(uploads.drop("file_bytes").schema.fields + from_arrow_schema(_DECODED).fields)
+    decode = partial(_decode_batches, held_string_bytes=held_string_bytes)
+    is_sheet_row = F.zeroifnull("row_no") != FILE_ROW
+    decoded, found = stage_and_measure(
+        uploads.withColumn("is_workbook", is_workbook).mapInArrow(decode, schema).where(~is_sheet_row | wanted),
+        "sheet-rows",
+        voiding=F.count_if("voids_rows"),
+        referring=F.count("references"),
     )
-    return uploads.withColumn("is_workbook", is_workbook).mapInArrow(_decode_batches, schema)
+    rows, staged = decoded.where("row_no IS NOT NULL"), [decoded]
+    if found["voiding"]:
+        sound = anti_join(rows.where(is_sheet_row), decoded.where("voids_rows"), ["file_id"])
+        rows = stack(rows.where(F.col("row_no") == FILE_ROW), sound)
+    if found["referring"]:
+        staged.append(stage(_with_strings(rows.where("references IS NOT NULL"), decoded), "resolved-rows"))
+        rows = stack(rows.where("references IS NULL"), staged[-1])
+    return view_of(rows.drop("references", "string_no", "voids_rows"), *staged)
 
 
 def csv_rows(content: bytes) -> Iterator[list[str | None]]:
-    """Yield the records of a UTF-8 CSV file, which may differ in length. ``NA`` is None.
+    """Yield the records of a UTF-8 CSV file, which may differ in length, decoding it bit by bit. ``NA`` is None.
 
     The compiled reader would end a record at a lone carriage return, and forgive an open quote. So it is not shown
     the first, and the second gives itself away by swallowing a mark at the end.
     """
+    lines = io.TextIOWrapper(io.BytesIO(content), "utf-8-sig", newline="\n")
+    if has_returns := re.search(_LONE_RETURN.encode(), content):
+        lines = map(partial(re.sub, _LONE_RETURN, _RETURN), lines)
+    csv.field_size_limit(max(csv.field_size_limit(), len(content) + 2))
     try:
-        text = content.decode("utf-8-sig")
+        for record in filter(None, csv.reader(chain(lines, ["\n", _END]))):
+            if record == [_END]:
+                return
+            if record[-1].endswith(_END):
+                break
+            if has_returns or MISSING in record:
+                record = [None if cell == MISSING else cell.replace(_RETURN, "\r") for cell in record]
+            yield record
     except UnicodeDecodeError as error:
-        raise UnreadableFile(f"not UTF-8 at byte {error.start}") from error
-    text, returns = _LONE_RETURN.subn(_RETURN, text)
-    csv.field_size_limit(max(csv.field_size_limit(), len(text) + 2))
-    for record in filter(None, csv.reader(io.StringIO(f"{text}\n{_END}", newline="\n"))):
-        if record == [_END]:
-            return
-        if returns or MISSING in record:
-            record = [None if cell == MISSING else cell.replace(_RETURN, "\r") for cell in record]
-        yield record
+        raise UnreadableFile(f"not UTF-8: {error.reason}") from error
     raise UnreadableFile("a quote is never closed")
 
 
-def _decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_strings(rows: DataFrame, decoded: DataFrame) -> DataFrame:
+    """Fill in the cells that refer to shared strings. One string may stand in every row, so the join is salted."""
+    strings = decoded.where("string_no IS NOT NULL").selectExpr("file_id", "string_no", "get(cells, 0) AS text")
+    uses = rows.selectExpr("file_id", "row_no", "posexplode(references) AS (place, string_no)").dropna()
+    texts = salted_join(uses, strings, ["file_id", "string_no"], F.col("row_no"), "inner").groupBy("file_id", "row_no")
+    by_place = texts.agg(F.map_from_entries(F.collect_list(F.struct("place", "text"))).alias("texts"))
+    filled = F.transform("cells", lambda cell, place: F.coalesce(cell, F.try_element_at("texts", place)))
+    return rows.join(by_place, ["file_id", "row_no"]).withColumn("cells", filled).drop("texts")
+
+
+def _decode_batches(batches: Iterable[pa.RecordBatch], held_string_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Small files share a batch. Most damaged files are found out within one, and leave nothing to be voided."""
     for batch in batches:
-        files = batch.drop_columns(["file_bytes", "is_workbook"])
-        waiting, waiting_rows = [], 0
+        files, owners, waiting, characters = batch.drop_columns(["file_bytes", "is_workbook"]), [], [], 0
         for index, (content, is_workbook) in enumerate(zip(batch["file_bytes"], batch["is_workbook"])):
-            read = workbook_rows if is_workbook.as_py() else csv_rows
-            for rows in _file_batches(read(content.as_py())):
-                described = files.take(np.full(len(rows), index))
-                names = described.schema.names + rows.schema.names
-                waiting.append(pa.record_batch(described.columns + rows.columns, names=names))
-                waiting_rows += len(rows)
-                if waiting_rows >= _ROWS_PER_BATCH:
-                    yield pa.concat_batches(waiting)
-                    waiting, waiting_rows = [], 0
-        if waiting:
-            yield pa.concat_batches(waiting)
-
-
-def _file_batches(rows: Iterator[list[str | None]]) -> list[pa.RecordBatch]:
-    """A file's rows are held back, in compact form, until its last one has been read without fault."""
-    filled = filter(itemgetter(1), enumerate(rows, 1))
-    batches, last_row, cell_count = [], 0, 0
+            read = partial(workbook_rows, held_string_bytes=held_string_bytes) if is_workbook.as_py() else csv_rows
+            first, has_sent = len(waiting), False
+            for row, size in _decode_file(read(content.as_py())):
+                if row.problem:
+                    del owners[first:], waiting[first:]
+                    row = row._replace(voids_rows=has_sent)
+                owners.append(index)
+                waiting.append(row)
+                characters += size
+                if len(waiting) - first >= ROWS_PER_BATCH or characters >= CHARACTERS_PER_BATCH:
+                    yield _batch(files.take(owners), waiting)
+                    owners, waiting, characters, first, has_sent = [], [], 0, 0, True
+            if waiting and (len(waiting) >= ROWS_PER_BATCH or index == batch.num_rows - 1):
+                yield _batch(files.take(owners), waiting)
+                owners, waiting, characters = [], [], 0
+
+
+def _decode_file(read: Iterator[list | SharedString]) -> Iterator[tuple[_Decoded, int]]:
+    """What is read from a file, each with its size in cells and characters, and last the file's verdict."""
+    row_no = last_filled = cell_count = 0
+    may_refer, references = False, None
     try:
-        while chunk := list(islice(filled, _ROWS_PER_BATCH)):
-            numbers, cells = zip(*chunk)
-            batches.append(_batch(numbers, np.diff(numbers, prepend=last_row) - 1, cells))
-            cell_count += pc.sum(pc.not_equal(batches[-1]["cells"].flatten(), ""), min_count=0).as_py()
-            last_row = numbers[-1]
+        for cells in read:
+            if isinstance(cells, SharedString):
+                may_refer = True
+                yield _Decoded(None, cells=[cells.text], string_no=cells.number), len(cells.text)
+                continue
+            row_no += 1
+            if not cells:
+                continue
+            if may_refer:
+                references = [cell if isinstance(cell, int) else None for cell in cells]
+                cells = [None if isinstance(cell, int) else cell for cell in cells]
+                referring = len(references) - references.count(None)
+                references, cell_count = references if referring else None, cell_count + referring
+            texts = list(filter(None, cells))
+            yield _Decoded(row_no, row_no - last_filled - 1, cells, references), len(cells) + sum(map(len, texts))
+            last_filled, cell_count = row_no, cell_count + len(texts)
+        if not last_filled:
+            raise UnreadableFile("the file is empty")
     except UnreadableFile as error:
-        return [_batch([FILE_ROW], [0], [None], problem=str(error))]
-    if not batches:
-        return [_batch([FILE_ROW], [0], [None], problem="the file is empty")]
-    return [_batch([FILE_ROW], [0], [None], cell_count=cell_count), *batches]
-
-
-def _batch(
-    numbers: Sequence, gaps: Sequence, rows: Sequence, cell_count: int | None = None, problem: str | None = None
-) -> pa.RecordBatch:
-    return pa.record_batch(
-        {
-            "row_no": pa.array(numbers, pa.int64()),
-            "gap": pa.array(gaps, pa.int64()),
-            "cells": pa.array(rows, _CELLS),
-            "cell_count": pa.repeat(pa.scalar(cell_count, pa.int64()), len(rows)),
-            "problem": pa.repeat(pa.scalar(problem, pa.string()), len(rows)),
-        }
-    )
+        yield _Decoded(FILE_ROW, problem=str(error)), 0
+    else:
+        yield _Decoded(FILE_ROW, cell_count=cell_count), 0
+
+
+def _batch(files: pa.RecordBatch, rows: list[_Decoded]) -> pa.RecordBatch:
+    decoded = [pa.array(values, kind) for values, kind in zip(zip(*rows), _DECODED.types)]
+    return pa.record_batch(files.columns + decoded, names=files.schema.names + _DECODED.names)

@@ -1,6 +1,7 @@
 """The first sheet of an .xlsx workbook as rows of text. This runs inside tasks, one file at a time."""
 
 import io
+import math
 import posixpath
 import re
 import struct
@@ -9,6 +10,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -34,17 +36,56 @@ _DAMAGE = (
 # How the format writes control characters and the underscore that would start such an escape.
 _ESCAPED_CHARACTER = re.compile("_x(00[01][0-9A-F]|005F)_")
 
+_XML_BYTES_AT_ONCE = 64 * 1024
+_STRING_OVERHEAD_BYTES = 64
 
-def workbook_rows(content: bytes) -> Iterator[list[str | None]]:
+Cell = str | int | None
+
+
+class SharedString(NamedTuple):
+    """An entry in a workbook's table of texts, which cells refer to by its number."""
+
+    number: int
+    text: str
+
+
+class _Strings:
+    """The first shared strings. Of the later ones only a byte is kept, which says whether they count as a value."""
+
+    def __init__(self, held_bytes: float):
+        self._room, self._held, self._is_value = held_bytes, [], bytearray()
+
+    def take_in(self, texts: Iterator[str]) -> Iterator[SharedString]:
+        """Yield the values for which there is no room."""
+        for number, text in enumerate(texts):
+            self._room -= len(text) + _STRING_OVERHEAD_BYTES
+            self._is_value.append(text not in ("", MISSING))
+            if self._room >= 0:
+                self._held.append(text)
+            elif self._is_value[-1]:
+                yield SharedString(number, text)
+
+    def __getitem__(self, number: int) -> Cell:
+        if not 0 <= number < len(self._is_value):
+            raise ValueError(f"there is no shared string {number}")
+        if number < len(self._held):
+            return self._held[number]
+        return number if self._is_value[number] else None
+
+
+def workbook_rows(content: bytes, held_string_bytes: float = math.inf) -> Iterator[list[Cell] | SharedString]:
     """Yield the first tab's rows from row 1 to the last filled one. Empty, error and ``NA`` cells are None.
 
-    Numbers stay as stored, so dates are day serials; formulas give their stored result.
+    Numbers stay as stored, so dates are day serials; formulas give their stored result. Shared strings beyond
+    ``held_string_bytes`` are yielded before the rows, and cells hold their numbers in place of their texts.
     """
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet, strings_part = _locate_parts(archive)
-            strings = [_rich_text(item) for item in _elements(archive, strings_part, "si")] if strings_part else []
-            yield from _rows(_elements(archive, sheet, "row"), strings)
+            strings = _Strings(held_string_bytes)
+            if strings_part:
+                yield from strings.take_in(map(_rich_text, _elements(archive, strings_part, "*", "si")))
+            yield from _rows(_elements(archive, sheet, "*/{*}sheetData", "row"), strings)
     except _DAMAGE as error:
         raise UnreadableFile(f"not a complete workbook: {error}") from error
 
@@ -68,16 +109,25 @@ def _related_parts(archive: zipfile.ZipFile, part: str) -> dict[str, str]:
     return parts
 
 
-def _elements(archive: zipfile.ZipFile, part: str, tag: str) -> Iterator[Element]:
-    """Stream a part's elements with this tag, letting go of each one's content after use."""
+def _elements(archive: zipfile.ZipFile, part: str, parent: str, tag: str) -> Iterator[Element]:
+    """Stream the children with this tag of the element at path ``parent``. Those that are complete leave the tree."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+
+    def take(complete: slice) -> Iterator[Element]:
+        for element in document.findall(parent):
+            yield from (child for child in element[complete] if _local(child.tag) == tag)
+            del element[complete]
+
     with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if _local(element.tag) == tag:
-                yield element
-                element.clear()
+        while chunk := xml.read(_XML_BYTES_AT_ONCE):
+            parser.feed(chunk)
+            yield from take(slice(-1))
+    parser.close()
+    yield from take(slice(None))
 
 
-def _rows(rows: Iterator[Element], strings: list[str]) -> Iterator[list[str | None]]:
+def _rows(rows: Iterator[Element], strings: _Strings) -> Iterator[list[Cell]]:
     done = 0
     for number, cells in groupby(_filled_cells(rows, strings), key=itemgetter(0)):
         if not done < number <= LAST_ROW:
@@ -88,7 +138,7 @@ def _rows(rows: Iterator[Element], strings: list[str]) -> Iterator[list[str | No
         done = number
 
 
-def _filled_cells(rows: Iterator[Element], strings: list[str]) -> Iterator[tuple[int, int, str]]:
+def _filled_cells(rows: Iterator[Element], strings: _Strings) -> Iterator[tuple[int, int, Cell]]:
     """A cell's own reference says where it is. Without one, it follows the cell or row before it."""
     number = 0
     for row in rows:
@@ -100,11 +150,11 @@ def _filled_cells(rows: Iterator[Element], strings: list[str]) -> Iterator[tuple
             else:
                 column += 1
             value = _cell_text(cell, strings)
-            if value and value != MISSING:
+            if value not in (None, "", MISSING):
                 yield number, column, value
 
 
-def _cell_text(cell: Element, strings: list[str]) -> str | None:
+def _cell_text(cell: Element, strings: _Strings) -> Cell:
     kind = cell.get("t")
     for child in cell:
         tag = _local(child.tag)

@@ -12,14 +12,14 @@ from musterbook.plans.uploads.conversion import (
     UPLOAD_ORDER,
     named_uploads,
     readable_files,
-    sheet_rows_of,
+    staged_sheet_rows,
     write_clean_files,
 )
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
 from musterbook.sources.stored_table import StoredTable
 from musterbook.streaming.job import StreamingJob
-from musterbook.workspace import cached
+from musterbook.workspace import release
 
 
 class CurrentExports(StreamingJob):
@@ -32,21 +32,22 @@ class CurrentExports(StreamingJob):
         return StoredTable(self.reports.spark, f"{self.folder}/clean_files", TARGET)
 
     def writer(self, arriving: Reports) -> DataStreamWriter:
-        return sheet_rows_of(named_uploads(arriving)).writeStream.foreachBatch(self._convert)
+        return named_uploads(arriving).writeStream.foreachBatch(self._convert)
 
     def result(self) -> DataFrame:
         return self._current.read()
 
     def _convert(self, batch: DataFrame, batch_id: int) -> None:
         """The table decides which uploads are current, so a replayed batch writes the same files again."""
-        with cached(batch) as sheet_rows:
-            arrivals = readable_files(sheet_rows).withColumn("versions", F.lit(1).cast("bigint"))
-            self._current.merge(arrivals, _latest_of_versions, batch_id)
-            concurrently(
-                self.reports.spark,
-                lambda: write_clean_files(sheet_rows, self._current.read(), f"{self.folder}/clean"),
-                lambda: set_unreadable_aside(sheet_rows, f"{self.folder}/unreadable_files/batch={batch_id}"),
-            )
+        sheet_rows = staged_sheet_rows(batch)
+        arrivals = readable_files(sheet_rows).withColumn("versions", F.lit(1).cast("bigint"))
+        self._current.merge(arrivals, _latest_of_versions, batch_id)
+        concurrently(
+            self.reports.spark,
+            lambda: write_clean_files(sheet_rows, self._current.read(), f"{self.folder}/clean"),
+            lambda: set_unreadable_aside(sheet_rows, f"{self.folder}/unreadable_files/batch={batch_id}"),
+        )
+        release(sheet_rows)
 
 
 def _latest_of_versions(files: DataFrame) -> DataFrame:
