@@ -14,6 +14,7 @@ from musterbook import plans
 from musterbook.errors import MusterbookError
 from musterbook.plans.annual import run_year_from_files
 from musterbook.plans.engagements.from_csv import combine_csv_reports
+from musterbook.plans.merges.late_uploads import RunningYear
 from musterbook.plans.uploads.ingest import final_from_sheets, ingest
 from musterbook.session import build_session
 from musterbook.sources.reports import Reports
@@ -88,6 +89,11 @@ def _year(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return run_year_from_files(options.folders, read_rule_sheet(spark, options.rules), options.output)
 
 
+def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    reports = Reports.of_rules(read_rule_sheet(spark, options.rules))
+    return RunningYear(reports, options.output).catch_up(options.folders)
+
+
 def _take_back(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return final_from_sheets(Reports.open(spark, options.data), options.folders, options.output)
 
@@ -131,6 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     for reads_uploads in (
         command("ingest", _ingest, "turn nested folders of uploads into report tables"),
         command("year", _year, "go from folders of uploads to all yearly outputs; rerun to resume"),
+        command("update", _update, "bring the stored roster and combined table up to date with new uploads"),
     ):
         reads_uploads.add_argument("folders", type=_folder, help="the folder that holds the chapters' drop folders")
         reads_uploads.add_argument("--rules", required=True, help="the CSV file of hand-kept rules")

@@ -73,8 +73,12 @@ def signing_date() -> Column:
 
 def petition_mentions(reports: Reports) -> DataFrame:
     """One mention per signer, campaign and date text, however many exports repeat it."""
-    participations = signatures(reports).select(*PARTICIPATION).distinct()
-    return participations.select(
+    return participations(signatures(reports))
+
+
+def participations(signed: DataFrame) -> DataFrame:
+    """The mentions that some signatures amount to."""
+    return signed.select(*PARTICIPATION).distinct().select(
         F.col("signer").alias("full_name"),
         F.lit(labels.PETITION).alias("engagement_type"),
         F.col("campaign_name").alias("engagement_desc"),
