@@ -2,6 +2,7 @@
 
 import ctypes
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +34,22 @@ def by_size(batches: Iterable[pa.RecordBatch], column: str, size: int, per_row:
         yield pa.concat_batches(held)
 
 
+def by_key(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows with an equal number in ``column``."""
+    stretches = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(opens_run(batch[column].to_numpy())), batch.num_rows])
+    )
+    return (pa.concat_batches(list(run)) for _, run in groupby(stretches, lambda rows: rows[column][0].as_py()))
+
+
+def joined_bytes(values: pa.Array) -> bytes:
+    """The bytes of non-null texts or binary values, end to end."""
+    whole = pa.LargeListArray.from_arrays([0, len(values)], values.cast(pa.large_binary()))
+    return pc.binary_join(whole, pa.scalar(b"", pa.large_binary()))[0].as_py()
+
+
 def release_memory() -> None:
     """Hand freed memory back at the end of a task. A Python worker lives on, and would keep its peak while idle."""
     pa.default_memory_pool().release_unused()

@@ -7,8 +7,11 @@ from musterbook.llm.archive import Archive, describe_pages
 from musterbook.llm.common.frames import frugal, stage_step
 from musterbook.llm.decontamination import flag_contaminated
 from musterbook.llm.embeddings import embedding_components
+from musterbook.llm.hard_negatives import mine_hard_negatives
+from musterbook.llm.lexical_search import index_documents, search
 from musterbook.llm.lines import remove_similar_lines
 from musterbook.llm.mixing import Recipe, cycling_weights, mix_sources
+from musterbook.llm.neighbours import index_vectors, nearest_neighbours
 from musterbook.llm.sharding import interleave_into_shards
 from musterbook.llm.simhash import simhash_components
 from musterbook.llm.substrings import remove_repeated_passages
@@ -16,7 +19,7 @@ from musterbook.llm.token_counts import count_tokens, length_histogram
 from musterbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from musterbook.llm.warc import read_warc_files, write_warc_files
 from musterbook.operators.joins import join_on
-from musterbook.workspace import output_folder
+from musterbook.workspace import output_folder, release
 
 TOXIC_FROM = 0.3
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
@@ -26,6 +29,10 @@ MIX = Recipe(cycling_weights(5, 2, 1), budget=1.5, max_epochs=2)
 SHARDS = 40
 RECORD_OVERHEAD_BYTES = 16
 TOKENIZER = "byte_bpe_50k.tiktoken"
+SEARCH_RESULTS, NEIGHBOURS = 50, 10
+
+# The vectors whose id is divisible by these numbers are the queries, and the anchors.
+QUERY_STEP, ANCHOR_STEP = 100, 50
 
 # The table of pages does not say when they were fetched.
 UNKNOWN_CAPTURE_TIME = "1970-01-01T00:00:00Z"
@@ -119,6 +126,33 @@ def warc_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return describe_pages(read_warc_files(spark, f"{folder}/warc"))
 
 
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best, by BM25."""
+    index = stage_step(index_documents(read_table(spark, data_dir, "documents")), "term-index")
+    ranked = search(index, read_table(spark, data_dir, "benchmark"), SEARCH_RESULTS)
+    release(index)
+    return ranked
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest other vectors, among all, of each vector that is a query."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    index = index_vectors(vectors)
+    nearest = nearest_neighbours(index, vectors.where(F.col("vec_id") % QUERY_STEP == 0), NEIGHBOURS)
+    release(index.pages)
+    return nearest
+
+
+def training_triplets(vectors: DataFrame) -> DataFrame:
+    """The positives and hard negatives, among all labelled vectors, of each that is an anchor."""
+    return mine_hard_negatives(vectors, F.col("vec_id") % ANCHOR_STEP == 0)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each anchor and its closest vectors with the same label, vectors with other labels that come near those."""
+    return training_triplets(read_table(spark, data_dir, "embeddings"))
+
+
 JOBS = (
     toxicity_scores,
     stratified_shards,
@@ -130,4 +164,7 @@ JOBS = (
     token_length_histogram,
     benchmark_contamination,
     warc_archive,
+    ranked_search,
+    vector_neighbours,
+    hard_negatives,
 )

@@ -57,7 +57,7 @@ def test_a_run_fills_all_shards(spark, small_data):
 def test_empty_tables_give_empty_results(spark, empty_corpus):
     with ThreadPoolExecutor(4) as pool:
         counts = pool.map(lambda run: run(spark.newSession(), empty_corpus).count(), [corpus_pipeline.run, *jobs.JOBS])
-    assert list(counts) == [0] * 11
+    assert list(counts) == [0] * 14
 
 
 def test_a_job_runs_from_the_command_line(spark, small_data, tmp_path):
