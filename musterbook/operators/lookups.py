@@ -1,7 +1,6 @@
 """Looking values up in a table that may be of any size, from rows of which few have a match."""
 
 import math
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from musterbook.operators.joins import join_on, salted_join, whole_row
 from musterbook.operators.partitions import bytes_setting
 from musterbook.workspace import release, stage, stage_and_measure
 
-# With these, about one in 200 values without a match passes the membership filter.
+# With these, about one in 200 values without a match passes the filter.
 KEYS_PER_WORD, BITS_PER_KEY = 4, 4
 
 # This bounds what is broadcast. Beyond eight million keys the filter lets more through, which only costs time.
@@ -20,42 +19,54 @@ MOST_WORDS = 2**21
 _ROW_OVERHEAD_BYTES = 32
 
 
+class KeyFilter:
+    """A Bloom filter of a one-column table with about ``count`` distinct keys, staged.
+
+    All bits of a key lie in one word, so a single probe of a broadcast table answers for it.
+    """
+
+    def __init__(self, keys: DataFrame, count: int):
+        self._words = min(math.ceil(count / KEYS_PER_WORD) + 1, MOST_WORDS)
+        by_word = keys.toDF("key").groupBy(self._word_of("key").alias("_word"))
+        self.table = stage(by_word.agg(F.bit_or(_bits_of("key")).alias("_bits")), "key-filter")
+
+    def split(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows whose ``key``, of the filter's type, may be among its keys, and the others. Neither is shuffled."""
+        probed = rows.join(F.broadcast(self.table), self._word_of(key) == F.col("_word"), "left")
+        may_match = F.col(key).isNotNull() & _bits_of(key).bitwiseAND(F.col("_bits")).eqNullSafe(_bits_of(key))
+        return probed.where(may_match).drop("_word", "_bits"), probed.where(~may_match).drop("_word", "_bits")
+
+    def _word_of(self, key: str) -> Column:
+        return F.pmod(F.hash(key), F.lit(self._words))
+
+
 class Lookup:
     """A two-column table of distinct keys and their values, staged and measured once for any number of uses.
 
-    Within the session's broadcast threshold the table goes to every task. Beyond it only a Bloom filter of its keys
-    does. Rows that the filter rules out stay where they are, and the others take a join that splits frequent keys.
+    Within the session's broadcast threshold the table goes to every task. Beyond it only a ``KeyFilter`` does. Rows
+    that the filter rules out stay where they are, and the others take a join that splits frequent keys.
     """
 
     def __init__(self, table: DataFrame):
         entries = table.toDF("key", "value").dropna(subset="key")
         size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws("", "key", "value")) + _ROW_OVERHEAD_BYTES))
         self._entries, measured = stage_and_measure(entries, "lookup", keys=F.count("*"), size=size)
-        self._is_small = measured["size"] <= bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
-        self._words = min(math.ceil(measured["keys"] / KEYS_PER_WORD) + 1, MOST_WORDS)
+        is_small = measured["size"] <= bytes_setting(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+        self._filter = None if is_small else KeyFilter(self._entries.select("key"), measured["keys"])
 
     def add_to(self, rows: DataFrame, key: str, value: str) -> DataFrame:
         """Add the column ``value``; it is null where column ``key`` is null or has no match."""
         table = self._entries.toDF(key, value)
-        if self._is_small:
+        if not self._filter:
             return join_on(rows, F.broadcast(table), [key], "left")
-        probed = rows.join(F.broadcast(self._filter), self._word_of(key) == F.col("_word"), "left")
-        may_match = F.col(key).isNotNull() & _bits_of(key).bitwiseAND(F.col("_bits")).eqNullSafe(_bits_of(key))
-        asked, ruled_out = (probed.where(part).drop("_word", "_bits") for part in (may_match, ~may_match))
+        asked, ruled_out = self._filter.split(rows, key)
         return stack(ruled_out, salted_join(asked, table, [key], whole_row(rows)))
 
     def release(self) -> None:
         """Remove what was staged, once nothing will read it."""
-        release(self._entries, vars(self).get("_filter", self._entries))
-
-    @cached_property
-    def _filter(self) -> DataFrame:
-        """All bits of a key lie in one word, so a single probe answers for it."""
-        words = self._entries.groupBy(self._word_of("key").alias("_word"))
-        return stage(words.agg(F.bit_or(_bits_of("key")).alias("_bits")), "lookup-filter")
-
-    def _word_of(self, key: str) -> Column:
-        return F.pmod(F.hash(key), F.lit(self._words))
+        release(self._entries)
+        if self._filter:
+            release(self._filter.table)
 
 
 def _bits_of(key: str) -> Column:

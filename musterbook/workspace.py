@@ -73,6 +73,11 @@ def stage(rows: DataFrame, label: str) -> DataFrame:
     return staged
 
 
+def is_staged(rows: DataFrame) -> bool:
+    """Whether ``rows`` are read from scratch tables of their own."""
+    return rows in _staged_paths
+
+
 def view_of(rows: DataFrame, *tables: DataFrame) -> DataFrame:
     """Hand staged tables over to the ``rows`` that are read from them, so that releasing these releases those."""
     _staged_paths[rows] = [path for table in tables for path in _staged_paths.pop(table, [])]
