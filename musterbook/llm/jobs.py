@@ -15,8 +15,9 @@ from musterbook.llm.neighbours import index_vectors, nearest_neighbours
 from musterbook.llm.sharding import interleave_into_shards
 from musterbook.llm.simhash import simhash_components
 from musterbook.llm.substrings import remove_repeated_passages
+from musterbook.llm.subword_softmax import SubwordModel
 from musterbook.llm.token_counts import count_tokens, length_histogram
-from musterbook.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from musterbook.llm.toxicity import score_toxicity, train_toxicity
 from musterbook.llm.warc import read_warc_files, write_warc_files
 from musterbook.operators.joins import join_on
 from musterbook.workspace import output_folder, release
@@ -53,7 +54,7 @@ def word_count() -> Column:
     return F.zeroifnull(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))).cast("bigint")
 
 
-def toxicity_model(docs: DataFrame, data_dir: str) -> ToxicityModel:
+def toxicity_model(docs: DataFrame, data_dir: str) -> SubwordModel:
     """A model fitted on those of the documents whose labels are not held out."""
     return train_toxicity(docs, read_table(docs.sparkSession, data_dir, "labels").where(~is_held_out()))
 

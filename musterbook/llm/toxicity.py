@@ -1,49 +1,23 @@
-"""A toxicity classifier on bags of subwords (Joulin et al., 2017; Bojanowski et al., 2017).
+"""A toxicity classifier on bags of subwords, as ``subword_softmax`` describes it.
 
-A word is the bag of its character n-grams. A text is the average over its words of their n-grams' vectors, and a
-linear softmax turns that into a probability. A misspelling that training never saw still shares most of its n-grams,
-and so most of its vector, with the word it stands for. Vectors and softmax are fitted together, in numpy, on a
-bounded sample; scoring reads every word of every text and shuffles nothing.
+Vectors and softmax are fitted together, in numpy, on a bounded sample of labelled documents. Scoring reads every word
+of every text and shuffles nothing.
 """
 
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.common.arrays import (
-    by_size,
-    code_points,
-    offsets_of,
-    plain_words,
-    ranges,
-    release_memory,
-    window_hashes,
-)
+from musterbook.llm.common.arrays import release_memory
 from musterbook.llm.common.frames import id_and_text, small_table, stage_step
+from musterbook.llm.subword_softmax import SubwordModel, fit_softmax
 from musterbook.operators.columns import stack
-from musterbook.workspace import release
-
-NGRAM_LENGTHS = range(3, 7)
-BUCKET_BITS = 22
-
-# Every text is averaged as if it had this many more neutral words, so that one stray n-gram cannot condemn a short one.
-NEUTRAL_WORDS = 50
-
-# The log-likelihood ratio that the luckiest of thousands of meaningless n-grams reaches.
-_EVIDENCE_BY_CHANCE = 10
-
-# Repeating an n-gram adds evidence, but no single text may add more than this many uses.
-_USES_THAT_COUNT = 3
-
-_SCORING_BYTES = 2_000_000
-_TRAINING_BYTES = 250_000
+from musterbook.workspace import release, stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -52,141 +26,77 @@ class Training:
 
     Attributes:
         sample_rows: The most labelled documents of each class that are brought to one machine.
-        sample_bytes: The most text of each class. Documents are taken whole, in seeded order, while they fit.
-        subwords: The most n-grams that get a vector: those most typical of toxic texts.
+        sample_bytes: The most text of each class. Documents are taken whole, in seeded order. One that does not fit
+            is passed over, and those that would fill over a tenth of it alone come last.
         dimensions: The length of a vector.
-        steps: Passes of gradient descent over the sample.
-        learning_rate: The size of the first steps; it falls to zero.
-        seed: Chooses the sample and the starting weights.
+        most_steps: A fit that has not settled after so many steps is an error.
+        seed: Chooses the sample, its validation split and the starting weights.
     """
 
     sample_rows: int = 10_000
     sample_bytes: int = 12_000_000
-    subwords: int = 4096
     dimensions: int = 16
-    steps: int = 200
-    learning_rate: float = 0.1
+    most_steps: int = 50_000
     seed: int = 0
 
 
-class ToxicityModel(NamedTuple):
-    """The hash ``buckets`` of the known n-grams, their ``vectors``, and the softmax over (clean, toxic)."""
-
-    buckets: np.ndarray
-    vectors: np.ndarray
-    weights: np.ndarray
-    bias: np.ndarray
-
-    def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic.
-
-        Averaging and the softmax's linear part commute, so each vector is first reduced to its pull towards toxic.
-        """
-        pull = np.zeros(2**BUCKET_BITS, np.float32)
-        pull[self.buckets] = self.vectors @ (self.weights[:, 1] - self.weights[:, 0])
-        margins = [np.empty(0)]
-        for batch in by_size([pa.record_batch({"text": texts})], "text", _SCORING_BYTES):
-            words = plain_words(batch["text"])
-            of_word = np.zeros(len(words.vocabulary))
-            for word, bucket in _subwords(words.vocabulary):
-                of_word += np.bincount(word, pull[bucket], len(of_word))
-            lengths = np.bincount(words.text, minlength=batch.num_rows) + NEUTRAL_WORDS
-            margins.append(np.bincount(words.text, of_word[words.code], batch.num_rows) / lengths)
-        return _toxic_probability(np.concatenate(margins) + self.bias[1] - self.bias[0])
-
-
-class _Bags(NamedTuple):
-    """A sparse matrix: how often the n-grams of a ``bucket`` occur in a ``text``, in all and per word."""
-
-    text: np.ndarray
-    bucket: np.ndarray
-    count: np.ndarray
-    share: np.ndarray
-
-
-def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
+def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordModel:
     """Fit a model on a sample of the documents for which ``labels`` has a ``doc_id`` with ``toxic`` 0 or 1.
 
-    Null ids, texts and labels teach nothing. Repeated rows count once, and toxic wins where labels disagree. Unless
-    both classes occur there is nothing to learn, and the model gives every text a score near 0.
+    Each class counts by its size among all labelled documents, so a score means the same whether or not the sample's
+    bounds bind. Null ids, texts and labels teach nothing. Repeated rows count once, and toxic wins where labels
+    disagree. Unless both classes occur there is nothing to learn, and the model gives every text a score near 0.
     """
-    sample = _labelled_sample(id_and_text(docs), labels, training)
-    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training)
+    docs = id_and_text(docs)
+    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    sizes = {name: F.count_if(F.col("toxic") == label) for label, name in enumerate(("clean", "toxic"))}
+    present, classes = stage_and_measure(verdicts.join(docs.dropna(), "doc_id", "left_semi"), "labelled", **sizes)
+    sample = _labelled_sample(docs, present, training)
+    release(present)
+    toxic_share = classes["toxic"] / max(classes["clean"] + classes["toxic"], 1)
+    return fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy() == 1, training, toxic_share)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: SubwordModel, threshold: float = 0.3) -> DataFrame:
     """Add each row's ``score`` from 0 to 1, and ``predicted``: 1 if it reaches the threshold, else 0.
 
-    Only the whole ``text`` decides. A null or empty one gets the score of a text in which no n-gram is known.
+    Only the whole ``text`` decides, however long. A null or empty one gets the score of one without a known n-gram.
     """
     scored = docs.withColumn("score", _score_column(model))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float = 0.3) -> DataFrame:
     """The rows whose score stays below the threshold, unchanged."""
     return docs.where(_score_column(model) < threshold)
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, training: Training = Training()) -> ToxicityModel:
-    """Minimize the cross-entropy of the softmax, moving vectors, weights and bias together with Adam.
-
-    A vector hardly moves unless the evidence for its n-gram exceeds chance. Otherwise the many n-grams that happen
-    to be in a few toxic texts would explain the sample as well as the telling ones.
-    """
-    random = np.random.default_rng(training.seed)
-    weights = random.normal(0, training.dimensions**-0.5, (training.dimensions, 2))
+def fit(
+    texts: pa.Array, toxic: np.ndarray, training: Training = Training(), toxic_share: float | None = None
+) -> SubwordModel:
+    """A model for a population with this ``toxic_share``, by default that of the texts themselves."""
     if toxic.all() or not toxic.any():
-        return ToxicityModel(np.empty(0, np.int64), np.empty((0, training.dimensions)), weights, np.array([10.0, 0]))
-    buckets, evidence = _telling_subwords(texts, toxic, training.subwords)
-    row = np.full(2**BUCKET_BITS, -1, np.int32)
-    row[buckets] = np.arange(len(buckets))
-    known = [[part[row[bags.bucket] >= 0] for part in bags] for bags in _bags(texts)]
-    text, bucket, _, share = map(np.concatenate, zip(*known))
-    subword = row[bucket].astype(np.intp)
-
-    vectors, bias = np.zeros((len(buckets), training.dimensions)), np.log([1 - toxic.mean(), toxic.mean()])
-    pace = 1 / (1 + np.exp(min(_EVIDENCE_BY_CHANCE, evidence.max(initial=0)) - evidence[:, None]))
-    optimizers = _Adam(vectors, pace), _Adam(weights), _Adam(bias)
-    towards_toxic = np.array([-1.0, 1.0])
-    for step in range(training.steps):
-        direction = weights @ towards_toxic
-        margin = np.bincount(text, share * (vectors @ direction)[subword], len(toxic)) + bias @ towards_toxic
-        error = (_toxic_probability(margin) - toxic) / len(toxic)
-        blame = np.bincount(subword, share * error[text], len(buckets))
-        gradients = np.outer(blame, direction), np.outer(blame @ vectors, towards_toxic), error.sum() * towards_toxic
-        for optimizer, gradient in zip(optimizers, gradients):
-            optimizer.descend(gradient, training.learning_rate * (1 - step / training.steps))
-    return ToxicityModel(buckets, vectors.astype(np.float32), weights, bias)
-
-
-class _Adam:
-    """Adam (Kingma and Ba, 2015) on one array, in place."""
-
-    def __init__(self, values: np.ndarray, pace: np.ndarray | float = 1.0):
-        self.values, self.pace, self.steps = values, pace, 0
-        self.mean, self.square = np.zeros_like(values), np.zeros_like(values)
-
-    def descend(self, gradient: np.ndarray, rate: float) -> None:
-        self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.01 * (gradient**2 - self.square)
-        mean, square = self.mean / (1 - 0.9**self.steps), self.square / (1 - 0.99**self.steps)
-        self.values -= rate * self.pace * mean / (np.sqrt(square) + 1e-12)
-
-
-def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) -> pa.Table:
-    """Ids are drawn before any text is read, so the corpus's texts are scanned once and only the drawn ones move."""
-    verdicts = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    present = verdicts.join(docs, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed)))
-    classes = [F.col("toxic") == label for label in (0, 1)]
-    ids = stack(*(present.where(own).orderBy("draw").limit(training.sample_rows) for own in classes))
+        no_vectors = np.empty((0, training.dimensions))
+        return SubwordModel(np.empty(0, np.int64), no_vectors, np.zeros((training.dimensions, 2)), np.array([10.0, 0]))
+    share = toxic_share or toxic.mean()
+    importance = np.where(toxic, share / toxic.mean(), (1 - share) / (1 - toxic.mean()))
+    model = fit_softmax(texts, toxic, importance, training.dimensions, training.most_steps, training.seed)
+    release_memory()
+    return model
+
+
+def _labelled_sample(docs: DataFrame, labelled: DataFrame, training: Training) -> pa.Table:
+    """Ids are drawn first, so that only the drawn texts move."""
+    shuffled = labelled.withColumn("draw", F.xxhash64("doc_id", F.lit(training.seed))).orderBy("draw")
+    ids = stack(*(shuffled.where(F.col("toxic") == label).limit(training.sample_rows) for label in (0, 1)))
     drawn = docs.dropna().join(F.broadcast(ids), "doc_id").where(F.octet_length("text") <= training.sample_bytes)
     drawn = stage_step(drawn.groupBy("doc_id", "toxic", "draw").agg(F.min("text").alias("text")), "sample")
+    length = F.octet_length("text")
+    listed = drawn.select(length > training.sample_bytes / 10, "draw", "doc_id", "toxic", length)
     fitting, taken = [], Counter()
-    for _, doc_id, toxic, size in sorted(drawn.select("draw", "doc_id", "toxic", F.octet_length("text")).collect()):
-        taken[toxic] += size
-        if taken[toxic] <= training.sample_bytes:
+    for *_, doc_id, toxic, size in sorted(listed.collect()):
+        if taken[toxic] + size <= training.sample_bytes:
+            taken[toxic] += size
             fitting.append((doc_id,))
     chosen = F.broadcast(small_table(docs.sparkSession, fitting, "doc_id bigint"))
     sample = drawn.join(chosen, "doc_id", "left_semi").toArrow().sort_by("doc_id")
@@ -194,53 +104,10 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, training: Training) ->
     return sample
 
 
-def _score_column(model: ToxicityModel) -> Column:
+def _score_column(model: SubwordModel) -> Column:
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from (pa.array(model.scores(texts)) for texts in batches)
         release_memory()
 
     return toxicity(F.col("text").cast("string"))
-
-
-def _toxic_probability(margin: np.ndarray) -> np.ndarray:
-    """The softmax of two logits, from their difference."""
-    return 0.5 + 0.5 * np.tanh(margin / 2)
-
-
-def _subwords(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each length, the word and the bucket of all n-grams. Words are marked at both ends: ``<word>``."""
-    lengths = pc.utf8_length(vocabulary).to_numpy() + 2
-    starts = offsets_of(lengths)[:-1]
-    letters = code_points("<" + "><".join(vocabulary.to_pylist()) + ">")
-    for width in NGRAM_LENGTHS:
-        counts = np.maximum(lengths - width + 1, 0)
-        hashes = window_hashes(letters, width)[ranges(starts, counts)]
-        yield np.repeat(np.arange(len(lengths)), counts), (hashes >> np.uint64(64 - BUCKET_BITS)).view(np.int64)
-
-
-def _bags(texts: pa.Array) -> Iterator[_Bags]:
-    first = 0
-    for batch in by_size([pa.record_batch({"text": texts})], "text", _TRAINING_BYTES):
-        words = plain_words(batch["text"])
-        subwords = _subwords(words.vocabulary.take(words.code))
-        cells = np.concatenate([words.text[word] << BUCKET_BITS | bucket for word, bucket in subwords])
-        cells, counts = np.unique(cells, return_counts=True)
-        text, bucket = np.divmod(cells, 2**BUCKET_BITS)
-        yield _Bags(first + text, bucket, counts, counts / (np.bincount(words.text)[text] + NEUTRAL_WORDS))
-        first += batch.num_rows
-
-
-def _telling_subwords(texts: pa.Array, toxic: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that toxic texts use most beyond their share, with that evidence as a log-likelihood ratio."""
-    seen = np.zeros((2, 2**BUCKET_BITS), np.int32)
-    for bags in _bags(texts):
-        uses = np.minimum(bags.count, _USES_THAT_COUNT).astype(np.int32)
-        np.add.at(seen.ravel(), toxic[bags.text] * 2**BUCKET_BITS + bags.bucket, uses)
-    buckets = np.flatnonzero(seen.any(axis=0))
-    observed = seen[:, buckets] + 1e-9
-    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / observed.sum()
-    evidence = (observed * np.log(observed / expected)).sum(axis=0)
-    typical = np.flatnonzero(observed[1] > expected[1])
-    best = typical[np.argsort(-evidence[typical], kind="stable")[:most]]
-    return buckets[best], evidence[best]

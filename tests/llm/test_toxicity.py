@@ -1,12 +1,17 @@
+import math
 import random
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from musterbook.errors import ConvergenceError
+from musterbook.llm.common.arrays import code_points, window_hashes
 from musterbook.llm.jobs import toxicity_scores
+from musterbook.llm.subword_softmax import BUCKET_BITS, NEUTRAL_WORDS, TOLERANCE, Bags, Fit
 from musterbook.llm.toxicity import Training, drop_toxic, fit, score_toxicity, train_toxicity
 from tests.llm.support import prose, stored_rows, table
 from tests.support import bag
@@ -59,12 +64,51 @@ def test_nulls_repeats_and_partitions_do_not_change_the_model(spark, sample, mod
 
 
 def test_the_sample_is_bounded(spark, sample, monkeypatch):
-    monkeypatch.setattr("musterbook.llm.toxicity.fit", lambda texts, toxic, _: (texts, toxic))
+    monkeypatch.setattr("musterbook.llm.toxicity.fit", lambda texts, toxic, *_: (texts, toxic))
     docs, labels = table(spark, [row[:2] for row in sample]), table(spark, [row[::2] for row in sample], LABELS)
     _, toxic = train_toxicity(docs, labels, Training(sample_rows=20))
     assert (toxic.sum(), len(toxic)) == (20, 40)
     texts, _ = train_toxicity(docs, labels, Training(sample_bytes=3000))
     assert 0 < len("".join(texts.to_pylist()).encode()) <= 6000
+    long_texts = [(doc_id, "x" * 30_500) for doc_id in range(1000, 1040)]
+    long_labels = table(spark, [(doc_id, 1) for doc_id, _ in long_texts], LABELS)
+    mixed = docs.union(table(spark, long_texts)), labels.union(long_labels)
+    assert train_toxicity(*mixed, Training(sample_bytes=60_000))[1].sum() == 50
+
+
+def test_scores_keep_the_share_of_toxic_documents_when_the_sample_does_not(spark):
+    docs = spark.range(1000).selectExpr("id AS doc_id", "'always the same' AS text", "int(id < 100) AS toxic")
+    model = train_toxicity(docs, docs, Training(sample_rows=50))
+    assert model.scores(pa.array(["always the same"]))[0] == pytest.approx(0.1, abs=0.01)
+
+
+def test_scores_equal_a_plain_loop_over_the_ngrams(model):
+    vectors = dict(zip(model.buckets.tolist(), model.vectors))
+    for text in (f"{prose(1, 90)} dunderclod", prose(2, 30), "grumble snaggle"):
+        total = np.zeros(len(model.weights))
+        for word in (f"<{word}>" for word in text.split()):
+            for ngram in (word[at : at + width] for width in range(3, 7) for at in range(len(word) - width + 1)):
+                total += vectors.get(int(window_hashes(code_points(ngram), len(ngram))[0]) >> 64 - BUCKET_BITS, 0)
+        clean, toxic = map(math.exp, total / (len(text.split()) + NEUTRAL_WORDS) @ model.weights + model.bias)
+        assert model.scores(pa.array([text]))[0] == pytest.approx(toxic / (clean + toxic), 1e-4)
+
+
+def test_the_gradient_is_that_of_the_loss_and_a_settled_fit_leaves_no_ngram_to_gain_from(sample):
+    labels, draw = np.array([row[2] == 1 for row in sample]), np.random.default_rng(1)
+    bags, importance = Bags.of(pa.array([row[1] for row in sample])), draw.uniform(1, 3, len(labels))
+    fitting = Fit(bags, labels, importance, draw.normal(size=4), most_steps=5000)
+    fitting.wake(np.arange(0, len(bags.buckets), 500))
+    point = draw.normal(0, 0.5, len(fitting.point))
+    nudges = 1e-6 * np.eye(len(point))
+    slopes = [(fitting.loss(importance, point + by) - fitting.loss(importance, point - by)) / 2e-6 for by in nudges]
+    assert fitting.gradient(importance, point) == pytest.approx(slopes, abs=1e-6)
+    fitting.settle(importance, decay=0.01)
+    assert fitting.steepest_slope(importance) <= 0.01 * (1 + 2 * TOLERANCE)
+
+
+def test_a_fit_that_does_not_settle_is_an_error(sample):
+    with pytest.raises(ConvergenceError):
+        fit(pa.array([row[1] for row in sample]), np.array([row[2] == 1 for row in sample]), Training(most_steps=5))
 
 
 @pytest.mark.parametrize(("texts", "toxic"), [([], []), (["calm"], [False]), (["", ""], [True, False])])
@@ -73,14 +117,16 @@ def test_a_sample_with_nothing_to_learn_still_gives_a_model(texts, toxic):
     assert scores[0] == scores[1] == pytest.approx(0.5 if any(toxic) else 0, abs=0.01)
 
 
-def test_held_out_accuracy_of_the_job(spark, medium_data):
-    labels = dict(stored_rows(medium_data, "labels", "doc_id", "toxic"))
-    rows = toxicity_scores(spark, medium_data).collect()
-    assert len(rows) == len(stored_rows(medium_data, "documents"))
+@pytest.mark.parametrize(("scale", "recall"), [("sf0.01", 2 / 3), ("sf0.1", 0.9)])
+def test_held_out_accuracy_of_the_job(spark, medium_data, scale, recall):
+    data_dir = str(Path(medium_data).with_name(scale))
+    labels = dict(stored_rows(data_dir, "labels", "doc_id", "toxic"))
+    rows = toxicity_scores(spark, data_dir).collect()
+    assert len(rows) == len(stored_rows(data_dir, "documents"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     outcomes = bag((labels[row.doc_id], row.predicted) for row in rows if row.held_out and row.doc_id in labels)
-    assert outcomes[1, 1] >= 2 * outcomes[1, 0]
+    assert outcomes[1, 1] >= recall * (outcomes[1, 1] + outcomes[1, 0])
     assert outcomes[0, 0] >= 20 * outcomes[0, 1]
 
 
