@@ -6,42 +6,44 @@
 2. Each seed that occurs in a document joins the passage around it to the item.
 3. Smith-Waterman alignment of the words scores each passage against its item.
 
-The benchmark is taken in blocks of bounded size, whose seeds go to every task, so no text is shuffled.
+The corpus is read twice, however large the benchmark. Only Bloom filters of its words and seeds go to every task, and
+only the documents that pass the second are shuffled, as hashes of their words.
 """
 
-import math
+import logging
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from musterbook.llm.common.arrays import (
-    Words,
-    by_size,
-    offsets_of,
-    opens_run,
-    plain_words,
-    ranges,
-    release_memory,
-    window_hashes,
-)
+from musterbook.llm.common.arrays import Words, by_size, offsets_of, plain_words, release_memory, window_hashes
 from musterbook.llm.common.frames import frugal, id_and_text, stage_step, unwrap, wrap
-from musterbook.operators.columns import stack
-from musterbook.workspace import release
+from musterbook.llm.common.hash_filter import HashFilter
+from musterbook.operators.joins import salted_join
+from musterbook.workspace import release, stage_and_measure
+
+logger = logging.getLogger(__name__)
 
 # Alignment scores for an equal word, a changed word and a word that is added or left out.
 MATCH, MISMATCH, GAP = 2, -1, -1
 
+# The scripts that are written without spaces. Each of their characters is aligned like a word.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
+
+# In the lengths that make a leak, so many such characters count as one word.
+CHARACTERS_PER_WORD = 3
+
+# A tiny corpus says little about what is common, so a short item is judged as if there were this many more words.
+_UNSEEN_WORDS = 10_000
+
 _CHUNK_BYTES = 2_000_000
-_HITS_AT_ONCE = 1_000_000
-_WORDS_AT_ONCE = 1_000_000
-_PASSAGE_KEY = "doc_id bigint, text_hash bigint, item_id bigint"
+_SEEDS = "seeds array<struct<seed: bigint, at: bigint>>"
 
 
 @dataclass(frozen=True)
@@ -50,34 +52,24 @@ class LeakSearch:
 
     Attributes:
         min_similarity: A passage is a leak if it scores this share of what the whole item would,
-        min_run: or as much as so many equal words in a row, which catches parts of long items.
-        min_item_words: Shorter items are common phrases and prove nothing.
+        min_run: or as much as so many equal words in a row, which catches parts of long items,
+        min_words: but never with less than so many. A shorter item must occur in full,
+        item_chance: and proves something only if its words have at most this chance to come together by accident.
         seed_words: The length of a seed; a leak must keep that many words in a row somewhere.
         seed_chance: An n-gram is rare up to this chance per position. An item's rarer half counts in any case.
-        block_bytes: About how much benchmark text is searched for at a time.
     """
 
     min_similarity: float = 0.5
     min_run: int = 13
-    min_item_words: int = 8
+    min_words: int = 8
+    item_chance: float = 1e-15
     seed_words: int = 3
     seed_chance: float = 1e-8
-    block_bytes: int = 8_000_000
-
-    def least_score(self, item_words: Column) -> Column:
-        """The score that makes a leak of an item; never less than that of the shortest item in full."""
-        words = F.least(self.min_similarity * item_words, F.lit(self.min_run))
-        return MATCH * F.greatest(words, F.lit(self.min_item_words))
-
-
-class _Block(NamedTuple):
-    """Test items as numbered words, with their seeds in the order of the seeds' hashes."""
 
-    item_ids: pa.Array
-    words: Words
-    offsets: np.ndarray
-    seeds: np.ndarray
-    seed_starts: np.ndarray
+    def least_score(self, length: Column, per_word: Column) -> Column:
+        """The score that makes a leak of an item with this ``length`` in aligned units, so many of them to a word."""
+        enough = F.greatest(F.least(self.min_similarity * length, self.min_run * per_word), self.min_words * per_word)
+        return MATCH * F.least(enough, length)
 
 
 def align_passages(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -86,29 +78,41 @@ def align_passages(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = L
     Rows have ``doc_id``, ``text_hash``, ``item_id``, the ``score``, its share of a perfect one as ``similarity``, the
     aligned words' ``start`` and ``end`` (from 0, the end excluded) and whether the item is ``leaked`` there.
     """
-    items = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
-    blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / search.block_bytes))
-    texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    found = []
-    for number in range(blocks):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        seed_join = partial(_seed_join, items=_seeded(part, texts, search), seed_words=search.seed_words)
-        passages = texts.mapInArrow(seed_join, f"{_PASSAGE_KEY}, offset bigint, passage array<int>, item array<int>")
-        # Staged, as two Python steps in one task would each need a worker.
-        passages = stage_step(passages, "passages")
-        aligned = passages.mapInArrow(_align, f"{_PASSAGE_KEY}, words bigint, score bigint, start bigint, end bigint")
-        found.append(stage_step(aligned, "alignments"))
-        release(passages)
-    score, words = F.col("score"), F.col("words")
-    verdicts = {"similarity": score / (MATCH * words), "leaked": score >= search.least_score(words)}
-    return stack(*found).withColumns(verdicts).drop("words")
+    texts = id_and_text(docs)
+    with frugal(docs.sparkSession):
+        items, seen = stage_and_measure(
+            _seeded_items(texts, benchmark, search),
+            "seeded-items",
+            seeds=F.zeroifnull(F.sum(F.size("seeds"))),
+            widths=F.collect_set(F.when(F.size("seeds") > 0, F.least(F.size("item"), F.lit(search.seed_words)))),
+            common=F.count_if(F.col("status") == "too_common"),
+        )
+    if seen["common"]:
+        logger.warning("%d short item(s) are too common to prove a leak; describe_items names them", seen["common"])
+    seeds = items.select("item_no", F.size("item").alias("length"), F.inline("seeds"))
+    find = partial(_suspects, seeds=HashFilter(seeds.select("seed"), seen["seeds"]), widths=list(seen["widths"]))
+    keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "suspect": F.monotonically_increasing_id()})
+    columns = f"{keyed.drop('text').schema.toDDL()}, words array<int>, {_SEEDS}"
+    suspects = stage_step(keyed.mapInArrow(find, columns), "suspects")
+    passages = stage_step(_passages(suspects, seeds), "passages")
+    paired = salted_join(passages, items.drop("status", "seeds"), ["item_no"], F.col("suspect"), "inner")
+    aligned = paired.mapInArrow(_align, f"{paired.schema.toDDL()}, score bigint, start bigint, end bigint")
+    score, length = F.col("score"), F.size("item")
+    judged = aligned.select(
+        *("doc_id", "text_hash", "item_id", "score", "start", "end"),
+        (score / (MATCH * length)).alias("similarity"),
+        (score >= search.least_score(length, F.col("per_word"))).alias("leaked"),
+    )
+    alignments = stage_step(judged, "alignments")
+    release(items, suspects, passages)
+    return alignments
 
 
 def flag_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
     """Add ``contaminated``, and for the closest leak its ``item_id``, ``similarity``, ``leak_start`` and ``leak_end``.
 
-    Ties go to the least item id, then to the first passage. Each row is judged by its own text, whatever its id and
-    however often it is repeated. Null and empty texts are clean, and null, empty or too short items match nothing.
+    Ties go to the least item id, then to the first passage. Each row is judged by its own whole text, whatever its id
+    and length and however often it is repeated. Null and empty texts are clean, and null or empty items match nothing.
     """
     judged = _with_closest_leak(docs, benchmark, search).withColumn("contaminated", F.col("similarity").isNotNull())
     return unwrap(judged, "contaminated", "item_id", "similarity", "leak_start", "leak_end")
@@ -119,6 +123,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return unwrap(_with_closest_leak(docs, benchmark, search).where(F.col("similarity").isNull()))
 
 
+def describe_items(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+    """The number of ``seeds`` of each distinct item with words, and its ``status``.
+
+    An item is 'searched', or has no seed: it is 'absent', as the corpus lacks the words that a leak would need, or it
+    is so short and 'too_common' that finding it would prove nothing.
+    """
+    items = _seeded_items(id_and_text(docs), benchmark, search)
+    return items.select("item_id", F.size("seeds").alias("seeds"), "status")
+
+
 def smith_waterman(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The score, start and end of the best local alignment of an item in each row of ``passages``.
 
@@ -149,114 +163,129 @@ def _with_closest_leak(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return wrap(docs, key=key).join(stage_step(by_text, "leaks"), "key", "left")
 
 
-def _in_vocabulary(texts: pa.Array, vocabulary: pa.Array) -> Words:
-    """The words of texts, coded by another vocabulary; -1 for those outside it."""
-    words = plain_words(texts)
-    return Words(vocabulary, pc.index_in(words.vocabulary, vocabulary).fill_null(-1).to_numpy()[words.code], words.text)
+def _hashed_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
+    """Chunks of rows without their ``text``, each with its words and the hashes of their vocabulary."""
+    for batch in by_size(batches, "text", _CHUNK_BYTES):
+        words = plain_words(batch["text"])
+        if pc.any(pc.match_substring_regex(words.vocabulary, UNSPACED)).as_py():
+            words = plain_words(pc.replace_substring_regex(batch["text"], rf"{UNSPACED}\pM*", r" \0 "))
+        spelled = words.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        yield batch.drop_columns("text"), words, np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64)
+    release_memory()
+
 
+def _lists(values: np.ndarray | pa.Array, row: np.ndarray, rows: int) -> pa.ListArray:
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(row, minlength=rows)), values)
 
-def _frequencies(vocabulary: pa.Array, docs: DataFrame) -> np.ndarray:
-    """Each word's share of all the words in the corpus."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)
-        for batch in by_size(batches, "text", _CHUNK_BYTES):
-            counts += np.bincount(_in_vocabulary(batch["text"], vocabulary).code + 1, minlength=len(counts))
-        yield pa.record_batch({"word": np.flatnonzero(counts), "uses": counts[counts > 0]})
-        release_memory()
+def _seed_lists(seeds: np.ndarray, starts: np.ndarray, row: np.ndarray, rows: int) -> pa.ListArray:
+    """Seeds that start at ascending positions among the words of all rows, as a list for each row."""
+    at = starts - np.searchsorted(row, row[starts])
+    return _lists(pa.StructArray.from_arrays([seeds.view(np.int64), at], ["seed", "at"]), row[starts], rows)
 
-    by_task = docs.select("text").mapInArrow(count, "word bigint, uses bigint")
-    with frugal(docs.sparkSession):
-        totals = by_task.groupBy("word").agg(F.sum("uses").alias("uses")).toArrow()
-    uses = np.bincount(totals["word"].to_numpy(), totals["uses"].to_numpy(), len(vocabulary) + 1)
-    return uses[1:] / max(uses.sum(), 1)
-
-
-def _ngram_starts(words: Words, usable: np.ndarray, width: int) -> np.ndarray:
-    """The positions from which ``width`` usable words of one text follow."""
-    starts = np.flatnonzero(usable[: max(len(usable) - width + 1, 0)])
-    for step in range(1, width):
-        starts = starts[usable[starts + step] & (words.text[starts + step] == words.text[starts])]
-    return starts
-
-
-def _seeded(items: pa.Table, docs: DataFrame, search: LeakSearch) -> _Block:
-    words = plain_words(items["text"].combine_chunks())
-    lengths = np.bincount(words.text, minlength=items.num_rows)
-    frequency = _frequencies(words.vocabulary, docs)[words.code]
-    starts = _ngram_starts(words, (frequency > 0) & (lengths[words.text] >= search.min_item_words), search.seed_words)
-    chance = np.prod([frequency[starts + step] for step in range(search.seed_words)], axis=0)
-    item = words.text[starts]
-    possible = np.bincount(item, minlength=items.num_rows)
-    median = chance[np.lexsort((chance, item))][offsets_of(possible)[item] + possible[item] // 2]
-    starts = starts[chance <= np.maximum(median, search.seed_chance)]
-    seeds = window_hashes(words.code.astype(np.uint32), search.seed_words)[starts]
-    order = np.argsort(seeds)
-    return _Block(items["item_id"].combine_chunks(), words, offsets_of(lengths), seeds[order], starts[order])
-
-
-def _seed_join(batches: Iterable[pa.RecordBatch], items: _Block, seed_words: int) -> Iterator[pa.RecordBatch]:
-    """The passages around seeds, each with its item."""
-    for batch in by_size(batches, "text", _CHUNK_BYTES):
-        words = _in_vocabulary(batch["text"], items.words.vocabulary)
-        texts = offsets_of(np.bincount(words.text, minlength=batch.num_rows))
-        at = _ngram_starts(words, words.code >= 0, seed_words)
-        ngrams = window_hashes(words.code.astype(np.uint32), seed_words)[at]
-        first, last = (np.searchsorted(items.seeds, ngrams, side) for side in ("left", "right"))
-        for some in _portions(last - first, _HITS_AT_ONCE):
-            matches = (last - first)[some]
-            hit_at, seed = np.repeat(at[some], matches), items.seed_starts[ranges(first[some], matches)]
-            text, item, start, end = _passages(words.text[hit_at], hit_at, seed, texts, items)
-            for part in _portions(end - start, _WORDS_AT_ONCE):
-                yield pa.record_batch(
-                    {
-                        "doc_id": batch["doc_id"].take(text[part]),
-                        "text_hash": batch["text_hash"].take(text[part]),
-                        "item_id": items.item_ids.take(item[part]),
-                        "offset": start[part] - texts[text[part]],
-                        "passage": _stretches(words.code, start[part], end[part]),
-                        "item": _stretches(items.words.code, items.offsets[item[part]], items.offsets[item[part] + 1]),
-                    }
-                )
-    release_memory()
 
+def _seeded_items(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -> DataFrame:
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, words, hashes in _hashed_words(batches):
+            is_character = np.asarray(pc.match_substring_regex(words.vocabulary, UNSPACED))[words.code]
+            weights = np.bincount(words.text, np.where(is_character, 1, CHARACTERS_PER_WORD), len(rows))
+            per_word = CHARACTERS_PER_WORD * np.bincount(words.text, minlength=len(rows)) / np.maximum(weights, 1)
+            listed = _lists(hashes.view(np.int64)[words.code], words.text, len(rows))
+            yield rows.append_column("per_word", per_word).append_column("words", listed)
 
-def _passages(text: np.ndarray, at: np.ndarray, seed: np.ndarray, texts: np.ndarray, items: _Block) -> tuple:
-    """Around each hit, leave room for the rest of the item at twice its length; merge those that overlap."""
-    item = items.words.text[seed]
-    start = np.maximum(at - 2 * (seed - items.offsets[item]), texts[text])
-    end = np.minimum(at + 2 * (items.offsets[item + 1] - seed), texts[text + 1])
-    order = np.lexsort((start, item))
-    text, item, start, end = text[order], item[order], start[order], end[order]
-    apart = item * texts[-1]
-    reach = np.maximum.accumulate(end + apart) - apart
-    opens = np.flatnonzero(opens_run(item) | (start >= np.roll(reach, 1)))
-    return text[opens], item[opens], start[opens], np.maximum.reduceat(end, opens)
+    texts = benchmark.select(F.col("item_id").cast("bigint"), F.col("text").cast("string")).distinct()
+    items = texts.mapInArrow(split, "item_id bigint, per_word double, words array<bigint>")
+    numbered = items.withColumn("item_no", F.monotonically_increasing_id())
+    items, seen = stage_and_measure(numbered, "items", words=F.zeroifnull(F.sum(F.size("words"))))
+    places = items.select("item_no", F.posexplode("words").alias("at", "word"))
+    counts, total = _word_counts(docs, HashFilter(places.select("word"), seen["words"]))
+    counted = salted_join(places, counts, ["word"], F.col("item_no")).fillna({"uses": 0}).groupBy("item_no")
+    uses = counted.agg(F.sort_array(F.collect_list(F.struct("at", "uses"))).getField("uses").alias("uses"))
+    columns = f"item_no bigint, item_id bigint, per_word double, item array<int>, status string, {_SEEDS}"
+    return items.join(uses, "item_no").mapInArrow(partial(_choose_seeds, total=total, search=search), columns)
 
 
-def _portions(sizes: np.ndarray, most: int) -> list[np.ndarray]:
-    """The positions of the sizes above zero, in runs that add up to about ``most``."""
-    present = np.flatnonzero(sizes)
-    return np.split(present, np.flatnonzero(opens_run(np.cumsum(sizes[present]) // most)))[1:]
+def _word_counts(docs: DataFrame, wanted: HashFilter) -> tuple[DataFrame, int]:
+    """The ``uses`` in the corpus of each wanted ``word``, and the number of all its words."""
 
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, hashes in _hashed_words(batches):
+            uses, own = np.bincount(words.code, minlength=len(hashes)), wanted.passing(hashes)
+            yield pa.record_batch({"word": hashes.view(np.int64)[own], "uses": uses[own]})
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "uses": [len(words.code) - uses[own].sum()]})
+
+    by_word = docs.select("text").mapInArrow(count, "word bigint, uses bigint").groupBy("word")
+    with frugal(docs.sparkSession):
+        counts, seen = stage_and_measure(by_word.agg(F.sum("uses").alias("uses")), "word-counts", total=F.sum("uses"))
+    return counts, seen["total"] or 1
 
-def _stretches(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(offsets_of(end - start), values[ranges(start, end - start)])
+
+def _choose_seeds(batches: Iterable[pa.RecordBatch], total: int, search: LeakSearch) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        words, uses = (batch[name].flatten().to_numpy() for name in ("words", "uses"))
+        item, length = batch["words"].value_parent_indices().to_numpy(), batch["words"].value_lengths().to_numpy()
+        is_short, offsets = length < search.min_words * batch["per_word"].to_numpy(), offsets_of(length)
+        is_common = is_short & (np.multiply.reduceat(uses / (total + _UNSEEN_WORDS), offsets[:-1]) > search.item_chance)
+        width = np.minimum(length, search.seed_words)[item]
+        chance, seeds = np.ones(len(words)), np.zeros(len(words), np.uint64)
+        for step in range(search.seed_words):
+            chance[step < width] *= np.roll(uses / total, -step)[step < width]
+            seeds[step < width] = window_hashes(words.view(np.uint64), step + 1)[step < width]
+        starts = np.flatnonzero((np.arange(len(words)) + width <= offsets[item + 1]) & (chance > 0) & ~is_common[item])
+        chance, owner = chance[starts], item[starts]
+        possible = np.bincount(owner, minlength=len(batch))
+        median = chance[np.lexsort((chance, owner))][offsets_of(possible)[owner] + possible[owner] // 2]
+        starts = starts[chance <= np.maximum(median, search.seed_chance)]
+        yield (
+            batch.select(["item_no", "item_id", "per_word"])
+            .append_column("item", _lists(words.astype(np.int32), item, len(batch)))
+            .append_column("status", np.select([is_common, possible == 0], ["too_common", "absent"], "searched"))
+            .append_column("seeds", _seed_lists(seeds[starts], starts, item, len(batch)))
+        )
+
+
+def _suspects(batches: Iterable[pa.RecordBatch], seeds: HashFilter, widths: list[int]) -> Iterator[pa.RecordBatch]:
+    """The documents with n-grams that may be seeds, with those and with all their words."""
+    for rows, words, hashes in _hashed_words(batches):
+        found, starts = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for width in widths:
+            ngrams = window_hashes(hashes[words.code], width)[: max(len(words.code) - width + 1, 0)]
+            passing = seeds.passing(ngrams)
+            starts.append(passing[words.text[passing] == words.text[passing + width - 1]])
+            found.append(ngrams[starts[-1]])
+        order = np.argsort(starts := np.concatenate(starts))
+        hits = _seed_lists(np.concatenate(found)[order], starts[order], words.text, len(rows))
+        rows = rows.append_column("words", _lists(hashes.astype(np.int32)[words.code], words.text, len(rows)))
+        yield rows.append_column("seeds", hits).take(np.unique(words.text[starts]))
+
+
+def _passages(suspects: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Around each hit, leave room for the rest of the item at twice its length; merge those that overlap."""
+    reach = F.expr("2 * max(at) AS before"), F.expr("2 * max(length - at) AS after")
+    hits = suspects.select("suspect", F.inline("seeds"))
+    joined = salted_join(hits, seeds.groupBy("seed", "item_no").agg(*reach), ["seed"], F.col("suspect"), "inner")
+    spans = joined.selectExpr("suspect", "item_no", "greatest(at - before, 0) AS start", "at + after AS end")
+    in_order = Window.partitionBy("suspect", "item_no").orderBy("start")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opened = spans.withColumn("opens", F.when(F.col("start") >= F.zeroifnull(reached), F.col("start")))
+    merged = opened.withColumn("offset", F.max("opens").over(in_order)).groupBy("suspect", "item_no", "offset")
+    cut = merged.agg(F.max("end").alias("end")).join(suspects, "suspect")
+    passage = "slice(words, int(offset) + 1, int(end - offset)) AS passage"
+    return cut.selectExpr("suspect", "doc_id", "text_hash", "item_no", "offset", passage)
 
 
 def _align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Passages of about the same length are aligned with their item together."""
+    """Passages of about the same length are aligned with their item together, filled up with a word that none has."""
     for batch in batches:
         passages, items = (batch[name].to_numpy(zero_copy_only=False) for name in ("passage", "item"))
-        alike: dict[tuple[bytes, int], list[int]] = {}
-        for number, (passage, item) in enumerate(zip(passages, items)):
-            alike.setdefault((item.tobytes(), len(passage).bit_length()), []).append(number)
+        alike: dict[tuple[int, int], list[int]] = {}
+        for number, (passage, item_no) in enumerate(zip(passages, batch["item_no"].to_pylist())):
+            alike.setdefault((item_no, len(passage).bit_length()), []).append(number)
         score, start, end = results = np.zeros((3, batch.num_rows), np.int64)
         for numbers in alike.values():
-            table = np.full((len(numbers), max(map(len, passages[numbers]))), -1)
+            table = np.full((len(numbers), max(map(len, passages[numbers]))), 2**32)
             for row, passage in zip(table, passages[numbers]):
                 row[: len(passage)] = passage
             results[:, numbers] = smith_waterman(items[numbers[0]], table)
-        offset, words = batch["offset"].to_numpy(), pc.list_value_length(batch["item"]).cast(pa.int64())
-        keys = {name: batch[name] for name in ("doc_id", "text_hash", "item_id")}
-        yield pa.record_batch({**keys, "words": words, "score": score, "start": offset + start, "end": offset + end})
+        results[1:] += batch["offset"].to_numpy()
+        yield batch.append_column("score", score).append_column("start", start).append_column("end", end)

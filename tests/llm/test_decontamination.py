@@ -1,10 +1,9 @@
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from musterbook.llm.decontamination import (
-    LeakSearch,
     align_passages,
+    describe_items,
     drop_contaminated,
     flag_contaminated,
     smith_waterman,
@@ -38,8 +37,7 @@ def test_alignment_matches_the_plain_recurrence():
         assert brute_score(item, passage[start + 1 : end]) < score > brute_score(item, passage[start : end - 1])
 
 
-@pytest.mark.parametrize("block_bytes", [600, 10**6])
-def test_copies_and_edited_copies_are_found_and_nothing_else(spark, block_bytes):
+def test_copies_and_edited_copies_are_found_and_nothing_else(spark):
     question, essay = prose(1, 40), prose(2, 120)
     words = question.split()
     texts = {
@@ -53,7 +51,7 @@ def test_copies_and_edited_copies_are_found_and_nothing_else(spark, block_bytes)
         8: prose(9, 500),
     }
     benchmark = table(spark, [(10, question), (20, essay)], ITEMS)
-    flagged = flag_contaminated(table(spark, texts.items()), benchmark, LeakSearch(block_bytes=block_bytes))
+    flagged = flag_contaminated(table(spark, texts.items()), benchmark)
     rows = {row.doc_id: row for row in flagged.collect()}
     leaks = {doc_id: row.item_id for doc_id, row in rows.items() if row.contaminated}
     assert leaks == {1: 10, 2: 10, 3: 10, 4: 10, 5: 20}
@@ -69,10 +67,41 @@ def test_common_phrases_are_no_seeds_but_a_widely_leaked_item_keeps_its_own(spar
     assert bag(aligned.select("doc_id", "leaked")) == bag((doc_id, True) for doc_id in range(30))
 
 
+def test_short_items_count_by_their_rarity_and_unspaced_ones_by_their_characters(spark):
+    # The questions are made up for the test.
+    question = "Which river flows past the old Vrendholm?"
+    problem = "小明有五个苹果，他吃了两个，又买了七个，请问现在他一共还剩下多少个苹果？"
+    benchmark = table(spark, enumerate([question, problem, "one of the", "words that nobody wrote", "ka"]), ITEMS)
+    texts = [within(question.upper()), f"今天的作业如下{problem}请认真完成", problem.replace("七", "九")]
+    texts += [within(question.replace("river", "road")), "小明有五个朋友", *[within("one of the " * 9)] * 20]
+    docs = table(spark, enumerate(texts))
+    leaks = flag_contaminated(docs, benchmark).where("contaminated").select("doc_id", "item_id", "leak_start")
+    assert bag(leaks) == bag([(0, 0, 50), (1, 1, 7), (2, 1, 0)])
+    statuses = ["searched", "searched", "too_common", "absent", "too_common"]
+    assert bag(describe_items(docs, benchmark).drop("seeds")) == bag(enumerate(statuses))
+
+
+def test_seeds_find_nine_in_ten_of_the_leaks_that_aligning_everything_finds_in_two_scans(spark):
+    items = [prose(seed, 15 + seed) for seed in range(20)]
+    copies = [edited(item, tenths, len(item.split()) * tenths // 10) for item in items for tenths in range(5)]
+    texts = [within(copy, seed) for seed, copy in enumerate(copies)]
+    truth = set()
+    for item_id, item in enumerate(map(str.split, items)):
+        least = 2 * max(min(len(item) / 2, 13), 8)
+        truth |= {(doc_id, item_id) for doc_id, text in enumerate(texts) if brute_score(item, text.split()) >= least}
+    rows_read = spark.sparkContext.accumulator(0)
+    docs = table(spark, enumerate(texts))
+    docs = docs.mapInArrow(lambda batches: (rows_read.add(len(rows)) or rows for rows in batches), docs.schema)
+    aligned = align_passages(docs, table(spark, enumerate(items), ITEMS))
+    found = set(bag(aligned.where("leaked").select("doc_id", "item_id")))
+    assert found <= truth and len(found) >= 0.9 * len(truth) > 60
+    assert rows_read.value == 2 * len(texts)
+
+
 def test_odd_rows_and_items(spark):
     item = prose(1, 20)
-    benchmark = table(spark, [(7, item), (3, item), (3, item), (4, None), (5, ""), (None, "too short to tell")], ITEMS)
-    clean = [(1, None), (2, ""), (None, "too short to tell"), (4, "shares an id"), (4, "shares an id")]
+    benchmark = table(spark, [(7, item), (3, item), (3, item), (4, None), (5, ""), (None, "ka lo mi ren")], ITEMS)
+    clean = [(1, None), (2, ""), (None, "ka lo mi ren"), (4, "shares an id"), (4, "shares an id")]
     leaky = [(None, item), (4, item), (4, item), (5, f"{prose(2, 400_000)} {item}")]
     docs = table(spark, clean + leaky).withColumns(dict.fromkeys(["key", "similarity"], F.lit("own")))
     assert bag(drop_contaminated(docs, benchmark)) == bag((*row, "own", "own") for row in clean)
