@@ -2,6 +2,9 @@
 
 Each stage takes all that the one before it kept. Its result is written as Parquet to the shared folder and read
 again, so a lost executor costs part of one stage and never the stages before it.
+
+Every stage reads whole texts of any length, gives an empty table for an empty one, and passes further columns on
+unchanged whatever they are called. Only the last adds columns.
 """
 
 import argparse
@@ -10,20 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm import jobs
-from musterbook.llm.common.frames import stage_step, unwrap, use_small_batches, wrap
+from musterbook.llm.common.frames import stage_step, unwrap, wrap
 from musterbook.llm.decontamination import drop_contaminated
 from musterbook.llm.mixing import mix_sources, repeat_documents
 from musterbook.llm.sharding import interleave_into_shards, write_shards
 from musterbook.llm.simhash import drop_near_duplicates
 from musterbook.llm.toxicity import drop_toxic
 from musterbook.session import build_session
-from musterbook.workspace import release
+from musterbook.workspace import is_staged, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model fitted on the folder's labels rejects. Null texts are scored like empty ones."""
-    use_small_batches(spark)
-    return drop_toxic(docs, jobs.toxicity_model(docs, sf_dir), jobs.TOXIC_FROM)
+    return stage_step(drop_toxic(docs, jobs.toxicity_model(docs, sf_dir), jobs.TOXIC_FROM), "toxicity")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +45,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row, repeats and rows with nulls included, a ``shard`` and a ``slot`` of its own."""
+    """Give every row, repeats and rows with nulls included, a ``shard`` and a ``slot`` of its own.
+
+    These replace columns of the same names.
+    """
     return interleave_into_shards(docs, jobs.SHARDS)
 
 
@@ -60,7 +65,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take the folder's ``documents`` through all stages."""
     docs = jobs.read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
-        kept = stage_step(apply(spark, docs, sf_dir), name)
+        result = apply(spark, docs, sf_dir)
+        kept = result if is_staged(result) else stage_step(result, name)
         release(docs)
         docs = kept
     return docs
