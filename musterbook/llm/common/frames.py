@@ -12,13 +12,11 @@ from pyspark.sql.types import StructType
 from musterbook.operators.columns import quoted
 from musterbook.workspace import stage
 
-_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 _FRUGAL_SETTINGS = {
     # A query's shuffle files go when it ends, not at some garbage collection, so disk is needed for one step at a time.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch of texts is held several times over, outside the JVM's heap.
-    _BATCH_BYTES: "1500k",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "1500k",
 }
 
 
@@ -56,11 +54,6 @@ def stage_step(rows: DataFrame, label: str) -> DataFrame:
         return stage(rows, label)
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Make ``frugal``'s batch size the session's own, for applications in which results are computed later."""
-    spark.conf.set(_BATCH_BYTES, _FRUGAL_SETTINGS[_BATCH_BYTES])
-
-
 @contextmanager
 def frugal(spark: SparkSession) -> Iterator[None]:
     """Queries that run within the block save disk and memory. The session's own settings return afterwards."""

@@ -28,16 +28,18 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts[205] = prose(205, 20_000)
     rows = [(doc_id, text, [None, "web", "books"][doc_id % 3]) for doc_id, text in texts.items()]
     docs = table(spark, [*rows, rows[60], (None, prose(999, 50), "web")], "doc_id bigint, text string, source string")
-    docs = docs.withColumns(dict.fromkeys(["score", "row", "size", "copies", "similarity"], F.lit("own")))
+    docs = docs.withColumns(dict.fromkeys(["score", "row", "size", "copies", "similarity", "slot"], F.lit("own")))
     labels = [(doc_id, int(doc_id < 40)) for doc_id in range(5, 190)]
     table(spark, labels, "doc_id bigint, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     table(spark, [(1, item)], "item_id bigint, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
 
-    columns, kept = docs.dtypes, []
+    columns, kept, batch_size = docs.dtypes, [], "spark.sql.execution.arrow.maxBytesPerBatch"
+    own_batch_size = spark.conf.get(batch_size)
     for name, apply in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
         docs = stage(apply(spark, docs, str(tmp_path)), name)
         kept.append(Counter(row.doc_id for row in docs.select("doc_id").collect()))
+    assert spark.conf.get(batch_size) == own_batch_size
     harmless, distinct, clean, mixed, sharded = kept
     assert harmless == Counter([*range(40, 206), 60, None])
     assert distinct == Counter([*range(40, 200), 202, 203, 205])
