@@ -111,6 +111,15 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
+def laid_out_lines(lines: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The characters of the lines, each padded; whether a shingle starts at each; and how many each line has."""
+    lengths, padding = pc.utf8_length(lines).to_numpy(), "\n" * (width - 1)
+    shingles = np.maximum(lengths - width + 1, 1)
+    stretches = np.column_stack([shingles, lengths + len(padding) - shingles]).ravel()
+    starts_shingle = np.repeat(np.tile([True, False], len(lines)), stretches)
+    return code_points(padding.join(lines.to_numpy(zero_copy_only=False)) + padding), starts_shingle, shingles
+
+
 class Words(NamedTuple):
     """The words of several texts in reading order: each word's ``code`` in the ``vocabulary`` and its ``text``."""
 
