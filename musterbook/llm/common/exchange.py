@@ -2,19 +2,26 @@
 
 A corpus has far more k-mers or band keys than rows. As Spark rows they would cost several times their size,
 so they cross the shuffle in packets: one binary value for each chunk of input and bucket of keys.
+
+With many buckets such packets would shrink to a record each. So a chunk is cut into at most ``FAN_OUT`` packets, each
+for a range of buckets. A relay pools a bucket's worth of packets for one range and cuts them by narrower ranges, until
+each is a single bucket. One hop serves half a billion records, two 500 billion, and three any corpus.
 """
 
 import math
 from collections.abc import Callable, Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from musterbook.llm.common.arrays import opens_run
 from musterbook.operators.partitions import shuffle_partitions
 
 RECORDS_PER_BUCKET = 500_000
+FAN_OUT = 1024
+BUCKETS_PER_TASK = 16
 
 # Beside its bucket a key keeps this many bits, so chance meetings are equally rare at every corpus size.
 KEY_BITS = 40
@@ -34,7 +41,7 @@ def reduce_records(
 ) -> DataFrame:
     """Bring records with equal keys together, and return what ``reduce`` finds among them as bigint columns.
 
-    ``reduce`` runs on each chunk before the shuffle and on each bucket after it. It returns its results and the
+    ``reduce`` runs on each chunk, in each relay and on each bucket. It returns its results and the
     few records that must still meet those of other chunks, so a hot key is mostly dealt with where it is read.
 
     Args:
@@ -48,13 +55,31 @@ def reduce_records(
     """
     buckets = max(shuffle_partitions(rows), math.ceil(expected / RECORDS_PER_BUCKET))
     key_bits = min(KEY_BITS, 63 - buckets.bit_length())
+    first_span, *later_spans = hop_spans(buckets)
+
+    def dispatch(records: np.ndarray, span: int, origin: int) -> list[pa.RecordBatch]:
+        """A range has as many relays as buckets. All records from one origin go to the same of these."""
+        results, passed_on = reduce(records)
+        relay = (passed_on["key"] >> np.uint64(key_bits)) // span * span + origin % span
+        anywhere = (origin + np.arange(len(results)) * min(buckets, FAN_OUT) // max(len(results), 1)) % buckets
+        return [_packets(passed_on, relay, finished=False), _packets(results, anywhere, finished=True)]
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for records in produce(batches):
             records["key"] %= np.uint64(buckets << key_bits)
-            results, passed_on = reduce(records)
-            yield _packets(passed_on, passed_on["key"] >> np.uint64(key_bits), finished=False)
-            yield _packets(results, np.arange(len(results)) * buckets // max(len(results), 1), finished=True)
+            yield from dispatch(records, first_span, int(records["key"].sum()) % buckets)
+
+    def relay_by(span: int) -> Callable[[pa.Table], pa.Table]:
+        def relay(packets: pa.Table) -> pa.Table:
+            finished, address = packets["finished"].to_numpy(), packets["bucket"][0].as_py()
+            cut = pa.Table.from_batches(dispatch(_unpack(packets["content"].filter(~finished), record), span, address))
+            return pa.concat_tables([cut, packets.filter(finished).cast(cut.schema)])
+
+        return relay
+
+    def grouped(packets: DataFrame) -> GroupedData:
+        tasks = buckets // BUCKETS_PER_TASK
+        return (packets.repartition(tasks, "bucket") if tasks > shuffle_partitions(rows) else packets).groupBy("bucket")
 
     def receive(packets: pa.Table) -> pa.Table:
         finished = packets["finished"].to_numpy()
@@ -65,7 +90,16 @@ def reduce_records(
     # Sorting makes a task that is run again cut the same chunks, whatever order its rows arrive in.
     ordered = rows.sortWithinPartitions(*rows.columns)
     packets = ordered.mapInArrow(send, "bucket bigint, finished boolean, content binary")
-    return packets.groupBy("bucket").applyInArrow(receive, ", ".join(f"`{name}` bigint" for name in result.names))
+    for span in later_spans:
+        packets = grouped(packets).applyInArrow(relay_by(span), packets.schema)
+    return grouped(packets).applyInArrow(receive, ", ".join(f"`{name}` bigint" for name in result.names))
+
+
+def hop_spans(buckets: int) -> list[int]:
+    """How many buckets the range of a packet spans at each hop, for the fewest hops with about equal fan-out."""
+    hops = next(hops for hops in count(1) if FAN_OUT**hops >= buckets)
+    fan_out = next(fan_out for fan_out in count(1) if fan_out**hops >= buckets)
+    return [fan_out**hop for hop in reversed(range(hops))]
 
 
 def _packets(records: np.ndarray, bucket: np.ndarray, finished: bool) -> pa.RecordBatch:

@@ -53,7 +53,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     A null text has no words and comes back empty. A row without an id has no place in the order, and neither loses
     words nor costs others any. Repeated rows are one document and get the same result. Rows that share an id but not
-    their text lose only true repeats, though perhaps not all.
+    their text lose only true repeats, though perhaps not all. Every word of a text counts, however long it is.
     """
     if window < 2:
         raise ValueError("a window has at least two words")

@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from musterbook.llm.common import exchange
 from musterbook.llm.common.arrays import by_size, may_repeat, plain_words, scramble
-from musterbook.llm.common.exchange import reduce_records
+from musterbook.llm.common.exchange import hop_spans, reduce_records
 from musterbook.llm.common.tiles import deal_into_tiles
 from musterbook.llm.common.union_find import components, spanning_links
 from tests.llm.support import least_reachable, table
@@ -72,7 +73,17 @@ def test_tiles_are_bounded_and_bring_all_strangers_together(spark, monkeypatch,
     assert len(tiles) == (56 if acquainted_from == 1000 else 22)
 
 
-def test_records_with_equal_keys_meet(spark):
+@pytest.mark.parametrize("records", [10**6, 10**9, 17 * 10**12])
+def test_packets_hold_hundreds_of_records_even_for_the_words_of_100_terabytes(records):
+    buckets = records // exchange.RECORDS_PER_BUCKET
+    spans = [buckets, *hop_spans(buckets)]
+    assert spans[-1] == 1 and len(spans) <= 4
+    assert all(exchange.RECORDS_PER_BUCKET * narrow / wide >= 480 for wide, narrow in pairwise(spans))
+
+
+@pytest.mark.parametrize("fan_out", [2, 1024])
+def test_records_with_equal_keys_meet(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(exchange, "FAN_OUT", fan_out)
     record, result = np.dtype([("key", "u8"), ("id", "i8")]), np.dtype([("id", "i8")])
 
     def produce(batches):

@@ -42,8 +42,9 @@ def test_the_job_matches_brute_force(spark, medium_data):
     assert bag(substring_dedup(spark, medium_data)) == bag(expected)
 
 
-@pytest.mark.parametrize(("window", "partitions"), [(2, 1), (7, 5)])
-def test_a_tangled_graph_matches_brute_force(spark, window, partitions):
+@pytest.mark.parametrize(("window", "partitions", "fan_out"), [(2, 1, 1024), (7, 5, 1024), (4, 5, 2)])
+def test_a_tangled_graph_matches_brute_force(spark, monkeypatch, window, partitions, fan_out):
+    monkeypatch.setattr("musterbook.llm.common.exchange.FAN_OUT", fan_out)
     rows = tangled_texts()
     found = remove_repeated_passages(table(spark, rows, partitions=partitions), window).collect()
     assert {row.doc_id: (*row[:4], removed_positions(row)) for row in found} == brute_force(rows, window)
