@@ -29,6 +29,8 @@ HASH_SEED = 42
 SEGMENT_BITS = 2
 SEGMENTS = 64 // SEGMENT_BITS
 
+GRIDS_AT_ONCE = 16
+
 _SEGMENT_MASK = 2**SEGMENT_BITS - 1
 _CHANCE_OF_EQUAL_COUNTS = math.comb(2 * SEGMENT_BITS, SEGMENT_BITS) / 4**SEGMENT_BITS
 _STRANGERS_PER_CELL = 256
@@ -43,7 +45,8 @@ def simhash_components(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and a component is named after its least id.
     Null and empty texts have the fingerprint zero and link like any other. Repeated rows each get the same result.
-    A row without an id links as well; a component in which no row has one is named null.
+    A row without an id links as well; a component in which no row has one is named null. Every word of a text
+    counts, however long it is.
     """
     signed = id_and_text(docs).select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"))
     prints = stage_step(signed, "fingerprints")
@@ -84,8 +87,20 @@ def fingerprint(text: Column | str, shingle_words: int = 4) -> Column:
 
 
 def close_fingerprints(points: DataFrame, max_distance: int, tile_size: int = 1024) -> DataFrame:
-    """Links that connect the same values of ``fingerprint`` as all pairs within ``max_distance`` bits do."""
+    """Links that connect the same values of ``fingerprint`` as all pairs within ``max_distance`` bits do.
+
+    The grids are taken a few at a time, and the links so far are contracted to one for each point in between. So the
+    disk that is needed does not grow with the number of grids.
+    """
     grids = grid_axes(points.count(), max_distance)
+    first, *later = np.split(grids, range(GRIDS_AT_ONCE, len(grids), GRIDS_AT_ONCE))
+    links = _links_in_grids(points, first, max_distance, tile_size)
+    for some in later:
+        links = _links_in_grids(points, some, max_distance, tile_size).union(components(links))
+    return links
+
+
+def _links_in_grids(points: DataFrame, grids: np.ndarray, max_distance: int, tile_size: int) -> DataFrame:
     embedded = points.select("fingerprint", segment_counts(F.col("fingerprint")).alias("counts"))
     placed = embedded.select("*", F.posexplode(F.lit(grids)).alias("grid", "axes"))
     cells = placed.select("fingerprint", "counts", "grid", F.col("counts").bitwiseAND(F.col("axes")).alias("cell"))

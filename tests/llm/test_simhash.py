@@ -55,7 +55,9 @@ def test_odd_texts_and_rows(spark):
     assert bag(simhash_components(docs)) == bag(expected)
 
 
-def test_crowded_cells_and_chains_lose_no_link(spark):
+@pytest.mark.parametrize("grids_at_once", [8, 16])
+def test_crowded_cells_and_chains_lose_no_link(spark, monkeypatch, grids_at_once):
+    monkeypatch.setattr("musterbook.llm.simhash.GRIDS_AT_ONCE", grids_at_once)
     draw = random.Random(3)
 
     def flipped(bits, count):
