@@ -3,9 +3,11 @@
 A unit vector x is stored as a code times a scale, x', with a known error e = |x - x'|. By Cauchy and Schwarz,
 x.y <= x'.y' + e(x) + e(y) + e(x) e(y). Only pairs for which this bound reaches the threshold are computed in double
 precision, so the result is that of comparing all pairs exactly. The work grows with the square of a group's size,
-in tiles that spread evenly over the cluster; groups are meant to be clusters or classes.
+in tiles that spread evenly over the cluster; groups are meant to be clusters or classes. A vector is quantized once,
+and only its code travels to the tiles. The vector itself follows to just those in which it may have a link.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -13,11 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.llm.common.arrays import joined_bytes
 from musterbook.llm.common.frames import stage_step
 from musterbook.llm.common.tiles import deal_into_tiles
 from musterbook.llm.common.union_find import components, spanning_links
 from musterbook.operators.joins import salted_join
 
+_SEAT = ["tile", "slice", "point"]
 _LARGEST_CODE = 127
 _ROWS_AT_ONCE = 256
 _NUMBERS_AT_ONCE = 2_000_000
@@ -32,13 +36,13 @@ _ROUNDING_SLACK = 1e-9
 class Quantized(NamedTuple):
     """Unit vectors, their int8 ``codes``, each code's ``scale`` and the length of each vector's ``error``."""
 
-    units: np.ndarray
+    units: np.ndarray | None
     codes: np.ndarray
     scale: np.ndarray
     error: np.ndarray
 
     def take(self, rows: np.ndarray) -> "Quantized":
-        return Quantized(*(part[rows] for part in self))
+        return Quantized(*(None if part is None else part[rows] for part in self))
 
 
 def embedding_components(
@@ -102,18 +106,20 @@ def cosine_upper_bounds(left: Quantized, right: Quantized) -> np.ndarray:
 def _compare(points: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """For each tile and ``point`` with links in it: their number, copies counted, and a point it is connected with."""
 
+    def screen(tile: pa.Table) -> pa.Table:
+        codes = np.frombuffer(joined_bytes(tile["code"].combine_chunks()), np.int8).reshape(tile.num_rows, -1)
+        coded = Quantized(None, codes, tile["scale"].to_numpy(), tile["error"].to_numpy())
+        may_link = np.zeros(tile.num_rows, bool)
+        for one, other in _possible_pairs(tile, coded, threshold):
+            may_link[one] = may_link[other] = True
+        return tile.select(_SEAT).filter(may_link)
+
     def compare(tile: pa.Table) -> pa.Table:
-        point, copies, own_slice = (tile[name].to_numpy() for name in ("point", "copies", "slice"))
+        point, copies = tile["point"].to_numpy(), tile["copies"].to_numpy()
         vectors = quantize(tile["embedding"].combine_chunks().flatten().to_numpy().reshape(tile.num_rows, -1))
-        slices = tile["tile"][0].as_py()
-        left, right = (np.flatnonzero(own_slice == slices[side]) for side in ("first", "second"))
-        columns, links, forest = vectors.take(right), np.zeros(tile.num_rows, np.int64), spanning_links()
-        for rows in np.split(left, range(_ROWS_AT_ONCE, len(left), _ROWS_AT_ONCE)):
-            possible = cosine_upper_bounds(vectors.take(rows), columns) >= threshold
-            if slices["first"] == slices["second"]:
-                possible &= rows[:, None] < right
-            row, column = np.nonzero(possible)
-            one, other = _reaching(threshold, vectors.units, rows[row], right[column])
+        links, forest = np.zeros(tile.num_rows, np.int64), spanning_links()
+        for pairs in _possible_pairs(tile, vectors, threshold):
+            one, other = _reaching(threshold, vectors.units, *pairs)
             np.add.at(links, one, copies[other])
             np.add.at(links, other, copies[one])
             forest = spanning_links(forest, (one, other))
@@ -121,12 +127,37 @@ def _compare(points: DataFrame, threshold: float, tile_size: int) -> DataFrame:
         linked_to[forest[0]] = point[forest[1]]
         return pa.table({"point": point, "links": links, "linked_to": linked_to}).filter(links > 0)
 
-    sized = points.select("point", "copies", "label", "embedding", F.size("embedding").alias("dimensions"))
-    tiles = deal_into_tiles(sized, ["label", "dimensions"], "point", tile_size)
-    members = tiles.select("tile", "slice", "point", "copies", "embedding")
+    encode = F.arrow_udf(_encode, "code binary, scale double, error double")
+    coded = points.select("point", "label", F.size("embedding").alias("dimensions"), encode("embedding").alias("coded"))
+    tiles = deal_into_tiles(coded, ["label", "dimensions"], "point", tile_size).select(*_SEAT, "coded.*")
+    hopeful = tiles.groupBy("tile").applyInArrow(screen, tiles.select(*_SEAT).schema)
+    members = hopeful.join(points.select("point", "copies", "embedding").hint("merge"), "point")
     return members.groupBy("tile").applyInArrow(compare, "point bigint, links bigint, linked_to bigint")
 
 
+def _encode(vectors: pa.Array) -> pa.Array:
+    lengths = vectors.value_lengths().to_numpy()
+    codes, scale, error = np.empty(len(vectors), object), np.empty(len(vectors)), np.empty(len(vectors))
+    for rows in (np.flatnonzero(lengths == length) for length in np.unique(lengths)):
+        matrix = vectors.take(rows).flatten().to_numpy().reshape(len(rows), -1)
+        _, own_codes, scale[rows], error[rows] = quantize(matrix)
+        codes[rows] = np.fromiter(map(np.ndarray.tobytes, own_codes), object)
+    return pa.StructArray.from_arrays([pa.array(codes, pa.binary()), scale, error], ["code", "scale", "error"])
+
+
+def _possible_pairs(tile: pa.Table, vectors: Quantized, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows, one from each of the tile's slices, whose bound reaches the threshold."""
+    slices = tile["tile"][0].as_py()
+    left, right = (np.flatnonzero(tile["slice"].to_numpy() == slices[side]) for side in ("first", "second"))
+    columns = vectors.take(right)
+    for rows in np.split(left, range(_ROWS_AT_ONCE, len(left), _ROWS_AT_ONCE)):
+        possible = cosine_upper_bounds(vectors.take(rows), columns) >= threshold
+        if slices["first"] == slices["second"]:
+            possible &= rows[:, None] < right
+        row, column = np.nonzero(possible)
+        yield rows[row], right[column]
+
+
 def _reaching(threshold: float, units: np.ndarray, one: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Those of the pairs whose cosine in double precision is at least the threshold."""
     reached, step = np.zeros(len(one), bool), max(1, _NUMBERS_AT_ONCE // units.shape[1])
