@@ -9,13 +9,14 @@ import io
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.folders import Folder
+from musterbook.folders import Folder, open_in_task
 from musterbook.sources.named_files import write_named_files
 
 _RECORD_END = b"\r\n\r\n"
@@ -38,32 +39,40 @@ def warc_field(name: str) -> Column:
     return F.nullif(F.trim(F.regexp_extract(block, rf"\r\n(?i:{re.escape(name)}):([^\r]*)", 1)), F.lit(""))
 
 
-def write_warc_files(records: DataFrame, folder: str, level: int = 1) -> None:
-    """Write one ``.warc.gz`` file per partition into a new folder, each record a gzip member of its own.
+def write_warc_files(records: DataFrame, folder: str, level: int = 1, file_bytes: int = 128 * 1024 * 1024) -> None:
+    """Write ``.warc.gz`` files of about ``file_bytes`` into a new folder, each record a gzip member of its own.
 
-    A file appears only when it is whole, and a task that runs again replaces its own file.
+    A record is never cut, however long. A file appears only when it is whole. A task sorts its records, so if it runs
+    again it replaces its own files by the same.
     """
     if Folder(records.sparkSession, folder).names():
         raise FileExistsError(f"{folder} is not empty")
 
     def compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        written = 0
         for batch in batches:
-            members = [gzip.compress(record.as_py() + _RECORD_END, level, mtime=0) for record in batch["content"]]
-            yield pa.record_batch({"path": batch["path"], "content": pa.array(members, pa.binary())})
+            paths, members = [], []
+            for task, record in zip(batch["task"].to_pylist(), batch["content"]):
+                paths.append(f"part-{task:05d}-{written // file_bytes:05d}.warc.gz")
+                members.append(gzip.compress(record.as_py() + _RECORD_END, level, mtime=0))
+                written += len(members[-1])
+            yield pa.record_batch({"path": paths, "content": members})
 
-    path = F.format_string("part-%05d.warc.gz", F.spark_partition_id())
-    whole = records.select(path.alias("path"), F.concat("headers", "payload").alias("content"))
-    write_named_files(whole.mapInArrow(compress, whole.schema), folder)
+    whole = records.select(F.spark_partition_id().alias("task"), F.concat("headers", "payload").alias("content"))
+    ordered = whole.sortWithinPartitions(F.xxhash64("content"))
+    write_named_files(ordered.mapInArrow(compress, "path string, content binary"), folder)
 
 
 def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all ``.warc`` and ``.warc.gz`` files in a folder, with their ``file`` and ``record_no``.
 
-    A task holds one file as stored and unpacks it bit by bit. A damaged or cut-off file is an error that names it.
+    A task streams each of its files, so these may be of any size. Only on a store that just the JVM can open does it
+    hold one as stored. A damaged or cut-off file is an error that names it.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
-    stored = files.select("path", "content")
-    return stored.mapInArrow(_parse, "file string, record_no bigint, headers binary, payload binary")
+    root = Folder(spark, folder)
+    files = root.visible_files("*.{warc,warc.gz}").select("path", *([] if root.opens_in_tasks() else ["content"]))
+    parse = partial(_parse, root=root.uri)
+    return files.mapInArrow(parse, "file string, record_no bigint, headers binary, payload binary")
 
 
 def split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
@@ -84,20 +93,29 @@ def split_records(stream: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
         yield block + content[:start], content[start:]
 
 
-def _parse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _streams(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[tuple[str, io.BufferedReader]]:
+    for file in (file for batch in batches for file in batch.to_pylist()):
+        if "content" in file:
+            stored = io.BytesIO(file["content"])
+        else:
+            files, base = open_in_task(root)
+            stored = files.open_input_stream(base + file["path"].removeprefix(root), compression=None)
+        with io.BufferedReader(stored, _BATCH_BYTES) as stream:
+            yield file["path"], stream
+
+
+def _parse(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            stream = io.BytesIO(stored := content.as_py())
-            try:
-                unpacked = gzip.GzipFile(fileobj=stream) if stored.startswith(_GZIP_MAGIC) else stream
-                for number, (headers, payload) in enumerate(split_records(unpacked)):
-                    rows.append({"file": path, "record_no": number, "headers": headers, "payload": payload})
-                    held += len(headers) + len(payload)
-                    if held > _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows)
-                        rows, held = [], 0
-            except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-                raise ValueError(f"{path} is damaged: {error}") from error
+    for path, stream in _streams(batches, root):
+        try:
+            unpacked = gzip.GzipFile(fileobj=stream) if stream.peek().startswith(_GZIP_MAGIC) else stream
+            for number, (headers, payload) in enumerate(split_records(unpacked)):
+                rows.append({"file": path, "record_no": number, "headers": headers, "payload": payload})
+                held += len(headers) + len(payload)
+                if held > _BATCH_BYTES:
+                    yield pa.RecordBatch.from_pylist(rows)
+                    rows, held = [], 0
+        except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
+            raise ValueError(f"{path} is damaged: {error}") from error
     if rows:
         yield pa.RecordBatch.from_pylist(rows)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.llm.archive import Archive
 from musterbook.llm.jobs import warc_archive
 from musterbook.llm.warc import read_warc_files, split_records, warc_field, write_warc_files
-from tests.llm.support import stored_rows, table
+from tests.llm.support import plan_of, stored_rows, table
 from tests.support import bag
 
 PAGES = "page_id bigint, url string, html string"
@@ -69,6 +69,19 @@ def test_records_come_back_byte_for_byte_from_one_copy_of_each_payload(archive,
         write_warc_files(archive.records(), str(tmp_path / "out"))
 
 
+def test_small_files_hold_the_same_records_in_whatever_order_these_arrive(spark, tmp_path, through_spark):
+    written = [record(b"WARC-Type: resource\r\n", hashlib.shake_128(b"%d" % seed).digest(500)) for seed in range(200)]
+    records = list(split_records(io.BytesIO(b"".join(written))))
+    stored = []
+    for name, rows in (("a", records), ("b", records[::-1])):
+        write_warc_files(table(spark, rows, "headers binary, payload binary", 1), f"{tmp_path}/{name}", file_bytes=5000)
+        stored.append({file.name: file.read_bytes() for file in (tmp_path / name).iterdir()})
+    assert stored[0] == stored[1] and len(stored[0]) > 20 and max(map(len, stored[0].values())) < 5700
+    for folder in (str(tmp_path / "a"), through_spark(tmp_path / "a")):
+        assert bag(read_warc_files(spark, folder).select("headers", "payload")) == bag(records)
+    assert "content" not in plan_of(read_warc_files(spark, str(tmp_path / "a")))
+
+
 @pytest.mark.parametrize(("keep", "fault"), [(2, "does not match its digest"), (0, "is missing")])
 def test_a_damaged_archive_is_noticed(spark, archive, tmp_path, keep, fault):
     stored = pq.read_table(tmp_path / "archive/payloads")
