@@ -39,6 +39,25 @@ def test_every_shard_has_the_mixture_of_the_corpus(spark, corpus):
     assert max(first_web_ids) - min(first_web_ids) > 1500
 
 
+def test_the_order_is_that_of_sorting_by_fractional_rank(spark, corpus):
+    rows = table(spark, corpus, ROWS)
+    draw = dict(rows.selectExpr("doc_id", "xxhash64(0, doc_id, 1L)").collect())
+    ranked = []
+    for source, size in SIZES.items():
+        shuffled = sorted((draw[doc_id], doc_id) for doc_id, own, _ in corpus if own == source)
+        ranked += [((rank + 0.5) / size, *row) for rank, row in enumerate(shuffled)]
+    shards = defaultdict(list)
+    for place, (*_, doc_id) in enumerate(sorted(ranked)):
+        shards[place * 7 // len(ranked)].append(doc_id)
+    expected = [(doc_id, shard, slot) for shard, own in shards.items() for slot, doc_id in enumerate(own)]
+    assert bag(interleave_into_shards(rows, 7).select("doc_id", "shard", "slot")) == bag(expected)
+
+
+def test_no_rows_give_no_shard_folders(spark, tmp_path):
+    write_shards(interleave_into_shards(table(spark, [], ROWS), 4), f"{tmp_path}/shards")
+    assert (tmp_path / "shards/_SUCCESS").exists() and not list(tmp_path.glob("shards/shard=*"))
+
+
 def test_only_the_seed_changes_the_order(spark, corpus, configure):
     once = bag(interleave_into_shards(table(spark, corpus, ROWS), 5))
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -66,6 +66,11 @@ def test_suffix_sums_answer_any_quantile_and_context_limit(spark):
     assert bag(truncated_totals(histogram, limits)) == bag(cuts)
 
 
+def test_an_empty_histogram_has_no_quantiles_and_no_totals(spark):
+    histogram = length_histogram(table(spark, [], "n_tokens bigint"))
+    assert length_quantiles(histogram, [0.5]).isEmpty() and truncated_totals(histogram, [8]).isEmpty()
+
+
 def test_the_job_matches_brute_force(spark, small_data, byte_pairs):
     lengths = [byte_pairs(text) for (text,) in stored_rows(small_data, "documents", "text")]
     assert bag(token_length_histogram(spark, small_data)) == bag(brute_histogram(lengths))
