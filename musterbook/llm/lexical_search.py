@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.common.arrays import Words, by_key, by_size, joined_bytes, offsets_of, opens_run, ranges
-from musterbook.llm.common.frames import id_and_text, small_table, stage_step
+from musterbook.llm.common.frames import frugal, id_and_text, small_table, stage_step
 from musterbook.llm.common.ranking import Leaders, query_blocks, top_rows
 from musterbook.operators.columns import stack
 from musterbook.operators.partitions import estimated_bytes, shuffle_partitions
@@ -68,8 +68,9 @@ def index_documents(docs: DataFrame, b_percent: int = 50, segment_bytes: int = 8
     segment stays whole. Each row is a document: repeated rows count, and are found, as often as they occur.
     """
     texts = id_and_text(docs).dropna()
-    lengths = texts.select(F.regexp_count("text", F.lit(TERM)).alias("n"))
-    documents, terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
+    lengths = texts.select("text").mapInArrow(_lengths, "n bigint")
+    with frugal(docs.sparkSession):
+        documents, terms = lengths.agg(F.count_if(F.col("n") > 0), F.sum("n")).first()
 
     def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = by_size(batches, "text", segment_bytes, per_row=math.ceil(segment_bytes / _POSITION_MASK))
@@ -116,6 +117,16 @@ def terms_of(texts: pa.Array) -> Words:
     return Words(spelled.dictionary, code[is_term], pc.list_parent_indices(pieces).to_numpy()[is_term])
 
 
+def _lengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counting the bytes at which a term starts is many times faster than matching the terms."""
+    for batch in batches:
+        offsets = offsets_of(pc.binary_length(batch["text"]).to_numpy())
+        in_term = np.frombuffer(joined_bytes(batch["text"]).translate(_FOLDED), np.uint8) != ord(" ")
+        follows_term = np.append(False, in_term)
+        follows_term[offsets] = False
+        yield pa.record_batch({"n": np.diff(np.searchsorted(np.flatnonzero(in_term & ~follows_term[:-1]), offsets))})
+
+
 def _segment(chunk: pa.RecordBatch, words: Words, order: np.ndarray, m: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The index rows for a chunk's documents, which are given in the ``order`` of their normalisers."""
     position = np.zeros(len(m), np.int64)
