@@ -29,7 +29,7 @@ def brute_force(docs, items, k, k1_tenths=20, b=50):
         scored = []
         for doc_id, own in bags:
             damping = k1_tenths * (100 - b + b * own.total() * len(bags) // total)
-            impacts = (weights[term] * (10**9 * own[term] // (1000 * own[term] + damping)) for term in asked & own.keys())
+            impacts = (weights.get(term, 0) * (10**9 * tf // (1000 * tf + damping)) for term, tf in own.items())
             scored.append((-sum(impacts), doc_id))
         best = enumerate(sorted(scored)[:k], 1)
         yield from ((item_id, rank, doc_id, -score) for rank, (score, doc_id) in best if score)
@@ -39,7 +39,9 @@ def test_the_job_equals_its_definition(spark, medium_data):
     assert bag(ranked_search(spark, medium_data)) == bag(defined(medium_data, "ranked_search"))
 
 
-@pytest.mark.parametrize(("segment_bytes", "block_bytes", "k1_tenths", "b"), [(3000, 1500, 12, 75), (10**7, 10**7, 20, 0)])
+@pytest.mark.parametrize(
+    ("segment_bytes", "block_bytes", "k1_tenths", "b"), [(3000, 1500, 12, 75), (10**7, 10**7, 20, 0)]
+)
 def test_a_stored_index_equals_brute_force_however_it_is_cut(spark, tmp_path, segment_bytes, block_bytes, k1_tenths, b):
     docs = [(doc_id, prose(doc_id, doc_id % 90) if doc_id % 3 else prose(1, 30)) for doc_id in range(-50, 400)]
     items = [(item_id, prose(item_id, 1 + item_id)) for item_id in range(15)]
