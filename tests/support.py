@@ -143,7 +143,8 @@ def shuffled_rows(rows):
         if kind.endswith("QueryStageExec"):
             return counts(step.plan())
         own = [step.metrics().apply("shuffleRecordsWritten").value()] if kind == "ShuffleExchangeExec" else []
-        return own + [count for index in range(step.children().size()) for count in counts(step.children().apply(index))]
+        children = map(step.children().apply, range(step.children().size()))
+        return own + [count for child in children for count in counts(child)]
 
     rows.collect()
     return counts(rows._jdf.queryExecution().executedPlan())

@@ -90,7 +90,8 @@ def test_a_header_beyond_the_first_split_is_checked_too_and_only_the_table_is_ke
     (tmp_path / "1.csv").write_text("\n" * 50 + PRESS_TOP + "Ana,May 1,article,Confirmed,\n")
     (tmp_path / "3.csv").write_text("\n\r\n")
     before = staged_tables(spark)
-    assert bag(read_csv_report(spark, str(tmp_path), "press_placements").select("row_no", "member_s")) == {(1, "Ana"): 1}
+    table = read_csv_report(spark, str(tmp_path), "press_placements")
+    assert bag(table.select("row_no", "member_s")) == {(1, "Ana"): 1}
     assert len(staged_tables(spark) - before) == 1
     (tmp_path / "2.csv").write_text("\n" * 50 + "a\nb\nWho,When\n")
     with pytest.raises(SchemaError, match="such as 2.csv"):

@@ -44,6 +44,49 @@ def test_standard_spelling(run):
     assert run("standardize_names", "*", gatherings=export("contact", *zip(typed))) == bag(typed.items())
 
 
+def test_names_are_corrected_once_and_linked_to_every_namesake(run):
+    tables = {
+        "gatherings": export("contact", ["anna vrend"], ["ANNE VREND"], ["Mr. Cy Olk"], ["Ivy"], [None]),
+        "manual_rules": rules(("full_name", "Anna Vrend", "Ana Vrend"), ("full_name", "Anne Vrend", "Anna Vrend")),
+    }
+    assert run("correct_names", "*", **tables) == bag(
+        [
+            ("anna vrend", "Ana Vrend", "Ana", "Vrend", True),
+            ("ANNE VREND", "Anna Vrend", "Anna", "Vrend", True),
+            ("Mr. Cy Olk", "Cy Olk", "Cy", "Olk", False),
+            ("Ivy", "Ivy", "Ivy", "Ivy", False),
+        ]
+    )
+    linked = [("anna vrend", "A"), ("ANNE VREND", NOBODY), ("Mr. Cy Olk", "C1"), ("Mr. Cy Olk", "C2"), ("Ivy", NOBODY)]
+    assert run("link_names", "raw_name member_id", **tables) == bag(linked)
+
+
+def test_each_typed_date_is_read_once(run):
+    typed = {"45855.0": day(7, 17), "6/12-6/14/2025": day(6, 12), "7//16/25": day(7, 16), "July 4": day(7, 4)}
+    tracked = export("start_end_date", *zip([*typed, "2/30/2025", None]))
+    logged = export("placement_date", ["July 4"], ["TBD"])
+    expected = [*typed.items(), ("2/30/2025", None), ("TBD", None)]
+    assert run("parse_free_dates", "*", newsletters=tracked, press_placements=logged) == bag(expected)
+
+
+def test_profiles_become_plain_handles(run):
+    typed = {"@Ana": "ana", "https://www.photos.example/bo/?x=1": "bo", "cy, olk": "cy_olk", " @d": "@d", None: None}
+    tables = {"roster_prior": export("instagram", *zip(typed)), "manual_rules": rules(("handle", "cy", "cy_olk"))}
+    assert run("normalize_handles", "row_no handle", **tables) == bag(enumerate(typed.values(), 1))
+
+
+def test_a_signature_counts_once_and_only_above_a_total(run):
+    columns = "full_name campaign_name first_associated_date"
+    block = [("ana vrend", "Air", "1/2/25"), (None, "Snow", "13/1/2025"), ("Subtotal", "2"), (None, "Stray")]
+    petitions = [
+        *export(columns, *block, ("Ivy", "Air", "3/4/2025"), ("Total", "3", None), ("Bo Vrend", "Air", "1/2/25")),
+        *export(columns, *block, ("Total", "2", None), file_id=2),
+        *export(columns, ("Bo Vrend", "Cut off", "1/2/25"), file_id=3),
+    ]
+    found = run("petition_engagements", "member_id engagement_desc engagement_date", petitions=petitions)
+    assert found == bag([("A", "Air", day(1, 2)), ("A", "Snow", None), (NOBODY, "Air", day(3, 4))])
+
+
 def test_press_pairs_the_log_with_the_tracker(run):
     log = export(
         PRESS,
