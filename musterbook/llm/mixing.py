@@ -4,6 +4,7 @@ Documents with the same *pattern* of sources are interchangeable, so the corpus
 minimum-cost flow then routes each pattern's tokens to the quotas of its sources. Every further pass over a pattern
 costs more than the one before, so nothing is repeated while fresh text could serve, and repeats are spread evenly.
 Last, each pattern's documents are laid on a looped tape in seeded order, and each source takes its stretch of it.
+Where a stretch ends inside a long document, the gap is closed by adding or leaving out shorter ones that fit.
 """
 
 from collections import Counter, deque
@@ -13,12 +14,13 @@ from fractions import Fraction
 from itertools import accumulate, cycle, pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.errors import DataCheckError
 from musterbook.llm.common.frames import content_hash, small_table, stage_step, unwrap, wrap
 from musterbook.llm.common.ordering import slice_count, slice_of_draw, with_total_before
+from musterbook.workspace import release
 
 Source = str | None
 Pattern = tuple[Source, ...]
@@ -27,6 +29,9 @@ Flows = dict[Pattern, dict[Source, int]]
 # The cost of a pattern's tokens rises this many times during each pass over it.
 COST_STEPS_PER_EPOCH = 16
 
+# So many documents that fit are tried for each gap. This bounds what is broadcast for a stretch of tape.
+TRIES_PER_GAP = 64
+
 
 @dataclass(frozen=True)
 class Recipe:
@@ -59,8 +64,9 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, recipe: Recipe)
 
     ``sources`` is a document's array of source names and ``size`` its number of tokens. Each row gets ``copies``, the
     number of times it is used, and ``credits``, how many of these count for which source. For each pattern a source
-    misses what is routed to it by less than the largest document. Less than its target is routed only where sources
-    compete for the same documents and ``max_epochs`` does not allow all of them their due.
+    misses what is routed to it by less than the largest document, and by far less where short ones can close the gap.
+    Less than its target is routed only where sources compete for the same documents and ``max_epochs`` does not allow
+    all of them their due.
 
     A null name is a source like any other; a null or empty array is none, and the row is not used. A null or negative
     size counts as 0. Repeated rows are separate documents, and rows without an id are ordered by their content.
@@ -69,7 +75,8 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, recipe: Recipe)
     rows = wrap(docs, pattern=names, size=F.greatest(size.cast("bigint"), F.lit(0)), content=content_hash(docs))
     draw = F.xxhash64(F.lit(recipe.seed), F.coalesce(F.col("row.doc_id").cast("bigint"), "content"))
     rows = rows.withColumns({"draw": draw, "slice": slice_of_draw(draw, slice_count(docs))})
-    slice_totals = stage_step(rows.groupBy("pattern", "slice").agg(F.sum("size").alias("amount")), "pattern-slices")
+    slim = stage_step(rows.drop("row"), "document-sizes")
+    slice_totals = stage_step(slim.groupBy("pattern", "slice").agg(F.sum("size").alias("amount")), "pattern-slices")
 
     supply = _pattern_sizes(slice_totals, recipe.max_patterns)
     sizes = _by_source({pattern: dict.fromkeys(pattern, tokens) for pattern, tokens in supply.items()})
@@ -78,10 +85,14 @@ def mix_sources(docs: DataFrame, sources: Column, size: Column, recipe: Recipe)
     targets = capped_shares(Fraction(recipe.budget) * sum(supply.values()), weights, caps)
     flows = route_tokens(supply, {source: round(target) for source, target in targets.items()}, recipe.max_epochs)
 
+    tapes = _tapes(docs.sparkSession, flows)
+    tapes = stage_step(_close_gaps(_select(slim, slice_totals, tapes), tapes, recipe.max_epochs), "tapes")
+    release(slim)
+
     routed = _by_source(flows)
     quotas = [(source, sizes[source], float(targets[source]), routed[source]) for source in sizes]
     return Mix(
-        unwrap(_select(rows, slice_totals, flows), "copies", "credits"),
+        unwrap(_select(rows, slice_totals, tapes), "copies", "credits"),
         small_table(docs.sparkSession, quotas, "source string, source_size bigint, target double, routed bigint"),
     )
 
@@ -176,22 +187,67 @@ def _by_source(flows: Flows) -> Counter[Source]:
     return totals
 
 
-def _select(rows: DataFrame, slice_totals: DataFrame, flows: Flows) -> DataFrame:
-    """Credit a source with a document for each time that the document's middle lies in the source's stretch of tape."""
+def _tapes(spark: SparkSession, flows: Flows) -> DataFrame:
+    """One row per pattern, with its sources' ``stretches`` and no ``corrections`` yet."""
     tapes = []
     for pattern, amounts in flows.items():
         stretches = zip(amounts, pairwise(accumulate(amounts.values(), initial=0)))
         tapes.append((list(pattern), [(source, start, end) for source, (start, end) in stretches if start < end]))
     schema = "pattern array<string>, stretches array<struct<source: string, start: bigint, end: bigint>>"
+    nothing = F.array().cast("array<struct<source: string, before: bigint, change: int>>")
+    return small_table(spark, tapes, schema).withColumn("corrections", nothing)
+
+
+def _close_gaps(selected: DataFrame, tapes: DataFrame, max_epochs: int) -> DataFrame:
+    """Give the tapes ``corrections``: documents, known by their place, of which a source takes a copy more or less.
+
+    Documents are tried in a second seeded order and used if they fit into what is left of the gap, so it only shrinks.
+    Each is offered to just one of its sources, which keeps it within ``max_epochs``.
+    """
+    routed = tapes.selectExpr("pattern", "inline(stretches)").selectExpr("pattern", "source", "end - start AS gap")
+    credits = selected.selectExpr("pattern", "size", "inline(credits)")
+    balance = routed.union(credits.selectExpr("pattern", "source", "-copies * size"))
+    gaps = balance.groupBy(F.struct("pattern", "source").alias("stretch")).agg(F.sum("gap").alias("gap"))
+
+    source = F.expr("get(stretches, int(pmod(draw, greatest(size(stretches), 1)))).source AS source")
+    offered = selected.withColumn("stretch", F.struct("pattern", source)).join(F.broadcast(gaps), "stretch")
+    is_free = f"if(gap > 0, copies < {max_epochs}, exists(credits, credit -> credit.source <=> stretch.source))"
+    turn = F.row_number().over(Window.partitionBy("stretch").orderBy(F.xxhash64("draw"), "before"))
+    tried = offered.where(f"size BETWEEN 1 AND abs(gap) AND {is_free}").withColumn("turn", turn)
+    in_turn = F.sort_array(F.collect_list(F.struct("turn", "size", "before"))).alias("tries")
+    tries = tried.where(F.col("turn") <= TRIES_PER_GAP).groupBy("stretch", "gap").agg(in_turn)
+
+    def state(room: Column, places: Column) -> Column:
+        return F.struct(room.alias("room"), places.alias("places"))
+
+    def use_if_it_fits(so_far: Column, document: Column) -> Column:
+        used = state(so_far.room - document["size"], F.array_append(so_far.places, document.before))
+        return F.when(document["size"] <= so_far.room, used).otherwise(so_far)
+
+    fitted = F.aggregate("tries", state(F.abs("gap"), F.array().cast("array<bigint>")), use_if_it_fits)
+    used = tries.select("stretch.*", F.sign("gap").cast("int").alias("change"), fitted.places.alias("places"))
+    by_pattern = used.withColumn("before", F.explode("places")).groupBy("pattern")
+    found = by_pattern.agg(F.collect_list(F.struct("source", "before", "change")).alias("found"))
+    corrections = F.coalesce("found", "corrections").alias("corrections")
+    return tapes.join(found, "pattern", "left").select("pattern", "stretches", corrections)
+
+
+def _select(rows: DataFrame, slice_totals: DataFrame, tapes: DataFrame) -> DataFrame:
+    """Credit a source with a document for each time that the document's middle lies in the source's stretch of tape."""
     placed = with_total_before(rows, slice_totals, ["pattern"], ["draw", "content"], F.col("size"))
-    placed = placed.join(F.broadcast(small_table(rows.sparkSession, tapes, schema)), "pattern")
+    placed = placed.join(F.broadcast(tapes), "pattern")
 
     def passes(until: Column) -> Column:
         middle, loop = 2 * F.col("before") + F.col("size"), 2 * F.col("total")
         return F.call_function("div", 2 * until - F.least(middle, loop - 1) + loop - 1, loop)
 
     def credit(stretch: Column) -> Column:
-        return F.struct(stretch.source.alias("source"), (passes(stretch.end) - passes(stretch.start)).alias("copies"))
+        def corrected(copies: Column, fix: Column) -> Column:
+            is_meant = fix.source.eqNullSafe(stretch.source) & (fix.before == F.col("before")) & (F.col("size") > 0)
+            return copies + F.when(is_meant, fix.change).otherwise(0)
+
+        copies = F.aggregate("corrections", passes(stretch.end) - passes(stretch.start), corrected)
+        return F.struct(stretch.source.alias("source"), copies.alias("copies"))
 
     credited = placed.withColumn("credits", F.filter(F.transform("stretches", credit), lambda use: use.copies > 0))
     return credited.withColumn("copies", F.aggregate("credits.copies", F.lit(0).cast("bigint"), lambda a, b: a + b))
