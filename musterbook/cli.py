@@ -17,6 +17,7 @@ from musterbook.plans.engagements.from_csv import combine_csv_reports
 from musterbook.plans.merges.late_uploads import RunningYear
 from musterbook.plans.uploads.ingest import final_from_sheets, ingest
 from musterbook.session import build_session
+from musterbook.sources.csv_tables import write_numbered_file
 from musterbook.sources.reports import Reports
 from musterbook.sources.rules import read_rule_sheet
 from musterbook.streaming import backfill
@@ -69,10 +70,12 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = batch_jobs()[options.job]
     writes = "output_dir" in inspect.signature(job).parameters
     result = job(spark, options.data, options.output) if writes else job(spark, options.data)
-    if not options.save:
-        return result
-    result.write.parquet(options.save)
-    return spark.read.parquet(options.save)
+    if options.save:
+        result.write.parquet(options.save)
+        result = spark.read.parquet(options.save)
+    if options.sheet:
+        write_numbered_file(result, options.sheet)
+    return result
 
 
 def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -130,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     run = command("run", _run, "run a batch job")
     run.add_argument("job", choices=batch_jobs(), metavar="JOB")
     run.add_argument("--save", metavar="PATH", help="also write the job's result as a new Parquet table")
+    run.add_argument("--sheet", metavar="FILE", help="also write the job's result as one new, numbered CSV file")
     watch = command("watch", _watch, "run a streaming job on an inbox")
     watch.add_argument("job", choices=STREAMING_JOBS)
     watch.add_argument("--inbox", required=True, help="a folder laid out like --data, into which files arrive")

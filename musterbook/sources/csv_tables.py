@@ -1,8 +1,9 @@
-"""Tables as folders of CSV files that spreadsheets and statistics packages can open.
+"""Tables as CSV files that spreadsheets and statistics packages can open.
 
 Every part file has a header, quotes inside text are doubled, dates are yyyy-MM-dd and null is ``NA``.
 """
 
+import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterbook.folders import Folder
-from musterbook.workspace import output_writer
+from musterbook.operators.columns import quoted
+from musterbook.operators.windows import row_number, slice_by_range, sliced_window
+from musterbook.sources.named_files import write_named_files
+from musterbook.workspace import output_writer, release
 
 MISSING = "NA"
 
@@ -40,16 +44,29 @@ def write_sheet(rows: DataFrame, path: str, headers: Iterable[str]) -> None:
     Spark's CSV writer quotes either everything, nulls included, or only where it must. So the records
     are put together as expressions and written as text, each task's first one below the header.
     """
-    fields = [
-        csv_field(F.col(name)) if kind == "string" else F.coalesce(F.col(name).cast("string"), F.lit(MISSING))
-        for name, kind in rows.dtypes
-    ]
     starts_file = F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK_BITS) == 0
-    lines = F.concat_ws("\n", F.when(starts_file, header_record(headers)), F.concat_ws(",", *fields))
+    lines = F.concat_ws("\n", F.when(starts_file, header_record(headers)), _sheet_record(rows))
     output_writer(rows.select(lines), path).option("maxRecordsPerFile", 0).text(path)
     Folder(rows.sparkSession, path).change_endings(".txt", ".csv")
 
 
+def write_numbered_file(rows: DataFrame, path: str) -> None:
+    """Write one new CSV file for people to open: sorted by all columns, and numbered from 1 in an unnamed first one.
+
+    Sorting and numbering are spread over the cluster, but one task appends the result, so this is for lists and
+    summaries, not for the large tables. A file that exists may have been edited, and is not replaced.
+    """
+    spark, (parent, name) = rows.sparkSession, posixpath.split(path)
+    if Folder(spark, path).has("."):
+        raise FileExistsError(f"{path} exists, so it is not replaced")
+    records = slice_by_range(rows.select(F.struct("*").alias("row"), _sheet_record(rows).alias("record")), [], ["row"])
+    numbered = sliced_window(records, [], ["row"], piece_no=row_number())
+    lines = numbered.select("piece_no", F.format_string('"%d",%s\n', "piece_no", "record").alias("content"))
+    header = spark.range(1).select("id", F.lit(header_record(["", *rows.columns]) + "\n"))
+    write_named_files(lines.union(header).withColumn("path", F.lit(name)), parent or ".")
+    release(records)
+
+
 def csv_field(text: Column) -> Column:
     """Text in double quotes, or a bare ``NA`` for null."""
     quote = F.lit('"')
@@ -59,3 +76,13 @@ def csv_field(text: Column) -> Column:
 def header_record(names: Iterable[str]) -> str:
     """Column names as one CSV record."""
     return ",".join('"{}"'.format(name.replace('"', '""')) for name in names)
+
+
+def _sheet_record(rows: DataFrame) -> Column:
+    """A row as one record. Lists and structs are written as text, since they hold commas."""
+
+    def field(name: str, kind: str) -> Column:
+        text = F.col(quoted(name)).cast("string")
+        return csv_field(text) if kind.startswith(("string", "array", "struct")) else F.coalesce(text, F.lit(MISSING))
+
+    return F.concat_ws(",", *(field(name, kind) for name, kind in rows.dtypes))
