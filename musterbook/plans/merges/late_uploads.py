@@ -4,21 +4,26 @@ Each upload is decoded and cleaned once, into *facts*: all that can be said of i
 What does cross files (repeated signatures, op-eds that two trackers hold, the link to the roster) happens between
 facts of the same name. So a load restates just the names that it touches: those in its own files, those in the files
 that it supersedes, and those that gain or lose a member.
+
+Facts depend on the rules, which people keep adding to. A load under other rules cleans the stored report rows again,
+without opening an upload, and restates the names whose facts come out differently.
 """
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import cached_property, partial
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.errors import DataCheckError
+from musterbook.folders import Folder
 from musterbook.operators.columns import stack
 from musterbook.operators.dedupe import keep_last
 from musterbook.operators.joins import missing_from
 from musterbook.operators.lookups import Lookup
+from musterbook.plans.annual import input_marker
 from musterbook.plans.engagements.campaigns import outreach_press_rows
 from musterbook.plans.engagements.combined import all_mentions
 from musterbook.plans.engagements.from_csv import COMBINED_INPUTS
@@ -55,13 +60,19 @@ ENGAGEMENT = (
 # The days of December on which a new load begins.
 LOAD_DAYS = (1, 8, 15)
 
+# Marks a load's facts as those of all current files, so that the facts of earlier loads no longer count.
+_ALL_FACTS = "_ALL_FACTS"
+
 
 class RunningYear:
     """The stored roster and combined table of a year whose uploads are still coming in, in loads numbered from 0.
 
     A load writes only below ``loads/<number>``, and counts from the moment its changes are in the combined table. So
     one that stops leaves everything as it was, and can be run again. Its folder lists the ``files_not_loaded``, the
-    ``files_superseded`` across loads and the petition ``files_without_total``. The rules must stay the same.
+    ``files_superseded`` across loads and the petition ``files_without_total``, and keeps its ``rules``.
+
+    Rules and settings may change from load to load. Only a ``file_name`` rule that gives an earlier upload another
+    clean name is refused: it could bring back a superseded version, whose rows were never stored.
     """
 
     def __init__(self, reports: Reports, folder: str):
@@ -95,36 +106,65 @@ class RunningYear:
             self._take_in(named, staged_sheet_rows(named))
 
     def catch_up(self, drop_dir: str) -> DataFrame:
-        """Take in the files below ``drop_dir`` that are new or were saved again, and return what that changed."""
+        """Take in the files below ``drop_dir`` that are new or were saved again, and return what that changed.
+
+        A change to the rules is a load even if no file has arrived.
+        """
         load_no, listed = self.loads, list_uploads(self._spark, drop_dir)
         unseen = listed.withColumn("file_id", F.xxhash64("file_id", "changed_at"))
         if load_no:
             unseen = missing_from(unseen, self._read("files", range(load_no)), ["file_id"])
-        if not load_no or not unseen.isEmpty():
+        if not load_no or self._has_other_rules() or not unseen.isEmpty():
             self._take_in(*decode_listed(self._reports, unseen, drop_dir))
         release(listed)
         return self.change_log().where(F.col("load_no") == load_no)
 
     def _take_in(self, uploads: DataFrame, sheet_rows: DataFrame) -> None:
-        load_no, folder = self.loads, self._load_folder(self.loads)
+        load_no, folder, afresh = self.loads, self._load_folder(self.loads), self._has_other_rules()
+        if afresh:
+            self._refuse_renamed_uploads(load_no)
         (files, tables), superseded = concurrently(
             self._spark,
             lambda: load_recognized(uploads, sheet_rows, COMBINED_INPUTS, folder),
             lambda: self._settle_versions(load_no, current_files(sheet_rows)),
         )
-        facts = _facts(self._reports.replacing(**tables)).withColumn("load_no", F.lit(load_no))
+        current = partial(self._current_reports, load_no, superseded)
+        to_clean = current(*COMBINED_INPUTS) if afresh else self._reports.replacing(**tables)
         roster, *_ = concurrently(
             self._spark,
-            lambda: write_table(self._roster_from(load_no, superseded), f"{folder}/roster"),
-            lambda: write_table(facts, f"{folder}/facts"),
+            # Names compete for ids, so the roster is always built from all current roster files.
+            lambda: write_table(build_roster(current("roster_prior", "roster_current")), f"{folder}/roster"),
+            lambda: write_table(_facts(to_clean).withColumn("load_no", F.lit(load_no)), f"{folder}/facts"),
+            lambda: write_table(self._reports["manual_rules"], f"{folder}/rules"),
             lambda: write_table(files.drop("header_row", "names"), f"{folder}/files"),
             lambda: report_files_without_total(tables["petitions"], f"{folder}/files_without_total"),
         )
-        changes = self._restate(load_no, roster, superseded)
+        self._table_folder("rules", load_no).mark(self._rules_marker)
+        if afresh:
+            self._table_folder("facts", load_no).mark(_ALL_FACTS)
+        changes = self._restate(load_no, roster, superseded, afresh)
         self._copies.upsert(changes.selectExpr(*ENGAGEMENT, "rows_after AS copies"), version=load_no)
         superseded.release()
         release(files, sheet_rows)
 
+    @cached_property
+    def _rules_marker(self) -> str:
+        return input_marker(self._reports.settings, self._reports["manual_rules"])
+
+    def _has_other_rules(self) -> bool:
+        """Whether the rules or settings differ from those of the last finished load."""
+        return self.loads > 0 and not self._table_folder("rules", self.loads - 1).has(self._rules_marker)
+
+    def _refuse_renamed_uploads(self, load_no: int) -> None:
+        taken = self._read("files", range(load_no)).select("file_name").distinct()
+        earlier = Reports.of_rules(self._read("rules", [load_no - 1]))
+        before, now = (named_uploads(reports.replacing(raw_exports=taken)) for reports in (earlier, self._reports))
+        if renamed := now.subtract(before).sort("file_name").first():
+            raise DataCheckError(
+                f"the rules now give the earlier upload {renamed.file_name} the clean name {renamed.target_name};"
+                " undo that file_name rule, or start in a new folder"
+            )
+
     def _settle_versions(self, load_no: int, arrived: DataFrame) -> Lookup:
         """The load in which each file was superseded. An upload may also be older than the one that is stored."""
         folder, contenders = self._load_folder(load_no), arrived
@@ -137,22 +177,31 @@ class RunningYear:
         set_aside(beaten.drop("cell_count"), f"{folder}/files_superseded", "file(s) give way to a later version")
         return Lookup(self._read("files_superseded", range(load_no + 1)).select("file_id", "load_no"))
 
-    def _roster_from(self, load_no: int, superseded: Lookup) -> DataFrame:
-        """Names compete for ids, so the roster is built anew from the stored rows of the current roster files."""
+    def _current_reports(self, load_no: int, superseded: Lookup, *names: str) -> Reports:
+        """The named reports as the stored rows of all files that are not superseded."""
 
         def current_rows(report: str) -> DataFrame:
             rows = superseded.add_to(self._read(table_path("tables", report), range(load_no + 1)), "file_id", "until")
             return rows.where("until IS NULL").drop("until")
 
-        rosters = {report: current_rows(report) for report in ("roster_prior", "roster_current")}
-        return build_roster(self._reports.replacing(**rosters))
+        return self._reports.replacing(**{report: current_rows(report) for report in names})
 
-    def _restate(self, load_no: int, roster: DataFrame, superseded: Lookup) -> DataFrame:
+    def _facts_as_of(self, load_no: int, superseded: Lookup) -> DataFrame:
+        """The facts under a load's rules, each with the load ``until`` which its file counted."""
+        complete = (number for number in range(load_no, 0, -1) if self._table_folder("facts", number).has(_ALL_FACTS))
+        return superseded.add_to(self._read("facts", range(next(complete, 0), load_no + 1)), "file_id", "until")
+
+    def _restate(self, load_no: int, roster: DataFrame, superseded: Lookup, afresh: bool) -> DataFrame:
         """Write the load's changes. The facts and stored rows of untouched names are dropped where they are read."""
-        facts = superseded.add_to(self._read("facts", range(load_no + 1)), "file_id", "until")
+        facts = self._facts_as_of(load_no, superseded)
+        if afresh:
+            earlier = self._facts_as_of(load_no - 1, superseded).where(f"until IS NULL OR until = {load_no}")
+            changed = _names_that_differ(earlier, facts)
+        else:
+            changed = facts.where(f"{load_no} IN (load_no, until)")
         both_rosters = self._read("roster", range(load_no + 1)[-2:])
         relinked = both_rosters.groupBy("member_id", "full_name").count().where("count = 1")
-        names = stack(facts.where(f"{load_no} IN (load_no, until)").select("full_name"), relinked.select("full_name"))
+        names = stack(changed.select("full_name"), relinked.select("full_name"))
         touched = Lookup(names.select(F.xxhash64("full_name"), F.lit(True)).distinct())
 
         def of_touched_names(rows: DataFrame) -> DataFrame:
@@ -174,6 +223,9 @@ class RunningYear:
     def _load_folder(self, load_no: int) -> str:
         return f"{self._folder}/loads/{load_no:06d}"
 
+    def _table_folder(self, table: str, load_no: int) -> Folder:
+        return Folder(self._spark, f"{self._load_folder(load_no)}/{table}")
+
     def _read(self, table: str, loads: Sequence[int]) -> DataFrame:
         if not loads:
             raise FileNotFoundError(f"no load has been finished in {self._folder} yet")
@@ -205,6 +257,17 @@ def _facts(reports: Reports) -> DataFrame:
     return stack(*(rows.withColumn("kind", F.lit(kind)) for kind, rows in kinds.items()))
 
 
+def _names_that_differ(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The names whose facts are not the same on both sides. Only one sum of hashes per name and task is shuffled."""
+
+    def weighed(facts: DataFrame, sign: int) -> DataFrame:
+        digest = F.xxhash64(F.to_json(F.struct(*facts.drop("load_no", "until").columns)))
+        return facts.select("full_name", (digest.cast("decimal(19)") * sign).alias("weight"))
+
+    balances = stack(weighed(earlier, -1), weighed(later, 1)).groupBy("full_name").agg(F.sum("weight").alias("balance"))
+    return balances.where("balance != 0")
+
+
 def _mentions(facts: DataFrame) -> DataFrame:
     signed = facts.where("kind = 'signature'").withColumnRenamed("full_name", "signer")
     appeared = stack(reconcile(facts.where("kind = 'appearance'")), facts.where("kind = 'outreach'"))
