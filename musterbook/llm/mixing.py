@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import accumulate, cycle, pairwise
+from math import isqrt
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -212,10 +213,9 @@ def _close_gaps(selected: DataFrame, tapes: DataFrame, max_epochs: int) -> DataF
     source = F.expr("get(stretches, int(pmod(draw, greatest(size(stretches), 1)))).source AS source")
     offered = selected.withColumn("stretch", F.struct("pattern", source)).join(F.broadcast(gaps), "stretch")
     is_free = f"if(gap > 0, copies < {max_epochs}, exists(credits, credit -> credit.source <=> stretch.source))"
-    turn = F.row_number().over(Window.partitionBy("stretch").orderBy(F.xxhash64("draw"), "before"))
-    tried = offered.where(f"size BETWEEN 1 AND abs(gap) AND {is_free}").withColumn("turn", turn)
+    tried = _first_in_turn(offered.where(f"size BETWEEN 1 AND abs(gap) AND {is_free}"))
     in_turn = F.sort_array(F.collect_list(F.struct("turn", "size", "before"))).alias("tries")
-    tries = tried.where(F.col("turn") <= TRIES_PER_GAP).groupBy("stretch", "gap").agg(in_turn)
+    tries = tried.groupBy("stretch", "gap").agg(in_turn)
 
     def state(room: Column, places: Column) -> Column:
         return F.struct(room.alias("room"), places.alias("places"))
@@ -232,6 +232,15 @@ def _close_gaps(selected: DataFrame, tapes: DataFrame, max_epochs: int) -> DataF
     return tapes.join(found, "pattern", "left").select("pattern", "stretches", corrections)
 
 
+def _first_in_turn(offered: DataFrame) -> DataFrame:
+    """The documents to try for each stretch. Lanes of slices choose first, which spreads a large source."""
+    lane = F.pmod("slice", F.lit(isqrt(slice_count(offered))))
+    for group in (["stretch", lane], ["stretch"]):
+        turn = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("draw"), "before"))
+        offered = offered.withColumn("turn", turn).where(F.col("turn") <= TRIES_PER_GAP)
+    return offered
+
+
 def _select(rows: DataFrame, slice_totals: DataFrame, tapes: DataFrame) -> DataFrame:
     """Credit a source with a document for each time that the document's middle lies in the source's stretch of tape."""
     placed = with_total_before(rows, slice_totals, ["pattern"], ["draw", "content"], F.col("size"))
