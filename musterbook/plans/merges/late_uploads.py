@@ -3,7 +3,7 @@
 Each upload is decoded and cleaned once, into *facts*: all that can be said of it without looking at another file.
 What does cross files (repeated signatures, op-eds that two trackers hold, the link to the roster) happens between
 facts of the same name. So a load restates just the names that it touches: those in its own files, those in the files
-that it supersedes, and those that gain or lose a member.
+that it supersedes or withdraws, and those that gain or lose a member.
 
 Facts depend on the rules, which people keep adding to. A load under other rules cleans the stored report rows again,
 without opening an upload, and restates the names whose facts come out differently.
@@ -21,7 +21,7 @@ from musterbook.errors import DataCheckError
 from musterbook.folders import Folder
 from musterbook.operators.columns import stack
 from musterbook.operators.dedupe import keep_last
-from musterbook.operators.joins import missing_from
+from musterbook.operators.joins import found_in, missing_from
 from musterbook.operators.lookups import Lookup
 from musterbook.plans.annual import input_marker
 from musterbook.plans.engagements.campaigns import outreach_press_rows
@@ -69,7 +69,7 @@ class RunningYear:
 
     A load writes only below ``loads/<number>``, and counts from the moment its changes are in the combined table. So
     one that stops leaves everything as it was, and can be run again. Its folder lists the ``files_not_loaded``, the
-    ``files_superseded`` across loads and the petition ``files_without_total``, and keeps its ``rules``.
+    ``files_superseded`` across loads or withdrawn, and the petition ``files_without_total``, and keeps its ``rules``.
 
     Rules and settings may change from load to load. Only a ``file_name`` rule that gives an earlier upload another
     clean name is refused: it could bring back a superseded version, whose rows were never stored.
@@ -103,30 +103,44 @@ class RunningYear:
             raise DataCheckError(f"load {load_no} cannot be applied before load {self.loads}")
         if load_no == self.loads:
             named = named_uploads(self._reports.replacing(raw_exports=uploads))
-            self._take_in(named, staged_sheet_rows(named))
+            sheet_rows = staged_sheet_rows(named)
+            self._refuse_known_files(load_no, current_files(sheet_rows))
+            self._take_in(named, sheet_rows)
 
-    def catch_up(self, drop_dir: str) -> DataFrame:
+    def catch_up(self, drop_dir: str, withdraw_deleted: bool = False) -> DataFrame:
         """Take in the files below ``drop_dir`` that are new or were saved again, and return what that changed.
 
-        A change to the rules is a load even if no file has arrived.
+        A change to the rules is a load even if no file has arrived. Files may be cleared away once they are taken in,
+        unless ``withdraw_deleted`` is set. Then the year follows the folder: a file that is gone loses its rows, the
+        latest other version that still lies there counts again, and so does a file that is put back.
         """
         load_no, listed = self.loads, list_uploads(self._spark, drop_dir)
-        unseen = listed.withColumn("file_id", F.xxhash64("file_id", "changed_at"))
-        if load_no:
-            unseen = missing_from(unseen, self._read("files", range(load_no)), ["file_id"])
-        if not load_no or self._has_other_rules() or not unseen.isEmpty():
-            self._take_in(*decode_listed(self._reports, unseen, drop_dir))
+        present, deleted = listed.withColumn("file_id", F.xxhash64("file_id", "changed_at")), None
+        to_open = missing_from(present, self._read("files", range(load_no)), ["file_id"]) if load_no else present
+        if load_no and withdraw_deleted:
+            current = self._read("current_files", [load_no - 1])
+            deleted = missing_from(current, present, ["file_id"])
+            to_open = stack(to_open, missing_from(self._latest_known(present), current, ["file_id"]))
+        has_news = (files is not None and not files.isEmpty() for files in (to_open, deleted))
+        if not load_no or self._has_other_rules() or any(has_news):
+            self._take_in(*decode_listed(self._reports, to_open, drop_dir), deleted)
         release(listed)
         return self.change_log().where(F.col("load_no") == load_no)
 
-    def _take_in(self, uploads: DataFrame, sheet_rows: DataFrame) -> None:
+    def _latest_known(self, present: DataFrame) -> DataFrame:
+        """For each clean name, the latest of the present files that an earlier load could read."""
+        readable = self._read("files", range(self.loads)).where("outcome NOT IN ('unreadable', 'skipped')")
+        known = named_uploads(self._reports.replacing(raw_exports=found_in(present, readable, ["file_id"])))
+        return keep_last(known, TARGET, UPLOAD_ORDER).select(*present.columns)
+
+    def _take_in(self, uploads: DataFrame, sheet_rows: DataFrame, deleted: DataFrame | None = None) -> None:
         load_no, folder, afresh = self.loads, self._load_folder(self.loads), self._has_other_rules()
         if afresh:
             self._refuse_renamed_uploads(load_no)
         (files, tables), superseded = concurrently(
             self._spark,
             lambda: load_recognized(uploads, sheet_rows, COMBINED_INPUTS, folder),
-            lambda: self._settle_versions(load_no, current_files(sheet_rows)),
+            lambda: self._settle_versions(load_no, current_files(sheet_rows), deleted),
         )
         current = partial(self._current_reports, load_no, superseded)
         to_clean = current(*COMBINED_INPUTS) if afresh else self._reports.replacing(**tables)
@@ -165,31 +179,35 @@ class RunningYear:
                 " undo that file_name rule, or start in a new folder"
             )
 
-    def _settle_versions(self, load_no: int, arrived: DataFrame) -> Lookup:
-        """The load in which each file was superseded. An upload may also be older than the one that is stored."""
+    def _refuse_known_files(self, load_no: int, arrived: DataFrame) -> None:
+        if load_no and (again := arrived.join(self._read("files", range(load_no)), "file_id", "left_semi").first()):
+            raise DataCheckError(f"load {load_no} holds file {again.file_id}, which an earlier load has taken in")
+
+    def _settle_versions(self, load_no: int, arrived: DataFrame, deleted: DataFrame | None) -> Lookup:
+        """The last load in which each file ceased to count. An upload may also be older than the one that is stored."""
         folder, contenders = self._load_folder(load_no), arrived
         if load_no:
-            if again := arrived.join(self._read("files", range(load_no)), "file_id", "left_semi").first():
-                raise DataCheckError(f"load {load_no} holds file {again.file_id}, which an earlier load has taken in")
             contenders = stack(arrived, self._read("current_files", [load_no - 1]))
-        current = write_table(keep_last(contenders, TARGET, UPLOAD_ORDER), f"{folder}/current_files")
+        remaining = contenders if deleted is None else missing_from(contenders, deleted, ["file_id"])
+        current = write_table(keep_last(remaining, TARGET, UPLOAD_ORDER), f"{folder}/current_files")
         beaten = missing_from(contenders, current, ["file_id"]).withColumn("load_no", F.lit(load_no))
-        set_aside(beaten.drop("cell_count"), f"{folder}/files_superseded", "file(s) give way to a later version")
-        return Lookup(self._read("files_superseded", range(load_no + 1)).select("file_id", "load_no"))
+        set_aside(beaten.drop("cell_count"), f"{folder}/files_superseded", "file(s) are superseded or withdrawn")
+        return Lookup(self._read("files_superseded", range(load_no + 1)).groupBy("file_id").agg(F.max("load_no")))
 
     def _current_reports(self, load_no: int, superseded: Lookup, *names: str) -> Reports:
         """The named reports as the stored rows of all files that are not superseded."""
 
         def current_rows(report: str) -> DataFrame:
-            rows = superseded.add_to(self._read(table_path("tables", report), range(load_no + 1)), "file_id", "until")
-            return rows.where("until IS NULL").drop("until")
+            stored_in = F.regexp_extract("_metadata.file_path", r".*/loads/(\d+)/tables/", 1).cast("int")
+            rows = self._read(table_path("tables", report), range(load_no + 1)).withColumn("load_no", stored_in)
+            return _with_until(rows, superseded).where("until IS NULL").drop("load_no", "until")
 
         return self._reports.replacing(**{report: current_rows(report) for report in names})
 
     def _facts_as_of(self, load_no: int, superseded: Lookup) -> DataFrame:
         """The facts under a load's rules, each with the load ``until`` which its file counted."""
         complete = (number for number in range(load_no, 0, -1) if self._table_folder("facts", number).has(_ALL_FACTS))
-        return superseded.add_to(self._read("facts", range(next(complete, 0), load_no + 1)), "file_id", "until")
+        return _with_until(self._read("facts", range(next(complete, 0), load_no + 1)), superseded)
 
     def _restate(self, load_no: int, roster: DataFrame, superseded: Lookup, afresh: bool) -> DataFrame:
         """Write the load's changes. The facts and stored rows of untouched names are dropped where they are read."""
@@ -247,6 +265,11 @@ def restate_after_late_uploads(spark: SparkSession, data_dir: str, output_dir: s
     return open_year().change_log().where("load_no > 0")
 
 
+def _with_until(rows: DataFrame, superseded: Lookup) -> DataFrame:
+    """Add the load ``until`` which each row counted. The rows of a file that came back later count anew."""
+    return superseded.add_to(rows, "file_id", "until").withColumn("until", F.expr("if(until >= load_no, until, NULL)"))
+
+
 def _facts(reports: Reports) -> DataFrame:
     kinds = {
         "mention": all_mentions(reports, "gathering", "grant", "newsletter", "campaign"),
