@@ -15,6 +15,7 @@ from musterbook.errors import MusterbookError
 from musterbook.plans.annual import run_year_from_files
 from musterbook.plans.engagements.from_csv import combine_csv_reports
 from musterbook.plans.merges.late_uploads import RunningYear
+from musterbook.plans.uploads.conversion import convert_drop_folders
 from musterbook.plans.uploads.ingest import final_from_sheets, ingest
 from musterbook.session import build_session
 from musterbook.sources.csv_tables import write_numbered_file
@@ -84,6 +85,11 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return job.result()
 
 
+def _convert(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    reports = Reports.of_rules(read_rule_sheet(spark, options.rules))
+    return convert_drop_folders(reports, options.folders, options.output)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return ingest(Reports.of_rules(read_rule_sheet(spark, options.rules)), options.folders, options.output)
 
@@ -94,7 +100,7 @@ def _year(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     reports = Reports.of_rules(read_rule_sheet(spark, options.rules))
-    return RunningYear(reports, options.output).catch_up(options.folders)
+    return RunningYear(reports, options.output).catch_up(options.folders, options.withdraw_deleted)
 
 
 def _take_back(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -138,10 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("job", choices=STREAMING_JOBS)
     watch.add_argument("--inbox", required=True, help="a folder laid out like --data, into which files arrive")
     watch.add_argument("--every", help='keep running at this interval, such as "10 minutes"')
+    update = command("update", _update, "bring the stored roster and combined table up to date with new uploads")
+    update.add_argument("--withdraw-deleted", action="store_true", help="take back the rows of files that are gone")
     for reads_uploads in (
+        command("convert", _convert, "turn nested folders of uploads into clean CSV files under their agreed names"),
         command("ingest", _ingest, "turn nested folders of uploads into report tables"),
         command("year", _year, "go from folders of uploads to all yearly outputs; rerun to resume"),
-        command("update", _update, "bring the stored roster and combined table up to date with new uploads"),
+        update,
     ):
         reads_uploads.add_argument("folders", type=_folder, help="the folder that holds the chapters' drop folders")
         reads_uploads.add_argument("--rules", required=True, help="the CSV file of hand-kept rules")

@@ -83,6 +83,15 @@ class Folder:
         tools = getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil")
         tools.copy(self._files, source, target._files, copy, False, self._files.getConf())
 
+    def move(self, name: str, new_name: str) -> None:
+        """Move a file to another relative path, in place of an earlier version there."""
+        source, target = (self._new_path(f"{self.uri}/{path}") for path in (name, new_name))
+        option = getattr(self._spark._jvm, "org.apache.hadoop.fs.Options$Rename")
+        options = self._spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        self._files.mkdirs(target.getParent())
+        getattr(self._spark._jvm, "org.apache.hadoop.fs.FileUtil").rename(self._files, source, target, options)
+
     def holds_foreign_files(self) -> bool:
         """Whether anything lies here besides the part files and hidden files that Spark's writers make."""
         not_part_or_hidden = "{[!_.p]*,p,p[!a]*,pa,pa[!r]*,par,par[!t]*,part,part[!-]*}"

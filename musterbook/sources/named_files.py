@@ -9,10 +9,12 @@ from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from musterbook.errors import SettingError
 from musterbook.folders import Folder, open_in_task
+from musterbook.session import map_in_threads
 
 _HARMLESS_CHARACTERS = "A-Za-z0-9 ._&()+-"
 _PIECES_PER_SLICE = 2048
@@ -35,19 +37,52 @@ def write_named_files(pieces: DataFrame, root: str) -> None:
     If text files come in several pieces, a column ``piece_no`` gives their order. They are sorted and joined in
     slices all over the cluster, and a file's one writer only appends these. It does so under a hidden name and then
     moves the file into place, so a reader never sees half a file, and a task that runs twice does no harm.
+
+    A store that only Spark's file systems can open takes just such text files, in pieces of whole lines.
     """
-    if "piece_no" in pieces.columns:
-        ordered = F.sort_array(F.collect_list(F.struct("piece_no", "content"))).getField("content")
-        by_slice = pieces.groupBy("path", F.floor(F.col("piece_no") / _PIECES_PER_SLICE).alias("slice"))
-        slices = by_slice.agg(F.array_join(ordered, "").alias("content"))
-        pieces = slices.repartition("path").sortWithinPartitions("path", "slice")
-    contents = pieces.select("path", F.col("content").cast("binary"))
     folder = Folder(pieces.sparkSession, root)
     folder.create()
-    write = partial(_write_files, root=folder.uri)
+    if folder.opens_in_tasks():
+        _write_in_tasks(pieces, folder)
+    elif "piece_no" in pieces.columns:
+        _write_through_spark(pieces, folder)
+    else:
+        raise SettingError(f"only text files can be written to {root}, because pyarrow cannot open it")
+
+
+def _slices(pieces: DataFrame) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.struct("piece_no", "content"))).getField("content")
+    by_slice = pieces.groupBy("path", F.floor(F.col("piece_no") / _PIECES_PER_SLICE).alias("slice"))
+    return by_slice.agg(F.array_join(ordered, "").alias("content"))
+
+
+def _write_in_tasks(pieces: DataFrame, root: Folder) -> None:
+    if "piece_no" in pieces.columns:
+        pieces = _slices(pieces).repartition("path").sortWithinPartitions("path", "slice")
+    contents = pieces.select("path", F.col("content").cast("binary"))
+    write = partial(_write_files, root=root.uri)
     contents.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
+def _write_through_spark(pieces: DataFrame, root: Folder) -> None:
+    """Spark's text writer makes one part file per path in a hidden folder. The driver only gives each its name."""
+    unfinished, digest, content = f".{uuid.uuid4().hex}.parts", F.sha2("path", 256).alias("digest"), F.col("content")
+    # The writer ends each value with a line feed of its own.
+    lines = F.when(content.endswith("\n"), F.left(content, F.length(content) - 1))
+    lines = lines.otherwise(F.raise_error(F.format_string("a piece of %s does not end its last line", "path")))
+    ordered = _slices(pieces).select("*", digest).repartition("digest").sortWithinPartitions("digest", "slice")
+    writer = ordered.select("digest", lines.alias("lines")).write.partitionBy("digest").option("maxRecordsPerFile", 0)
+    writer.text(f"{root.uri}/{unfinished}", compression="none", lineSep="\n")
+
+    def put_in_place(file: Row) -> None:
+        (part,) = (entry.path for entry in root.entries(f"{unfinished}/digest={file.digest}") if "/part-" in entry.path)
+        root.move(part, file.path)
+
+    for _ in map_in_threads(put_in_place, pieces.select("path", digest).distinct().toLocalIterator()):
+        pass
+    root.remove(unfinished)
+
+
 def _write_files(batches: Iterable[pa.RecordBatch], root: str) -> Iterator[pa.RecordBatch]:
     files, base = open_in_task(root)
     for path, runs in groupby(_runs(batches), key=itemgetter(0)):
