@@ -58,7 +58,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     if window < 2:
         raise ValueError("a window has at least two words")
     docs = id_and_text(docs)
-    junctions = stage_step(find_junctions(docs.dropna(), window), "junctions")
+    junctions = find_junctions(docs.dropna(), window)
     paths = stage_step(compact_paths(junctions, window), "paths")
     quotes = stage_step(_quote_sources(docs, paths), "quotes")
     release(junctions, paths)

@@ -98,3 +98,24 @@ def test_records_with_equal_keys_meet(spark, monkeypatch, fan_out):
 
     found = reduce_records(spark.range(0, 500, 1, 4), produce, later_ones, record, result, 500)
     assert Counter(row.id for row in found.collect()) == Counter(range(50, 500))
+
+
+def test_relays_put_no_second_copy_of_the_records_on_disk(spark, monkeypatch):
+    record, result = np.dtype([("key", "u8"), ("id", "i8")]), np.dtype([("passed_on", "i8")])
+
+    def produce(batches):
+        for batch in batches:
+            ids = batch["id"].to_numpy()
+            yield np.rec.fromarrays([scramble(ids.astype(np.uint64)), ids], dtype=record)
+
+    def count_and_pass_on(records):
+        return np.array([len(records)]).view(result), records
+
+    def finish(records):
+        return np.empty(0, result), records
+
+    monkeypatch.setattr(exchange, "FAN_OUT", 3)
+    found = reduce_records(spark.range(0, 8000, 1, 2), produce, count_and_pass_on, record, result, 8000, finish)
+    queries = [spark.read.parquet(folder) for folder in {file.rpartition("/")[0] for file in found.inputFiles()}]
+    shuffled = [query.agg(F.sum("passed_on")).first()[0] for query in queries or [found]]
+    assert sum(shuffled) == 2 * 8000 and max(shuffled) < 1.1 * 8000
