@@ -104,3 +104,28 @@ def test_the_look_at_the_headers_reads_one_batch_of_a_full_split(split, lines_fo
     batches = iter([batch] * 5)
     assert sum(map(len, csv_lines._openings(batches, records=3))) == lines_found
     assert len(list(batches)) == 4
+
+
+def test_small_files_share_tasks_whatever_the_session_assumes_about_opening_them(spark, tmp_path, configure):
+    sizes = {"maxPartitionBytes": "16m", "openCostInBytes": "4m", "minPartitionNum": "1"}
+    configure({f"spark.sql.files.{name}": size for name, size in sizes.items()})
+    for number in range(60):
+        (tmp_path / f"{number}.csv").write_text('"a,b",NA,"",,"c""d"\n"a,b",NA,"",,c\n')
+    records = read_csv_records(spark, str(tmp_path))
+    assert sum("staged-lines" in file for file in records.inputFiles()) <= 2
+    found = bag(row.cells for row in records.collect())
+    assert found == {("a,b", None, "", "", 'c"d'): 60, ("a,b", None, "", "", "c"): 60}
+    assert spark.conf.get("spark.sql.files.openCostInBytes") == "4m"
+
+
+def test_files_give_the_same_lines_whether_fetched_whole_or_read_by_line(spark, tmp_path, monkeypatch):
+    for number, text in enumerate(["", "\n", "\ufeff", "\ufeff\n", "\ufeffa\n\n", "a\r\n\ufeffb", '"a\n\nb"\rc\n']):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+
+    def lines_and_small_files():
+        files = csv_lines.csv_files(spark, str(tmp_path))
+        return csv_lines.placed_lines(files).sort("file_name", "order").drop("order").collect(), files.small.count()
+
+    lines, small_files = lines_and_small_files()
+    monkeypatch.setattr(csv_lines, "SMALL_FILE_BYTES", 0)
+    assert small_files == 6 and lines_and_small_files() == (lines, 0)
