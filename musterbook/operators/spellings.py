@@ -4,12 +4,19 @@ A text is filed under *patterns*: itself with a blank in place of one character,
 two adjacent characters in sorted order. Texts that share a pattern are at most one edit apart, and texts that are one
 edit apart share a pattern. So the best neighbour is the best of the best under each pattern. A pattern has one blank,
 so it never holds more distinct texts than there are characters, however common a surname or short a name.
+
+Patterns are not shuffled, as a text has three for each character. Those of one length that agree outside a short
+stretch around the blank form a *block*. A text is sent once to each of its blocks, and only where it has company are
+its patterns written out.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.operators.partitions import spread
+from musterbook.operators.partitions import shuffle_partitions
+
+# The places of the blank that share a block. More of them mean fewer rows to shuffle, but larger blocks.
+STRETCH = 4
 
 
 def best_within_one_edit(rows: DataFrame, text: Column, rank: Column) -> DataFrame:
@@ -18,13 +25,30 @@ def best_within_one_edit(rows: DataFrame, text: Column, rank: Column) -> DataFra
     An edit inserts, deletes or replaces one code point, or swaps two adjacent ones. Null texts are left out.
     """
     texts = rows.groupBy(text.alias("text")).agg(F.min(rank).alias("own")).dropna(subset="text")
-    cut = spread(texts).selectExpr("*", "explode(sequence(0, length(text))) AS at")
+    places = f"sequence(start, least(start + {STRETCH - 1}, length(text)))"
+    cut = _in_blocks(texts).selectExpr("*", f"explode({places}) AS at")
     one, other = "substr(text, at + 1, 1)", "substr(text, at + 2, 1)"
     inserted = "struct(at, text AS rest)"
     replaced = "if(at < length(text), struct(at, overlay(text, '', at + 1, 1) AS rest), NULL)"
     in_order = f"overlay(text, least({one} || {other}, {other} || {one}), at + 1, 2)"
     swapped = f"if({other} NOT IN ('', {one}), struct(-1 - at AS at, {in_order} AS rest), NULL)"
-    filed = cut.selectExpr("text", "own", f"inline(array({inserted}, {replaced}, {swapped}))").dropna(subset="at")
-    compared = filed.withColumn("best", F.min("own").over(Window.partitionBy(F.hash("rest"), "at", "rest")))
+    patterns = f"if(growth = 1, array({inserted}), array({replaced}, {swapped}))"
+    filed = cut.selectExpr("block", "text", "own", f"inline({patterns})").dropna(subset="at")
+    compared = filed.withColumn("best", F.min("own").over(Window.partitionBy("block", "at", "rest")))
     telling = compared.where("best < own OR at = 0")
     return telling.groupBy("text").agg(F.min("best").alias("best"))
+
+
+def _in_blocks(texts: DataFrame) -> DataFrame:
+    """Each text in each ``block`` that it shares, and always in one, so that a text without neighbours stays.
+
+    The stretch opens at ``start``, and takes in one more character for a swap at its end. Patterns are longer than
+    the text by ``growth``.
+    """
+    grown = texts.selectExpr("*", "explode(array(0, 1)) AS growth").where("length(text) + growth > 0")
+    started = grown.selectExpr("*", f"explode(sequence(0, length(text) + growth - 1, {STRETCH})) AS start")
+    outside = f"left(text, start), substr(text, start + {STRETCH + 2} - growth)"
+    blocks = started.selectExpr("*", f"xxhash64(length(text) + growth, start, {outside}) AS block")
+    dealt = blocks.repartition(shuffle_partitions(texts), "block")
+    counted = dealt.withColumn("company", F.count("*").over(Window.partitionBy("block")) - 1)
+    return counted.where("company > 0 OR start = 0 AND growth = 1")

@@ -36,7 +36,8 @@ def supporter_directory(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes the tables ``supporters``, with one row for each, and ``supporter_spellings``, which is returned.
     """
     folder = output_folder(spark, output_dir, "supporter_directory")
-    names = stage(unmatched_names(*mentions_and_roster(Reports.open(spark, data_dir))), "unmatched")
+    worklist = unmatched_names(*mentions_and_roster(Reports.open(spark, data_dir)))
+    names = stage(worklist.select("full_name", "mentions", "first_date", "last_date"), "unmatched")
     assigned = stage(with_supporters(names), "spellings")
     totals = assigned.groupBy("supporter_name").agg(
         F.count("*").alias("spellings"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.spellings import best_within_one_edit
 from musterbook.plans.network.supporters import supporter_directory, with_supporters
-from tests.support import bag, edit_distance, export, roster_export
+from tests.support import bag, edit_distance, export, roster_export, shuffled_rows
 
 
 def is_close(one, other):
@@ -41,3 +41,15 @@ def test_the_directory_counts_people_outside_the_roster(spark, make_data, tmp_pa
     spellings = [("Ivy Tarn", 2, *ivy), ("Ivy Tran", 1, *ivy), *((person[0], 1, *person) for person in alone)]
     assert bag(supporter_directory(spark, data_dir, str(tmp_path))) == bag(spellings)
     assert bag(spark.read.parquet(f"{tmp_path}/supporters")) == bag([ivy, *alone])
+
+
+def test_every_edit_of_a_long_name_is_found_without_shuffling_its_patterns(spark):
+    name = "annelie o'brel-munt"
+    texts = {name}
+    for at in range(len(name) + 1):
+        head, one, other, tail = name[:at], name[at : at + 1], name[at + 1 : at + 2], name[at + 2 :]
+        texts |= {head + middle + tail for middle in ("x" + one + other, "x" + other, other, other + one)}
+    rows = list(zip(random.Random(5).sample(sorted(texts), len(texts)), range(len(texts))))
+    best = best_within_one_edit(spark.createDataFrame(rows, "typed string, rank int"), F.col("typed"), F.col("rank"))
+    assert max(shuffled_rows(best)) < len(name) * len(rows)
+    assert bag(best) == bag((text, min(rank for other, rank in rows if is_close(text, other))) for text in texts)
