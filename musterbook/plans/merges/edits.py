@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from musterbook.operators.dedupe import keep_last
 from musterbook.operators.joins import join_on, missing_from
+from musterbook.operators.lookups import KeyFilter
 from musterbook.operators.positions import EXPORT_ORDER
 from musterbook.plans.cleaning.repairs import repair_engagements
-from musterbook.plans.engagements.combined import mentions_and_roster
+from musterbook.plans.engagements.combined import likely_members_and_roster
 from musterbook.plans.engagements.edited import edited_mentions
 from musterbook.plans.engagements.linking import link_members
 from musterbook.session import concurrently
 from musterbook.sources.reports import Reports
 from musterbook.sources.stored_table import StoredTable
-from musterbook.workspace import output_folder, set_aside, stage
+from musterbook.workspace import output_folder, release, set_aside, stage
 
 ENGAGEMENT_KEY = ("member_id", "engagement_type", "engagement_desc", "engagement_date")
 _EDITABLE = ("status", "department")
@@ -39,12 +40,24 @@ def edited_rows(table: DataFrame, edits: DataFrame) -> DataFrame:
     return merged.where(~F.col("stored").eqNullSafe(F.struct(*_EDITABLE, "origin"))).drop("stored")
 
 
+def merge_edits(table: StoredTable, edits: DataFrame) -> None:
+    """Apply staged edits and replay them. Only stored rows that an edit may concern are shuffled to be compared."""
+    key = F.struct(*ENGAGEMENT_KEY)
+    edited_keys = KeyFilter.of(edits.select(key))
+
+    def changes_to(stored: DataFrame) -> DataFrame:
+        return edited_rows(edited_keys.sift(stored.withColumn("key", key), "key"), edits)
+
+    table.apply(changes_to, full_copy=True)
+    release(edited_keys.table)
+
+
 def review_edits_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the hand-edited list into the stored member engagements, and return the stored table."""
     reports = Reports.open(spark, data_dir)
     folder = output_folder(spark, output_dir, "review_edits_merge")
     table = StoredTable(spark, f"{folder}/member_engagements", ENGAGEMENT_KEY)
-    mentions, roster = mentions_and_roster(reports)
+    mentions, roster = likely_members_and_roster(reports)
     edited = stage(edited_mentions(reports, "exported_at"), "edited")
     unlinked = missing_from(edited, roster, ["full_name"])
     edits, *_ = concurrently(
@@ -53,5 +66,5 @@ def review_edits_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
         lambda: table.start_with(source_rows(repair_engagements(link_members(mentions, roster), reports))),
         lambda: set_aside(unlinked, f"{folder}/unlinked_edits", "edited row(s) name no member"),
     )
-    table.apply(lambda stored: edited_rows(stored, edits))
+    merge_edits(table, edits)
     return table.read()

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from musterbook.errors import DataCheckError
 from musterbook.folders import Folder
 from musterbook.operators.columns import stack
-from musterbook.operators.joins import found_in, missing_from
+from musterbook.operators.joins import found_in, join_on, missing_from
 from musterbook.workspace import cached
 
 _FULL, _CHANGES = "full", "changes"
@@ -64,20 +64,23 @@ class StoredTable:
         if self.has_version(version):
             return
         if len(self._live) > self._full_copy_every:
-            self._remove_own_outdated_versions()
-            self._write_version(self.read(), self._last_version, _FULL)
+            self._write_full_copy()
         self._write_version(rows, version, _CHANGES if self.exists else _FULL)
 
-    def apply(self, changes_to: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def apply(self, changes_to: Callable[[DataFrame], DataFrame], full_copy: bool = False) -> DataFrame:
         """Upsert the rows that ``changes_to`` derives from the stored table, and return them.
 
         The step is then replayed on the result, where it must find nothing left to change. That is the
-        guarantee that running a job twice does no harm.
+        guarantee that running a job twice does no harm. Ask for a ``full_copy`` if the step changes much of the table,
+        so that neither the replay nor later readers have to overlay the changes again.
         """
         self.upsert(changes_to(self.read()))
+        changed = self._read_version(self._live[-1]).drop("_bucket", "_version")
+        if full_copy:
+            self._write_full_copy()
         if not changes_to(self.read()).isEmpty():
             raise DataCheckError(f"replaying the last change would alter {self._path} again")
-        return self._read_version(self._live[-1]).drop("_bucket", "_version")
+        return changed
 
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], version: int | None = None
@@ -108,6 +111,10 @@ class StoredTable:
         self._written_here.append(name)
         self._take_up(name)
 
+    def _write_full_copy(self) -> None:
+        self._remove_own_outdated_versions()
+        self._write_version(self.read(), self._last_version, _FULL)
+
     def _remove_own_outdated_versions(self) -> None:
         while self._written_here and self._written_here[0] not in self._live:
             name = self._written_here.pop(0)
@@ -120,7 +127,10 @@ class StoredTable:
     def _current(self, wanted: Column) -> DataFrame:
         """The full copy overlaid with all later changes, which are resolved among themselves in one pass."""
         table = self._read_version(self._live[0]).where(wanted)
-        if self._live[1:]:
+        if len(self._live) == 2:
+            changes = self._read_version(self._live[1]).where(wanted)
+            table = join_on(table, changes.select(*self._keys), self._keys, "left_anti").unionByName(changes)
+        elif self._live[1:]:
             changes = self._read_version(*self._live[1:]).where(wanted)
             latest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
             table = missing_from(table, latest, self._keys).unionByName(found_in(changes, latest, latest.columns))
