@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from musterbook.sources import uploads
+from musterbook.sources import named_files, uploads
 from musterbook.sources.reports import read_table
 from musterbook.sources.uploads import FILE_ROW, ROWS_PER_BATCH, decode_uploads
 from tests.support import bag, workbook
@@ -76,3 +76,17 @@ def test_sample_uploads_give_the_same_rows_whether_strings_are_held_or_joined(sp
     held, joined = (decode_uploads(files, F.expr(IS_WORKBOOK), held_string_bytes=size) for size in (10**9, 500))
     assert len(joined.inputFiles()) > len(held.inputFiles())
     assert bag(held.selectExpr("to_json(struct(*))")) == bag(joined.selectExpr("to_json(struct(*))"))
+
+
+def test_python_is_handed_only_a_few_files_at_a_time(spark, tmp_path, monkeypatch):
+    def check_sizes(batches, **_):
+        assert max(batch.nbytes for batch in batches) < 2_000_000
+        return iter(())
+
+    monkeypatch.setattr(named_files, "_write_files", check_sizes)
+    monkeypatch.setattr(uploads, "_decode_batches", check_sizes)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    files = spark.range(0, 200, 1, 1).selectExpr("id AS file_id", "binary(repeat('x', 50000) || id) AS file_bytes")
+    named_files.write_named_files(files.selectExpr("string(file_id) AS path", "file_bytes AS content"), str(tmp_path))
+    decode_uploads(files, F.lit(False))
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
