@@ -7,13 +7,14 @@ from musterbook.functions.text import empty_to_null
 from musterbook.operators.columns import stack
 from musterbook.operators.dedupe import keep_first
 from musterbook.operators.joins import found_in, grid_join, join_on, salted_join
+from musterbook.operators.lookups import KeyFilter
 from musterbook.operators.positions import POSITION
-from musterbook.plans.engagements.combined import all_mentions
-from musterbook.plans.engagements.linking import is_member, with_roster
+from musterbook.plans.engagements.combined import likely_members_and_roster
+from musterbook.plans.engagements.linking import is_member
 from musterbook.plans.roster.build import member_names
 from musterbook.plans.roster.exports import current_members, prior_members
 from musterbook.sources.reports import Reports
-from musterbook.workspace import stage
+from musterbook.workspace import release, stage
 
 ACTIVITY = ("engagement_type", "engagement_desc", "engagement_date")
 
@@ -40,12 +41,23 @@ def member_backgrounds(reports: Reports) -> DataFrame:
     return join_on(members, names, ["full_name"])
 
 
+def names_near_namesakes(mentions: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``mentions`` of each name in each ``activity`` that has a shared name in it, and in a few others, staged."""
+    rows = mentions.select(F.struct(*ACTIVITY).alias("activity"), "full_name")
+    shared = KeyFilter.of(members.where("namesakes").select("full_name"))
+    contested = KeyFilter.of(shared.sift(rows, "full_name").select("activity"))
+    counts = contested.sift(rows, "activity").groupBy("activity", "full_name").agg(F.count("*").alias("mentions"))
+    names = stage(counts, "names")
+    release(shared.table, contested.table)
+    return names
+
+
 def assign_namesakes(mentions: DataFrame, members: DataFrame, edited: DataFrame) -> DataFrame:
     """For each activity and shared name in it, the candidate with most in common with its companions.
 
     Companions are the activity's members without a namesake. The lowest id breaks ties, and ``tied`` says so.
     """
-    names = mentions.groupBy(F.struct(*ACTIVITY).alias("activity"), "full_name").agg(F.count("*").alias("mentions"))
+    names = names_near_namesakes(mentions, members)
     present = stage(salted_join(names, members, ["full_name"], F.col("activity"), "inner"), "present")
     candidates, companions = present.where("namesakes"), present.where(~F.col("namesakes") & is_member())
     scored = join_on(candidates, _companions_met(candidates, companions, edited), ["activity", "member_id"], "left")
@@ -62,14 +74,15 @@ def assign_namesakes(mentions: DataFrame, members: DataFrame, edited: DataFrame)
 def namesake_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose one member for each mention of a shared name, by acquaintance, state and group."""
     reports = Reports.open(spark, data_dir)
-    return assign_namesakes(*with_roster(reports, all_mentions, member_backgrounds), reports["edited_engagements"])
+    return assign_namesakes(*likely_members_and_roster(reports, member_backgrounds), reports["edited_engagements"])
 
 
 def _companions_met(candidates: DataFrame, companions: DataFrame, edited: DataFrame) -> DataFrame:
     """How many of an activity's companions each candidate has met.
 
-    Only candidates are paired with other guests. Both joins are split into grids, as one meeting may hold a third of
-    the guests, and one candidate may have been everywhere.
+    Only candidates are paired with other guests. The joins are split into grids, as one meeting may hold a third of
+    the guests, and one candidate may have been everywhere. For each candidate and activity the shorter list is gone
+    through, of acquaintances or of companions; else a busy member's activities and acquaintances would multiply.
     """
     in_person = F.col("engagement_type").rlike(f"^({'|'.join(MEETING_TYPES)})") & F.isnotnull("engagement_desc")
     meeting = F.struct("engagement_desc", "engagement_date").alias("meeting")
@@ -79,6 +92,13 @@ def _companions_met(candidates: DataFrame, companions: DataFrame, edited: DataFr
     others = guests.where("NOT namesakes").selectExpr("meeting", "member_id AS companion")
     met = grid_join(guests.where("namesakes"), others, ["meeting"])
     acquainted = stage(met.select("member_id", "companion").distinct(), "acquainted")
-    asked = grid_join(candidates.select("activity", "member_id"), acquainted, ["member_id"])
-    together = found_in(asked, companions.withColumnRenamed("member_id", "companion"), ["activity", "companion"])
+    company = companions.selectExpr("activity", "member_id AS companion")
+    asking = candidates.select("activity", "member_id")
+    for people, key, size in ((acquainted, "member_id", "acquaintances"), (company, "activity", "companions")):
+        asking = join_on(asking, people.groupBy(key).agg(F.count("*").alias(size)), [key])
+    asking = stage(asking.selectExpr("activity", "member_id", "acquaintances <= companions AS knows_few"), "asking")
+    together = stack(
+        found_in(grid_join(asking.where("knows_few"), acquainted, ["member_id"]), company, company.columns),
+        found_in(grid_join(asking.where("NOT knows_few"), company, ["activity"]), acquainted, acquainted.columns),
+    )
     return together.groupBy("activity", "member_id").agg(F.count("*").alias("met"))
