@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 
 from musterbook.plans.engagements.campaigns import campaign_mentions
 from musterbook.plans.engagements.final import edited_list, final_table
-from musterbook.plans.engagements.linking import link
+from musterbook.plans.engagements.linking import link, link_members
 from musterbook.plans.engagements.petitions import signatures
 from musterbook.plans.roster.build import member_roster
 from musterbook.sources.drop_folders import list_uploads, open_uploads
 from musterbook.sources.reports import Reports
-from tests.support import explained, shuffled
+from musterbook.workspace import stage
+from tests.support import bag, explained, shuffled, shuffled_rows
 
 
 def scans(plan, table):
@@ -66,3 +67,12 @@ def test_building_the_roster_and_a_link_runs_no_job(spark, small_data, configure
 def test_no_shuffle_carries_the_bytes_of_uploads(spark, tmp_path):
     plan = explained(open_uploads(list_uploads(spark, str(tmp_path)), str(tmp_path)))
     assert shuffled(plan) and not any("file_bytes" in columns for columns in shuffled(plan))
+
+
+def test_staged_mentions_of_people_outside_the_roster_are_not_shuffled(unaided):
+    mentions = unaided.range(5000).selectExpr("'Name ' || nullif(id, 7) AS full_name", "id")
+    roster = unaided.range(200).selectExpr("'Name ' || (id % 150) AS full_name", "string(id) AS member_id")
+    for linked in (link, link_members):
+        sifted = linked(stage(mentions, "mentions"), roster)
+        assert max(shuffled_rows(sifted)) < 500
+        assert bag(sifted) == bag(linked(mentions, roster))
