@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from musterbook.errors import SchemaError
 from musterbook.operators import columns, combinations, dedupe, graphs, joins, positions, similarity, windows
-from tests.support import bag, edit_distance
+from tests.support import bag, edit_distance, shuffled_rows
 
 
 def test_stack_fills_missing_columns_but_refuses_mixed_types(spark):
@@ -92,6 +92,11 @@ def test_number_rows_runs_through_the_sections_without_gaps(spark):
     assert len({row.id for row in numbered}) == 1000
 
 
+def test_number_rows_shuffles_only_totals_where_nothing_is_broadcast_unasked(unaided):
+    numbered = positions.number_rows(unaided.range(0, 1000, 1, 7), "x", section=F.col("id") % 3)
+    assert max(shuffled_rows(numbered)) <= 7 * 3
+
+
 @pytest.mark.parametrize("slicing", ["position", "range"])
 def test_sliced_window_equals_a_plain_window(spark, configure, slicing):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
